@@ -1,0 +1,203 @@
+"""Regression trees on one in-memory block of examples: the arithmetic that runs inside a task.
+
+Examples are a float32 matrix with one row per feature. A tree is stored level by level as a complete binary tree,
+so that a model is three rectangular arrays; a node that doesn't split sends everything left.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+
+NO_SPLIT = np.finfo(np.float32).max
+
+
+@dataclass(frozen=True)
+class Settings:
+    """How a model is boosted. With ``patience``, it stops after that many rounds without a lower ``stop_on``."""
+
+    max_trees: int = 100
+    max_depth: int = 4
+    max_leaves: int = 63
+    learning_rate: float = 0.05
+    min_leaf_rows: int = 20
+    feature_fraction: float = 0.3
+    row_fraction: float = 0.7
+    l1: float = 0.1
+    l2: float = 0.1
+    min_gain: float = 0.0
+    max_bins: int = 32
+    patience: int | None = None
+    stop_on: str = "validation_mae"
+    seed: int = 42
+
+    def __post_init__(self):
+        if not (1 <= self.max_depth <= 8 and 2 <= self.max_bins <= 256):
+            raise ValueError("max_depth must be from 1 to 8, and max_bins from 2 to 256")
+
+
+@dataclass(frozen=True, eq=False)
+class Model:
+    """Trees whose values are added to ``offset`` and, if one is named, to the feature ``start_from``."""
+
+    features: Sequence[str]
+    start_from: str | None
+    offset: float
+    split_features: np.ndarray
+    thresholds: np.ndarray
+    leaf_values: np.ndarray
+
+    @classmethod
+    def without_trees(cls, features: Sequence[str], start_from: str | None, offset: float, depth: int) -> "Model":
+        nodes, leaves = (0, 2**depth - 1), (0, 2**depth)
+        return cls(features, start_from, offset, np.empty(nodes, int), np.empty(nodes, np.float32), np.empty(leaves))
+
+    @classmethod
+    def from_document(cls, document: dict) -> "Model":
+        model = cls.without_trees(*(document[name] for name in ("features", "start_from", "offset", "depth")))
+        return model.extended(document["split_features"], document["thresholds"], document["leaf_values"])
+
+    def to_document(self) -> dict:
+        arrays = {name: getattr(self, name).tolist() for name in ("split_features", "thresholds", "leaf_values")}
+        depth = self.thresholds.shape[1].bit_length()
+        return {"features": list(self.features), "start_from": self.start_from, "offset": self.offset, "depth": depth} | arrays
+
+    @property
+    def n_trees(self) -> int:
+        return len(self.leaf_values)
+
+    def extended(self, split_features: Sequence, thresholds: Sequence, leaf_values: Sequence) -> "Model":
+        def stacked(old: np.ndarray, new: Sequence) -> np.ndarray:
+            return np.vstack([old, np.asarray(new, old.dtype).reshape(-1, old.shape[1])])
+
+        return replace(
+            self,
+            split_features=stacked(self.split_features, split_features),
+            thresholds=stacked(self.thresholds, thresholds),
+            leaf_values=stacked(self.leaf_values, leaf_values),
+        )
+
+    def as_of_round(self, n: int) -> "Model":
+        trees = {name: getattr(self, name)[:n] for name in ("split_features", "thresholds", "leaf_values")}
+        return replace(self, **trees)
+
+    def stages(self, x: np.ndarray) -> Iterator[np.ndarray]:
+        """The prediction before the first tree and after each one. The same array is updated and yielded."""
+        prediction = np.full(x.shape[1], self.offset)
+        if self.start_from:
+            prediction += x[self.features.index(self.start_from)]
+        yield prediction
+        for features, thresholds, values in zip(self.split_features, self.thresholds, self.leaf_values):
+            prediction += values.take(find_leaves(x, features, thresholds))
+            yield prediction
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        *_, prediction = self.stages(x)
+        return prediction
+
+
+def find_leaves(x: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """Each example's leaf in one tree. Testing all nodes and folding them upward vectorises better than a descent."""
+    turns_right = (x[features] > thresholds[:, None]).view(np.uint8)
+    first, leaves_below = len(features) // 2, 2
+    leaf = turns_right[first:]
+    while first:
+        left, right = leaf[0::2], leaf[1::2]
+        leaf = left + turns_right[first // 2 : first] * (right + np.uint8(leaves_below) - left)
+        first, leaves_below = first // 2, 2 * leaves_below
+    return leaf[0]
+
+
+def leaf_steps(counts: np.ndarray, sums: np.ndarray, settings: Settings) -> np.ndarray:
+    """What leaves add to the prediction, given their examples' number and summed residuals."""
+    shrunk = np.sign(sums) * np.maximum(np.abs(sums) - settings.l1, 0)
+    return settings.learning_rate * shrunk / np.maximum(counts + settings.l2, 1)
+
+
+def take_step(leaves: np.ndarray, residuals: np.ndarray, settings: Settings, weight: float = 1) -> np.ndarray:
+    """Fit a tree's leaves to the residuals, and reduce those in place. Returns the leaves' counts and sums.
+
+    Each example stands for ``weight`` examples when the penalties are applied.
+    """
+    n_leaves = 2**settings.max_depth
+    totals = np.array([np.bincount(leaves, None, n_leaves), np.bincount(leaves, residuals, n_leaves)])
+    residuals -= leaf_steps(*(weight * totals), settings).take(leaves)
+    return totals
+
+
+class SplitFinder:
+    """Chooses the splits of trees from histograms of a block's features."""
+
+    def __init__(self, x: np.ndarray, max_bins: int):
+        self.x = x
+        self.max_bins = max_bins
+        self.edges = np.sort(x, axis=1)[:, np.arange(1, max_bins) * (x.shape[1] - 1) // max_bins]
+        bins = np.zeros(x.shape, np.uint8)
+        for edge in self.edges.T:
+            bins += x > edge[:, None]
+        self.bins = bins
+
+    def boost(
+        self, residuals: np.ndarray, usable: np.ndarray, n_trees: int, settings: Settings, rng: np.random.Generator
+    ) -> tuple[list, list, list]:
+        """Grow trees one after another on the ``usable`` features. Returns the arguments of ``Model.extended``."""
+        residuals, trees = residuals.copy(), []
+        n_drawn = max(1, round(settings.feature_fraction * len(usable)))
+        for _ in range(n_trees):
+            rows = np.flatnonzero(rng.random(len(residuals)) < settings.row_fraction)
+            shape = self._grow(rows, rng.choice(usable, n_drawn, replace=False), residuals[rows], settings)
+            totals = take_step(find_leaves(self.x, *shape), residuals, settings)
+            trees.append((*shape, leaf_steps(*totals, settings)))
+        return tuple(map(list, zip(*trees)))
+
+    def _grow(self, rows: np.ndarray, drawn: np.ndarray, residuals: np.ndarray, settings: Settings) -> tuple:
+        features = np.zeros(2**settings.max_depth - 1, int)
+        thresholds = np.full(len(features), NO_SPLIT)
+        n_cells = self.max_bins * len(drawn)
+        cells = self.bins[drawn].T[rows].astype(np.int32) * np.int32(len(drawn)) + np.arange(len(drawn), dtype=np.int32)
+        # With a unit larger than any sum of residuals added to each, one histogram holds both counts and sums.
+        unit = 4 * np.abs(residuals).sum() + 1
+        weights = residuals + unit
+
+        def histograms(members: np.ndarray | slice, slots: np.ndarray, n_slots: int) -> np.ndarray:
+            places = cells[members] + (slots * n_cells)[:, None]
+            totals = np.bincount(places.ravel(), weights[members].repeat(len(drawn)), n_slots * n_cells)
+            return totals.reshape(n_slots, self.max_bins, len(drawn)).cumsum(axis=1)
+
+        node, splits_left = np.zeros(len(rows), np.intp), settings.max_leaves - 1
+        up_to_bin = histograms(slice(None), node, 1)
+        for width in 2 ** np.arange(settings.max_depth):
+            gains = _gains(up_to_bin, unit, settings).reshape(width, n_cells)
+            best, gain = gains.argmax(axis=1), gains.max(axis=1)
+            splits = np.argsort(-gain, kind="stable")[: min(splits_left, np.count_nonzero(gain > settings.min_gain))]
+            splits_left -= len(splits)
+            last_bin, column = np.divmod(best, len(drawn))
+            features[width - 1 + splits] = drawn[column[splits]]
+            thresholds[width - 1 + splits] = self.edges[drawn[column[splits]], last_bin[splits]]
+            if 2 * width > len(features) or not len(splits) or not splits_left:
+                break
+
+            last_left_cell = np.full(width, n_cells)
+            last_left_cell[splits] = best[splits]
+            node = 2 * node + (cells[np.arange(len(rows)), column[node]] > last_left_cell[node])
+            # Only the smaller child of each node is counted; its sibling is what remains of the parent.
+            smaller = 2 * np.arange(width) + np.bincount(node, minlength=2 * width).reshape(width, 2).argmin(axis=1)
+            members = np.flatnonzero(node == smaller[node // 2])
+            counted = histograms(members, node[members] // 2, width)
+            children = np.empty((2 * width, *counted.shape[1:]))
+            children[smaller], children[smaller ^ 1] = counted, up_to_bin - counted
+            up_to_bin = children
+        return features, thresholds
+
+
+def _gains(up_to_bin: np.ndarray, unit: float, settings: Settings) -> np.ndarray:
+    """By how much the penalised squared error falls if a node is split after a bin; 0 if a side gets too small."""
+    counts = np.rint(up_to_bin * (1 / unit))
+    sums, counts = (up_to_bin - counts * unit).astype(np.float32), counts.astype(np.float32)
+    all_counts, all_sums = counts[:, -1:, :1], sums[:, -1:, :1]
+
+    def merit(count: np.ndarray, total: np.ndarray) -> np.ndarray:
+        return np.square(np.maximum(np.abs(total) - settings.l1, 0)) / (count + (settings.l2 + 1e-3))
+
+    gain = merit(counts, sums) + merit(all_counts - counts, all_sums - sums) - merit(all_counts, all_sums)
+    return gain * (np.minimum(counts, all_counts - counts) >= max(settings.min_leaf_rows, 1))

@@ -9,11 +9,11 @@ TRAIN_PERCENT = 80
 N_FOLDS = 4
 
 
-def split_in_time(series: Series, train_percent: int = TRAIN_PERCENT) -> DataFrame:
-    """Add ``pos`` and ``split``: 'train' for the earliest rows of each series, rounded down, and 'test' after."""
+def split_in_time(series: Series, train_percent: int = TRAIN_PERCENT, name: str = "split") -> DataFrame:
+    """Add ``pos`` and ``name``: 'train' for the earliest rows of each series, rounded down, and 'test' after."""
     is_train = F.expr(f"pos < length * {train_percent} div 100")
     numbered = series.numbered().rows
-    return numbered.withColumn("split", F.when(is_train, "train").otherwise("test")).drop("length", "_block")
+    return numbered.withColumn(name, F.when(is_train, "train").otherwise("test")).drop("length", "_block")
 
 
 def assign_folds(series: Series, n_folds: int = N_FOLDS) -> DataFrame:

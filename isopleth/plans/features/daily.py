@@ -20,6 +20,7 @@ MODEL_INPUTS = (
     "tempmax tempmin feelslike dew humidity precip precipprob precipcover windgust windspeed windspeedmean "
     "windspeedmin winddir sealevelpressure cloudcover solarradiation solarenergy uvindex"
 ).split()
+SOURCE_COLUMNS = ["temp", *MODEL_INPUTS, "sunrise", "sunset", "conditions", "icon"]
 
 # The common values of conditions and icon, each of which is a feature of its own.
 INDICATORS = (

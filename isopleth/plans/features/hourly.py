@@ -32,6 +32,12 @@ COMPACT_FEATURES = [
 ]
 
 
+def features_of_horizon(horizon: int) -> list[str]:
+    """The ``COMPACT_FEATURES`` without the lags that only other horizons use."""
+    unused = [name for rows, name in _LAG_COLUMNS.items() if rows not in LAGS_OF_HORIZON[horizon]]
+    return [name for name in COMPACT_FEATURES if name not in unused]
+
+
 def _reading_series(hourly: DataFrame, measures: Sequence[str], block_rows: int) -> Series:
     return split_series(current_rows(hourly).select(*OBSERVATION_KEY, *measures), like=hourly, block_rows=block_rows)
 

@@ -53,4 +53,4 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 def small_table(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:
     """A table of a few records that a job made itself, such as its trials. ``columns`` is in DDL form."""
     schema = StructType.fromDDL(columns)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema).coalesce(1)
