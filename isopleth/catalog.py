@@ -1,6 +1,6 @@
 """Every job that can be run on a folder of tables as ``job(spark, data_dir)``, by name."""
 
-from isopleth.models import hourly, retraining, serving, stations, training, tuning
+from isopleth.models import readings, retraining, serving, stations, training, tuning
 from isopleth.plans.archive import loading, upkeep
 from isopleth.plans.conditions import bulletins, current, labels
 from isopleth.plans.features import daily, hourly, preprocessing
@@ -79,9 +79,9 @@ _JOBS = (
     profiles.describe_daily,
     profiles.approx_hourly_profile,
     stored_metrics.latest_model_metrics,
-    hourly.train_hourly_models,
-    hourly.tune_hourly_models,
-    hourly.boost_with_early_stopping,
+    readings.train_hourly_models,
+    readings.tune_hourly_models,
+    readings.boost_with_early_stopping,
     retraining.retrain_on_new_data,
     retraining.retrain_overdue_stations,
     serving.forecast_five_days,
