@@ -8,7 +8,7 @@ from isopleth.schema import TABLES
 from isopleth.session import in_parallel, materialize, work_folder
 from isopleth.sources import api_json, csv_files
 from isopleth.sources.store import StoredTable
-from isopleth.sources.tables import read_table, read_table_or_empty, table_path
+from isopleth.sources.tables import open_for_changes, read_table, read_table_or_empty
 
 ARCHIVE_OF_GRAIN = {"days": "obs_daily", "hours": "obs_hourly"}
 
@@ -82,7 +82,7 @@ def append_all_drops(spark: SparkSession, data_dir: str, folder: str) -> DataFra
 
     def load(grain: str) -> DataFrame:
         table = ARCHIVE_OF_GRAIN[grain]
-        archive = StoredTable(spark, f"{folder}/{table}").start_from(table_path(data_dir, table))
+        archive = open_for_changes(spark, data_dir, table, folder)
         return append_drops(drops, grain, archive, StoredTable(spark, f"{folder}/{table}_rejects"))
 
     daily_report, hourly_report = in_parallel(spark, load, ARCHIVE_OF_GRAIN)

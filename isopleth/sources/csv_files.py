@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from isopleth.functions.parsing import csv_fields, parse_number, parse_time, trimmed, unquoted
-from isopleth.schema import DAILY_RECORD, HOURLY_RECORD, LEGACY_NAMES, with_current_names
+from isopleth.schema import DAILY_RECORD, HOURLY_RECORD, LEGACY_NAMES, TABLES, with_current_names
 from isopleth.sources import files
-from isopleth.sources.tables import empty_table
+from isopleth.sources.frames import empty_table
 
 RECORD_OF_GRAIN = {"days": DAILY_RECORD, "hours": HOURLY_RECORD}
 LINE_KEY = ["drop_id", "line_no", "station_id"]
@@ -21,7 +21,6 @@ LINE_KEY = ["drop_id", "line_no", "station_id"]
 _PARSERS: dict[str, Callable[[Column], Column]] = {
     "string": lambda text: F.when(text != "", text),
     "double": parse_number,
-    "bigint": lambda text: text.try_cast("bigint"),
     "timestamp_ntz": parse_time,
     "date": lambda text: parse_time(text).cast("date"),
 }
@@ -97,17 +96,34 @@ def parse_drops(drops: DataFrame, grain: str) -> DataFrame:
     return typed_records(split_lines(distinct_files(drops, grain), record), record)
 
 
-def read_csv_table(spark: SparkSession, path: str, record: StructType) -> DataFrame:
-    """Read CSV files of any size that share one header, such as an exported archive, by the same rules.
+def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under ``folder``/grain=<grain>/station_id=<id>, one per row as in the table csv_drops."""
+    if not files.exists(spark, folder):
+        return empty_table(spark, TABLES["csv_drops"])
+    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").select(
+        F.xxhash64("grain", F.col("station_id").cast("long"), "_metadata.file_name").alias("drop_id"),
+        F.col("station_id").cast("long"),
+        "grain",
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("value").alias("content"),
+    )
+
 
-    A missing path gives an empty table with the full schema.
+def read_station_archive(spark: SparkSession, path: str, record: StructType, station_id: int = 1) -> DataFrame:
+    """One station's archive from a CSV file of any size, read by the same rules. A missing file gives no rows.
+
+    ``row_id`` rises with the place in the file, so a later line corrects an earlier one.
     """
     if not files.exists(spark, path):
-        return empty_table(spark, record)
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+        return empty_table(spark, record).selectExpr("0L AS row_id", "0L AS station_id", "*")
+    raw = spark.read.csv(path, header=True, escape='"')
     raw = with_current_names(raw.toDF(*[name.strip().lower() for name in raw.columns]))
 
     def text(name: str) -> Column:
         return F.col(name) if name in raw.columns else F.lit(None).cast("string")
 
-    return raw.select(*[_PARSERS[f.dataType.simpleString()](text(f.name)).alias(f.name) for f in record])
+    return raw.select(
+        F.monotonically_increasing_id().alias("row_id"),
+        F.lit(station_id).cast("long").alias("station_id"),
+        *[_PARSERS[field.dataType.simpleString()](text(field.name)).alias(field.name) for field in record],
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from isopleth.sources import files
-from isopleth.sources.tables import empty_table
+from isopleth.sources.frames import empty_table
 
 # Upserts are kept apart from the bulk of a table until there are this many, and are then combined.
 MAX_CHANGE_SETS = 8

@@ -1,23 +1,31 @@
-"""The network's input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""The tables of a data folder.
 
-from collections.abc import Iterable, Mapping
+A table is delivered as a Parquet file or folder named ``<table>.parquet``. Once a job has stored a newer version
+beside it, in the folder ``<table>``, batch jobs read that instead.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from isopleth.schema import TABLES, with_current_names
 from isopleth.sources import files
+from isopleth.sources.frames import empty_table
+from isopleth.sources.store import StoredTable
 
 
-def table_path(data_dir: str, table: str) -> str:
+def _delivered(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def _stored(spark: SparkSession, folder: str, table: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/{table}")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with its declared schema; columns that the files lack are null."""
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    schema, stored = TABLES[table], _stored(spark, data_dir, table)
+    if stored.exists():
+        return empty_table(spark, schema).unionByName(stored.read(), allowMissingColumns=True).select(*schema.names)
+    return spark.read.schema(schema).parquet(_delivered(data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -26,31 +34,25 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Like ``read_table``, for input that may not have landed yet."""
-    if files.exists(spark, table_path(data_dir, table)):
+    if files.exists(spark, _delivered(data_dir, table)) or _stored(spark, data_dir, table).exists():
         return read_table(spark, data_dir, table)
     return empty_table(spark, TABLES[table])
 
 
 def read_as_delivered(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with the columns its files really have, for checks that must notice a missing one."""
-    return with_current_names(spark.read.parquet(table_path(data_dir, table)))
+    stored = _stored(spark, data_dir, table)
+    return with_current_names(stored.read() if stored.exists() else spark.read.parquet(_delivered(data_dir, table)))
+
+
+def open_for_changes(spark: SparkSession, data_dir: str, table: str, folder: str) -> StoredTable:
+    """The version of a table that jobs keep in ``folder``. It starts from the delivered one, which never changes."""
+    return _stored(spark, folder, table).start_from(_delivered(data_dir, table))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """Read a table as a stream of its files, old and newly landed."""
+    """Read a delivered table as a stream of its files, old and newly landed."""
     reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(data_dir, table)
+    path = _delivered(data_dir, table)
     # The file source takes folders and patterns only, so a single file is given as a pattern that matches just it.
-    return reader.parquet(table_path(data_dir, f"{{{table}}}") if files.is_file(spark, path) else path)
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, in a form that the optimiser can drop from joins and unions."""
-    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.range(1).selectExpr(*columns).where("false")
-
-
-def small_table(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:
-    """A table of a few records that a job made itself, such as its trials. ``columns`` is in DDL form."""
-    schema = StructType.fromDDL(columns)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema).coalesce(1)
+    return reader.parquet(_delivered(data_dir, f"{{{table}}}") if files.is_file(spark, path) else path)

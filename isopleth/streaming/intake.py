@@ -8,8 +8,9 @@ from isopleth.schema import OBSERVATION_KEY
 from isopleth.session import work_folder
 from isopleth.sources import files
 from isopleth.sources.csv_files import LINE_KEY, parse_drops
+from isopleth.sources.frames import empty_table
 from isopleth.sources.store import StoredTable
-from isopleth.sources.tables import empty_table, stream_table
+from isopleth.sources.tables import stream_table
 from isopleth.streaming.days import from_earliest_of
 from isopleth.streaming.job import StreamJob
 
