@@ -1,0 +1,100 @@
+"""Training examples packed into matrices of bounded size, and sums computed over them."""
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from isopleth.functions.text import look_up
+from isopleth.models.scoring import as_matrix
+from isopleth.session import materialize
+
+SHARDS_PER_PARTITION = 16
+# How many partial sums one task adds up.
+FAN_IN = 64
+
+Key = tuple[int, ...]
+
+
+@dataclass(frozen=True, eq=False)
+class Shard:
+    """A random share of a dataset as a task sees it. Its first ``n_fit`` examples fit, and the others validate."""
+
+    dataset: int
+    number: int
+    lane: int
+    n_fit: int
+    x: np.ndarray
+    labels: Mapping[str, np.ndarray]
+
+    @property
+    def fit_x(self) -> np.ndarray:
+        return self.x[:, : self.n_fit]
+
+
+class Shards:
+    """The checkpointed shards of several datasets, one per row.
+
+    A dataset with fewer shards than there are cores is stored several times over, in *lanes* among which its
+    models can be shared out.
+    """
+
+    def __init__(
+        self, examples: DataFrame, labels: Sequence[str], n_shards: Mapping[int, int], n_lanes: Mapping[int, int]
+    ):
+        self.labels = list(labels)
+        *first_slots, n_slots = accumulate((n_shards[dataset] * n_lanes[dataset] for dataset in n_shards), initial=0)
+        cores = examples.sparkSession.sparkContext.defaultParallelism
+        self._n_partitions = max(min(n_slots, 4 * cores), math.ceil(n_slots / SHARDS_PER_PARTITION))
+
+        def pack(group: pa.Table) -> pa.Table:
+            group = group.sort_by([("is_validation", "ascending"), ("example_id", "ascending")])
+            place = group.select(["dataset", "shard", "lane"]).slice(0, 1).to_pylist()[0]
+            sizes = {"n_rows": len(group), "n_fit": len(group) - int(np.count_nonzero(group["is_validation"]))}
+            return pa.Table.from_pylist([place | sizes | {"cells": as_matrix(group["cells"]).tobytes()}])
+
+        lanes = look_up("dataset", n_lanes)
+        slot = look_up("dataset", dict(zip(n_shards, first_slots))) + F.col("shard") * lanes + F.col("lane")
+        cells = F.concat("x", F.array(*labels).cast("array<float>"))
+        self._rows = materialize(
+            examples.where(F.col("dataset").isin(*n_shards))
+            .select("dataset", "is_validation", "example_id", cells.alias("cells"))
+            .withColumn("shard", F.pmod("example_id", look_up("dataset", n_shards)))
+            .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+            .withColumn("slot", slot.cast("int"))
+            .repartitionById(self._n_partitions, "slot")
+            .groupBy("slot")
+            .applyInArrow(pack, "dataset long, shard long, lane long, n_rows long, n_fit long, cells binary")
+        )
+
+    def sum(
+        self, work: Callable[[Shard], Iterable[tuple[Key, np.ndarray]]], numbers: Iterable[int] | None = None
+    ) -> dict[Key, np.ndarray]:
+        """Run ``work`` on all shards, or on those with the given numbers, and add up the flat arrays of equal keys."""
+        labels = self.labels
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = {}
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                x, y = np.split(np.frombuffer(row["cells"], np.float32).reshape(-1, row["n_rows"]), [-len(labels)])
+                shard = Shard(row["dataset"], row["shard"], row["lane"], row["n_fit"], x, dict(zip(labels, y)))
+                for key, values in work(shard):
+                    totals[key] = totals.get(key, 0) + values.ravel()
+            if totals:
+                yield pa.record_batch({"key": list(map(list, totals)), "values": list(totals.values())})
+
+        def add(total: Column, values: Column) -> Column:
+            return F.coalesce(F.zip_with(total, values, lambda a, b: a + b), values)
+
+        rows = self._rows if numbers is None else self._rows.where(F.col("shard").isin(*numbers))
+        sums = rows.mapInArrow(run, "key array<long>, values array<double>").withColumn("part", F.spark_partition_id())
+        summed = F.aggregate(F.collect_list("values"), F.lit(None).cast("array<double>"), add).alias("values")
+        for _ in range(math.ceil(math.log(self._n_partitions, FAN_IN))):
+            sums = sums.groupBy("key", F.floor(F.col("part") / FAN_IN).alias("part")).agg(summed)
+        result = sums.toArrow()
+        return {tuple(key.as_py()): values.values.to_numpy() for key, values in zip(result["key"], result["values"])}

@@ -44,7 +44,7 @@ def _fit_station(examples: pa.Table, settings: Settings) -> list[dict]:
     if is_train.all() or not is_train.any():
         return []
     x = as_matrix(examples["x"])
-    finder = SplitFinder(x.compress(is_train, axis=1), settings.max_bins)
+    finder = SplitFinder(x.compress(is_train, axis=1))
     records = []
     for horizon, target in zip(HORIZONS, TARGETS):
         labels = examples[target].to_numpy()

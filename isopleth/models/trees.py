@@ -10,6 +10,10 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 NO_SPLIT = np.finfo(np.float32).max
+# A feature is split at one of this many quantiles of the block.
+N_BINS = 32
+
+_TREE_ARRAYS = ("split_features", "thresholds", "leaf_values")
 
 
 @dataclass(frozen=True)
@@ -26,14 +30,13 @@ class Settings:
     l1: float = 0.1
     l2: float = 0.1
     min_gain: float = 0.0
-    max_bins: int = 32
     patience: int | None = None
     stop_on: str = "validation_mae"
     seed: int = 42
 
     def __post_init__(self):
-        if not (1 <= self.max_depth <= 8 and 2 <= self.max_bins <= 256):
-            raise ValueError("max_depth must be from 1 to 8, and max_bins from 2 to 256")
+        if not 1 <= self.max_depth <= 8:
+            raise ValueError("max_depth must be from 1 to 8")
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,12 +58,16 @@ class Model:
     @classmethod
     def from_document(cls, document: dict) -> "Model":
         model = cls.without_trees(*(document[name] for name in ("features", "start_from", "offset", "depth")))
-        return model.extended(document["split_features"], document["thresholds"], document["leaf_values"])
+        return model.extended(*(document[name] for name in _TREE_ARRAYS))
 
     def to_document(self) -> dict:
-        arrays = {name: getattr(self, name).tolist() for name in ("split_features", "thresholds", "leaf_values")}
-        depth = self.thresholds.shape[1].bit_length()
-        return {"features": list(self.features), "start_from": self.start_from, "offset": self.offset, "depth": depth} | arrays
+        return {
+            "features": list(self.features),
+            "start_from": self.start_from,
+            "offset": self.offset,
+            "depth": self.thresholds.shape[1].bit_length(),
+            **{name: getattr(self, name).tolist() for name in _TREE_ARRAYS},
+        }
 
     @property
     def n_trees(self) -> int:
@@ -78,8 +85,7 @@ class Model:
         )
 
     def as_of_round(self, n: int) -> "Model":
-        trees = {name: getattr(self, name)[:n] for name in ("split_features", "thresholds", "leaf_values")}
-        return replace(self, **trees)
+        return replace(self, **{name: getattr(self, name)[:n] for name in _TREE_ARRAYS})
 
     def stages(self, x: np.ndarray) -> Iterator[np.ndarray]:
         """The prediction before the first tree and after each one. The same array is updated and yielded."""
@@ -128,14 +134,12 @@ def take_step(leaves: np.ndarray, residuals: np.ndarray, settings: Settings, wei
 class SplitFinder:
     """Chooses the splits of trees from histograms of a block's features."""
 
-    def __init__(self, x: np.ndarray, max_bins: int):
+    def __init__(self, x: np.ndarray):
         self.x = x
-        self.max_bins = max_bins
-        self.edges = np.sort(x, axis=1)[:, np.arange(1, max_bins) * (x.shape[1] - 1) // max_bins]
-        bins = np.zeros(x.shape, np.uint8)
+        self.edges = np.sort(x, axis=1)[:, np.arange(1, N_BINS) * (x.shape[1] - 1) // N_BINS]
+        self.bins = np.zeros(x.shape, np.uint8)
         for edge in self.edges.T:
-            bins += x > edge[:, None]
-        self.bins = bins
+            self.bins += x > edge[:, None]
 
     def boost(
         self, residuals: np.ndarray, usable: np.ndarray, n_trees: int, settings: Settings, rng: np.random.Generator
@@ -153,7 +157,7 @@ class SplitFinder:
     def _grow(self, rows: np.ndarray, drawn: np.ndarray, residuals: np.ndarray, settings: Settings) -> tuple:
         features = np.zeros(2**settings.max_depth - 1, int)
         thresholds = np.full(len(features), NO_SPLIT)
-        n_cells = self.max_bins * len(drawn)
+        n_cells = N_BINS * len(drawn)
         cells = self.bins[drawn].T[rows].astype(np.int32) * np.int32(len(drawn)) + np.arange(len(drawn), dtype=np.int32)
         # With a unit larger than any sum of residuals added to each, one histogram holds both counts and sums.
         unit = 4 * np.abs(residuals).sum() + 1
@@ -162,7 +166,7 @@ class SplitFinder:
         def histograms(members: np.ndarray | slice, slots: np.ndarray, n_slots: int) -> np.ndarray:
             places = cells[members] + (slots * n_cells)[:, None]
             totals = np.bincount(places.ravel(), weights[members].repeat(len(drawn)), n_slots * n_cells)
-            return totals.reshape(n_slots, self.max_bins, len(drawn)).cumsum(axis=1)
+            return totals.reshape(n_slots, N_BINS, len(drawn)).cumsum(axis=1)
 
         node, splits_left = np.zeros(len(rows), np.intp), settings.max_leaves - 1
         up_to_bin = histograms(slice(None), node, 1)

@@ -12,39 +12,35 @@ def interpolate(series: Series, measures: Sequence[str]) -> Series:
     """Fill each measure linearly by row position; nulls at either end take the nearest known value.
 
     A run of nulls may have any length and span any number of blocks. ``n_filled`` counts a row's filled values.
+
+    The next known value is found by running through the series backward, since Spark would rescan a frame up to
+    the end for every row. That pass comes first, so that the rows are left in time order.
     """
-    numbered = series.add({"_row": f"row_number() {series.over()}"})
-    edges, carried, neighbours, filled = {}, {}, {}, {}
+    backward, forward = series.over(SO_FAR, backward=True), series.over(SO_FAR)
+    later_blocks, earlier_blocks = series.over_blocks(backward=True), series.over_blocks()
+    edges, carried, following, preceding, filled = {}, {}, {}, {}, {}
     for name in measures:
         known_row = f"if({name} IS NULL, NULL, _row)"
-        edges |= {
-            f"_{name}_first": f"min_by({name}, {known_row})",
-            f"_{name}_first_row": f"min({known_row})",
-            f"_{name}_last": f"max_by({name}, {known_row})",
-            f"_{name}_last_row": f"max({known_row})",
-        }
-        # The nearest known values outside the block, with their rows counted from the block's start.
-        earlier, later = series.over_blocks(), series.over_blocks(backward=True)
-        carried |= {
-            f"_{name}_before": f"last(_{name}_last, true) {earlier}",
-            f"_{name}_before_row": f"last(_offset + _{name}_last_row, true) {earlier} - _offset",
-            f"_{name}_after": f"last(_{name}_first, true) {later}",
-            f"_{name}_after_row": f"last(_offset + _{name}_first_row, true) {later} - _offset",
-        }
-        # A lead that skips nulls takes linear time, whereas a frame up to the end is rescanned for every row.
-        left, left_row, right, right_row = (f"_{name}_{part}" for part in ("left", "left_row", "right", "right_row"))
-        neighbours |= {
-            left: f"coalesce(last({name}, true) {series.over(SO_FAR)}, _{name}_before)",
-            left_row: f"coalesce(last({known_row}, true) {series.over(SO_FAR)}, _{name}_before_row)",
-            right: f"coalesce(lead({name}) IGNORE NULLS {series.over()}, _{name}_after)",
-            right_row: f"coalesce(lead({known_row}) IGNORE NULLS {series.over()}, _{name}_after_row)",
-        }
-        between = f"{left} + ({right} - {left}) * (_row - {left_row}) / ({right_row} - {left_row})"
+        for side, extreme, rows, blocks, nearest in (
+            (f"_{name}_right", "min", backward, later_blocks, following),
+            (f"_{name}_left", "max", forward, earlier_blocks, preceding),
+        ):
+            edges[f"{side}_edge"] = f"{extreme}_by({name}, {known_row})"
+            edges[f"{side}_edge_row"] = f"{extreme}({known_row})"
+            carried[f"{side}_beyond"] = f"last({side}_edge, true) {blocks}"
+            # Rows are counted from the end of their block, so a row of another block is moved by the ends' distance.
+            carried[f"{side}_beyond_row"] = f"last(_offset + _size + {side}_edge_row, true) {blocks} - _offset - _size"
+            nearest[side] = f"coalesce(last({name}, true) {rows}, {side}_beyond)"
+            nearest[f"{side}_row"] = f"coalesce(last({known_row}, true) {rows}, {side}_beyond_row)"
+        left, right = f"_{name}_left", f"_{name}_right"
+        between = f"{left} + ({right} - {left}) * (_row - {left}_row) / ({right}_row - {left}_row)"
         filled[name] = f"coalesce({name}, {between}, {left}, {right})"
 
     n_filled = " + ".join(f"int({m} IS NULL AND coalesce(_{m}_left, _{m}_right) IS NOT NULL)" for m in measures)
     columns = {name: name for name in series.rows.columns} | filled | {"n_filled": n_filled}
-    return replace(series, rows=numbered.carry(edges, carried).add(neighbours).rows.selectExpr(*named(columns)))
+    numbered = series.add({"_row": f"-row_number() {series.over(backward=True)}"})
+    flanked = numbered.carry(edges, carried).add(following).add(preceding)
+    return replace(series, rows=flanked.rows.selectExpr(*named(columns)))
 
 
 def fill_forward(series: Series, measures: Sequence[str]) -> Series:

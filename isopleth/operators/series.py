@@ -10,7 +10,7 @@ Window expressions are given as SQL text: feature sets have hundreds of them, an
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,9 +33,10 @@ def named(expressions: Mapping[str, str]) -> list[str]:
     return [f"{sql} AS {name}" for name, sql in expressions.items()]
 
 
-def _over(partition: Sequence[str], order: Sequence[str], frame: str) -> str:
+def _over(partition: Sequence[str], order: Sequence[str], frame: str, backward: bool) -> str:
     partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
-    return f"OVER ({partition_by} ORDER BY {', '.join(order)} {frame})"
+    order_by = ", ".join(f"{name} DESC" if backward else name for name in order)
+    return f"OVER ({partition_by} ORDER BY {order_by} {frame})"
 
 
 @dataclass(frozen=True)
@@ -54,13 +55,13 @@ class Series:
     def _partition(self) -> list[str]:
         return list(self.keys) if self.is_split is None else [*self.keys, "_block"]
 
-    def over(self, frame: str = "") -> str:
+    def over(self, frame: str = "", backward: bool = False) -> str:
         """The OVER clause for the rows of a block."""
-        return _over(self._partition, self.order, frame)
+        return _over(self._partition, self.order, frame, backward)
 
     def over_blocks(self, frame: str = EARLIER, backward: bool = False) -> str:
         """The OVER clause for the blocks of a series, for use in ``carry``."""
-        return _over(self.keys, ["_block DESC" if backward else "_block"], frame)
+        return _over(self.keys, ["_block"], frame, backward)
 
     def add(self, expressions: Mapping[str, str]) -> "Series":
         return replace(self, rows=self.rows.selectExpr("*", *named(expressions)))
@@ -104,12 +105,12 @@ class Series:
         """Add ``pos``, each row's position from 0, and ``length``, the number of rows in its series."""
         return self.running_sum("1", "pos", "length")
 
-    def look_back(self, reach: int, expressions: Mapping[str, str]) -> DataFrame:
-        """Add ``pos`` and window expressions that read at most ``reach`` earlier rows."""
+    def look_back(self, reach: int, compute: Callable[["Series"], "Series"]) -> DataFrame:
+        """Add ``pos``, and whatever ``compute`` adds with windows that read at most ``reach`` earlier rows."""
         own = self.carry({}, {"_skipped": "_offset"}).rows.withColumn("_own", F.lit(True))
         rows = own if self.is_split is None else own.unionByName(self._lead_ins(reach), allowMissingColumns=True)
-        position = f"coalesce(_skipped, 0) + count(_own) {self.over(SO_FAR)} - 1 AS pos"
-        return rows.selectExpr("*", position, *named(expressions)).where("_own").drop("_own", "_skipped", "_block")
+        numbered = replace(self, rows=rows).add({"pos": f"coalesce(_skipped, 0) + count(_own) {self.over(EARLIER)}"})
+        return compute(numbered).rows.where("_own").drop("_own", "_skipped", "_block")
 
     def _lead_ins(self, reach: int) -> DataFrame:
         """Copies of the ``reach`` rows before each block, labelled as part of that block."""

@@ -1,22 +1,27 @@
-"""Lags, differences, trailing statistics and future values of a series, as SQL by column name.
+"""Lags, differences and trailing statistics of a series. Offsets count rows, not time.
 
-Offsets count rows, not time. All expressions of one series share a window, so Spark computes them in one pass.
+Spark aggregates a sliding frame afresh for every row, which is most of the cost of a wide feature set. A trailing
+window is therefore put together from plain lags: the last seven rows are summarised once, and longer windows pool
+that summary with those of seven, fourteen and more rows ago.
 """
 
-from isopleth.operators.series import Series
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
+from isopleth.operators.series import Series
 
-def lagged(series: Series, measure: str, rows: int) -> str:
-    return f"lag({measure}, {rows}) {series.over()}"
+STRIDE = 7
 
+# A measure and a number of rows.
+Term = tuple[str, int]
 
-def ahead(series: Series, measure: str, rows: int) -> str:
-    return f"lead({measure}, {rows}) {series.over()}"
 
+class _Moments(NamedTuple):
+    """SQL for the number of values in a stretch of rows, their mean, and their summed squared deviations."""
 
-def trailing(series: Series, aggregate: str, measure: str, rows: int) -> str:
-    """An aggregate over up to ``rows`` preceding rows. The current row is excluded."""
-    return f"{aggregate}({measure}) {series.over(f'ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING')}"
+    n: str
+    mean: str
+    squares: str
 
 
 def lag_names(measure: str, rows: int) -> tuple[str, str]:
@@ -27,13 +32,72 @@ def rolling_names(measure: str, rows: int) -> tuple[str, str]:
     return f"{measure}_rolling_mean_{rows}", f"{measure}_rolling_std_{rows}"
 
 
-def lag_terms(series: Series, measure: str, rows: int) -> dict[str, str]:
-    """The measure ``rows`` rows earlier, and its change since."""
-    earlier = lagged(series, measure, rows)
-    return dict(zip(lag_names(measure, rows), (earlier, f"{measure} - {earlier}")))
-
-
-def rolling_terms(series: Series, measure: str, rows: int) -> dict[str, str]:
-    """The mean and sample deviation of the measure over up to ``rows`` preceding rows."""
-    statistics = [trailing(series, aggregate, measure, rows) for aggregate in ("avg", "stddev_samp")]
-    return dict(zip(rolling_names(measure, rows), statistics))
+def with_history(
+    series: Series,
+    lags: Sequence[Term],
+    windows: Sequence[Term],
+    names: Callable[[str, int], tuple[str, str]] = rolling_names,
+) -> Series:
+    """Add for each lag the earlier value and the change since, and for each window the mean and sample deviation.
+
+    A window holds the non-null values of up to so many preceding rows; the current row is excluded. The result
+    also has the columns from which these were made, so select those wanted.
+    """
+    short = dict.fromkeys((measure, min(rows, STRIDE)) for measure, rows in windows)
+    long = dict.fromkeys(term for term in windows if term[1] > STRIDE)
+    loose = {(m, rows): range(1, rows + 1) for m, rows in short}
+    loose |= {(m, rows): range(rows - rows % STRIDE + 1, rows + 1) for m, rows in long}
+    strides = {(m, rows): range(0, rows - STRIDE + 1, STRIDE) for m, rows in long}
+    parts = {
+        (m, rows): [_stretch(m, STRIDE, ago) for ago in strides.get((m, rows), ())] + [_single(m, ago) for ago in agos]
+        for (m, rows), agos in loose.items()
+    }
+
+    needed = [*lags, *((m, ago) for (m, _), agos in loose.items() for ago in agos)]
+    series = series.add({f"{m}_lag_{ago}": f"lag({m}, {ago}) {series.over()}" for m, ago in needed})
+    series = _pool(series, {_stretch(*term): parts[term] for term in short})
+    series = series.add(
+        {
+            earlier: f"lag({latest}, {ago}) {series.over()}"
+            for (m, _), agos in strides.items()
+            for ago in agos[1:]
+            for earlier, latest in zip(_stretch(m, STRIDE, ago), _stretch(m, STRIDE))
+        }
+    )
+    series = _pool(series, {_stretch(*term): parts[term] for term in long})
+
+    results = {f"{m}_d{ago}": f"{m} - {m}_lag_{ago}" for m, ago in lags}
+    for term in windows:
+        n, mean, squares = _stretch(*term)
+        results |= zip(names(*term), (mean, f"sqrt(try_divide({squares}, {n} - 1))"))
+    return series.add(results)
+
+
+def _stretch(measure: str, rows: int, ago: int = 0) -> _Moments:
+    """The columns for the ``rows`` rows that precede the row ``ago`` rows back."""
+    return _Moments(*(f"_{measure}_{rows}_{ago}_{moment}" for moment in _Moments._fields))
+
+
+def _single(measure: str, ago: int) -> _Moments:
+    return _Moments(f"if({measure}_lag_{ago} IS NULL, 0D, 1D)", f"{measure}_lag_{ago}", "0D")
+
+
+def _pool(series: Series, parts_of: Mapping[_Moments, Sequence[_Moments]]) -> Series:
+    """Add the moments of each stretch from those of its parts.
+
+    Sums are taken around one of the parts' own means. That keeps them precise, and gives equal values a deviation
+    of exactly 0.
+    """
+    pivots, sums, moments = {}, {}, {}
+    for (n, mean, squares), parts in parts_of.items():
+        pivot, first, second = f"{mean}_pivot", f"{mean}_sum", f"{squares}_sum"
+        pivots[pivot] = f"coalesce({', '.join(part.mean for part in parts)})"
+        sums[n] = " + ".join(f"coalesce({part.n}, 0D)" for part in parts)
+        sums[first] = " + ".join(f"coalesce({part.n} * ({part.mean} - {pivot}), 0D)" for part in parts)
+        sums[second] = " + ".join(
+            f"coalesce({part.squares} + {part.n} * ({part.mean} - {pivot}) * ({part.mean} - {pivot}), 0D)"
+            for part in parts
+        )
+        moments[mean] = f"{pivot} + try_divide({first}, {n})"
+        moments[squares] = f"{second} - try_divide({first} * {first}, {n})"
+    return series.add(pivots).add(sums).add(moments)

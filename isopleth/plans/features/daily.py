@@ -9,8 +9,8 @@ from isopleth.functions.calendar import CALENDAR_TERMS, calendar_terms, daylight
 from isopleth.operators.dedup import current_rows, dated
 from isopleth.operators.gaps import interpolate
 from isopleth.operators.reshape import aliased, spread
-from isopleth.operators.series import Series, named
-from isopleth.operators.windows import ahead, lag_names, lag_terms, rolling_names, rolling_terms
+from isopleth.operators.series import EARLIER, Series
+from isopleth.operators.windows import Term, lag_names, rolling_names, with_history
 from isopleth.plans.features.preprocessing import feature_name
 from isopleth.schema import HORIZONS, OBSERVATION_KEY
 from isopleth.sources.tables import read_table
@@ -45,7 +45,7 @@ _ALL_LAGS = [(measure, rows) for rows in MEASURE_LAGS for measure in _TRACKED]
 _ALL_WINDOWS = [(measure, rows) for rows in MEASURE_WINDOWS for measure in _TRACKED]
 
 
-def _sources(names: Callable[[str, int], tuple[str, str]], terms: Sequence[tuple[str, int]]) -> dict:
+def _sources(names: Callable[[str, int], tuple[str, str]], terms: Sequence[Term]) -> dict[str, tuple[str]]:
     return {feature: (measure,) for measure, rows in terms for feature in names(measure, rows)}
 
 
@@ -63,24 +63,19 @@ FEATURES = list(FEATURE_SOURCES)
 TARGETS = [f"target_{horizon}" for horizon in HORIZONS]
 
 
-def _history_terms(series: Series, lags: Sequence[tuple[str, int]], windows: Sequence[tuple[str, int]]) -> dict:
-    terms = {}
-    for measure, rows in lags:
-        terms |= lag_terms(series, measure, rows)
-    for measure, rows in windows:
-        terms |= rolling_terms(series, measure, rows)
-    return terms | {target: ahead(series, "temp", horizon) for target, horizon in zip(TARGETS, HORIZONS)}
+def _with_trend(series: Series) -> Series:
+    return series.add({"trend": f"count(*) {series.over(EARLIER)}"})
 
 
-def _trend(series: Series) -> str:
-    return f"bigint(row_number() {series.over()} - 1)"
+def _with_targets(series: Series) -> Series:
+    return series.add({target: f"lead(temp, {horizon}) {series.over()}" for target, horizon in zip(TARGETS, HORIZONS)})
 
 
 def temp_history(days: DataFrame) -> DataFrame:
     """Every day with the lags, differences and trailing statistics of its temp, and its five future values."""
-    series = Series(days)
-    terms = _history_terms(series, _OWN_LAGS, _OWN_WINDOWS)
-    return days.selectExpr(*OBSERVATION_KEY, f"{_trend(series)} AS trend", "temp", *named(terms))
+    history = with_history(_with_targets(_with_trend(Series(days))), _OWN_LAGS, _OWN_WINDOWS)
+    features = *_sources(lag_names, _OWN_LAGS), *_sources(rolling_names, _OWN_WINDOWS)
+    return history.rows.selectExpr(*OBSERVATION_KEY, "trend", "temp", *features, *TARGETS)
 
 
 def model_inputs(
@@ -99,13 +94,12 @@ def model_inputs(
     inputs = days.select(
         *keys, "datetime", *keep, "temp", *MODEL_INPUTS, daylight_hours().alias("daylighthour"), *aliased(indicators)
     )
-    series = Series(inputs, keys)
-    return fill(series.add({"trend": _trend(series)}), MODEL_INPUTS)
+    return _with_trend(fill(Series(inputs, keys), MODEL_INPUTS))
 
 
 def with_features(inputs: Series) -> DataFrame:
     """The days of ``model_inputs`` with their ``FEATURES`` and ``TARGETS``; what can't be known is null."""
-    history = inputs.add(_history_terms(inputs, _OWN_LAGS + _ALL_LAGS, _OWN_WINDOWS + _ALL_WINDOWS)).rows
+    history = with_history(_with_targets(inputs), _OWN_LAGS + _ALL_LAGS, _OWN_WINDOWS + _ALL_WINDOWS).rows
     sea_cloud = F.col("sealevelpressure_rolling_std_3") * F.col("cloudcover_rolling_std_3")
     return history.select("*", sea_cloud.alias("sea_cloud"), *aliased(calendar_terms("datetime")))
 

@@ -9,7 +9,7 @@ from isopleth.functions.calendar import compact_calendar_terms
 from isopleth.operators.dedup import current_rows
 from isopleth.operators.gaps import interpolate
 from isopleth.operators.series import BLOCK_ROWS, Series, split_series
-from isopleth.operators.windows import lag_terms, lagged, rolling_terms, trailing
+from isopleth.operators.windows import lag_names, rolling_names, with_history
 from isopleth.plans.features.daily import MEASURE_LAGS, MEASURE_WINDOWS
 from isopleth.plans.history.rollups import DAILY_STATISTICS, daily_statistics
 from isopleth.schema import HORIZONS, OBSERVATION_KEY
@@ -52,13 +52,13 @@ def fill_readings(
 
 def reading_features(hourly: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every current reading with its position and the lags and trailing statistics of ``WINDOWED_MEASURES``."""
+    lags = [(measure, rows) for measure in WINDOWED_MEASURES for rows in MEASURE_LAGS]
+    windows = [(measure, rows) for measure in WINDOWED_MEASURES for rows in MEASURE_WINDOWS]
+    features = [name for lag, window in zip(lags, windows) for name in (*lag_names(*lag), *rolling_names(*window))]
     series = _reading_series(hourly, WINDOWED_MEASURES, block_rows)
-    terms = {}
-    for measure in WINDOWED_MEASURES:
-        for lag, window in zip(MEASURE_LAGS, MEASURE_WINDOWS):
-            terms |= lag_terms(series, measure, lag) | rolling_terms(series, measure, window)
-    return series.look_back(max(*MEASURE_LAGS, *MEASURE_WINDOWS), terms).selectExpr(
-        *OBSERVATION_KEY, "pos AS trend", *terms, "pressure_rolling_std_3 * cloudcover_rolling_std_3 AS sea_cloud"
+    history = series.look_back(max(*MEASURE_LAGS, *MEASURE_WINDOWS), lambda rows: with_history(rows, lags, windows))
+    return history.selectExpr(
+        *OBSERVATION_KEY, "pos AS trend", *features, "pressure_rolling_std_3 * cloudcover_rolling_std_3 AS sea_cloud"
     )
 
 
@@ -73,14 +73,14 @@ def compact_rows(statistics: DataFrame, pieces: Sequence[str] = ()) -> DataFrame
     """
     days = statistics.withColumns(compact_calendar_terms("obs_date") | {"temp_range": F.expr("temp_max - temp_min")})
     series = Series(days, ["station_id", *pieces], ["obs_date"])
-    terms = {name: lagged(series, "temp_mean", rows) for rows, name in _LAG_COLUMNS.items()}
-    for rows in COMPACT_WINDOWS:
-        terms[f"temp_mean_{rows}d"] = trailing(series, "avg", "temp_mean", rows)
-        terms[f"temp_std_{rows}d"] = trailing(series, "stddev_samp", "temp_mean", rows)
-    terms |= {"temp_range_lag1": lagged(series, "temp_range", 1), "humidity_lag1": lagged(series, "humidity_mean", 1)}
-    apparent_temp = "temp_lag_1d + 0.5D * (humidity_lag1 / 100 - 0.1D) * (temp_lag_1d - 14)"
+    lags = {name: f"lag(temp_mean, {rows}) {series.over()}" for rows, name in _LAG_COLUMNS.items()}
+    lags["temp_range_lag1"] = f"lag(temp_range) {series.over()}"
+    lags["humidity_lag1"] = f"lag(humidity_mean) {series.over()}"
+    windows = [("temp_mean", rows) for rows in COMPACT_WINDOWS]
+    series = with_history(series.add(lags), [], windows, lambda _, rows: (f"temp_mean_{rows}d", f"temp_std_{rows}d"))
+    series = series.add({"apparent_temp": "temp_lag_1d + 0.5D * (humidity_lag1 / 100 - 0.1D) * (temp_lag_1d - 14)"})
     shared = [name for name in COMPACT_FEATURES if name not in _LAG_COLUMNS.values()]
-    features = each_horizon(series.add(terms).add({"apparent_temp": apparent_temp}).rows.dropna(subset=shared))
+    features = each_horizon(series.rows.dropna(subset=shared))
 
     for rows, name in _LAG_COLUMNS.items():
         is_used = F.col("horizon").isin([horizon for horizon, lags in LAGS_OF_HORIZON.items() if rows in lags])

@@ -83,7 +83,8 @@ def learn_vocabulary(training: DataFrame, categories: Sequence[str], table: Stor
 
     The vocabulary is a table and not a list, since nothing limits what free text may hold.
     """
-    names = training.select(F.explode(_feature_names(categories)).alias("feature")).dropna().distinct()
+    spellings = training.select(*categories).distinct()
+    names = spellings.select(F.explode(_feature_names(categories)).alias("feature")).dropna().distinct()
     numbered = split_series(materialize(names), key=None, order=["feature"]).numbered().rows
     return table.replace(numbered.selectExpr("feature", "int(pos) AS index")).read()
 
