@@ -1,6 +1,6 @@
 """Changing the shape and layout of tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,15 @@ def record(**members: object) -> Column:
     return F.struct(*[F.lit(value).alias(name) for name, value in members.items()])
 
 
+def complete_rows(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The rows in which none of ``columns`` is null.
+
+    ``dropna`` states this as one predicate over all columns. Spark's constraint propagation doubles such a predicate
+    for every computed column in it, which stalls the planning of a wide feature set for many minutes.
+    """
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
 def summarize_columns(
     rows: DataFrame, keys: Sequence[str], statistics: Mapping[str, Mapping[str, str]], label: str
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from isopleth.functions.calendar import CALENDAR_TERMS, calendar_terms, daylight_hours
 from isopleth.operators.dedup import current_rows, dated
 from isopleth.operators.gaps import interpolate
-from isopleth.operators.reshape import aliased, spread
+from isopleth.operators.reshape import aliased, complete_rows, spread
 from isopleth.operators.series import EARLIER, Series
 from isopleth.operators.windows import Term, lag_names, rolling_names, with_history
 from isopleth.plans.features.preprocessing import feature_name
@@ -106,8 +106,10 @@ def with_features(inputs: Series) -> DataFrame:
 
 def examples(days: DataFrame, pieces: Sequence[str] = ()) -> DataFrame:
     """The days that have all features, targets and same-day values. A series loses its first 7 and last 5 days."""
-    columns = ["station_id", *pieces, "datetime", "temp", *FEATURES, *TARGETS]
-    return with_features(model_inputs(days, pieces)).dropna(subset=[*columns, "daylighthour"]).selectExpr(*columns)
+    # Differences and trailing statistics are known wherever the values and their lags are.
+    lags = [lag_names(*term)[0] for term in _OWN_LAGS + _ALL_LAGS]
+    complete = complete_rows(with_features(model_inputs(days, pieces)), [*_TRACKED, *lags, *TARGETS])
+    return complete.selectExpr("station_id", *pieces, "datetime", "temp", *FEATURES, *TARGETS)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

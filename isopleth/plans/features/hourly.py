@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from isopleth.functions.calendar import compact_calendar_terms
 from isopleth.operators.dedup import current_rows
 from isopleth.operators.gaps import interpolate
+from isopleth.operators.reshape import complete_rows
 from isopleth.operators.series import BLOCK_ROWS, Series, split_series
 from isopleth.operators.windows import lag_names, rolling_names, with_history
 from isopleth.plans.features.daily import MEASURE_LAGS, MEASURE_WINDOWS
@@ -80,7 +81,7 @@ def compact_rows(statistics: DataFrame, pieces: Sequence[str] = ()) -> DataFrame
     series = with_history(series.add(lags), [], windows, lambda _, rows: (f"temp_mean_{rows}d", f"temp_std_{rows}d"))
     series = series.add({"apparent_temp": "temp_lag_1d + 0.5D * (humidity_lag1 / 100 - 0.1D) * (temp_lag_1d - 14)"})
     shared = [name for name in COMPACT_FEATURES if name not in _LAG_COLUMNS.values()]
-    features = each_horizon(series.rows.dropna(subset=shared))
+    features = each_horizon(complete_rows(series.rows, shared))
 
     for rows, name in _LAG_COLUMNS.items():
         is_used = F.col("horizon").isin([horizon for horizon, lags in LAGS_OF_HORIZON.items() if rows in lags])
