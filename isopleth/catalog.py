@@ -14,6 +14,7 @@ _JOBS = (
     loading.read_hourly_csv,
     loading.fetch_append_archives,
     loading.ingest_api_responses,
+    loading.api_response_problems,
     upkeep.clean_daily_archive,
     upkeep.merge_daily_updates,
     upkeep.refresh_daily_archive,
@@ -30,6 +31,7 @@ _JOBS = (
     requests.history_listing,
     requests.history_rollup,
     requests.history_stats,
+    requests.history_heatwaves,
     requests.explain_day,
     rollups.hourly_to_daily,
     rollups.hourly_calendar_rollup,
@@ -37,6 +39,7 @@ _JOBS = (
     bulletins.parse_wind_text,
     bulletins.classify_conditions,
     bulletins.bulletin_age,
+    bulletins.bulletin_cards,
     current.current_conditions,
     current.today_summary,
     labels.daily_weather_bands,
@@ -61,7 +64,9 @@ _JOBS = (
     explanation.forecast_takeaway,
     explanation.analogue_days,
     explanation.forecast_deep_dive,
+    explanation.seasonal_deep_dive,
     published.forecast_outlook,
+    published.forecast_cards,
     published.forecast_day_lookup,
     published.forecast_labels,
     seasonal.seasonal_forecast,

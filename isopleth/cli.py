@@ -1,7 +1,7 @@
 """The command line: ``python -m isopleth <command>``."""
 
 import argparse
-import os
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from isopleth.catalog import JOBS
 from isopleth.models import portable, readings, serving, training, tuning
 from isopleth.models.bundle import ModelBundle
-from isopleth.models.retraining import Retrainer, RetrainOptions
+from isopleth.models.retraining import OPTION_VARIABLES, RetrainOptions, Retrainer
 from isopleth.operators.dedup import current_rows
 from isopleth.plans.archive import loading, upkeep
-from isopleth.plans.monitoring import gates
+from isopleth.plans.forecasts.explanation import explain_served
 from isopleth.schema import AS_OF, DAILY_RECORD
 from isopleth.session import build_session
-from isopleth.sources.csv_files import read_station_archive
+from isopleth.sources.csv_files import read_landed_files, read_station_archive
 from isopleth.sources.tables import open_for_changes, read_table, read_tables, stream_table
 from isopleth.streaming import days, intake, revisions, summaries
 
@@ -31,9 +31,6 @@ PLAIN_STREAMS = {
 }
 UPDATE_STREAMS = {"days": days.upsert_days, "drift": summaries.track_drift, "forecasts": revisions.refresh_forecasts}
 
-RETRAIN_TRIALS = 30
-RETRAIN_DAYS_BACK = 90
-
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a job of the catalogue with its default settings."""
@@ -42,7 +39,14 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the landed CSV files to the two archives."""
-    return loading.append_all_drops(spark, args.data, args.store or args.data)
+    drops = read_landed_files(spark, args.landing) if args.landing else None
+    return loading.append_all_drops(spark, args.data, args.store or args.data, drops)
+
+
+def import_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add a new station to a data folder, from archives kept as CSV files."""
+    paths = {grain: path for grain, path in (("days", args.daily), ("hours", args.hourly)) if path}
+    return loading.import_station(spark, args.data, args.station_id, paths)
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -66,8 +70,10 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tune, fit and save the daily models. --data may also name one station's archive as a CSV file."""
-    is_csv = args.data.lower().endswith(".csv")
-    daily = read_station_archive(spark, args.data, DAILY_RECORD) if is_csv else read_table(spark, args.data, "obs_daily")
+    if args.data.lower().endswith(".csv"):
+        daily = read_station_archive(spark, args.data, DAILY_RECORD)
+    else:
+        daily = read_table(spark, args.data, "obs_daily")
     return training.train(daily, args.models, args.overwrite, args.trials)
 
 
@@ -78,7 +84,7 @@ def train_from_readings(spark: SparkSession, args: argparse.Namespace) -> DataFr
 
 def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Retrain the stations that the latest fetch triggers, or those that are overdue."""
-    options = RetrainOptions(args.as_of, args.trials, args.force, args.days_back, args.min_samples, args.min_days_newer)
+    options = RetrainOptions.for_scheduled_run(**{name: getattr(args, name) for name in ("as_of", *OPTION_VARIABLES)})
     retrainer = Retrainer(spark, args.data, args.store or args.data, options)
     return retrainer.overdue() if args.overdue else retrainer.on_new_data()
 
@@ -86,7 +92,13 @@ def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Forecast five days for every station from saved models."""
     stations, daily = read_tables(spark, args.data, "stations", "obs_daily")
-    return serving.serve(stations, current_rows(daily), ModelBundle.current(spark, args.models), args.as_of)
+    served = serving.serve(stations, current_rows(daily), ModelBundle.current(spark, args.models), args.as_of)
+    return explain_served(served, daily) if args.explain else served
+
+
+def status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show which of the models being served can be loaded."""
+    return ModelBundle.current(spark, args.models).describe()
 
 
 def export_onnx(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,7 +149,15 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     command(run, "--data", "--out").add_argument("job", choices=JOBS, metavar="job", help="one of: %(choices)s")
-    command(append, "--data", "--out", "--store")
+
+    sub = command(import_csv, "--data", "--out")
+    sub.add_argument("--station-id", type=int, default=1)
+    sub.add_argument("--daily", help="the station's daily archive")
+    sub.add_argument("--hourly", help="the station's hourly archive")
+
+    sub = command(append, "--data", "--out", "--store")
+    sub.add_argument("--landing", help="read files under grain=<grain>/station_id=<id> here, not the table csv_drops")
+
     command(merge, "--data", "--out", "--store")
 
     sub = command(refresh, "--data", "--out", "--store", "--as-of")
@@ -159,16 +179,19 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command(retrain, "--data", "--out", "--store", "--as-of")
     sub.add_argument("--overdue", action="store_true", help="choose stations by the age of their models")
-    sub.add_argument("--force", action="store_true", help="retrain every station that has fetched rows")
-    for option, variable, default in (
-        ("--trials", "ISOPLETH_TRIALS", RETRAIN_TRIALS),
-        ("--days-back", "ISOPLETH_DAYS_BACK", RETRAIN_DAYS_BACK),
-        ("--min-samples", "ISOPLETH_MIN_SAMPLES", gates.MIN_NEW_DAYS),
-        ("--min-days-newer", "ISOPLETH_MIN_DAYS_NEWER", gates.MIN_DAYS_NEWER),
+    sub.add_argument("--force", action=argparse.BooleanOptionalAction, help="retrain every station with fetched rows")
+    for option, name, meaning in (
+        ("--trials", "n_trials", "settings to try per horizon"),
+        ("--days-back", "days_back", "days of the fetch to use"),
+        ("--min-samples", "min_new_days", "new days that trigger a station"),
+        ("--min-days-newer", "min_days_newer", "days that the fetch must reach past the archive"),
     ):
-        sub.add_argument(option, type=int, default=os.environ.get(variable, default), help=f"${variable} or {default}")
+        sub.add_argument(option, dest=name, type=int, help=f"the number of {meaning}; or set {OPTION_VARIABLES[name]}")
+
+    sub = command(forecast, "--data", "--out", "--models", "--as-of")
+    sub.add_argument("--explain", action="store_true", help="return each day's contributions, range and analogues")
 
-    command(forecast, "--data", "--out", "--models", "--as-of")
+    command(status, "--out", "--models")
     command(export_onnx, "--models", "--onnx")
     command(score_onnx, "--data", "--out", "--onnx")
 
@@ -182,6 +205,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("isopleth").setLevel(logging.INFO)
     result = args.handler(SparkSession.getActiveSession() or build_session(), args)
     if result is None:
         return

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from isopleth.functions.numeric import column
+from isopleth.functions.columns import column
 
 # The months of each season in a tropical monsoon climate.
 SEASON_MONTHS = {
@@ -16,8 +16,15 @@ SEASON_MONTHS = {
 }
 
 CALENDAR_TERMS = (
-    *("dayofyear", "month", "weekday", "is_weekend", "quarter"),
-    *("sin_day", "cos_day", "sin_month", "cos_month"),
+    "dayofyear",
+    "month",
+    "weekday",
+    "is_weekend",
+    "quarter",
+    "sin_day",
+    "cos_day",
+    "sin_month",
+    "cos_month",
     *SEASON_MONTHS,
 )
 

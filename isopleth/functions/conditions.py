@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from isopleth.functions.numeric import column
+from isopleth.functions.columns import column
 from isopleth.functions.parsing import trimmed
 
 # Keyword rules: the words to look for, whatever their case, and what they mean. Earlier rules win.
@@ -24,12 +24,23 @@ SKY_RULES = (
     (["cloud", "overcast", "fog"], "cloud"),
     (["sun", "clear", "fair"], "clear"),
 )
+OUTLOOK_THEME_RULES = (
+    (["storm", "thunder"], "storm"),
+    (["rain", "drizzle", "shower"], "rain"),
+    (["sun", "clear"], "clear"),
+)
+# The icons of forecast days go by the exact wording of an outlook, so here case matters.
+OUTLOOK_ICON_RULES = (
+    (["Rain"], "rain"),
+    (["Sunny"], "sun"),
+    (["Partly Cloudy"], "cloud-sun"),
+    (["Drizzle"], "drizzle"),
+)
 # Words that name a kind of precipitation. Here every match counts.
 PRECIPITATION_WORDS = {"rain": "rain", "drizzle": "drizzle", "storm": "thunderstorm", "hail": "hail"}
 
 
-def _first_match(text: Column | str, rules: Sequence[tuple[list[str], object]], default: object) -> Column:
-    text = F.lower(text)
+def _first_match(text: Column, rules: Sequence[tuple[list[str], object]], default: object) -> Column:
     matches = [F.when(reduce(or_, map(text.contains, words)), meaning) for words, meaning in rules]
     return F.coalesce(*matches, F.lit(default))
 
@@ -39,16 +50,25 @@ def _unless_empty(items: Column) -> Column:
 
 
 def icon_class(conditions: Column | str) -> Column:
-    return _first_match(conditions, ICON_RULES, "cloudy")
+    return _first_match(F.lower(conditions), ICON_RULES, "cloudy")
 
 
 def sky_class(conditions: Column | str) -> Column:
-    return _first_match(conditions, SKY_RULES, "cloud")
+    return _first_match(F.lower(conditions), SKY_RULES, "cloud")
+
+
+def outlook_icon(outlook: Column | str) -> Column:
+    return _first_match(column(outlook), OUTLOOK_ICON_RULES, "cloud")
+
+
+def outlook_theme(outlook: Column | str) -> Column:
+    """Like ``sky_class`` for a forecast day, where any sun outweighs the clouds."""
+    return _first_match(F.lower(outlook), OUTLOOK_THEME_RULES, "cloud")
 
 
 def cloud_estimate(conditions: Column | str) -> Column:
     """Cloud cover in percent as the wording suggests it; null without text."""
-    return F.when(column(conditions) != "", _first_match(conditions, CLOUD_COVER_RULES, 80))
+    return F.when(column(conditions) != "", _first_match(F.lower(conditions), CLOUD_COVER_RULES, 80))
 
 
 def mentioned_precipitation(conditions: Column | str) -> Column:

@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+from isopleth.functions.columns import column
 
 
 def settled(value: Column | str) -> Column:

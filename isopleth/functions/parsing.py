@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from isopleth.functions.numeric import column
+from isopleth.functions.columns import column
 
 _WHITE_SPACE = " \t\r\n\f\v"
 _DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"

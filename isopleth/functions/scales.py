@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from isopleth.functions.numeric import band, clamp, column, rounded
+from isopleth.functions.columns import column
+from isopleth.functions.numeric import band, clamp, rounded
 
 # Each scale lists its lower bounds from the top, followed by the label for everything below them.
 UV_SCALE = [(11, "Extreme"), (8, "Very High"), (6, "High"), (3, "Moderate")], "Low"
@@ -33,6 +34,10 @@ def comfort_score(temp: Column | str, humidity: Column | str) -> Column:
     return rounded(clamp(score, 0, 100), 0).cast("int")
 
 
+def comfort_label(score: Column | str) -> Column:
+    return F.coalesce(band(score, *COMFORT_SCALE), F.lit("Pending"))
+
+
 def change_label(degrees: Column | str) -> Column:
     """A change of temperature in words."""
     change = column(degrees)

@@ -1,12 +1,11 @@
 """English labels for temperatures, dates and ages."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from isopleth.functions.calendar import seconds_between
-from isopleth.functions.numeric import column, nearest_whole, rounded
+from isopleth.functions.columns import column, look_up
+from isopleth.functions.numeric import nearest_whole, rounded
 from isopleth.functions.parsing import trimmed
 
 NO_VALUE = "—"
@@ -15,12 +14,6 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 PLACE_ABBREVIATIONS = {"HCMC": "Ho Chi Minh City"}
 
 
-def look_up(key: Column | str, table: Mapping) -> Column:
-    """The value that a small constant table holds for ``key``, or null."""
-    entries = F.create_map(*[F.lit(part) for entry in table.items() for part in entry])
-    return F.try_element_at(entries, column(key))
-
-
 def _formatted(pattern: str, value: Column) -> Column:
     return F.when(value.isNull(), NO_VALUE).otherwise(F.format_string(pattern, rounded(value)))
 
@@ -45,6 +38,19 @@ def signed_change_text(degrees: Column | str) -> Column:
     )
 
 
+def day_to_day_text(degrees: Column | str) -> Column:
+    """Like '+1.2°C', '-11.0°C' or '0.0°C'."""
+    change = column(degrees)
+    return F.when(rounded(change) > 0, _formatted("+%.1f°C", change)).otherwise(temperature_text(change))
+
+
+def moment_text(moment: Column | str) -> Column:
+    """Like 'Monday, Jan 1, 3:05 PM'. ``date_format`` would move a clock time that the session's zone skips."""
+    hour, day = F.hour(moment), F.date_format(column(moment).cast("date"), "EEEE, MMM d, ")
+    half_of_day = F.when(hour < 12, "AM").otherwise("PM")
+    return F.concat(day, F.format_string("%d:%02d %s", (hour + 11) % 12 + 1, F.minute(moment), half_of_day))
+
+
 def ordinal_date_text(day: Column | str) -> Column:
     """Like 'Monday, Jan 1st'."""
     number = F.dayofmonth(day)

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from isopleth.functions.numeric import column, nearest_whole
-from isopleth.functions.text import look_up
+from isopleth.functions.columns import column, look_up
+from isopleth.functions.numeric import nearest_whole
 
 # The 16 compass points, clockwise from north.
 COMPASS_POINTS = "N NNE NE ENE E ESE SE SSE S SSW SW WSW W WNW NW NNW".split()

@@ -1,0 +1,104 @@
+"""A model as the bytes of an ONNX file. The few messages needed are written directly, which spares a dependency."""
+
+import struct
+
+import numpy as np
+
+from isopleth.models.trees import Model
+
+# The field numbers of the messages used here, as the ONNX schema defines them.
+_FIELDS = {
+    "model": {"ir_version": 1, "graph": 7, "opset_import": 8},
+    "operator_set": {"domain": 1, "version": 2},
+    "graph": {"node": 1, "name": 2, "input": 11, "output": 12},
+    "node": {"input": 1, "output": 2, "op_type": 4, "attribute": 5, "domain": 7},
+    "attribute": {"name": 1, "i": 3, "floats": 7, "ints": 8, "strings": 9, "type": 20},
+    "value_info": {"name": 1, "type": 2},
+    "type": {"tensor_type": 1},
+    "tensor_type": {"elem_type": 1, "shape": 2},
+    "shape": {"dim": 1},
+    "dimension": {"dim_value": 1, "dim_param": 2},
+}
+# The schema's codes for the kinds of attributes, and for tensors of floats.
+_ATTRIBUTE_TYPES = {"i": 2, "floats": 6, "ints": 7, "strings": 8}
+_FLOAT_TENSOR = 1
+# How protocol buffers mark an integer, a value with a length, and a 32-bit float.
+_VARINT, _LENGTH_DELIMITED, _FIXED32 = 0, 2, 5
+
+_IR_VERSION = 8
+_CORE_DOMAIN, _ML_DOMAIN = "", "ai.onnx.ml"
+_OPERATOR_SETS = {_CORE_DOMAIN: 15, _ML_DOMAIN: 1}
+
+
+def to_onnx(model: Model) -> bytes:
+    """A graph from the float matrix 'input', one row per example, to the column 'prediction'."""
+    picks_start = [float(name == model.start_from) for name in model.features]
+    nodes = [
+        _node(_ML_DOMAIN, "LinearRegressor", ["input"], "start", coefficients=picks_start, intercepts=[model.offset]),
+        _node(_ML_DOMAIN, "TreeEnsembleRegressor", ["input"], "trees", n_targets=1, **_tree_attributes(model)),
+        _node(_CORE_DOMAIN, "Add", ["start", "trees"], "prediction"),
+    ]
+    examples, prediction = _float_matrix("input", len(model.features)), _float_matrix("prediction", 1)
+    graph = _message("graph", node=nodes, name="temperature", input=examples, output=prediction)
+    sets = [_message("operator_set", domain=domain, version=version) for domain, version in _OPERATOR_SETS.items()]
+    return _message("model", ir_version=_IR_VERSION, graph=graph, opset_import=sets)
+
+
+def _tree_attributes(model: Model) -> dict[str, list]:
+    """The trees as flat lists with one entry per node, and the leaves' values with one entry per leaf."""
+    n_trees, n_leaves = model.leaf_values.shape
+    tree, node = np.indices((n_trees, 2 * n_leaves - 1))
+    is_leaf, splitting = node >= n_leaves - 1, node[:, : n_leaves - 1]
+
+    def per_node(of_splits: np.ndarray) -> list:
+        return np.pad(of_splits, ((0, 0), (0, n_leaves))).ravel().tolist()
+
+    return {
+        "nodes_treeids": tree.ravel().tolist(),
+        "nodes_nodeids": node.ravel().tolist(),
+        "nodes_modes": np.where(is_leaf, "LEAF", "BRANCH_LEQ").ravel().tolist(),
+        "nodes_featureids": per_node(model.split_features),
+        "nodes_values": per_node(model.thresholds),
+        "nodes_truenodeids": per_node(2 * splitting + 1),
+        "nodes_falsenodeids": per_node(2 * splitting + 2),
+        "target_treeids": tree[is_leaf].tolist(),
+        "target_nodeids": node[is_leaf].tolist(),
+        "target_ids": [0] * model.leaf_values.size,
+        "target_weights": model.leaf_values.ravel().tolist(),
+    }
+
+
+def _node(domain: str, operator: str, inputs: list[str], output: str, **attributes: int | list) -> bytes:
+    listed = [_attribute(name, value) for name, value in attributes.items()]
+    return _message("node", input=inputs, output=output, op_type=operator, attribute=listed, domain=domain)
+
+
+def _attribute(name: str, value: int | list) -> bytes:
+    kind = {float: "floats", int: "ints", str: "strings"}[type(value[0])] if isinstance(value, list) else "i"
+    return _message("attribute", name=name, type=_ATTRIBUTE_TYPES[kind], **{kind: value})
+
+
+def _float_matrix(name: str, n_columns: int) -> bytes:
+    shape = _message("shape", dim=[_message("dimension", dim_param="rows"), _message("dimension", dim_value=n_columns)])
+    tensor = _message("tensor_type", elem_type=_FLOAT_TENSOR, shape=shape)
+    return _message("value_info", name=name, type=_message("type", tensor_type=tensor))
+
+
+def _message(kind: str, /, **fields: object) -> bytes:
+    return b"".join(_field(_FIELDS[kind][name], value) for name, value in fields.items())
+
+
+def _field(number: int, value: list | int | float | str | bytes) -> bytes:
+    """One field of a protocol buffer. A list repeats the field; integers must not be negative."""
+    if isinstance(value, list):
+        return b"".join(_field(number, item) for item in value)
+    if isinstance(value, int):
+        return _varint(8 * number + _VARINT) + _varint(value)
+    if isinstance(value, float):
+        return _varint(8 * number + _FIXED32) + struct.pack("<f", value)
+    content = value.encode() if isinstance(value, str) else value
+    return _varint(8 * number + _LENGTH_DELIMITED) + _varint(len(content)) + content
+
+
+def _varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + _varint(number // 128)

@@ -1,7 +1,6 @@
 """Exchanging models with other tools as ONNX files: one per horizon, beside a JSON list of their inputs."""
 
 import json
-import struct
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from isopleth.models.bundle import read_feature_list, target_name
 from isopleth.models.daily import by_station
+from isopleth.models.onnx_format import to_onnx
 from isopleth.models.scoring import as_vectors
 from isopleth.models.serving import dated_predictions, scorable_days
 from isopleth.models.trees import Model
@@ -26,77 +26,6 @@ def _model_path(folder: str, horizon: int) -> str:
     return f"{folder}/{target_name(horizon)}.onnx"
 
 
-def _message(*fields: tuple[int, object]) -> bytes:
-    """A protocol buffer from (field number, value) pairs. A list repeats its field; integers must not be negative."""
-
-    def varint(number: int) -> bytes:
-        return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
-
-    def encoded(number: int, value: object) -> bytes:
-        if isinstance(value, list):
-            return b"".join(encoded(number, item) for item in value)
-        if isinstance(value, int):
-            return varint(8 * number) + varint(value)
-        if isinstance(value, float):
-            return varint(8 * number + 5) + struct.pack("<f", value)
-        content = value.encode() if isinstance(value, str) else value
-        return varint(8 * number + 2) + varint(len(content)) + content
-
-    return b"".join(encoded(*field) for field in fields)
-
-
-def _node(operator: str, domain: str, inputs: list[str], output: str, **attributes: int | list) -> bytes:
-    def attribute(name: str, value: int | list) -> bytes:
-        # The field that holds a value of each kind, and the kind's code, as the ONNX schema numbers them.
-        field, kind = {float: (7, 6), int: (8, 7), str: (9, 8)}[type(value[0])] if isinstance(value, list) else (3, 2)
-        return _message((1, name), (field, value), (20, kind))
-
-    listed = [attribute(name, value) for name, value in attributes.items()]
-    return _message((1, inputs), (2, output), (4, operator), (5, listed), (7, domain))
-
-
-def _float_matrix(name: str, n_columns: int) -> bytes:
-    shape = _message((1, [_message((2, "rows")), _message((1, n_columns))]))
-    return _message((1, name), (2, _message((1, _message((1, 1), (2, shape))))))
-
-
-def to_onnx(model: Model) -> bytes:
-    """The model as an ONNX graph from a float matrix 'input', one row per example, to a column 'prediction'."""
-    n_trees, n_leaves = model.leaf_values.shape
-    tree, node = np.indices((n_trees, 2 * n_leaves - 1))
-    is_leaf = node >= n_leaves - 1
-
-    def per_node(of_splits: np.ndarray) -> list:
-        return np.pad(of_splits, ((0, 0), (0, n_leaves))).ravel().tolist()
-
-    splitting = node[:, : n_leaves - 1]
-    trees = _node(
-        *("TreeEnsembleRegressor", "ai.onnx.ml", ["input"], "trees"),
-        n_targets=1,
-        nodes_treeids=tree.ravel().tolist(),
-        nodes_nodeids=node.ravel().tolist(),
-        nodes_modes=np.where(is_leaf, "LEAF", "BRANCH_LEQ").ravel().tolist(),
-        nodes_featureids=per_node(model.split_features),
-        nodes_values=per_node(model.thresholds),
-        nodes_truenodeids=per_node(2 * splitting + 1),
-        nodes_falsenodeids=per_node(2 * splitting + 2),
-        target_treeids=tree[is_leaf].tolist(),
-        target_nodeids=node[is_leaf].tolist(),
-        target_ids=[0] * model.leaf_values.size,
-        target_weights=model.leaf_values.ravel().tolist(),
-    )
-    picks_start = [float(name == model.start_from) for name in model.features]
-    start = _node("LinearRegressor", "ai.onnx.ml", ["input"], "start", coefficients=picks_start, intercepts=[model.offset])
-    graph = _message(
-        (1, [trees, start, _node("Add", "", ["start", "trees"], "prediction")]),
-        (2, "temperature"),
-        (11, _float_matrix("input", len(model.features))),
-        (12, _float_matrix("prediction", 1)),
-    )
-    operator_sets = [_message((1, ""), (2, 15)), _message((1, "ai.onnx.ml"), (2, 1))]
-    return _message((1, 8), (7, graph), (8, operator_sets))
-
-
 def export_onnx(spark: SparkSession, models: Mapping[int, Model], folder: str) -> None:
     """Write the models and their feature list. Files that exist are kept, so an interrupted export resumes."""
     contents = {_model_path(folder, horizon): to_onnx(model) for horizon, model in models.items()}

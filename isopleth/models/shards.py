@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.functions.text import look_up
+from isopleth.functions.columns import look_up
 from isopleth.models.scoring import as_matrix
 from isopleth.session import materialize
 
-SHARDS_PER_PARTITION = 16
+SHARDS_PER_PARTITION = 8
 # How many partial sums one task adds up.
 FAN_IN = 64
 
@@ -23,10 +23,11 @@ Key = tuple[int, ...]
 
 @dataclass(frozen=True, eq=False)
 class Shard:
-    """A random share of a dataset as a task sees it. Its first ``n_fit`` examples fit, and the others validate."""
+    """One of the ``n_shards`` random shares of a dataset. Its first ``n_fit`` examples fit, and the rest validate."""
 
     dataset: int
     number: int
+    n_shards: int
     lane: int
     n_fit: int
     x: np.ndarray
@@ -37,6 +38,20 @@ class Shard:
         return self.x[:, : self.n_fit]
 
 
+def _pack(examples: pa.Table) -> pa.Table:
+    """A shard's examples as one row. They are sorted, so that a task that runs again gives the same bytes."""
+    examples = examples.sort_by([("is_validation", "ascending"), ("example_id", "ascending")])
+    place = examples.select(["dataset", "shard", "lane"]).slice(0, 1).to_pylist()[0]
+    sizes = {"n_rows": len(examples), "n_fit": len(examples) - int(np.count_nonzero(examples["is_validation"]))}
+    return pa.Table.from_pylist([place | sizes | {"cells": as_matrix(examples["cells"]).tobytes()}])
+
+
+def _unpack(row: Mapping, labels: Sequence[str], n_shards: Mapping[int, int]) -> Shard:
+    x, y = np.split(np.frombuffer(row["cells"], np.float32).reshape(-1, row["n_rows"]), [-len(labels)])
+    dataset = row["dataset"]
+    return Shard(dataset, row["shard"], n_shards[dataset], row["lane"], row["n_fit"], x, dict(zip(labels, y)))
+
+
 class Shards:
     """The checkpointed shards of several datasets, one per row.
 
@@ -47,17 +62,11 @@ class Shards:
     def __init__(
         self, examples: DataFrame, labels: Sequence[str], n_shards: Mapping[int, int], n_lanes: Mapping[int, int]
     ):
-        self.labels = list(labels)
+        self.labels, self.n_shards = list(labels), dict(n_shards)
         *first_slots, n_slots = accumulate((n_shards[dataset] * n_lanes[dataset] for dataset in n_shards), initial=0)
         cores = examples.sparkSession.sparkContext.defaultParallelism
         self._n_partitions = max(min(n_slots, 4 * cores), math.ceil(n_slots / SHARDS_PER_PARTITION))
 
-        def pack(group: pa.Table) -> pa.Table:
-            group = group.sort_by([("is_validation", "ascending"), ("example_id", "ascending")])
-            place = group.select(["dataset", "shard", "lane"]).slice(0, 1).to_pylist()[0]
-            sizes = {"n_rows": len(group), "n_fit": len(group) - int(np.count_nonzero(group["is_validation"]))}
-            return pa.Table.from_pylist([place | sizes | {"cells": as_matrix(group["cells"]).tobytes()}])
-
         lanes = look_up("dataset", n_lanes)
         slot = look_up("dataset", dict(zip(n_shards, first_slots))) + F.col("shard") * lanes + F.col("lane")
         cells = F.concat("x", F.array(*labels).cast("array<float>"))
@@ -69,21 +78,19 @@ class Shards:
             .withColumn("slot", slot.cast("int"))
             .repartitionById(self._n_partitions, "slot")
             .groupBy("slot")
-            .applyInArrow(pack, "dataset long, shard long, lane long, n_rows long, n_fit long, cells binary")
+            .applyInArrow(_pack, "dataset long, shard long, lane long, n_rows long, n_fit long, cells binary")
         )
 
     def sum(
         self, work: Callable[[Shard], Iterable[tuple[Key, np.ndarray]]], numbers: Iterable[int] | None = None
     ) -> dict[Key, np.ndarray]:
         """Run ``work`` on all shards, or on those with the given numbers, and add up the flat arrays of equal keys."""
-        labels = self.labels
+        labels, n_shards = self.labels, self.n_shards
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = {}
             for row in (row for batch in batches for row in batch.to_pylist()):
-                x, y = np.split(np.frombuffer(row["cells"], np.float32).reshape(-1, row["n_rows"]), [-len(labels)])
-                shard = Shard(row["dataset"], row["shard"], row["lane"], row["n_fit"], x, dict(zip(labels, y)))
-                for key, values in work(shard):
+                for key, values in work(_unpack(row, labels, n_shards)):
                     totals[key] = totals.get(key, 0) + values.ravel()
             if totals:
                 yield pa.record_batch({"key": list(map(list, totals)), "values": list(totals.values())})

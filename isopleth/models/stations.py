@@ -8,6 +8,7 @@ import json
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -94,6 +95,13 @@ def train_per_station(days: DataFrame, table: StoredTable, settings: Settings =
     return table.replace(fitted).read().where("failure IS NULL").drop("model_json", "failure")
 
 
+def load_station_models(table: StoredTable, station_id: int) -> dict[int, Model]:
+    """One station's saved models by horizon, ready to be exported as a bundle and served."""
+    saved = table.read().where((F.col("station_id") == station_id) & F.col("failure").isNull())
+    documents = saved.select("horizon", "model_json").collect()
+    return {horizon: Model.from_document(json.loads(document)) for horizon, document in documents}
+
+
 def train_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five models of its own for every station with at least a year of history, and their errors."""
     table = StoredTable(spark, work_folder(spark, "station-models"))

@@ -13,6 +13,8 @@ NO_SPLIT = np.finfo(np.float32).max
 # A feature is split at one of this many quantiles of the block.
 N_BINS = 32
 
+# Keeps the merit of an empty side from being a division by zero.
+_EMPTY_GUARD = 1e-3
 _TREE_ARRAYS = ("split_features", "thresholds", "leaf_values")
 
 
@@ -104,14 +106,16 @@ class Model:
 
 def find_leaves(x: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """Each example's leaf in one tree. Testing all nodes and folding them upward vectorises better than a descent."""
-    turns_right = (x[features] > thresholds[:, None]).view(np.uint8)
+    turns_right = np.zeros((len(features), x.shape[1]), np.uint8)
+    splits = np.flatnonzero(thresholds < NO_SPLIT)
+    turns_right[splits] = (x[features[splits]] > thresholds[splits, None]).view(np.uint8)
     first, leaves_below = len(features) // 2, 2
     leaf = turns_right[first:]
     while first:
         left, right = leaf[0::2], leaf[1::2]
         leaf = left + turns_right[first // 2 : first] * (right + np.uint8(leaves_below) - left)
         first, leaves_below = first // 2, 2 * leaves_below
-    return leaf[0]
+    return leaf[0].astype(np.intp)
 
 
 def leaf_steps(counts: np.ndarray, sums: np.ndarray, settings: Settings) -> np.ndarray:
@@ -155,53 +159,75 @@ class SplitFinder:
         return tuple(map(list, zip(*trees)))
 
     def _grow(self, rows: np.ndarray, drawn: np.ndarray, residuals: np.ndarray, settings: Settings) -> tuple:
+        """The split features and thresholds of one tree, grown level by level on the given rows and features."""
         features = np.zeros(2**settings.max_depth - 1, int)
         thresholds = np.full(len(features), NO_SPLIT)
-        n_cells = N_BINS * len(drawn)
-        cells = self.bins[drawn].T[rows].astype(np.int32) * np.int32(len(drawn)) + np.arange(len(drawn), dtype=np.int32)
-        # With a unit larger than any sum of residuals added to each, one histogram holds both counts and sums.
-        unit = 4 * np.abs(residuals).sum() + 1
-        weights = residuals + unit
-
-        def histograms(members: np.ndarray | slice, slots: np.ndarray, n_slots: int) -> np.ndarray:
-            places = cells[members] + (slots * n_cells)[:, None]
-            totals = np.bincount(places.ravel(), weights[members].repeat(len(drawn)), n_slots * n_cells)
-            return totals.reshape(n_slots, N_BINS, len(drawn)).cumsum(axis=1)
-
-        node, splits_left = np.zeros(len(rows), np.intp), settings.max_leaves - 1
-        up_to_bin = histograms(slice(None), node, 1)
-        for width in 2 ** np.arange(settings.max_depth):
-            gains = _gains(up_to_bin, unit, settings).reshape(width, n_cells)
-            best, gain = gains.argmax(axis=1), gains.max(axis=1)
-            splits = np.argsort(-gain, kind="stable")[: min(splits_left, np.count_nonzero(gain > settings.min_gain))]
-            splits_left -= len(splits)
-            last_bin, column = np.divmod(best, len(drawn))
-            features[width - 1 + splits] = drawn[column[splits]]
-            thresholds[width - 1 + splits] = self.edges[drawn[column[splits]], last_bin[splits]]
-            if 2 * width > len(features) or not len(splits) or not splits_left:
+        level, splits_left = _Level(self.bins[drawn].T[rows], residuals), settings.max_leaves - 1
+        for depth in range(1, settings.max_depth + 1):
+            nodes, last_bins, columns = level.best_splits(splits_left, settings)
+            features[level.width - 1 + nodes] = drawn[columns]
+            thresholds[level.width - 1 + nodes] = self.edges[drawn[columns], last_bins]
+            splits_left -= len(nodes)
+            if depth == settings.max_depth or not len(nodes) or not splits_left:
                 break
-
-            last_left_cell = np.full(width, n_cells)
-            last_left_cell[splits] = best[splits]
-            node = 2 * node + (cells[np.arange(len(rows)), column[node]] > last_left_cell[node])
-            # Only the smaller child of each node is counted; its sibling is what remains of the parent.
-            smaller = 2 * np.arange(width) + np.bincount(node, minlength=2 * width).reshape(width, 2).argmin(axis=1)
-            members = np.flatnonzero(node == smaller[node // 2])
-            counted = histograms(members, node[members] // 2, width)
-            children = np.empty((2 * width, *counted.shape[1:]))
-            children[smaller], children[smaller ^ 1] = counted, up_to_bin - counted
-            up_to_bin = children
+            level.descend(nodes, last_bins, columns)
         return features, thresholds
 
 
-def _gains(up_to_bin: np.ndarray, unit: float, settings: Settings) -> np.ndarray:
-    """By how much the penalised squared error falls if a node is split after a bin; 0 if a side gets too small."""
-    counts = np.rint(up_to_bin * (1 / unit))
-    sums, counts = (up_to_bin - counts * unit).astype(np.float32), counts.astype(np.float32)
-    all_counts, all_sums = counts[:, -1:, :1], sums[:, -1:, :1]
+class _Level:
+    """The lowest level of a growing tree: each example's node, and per node a cumulative histogram of each column."""
 
-    def merit(count: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return np.square(np.maximum(np.abs(total) - settings.l1, 0)) / (count + (settings.l2 + 1e-3))
+    def __init__(self, bins: np.ndarray, residuals: np.ndarray):
+        self.bins = bins
+        n_rows, self.n_columns = bins.shape
+        self.cells = bins.astype(np.int32) * np.int32(self.n_columns) + np.arange(self.n_columns, dtype=np.int32)
+        # With a unit larger than any sum of residuals added to each, one histogram holds both counts and sums.
+        self.unit = 4 * np.abs(residuals).sum() + 1
+        self.weights = residuals + self.unit
+        self.node = np.zeros(n_rows, np.intp)
+        self.up_to_bin = self._histograms(slice(None), self.node, 1)
 
-    gain = merit(counts, sums) + merit(all_counts - counts, all_sums - sums) - merit(all_counts, all_sums)
-    return gain * (np.minimum(counts, all_counts - counts) >= max(settings.min_leaf_rows, 1))
+    @property
+    def width(self) -> int:
+        return len(self.up_to_bin)
+
+    def best_splits(self, limit: int, settings: Settings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The up to ``limit`` nodes that gain most from a split, each with the last bin to go left and its column."""
+        gains = self._gains(settings).reshape(self.width, -1)
+        best, gain = gains.argmax(axis=1), gains.max(axis=1)
+        nodes = np.argsort(-gain, kind="stable")[: min(limit, np.count_nonzero(gain > settings.min_gain))]
+        return nodes, *np.divmod(best[nodes], self.n_columns)
+
+    def descend(self, nodes: np.ndarray, last_bins: np.ndarray, columns: np.ndarray) -> None:
+        """Move to the children. Only the smaller of two is counted; its sibling is what remains of the parent."""
+        width = self.width
+        last_bin_of, column_of = np.full(width, N_BINS), np.zeros(width, np.intp)
+        last_bin_of[nodes], column_of[nodes] = last_bins, columns
+        turns_right = self.bins[np.arange(len(self.node)), column_of[self.node]] > last_bin_of[self.node]
+        self.node = 2 * self.node + turns_right
+
+        sizes = np.bincount(self.node, minlength=2 * width).reshape(width, 2)
+        smaller = 2 * np.arange(width) + sizes.argmin(axis=1)
+        members = np.flatnonzero(self.node == smaller[self.node // 2])
+        counted = self._histograms(members, self.node[members] // 2, width)
+        children = np.empty((2 * width, N_BINS, self.n_columns))
+        children[smaller], children[smaller ^ 1] = counted, self.up_to_bin - counted
+        self.up_to_bin = children
+
+    def _histograms(self, members: np.ndarray | slice, slots: np.ndarray, n_slots: int) -> np.ndarray:
+        n_cells = N_BINS * self.n_columns
+        places = self.cells[members] + (slots * n_cells)[:, None]
+        totals = np.bincount(places.ravel(), self.weights[members].repeat(self.n_columns), n_slots * n_cells)
+        return totals.reshape(n_slots, N_BINS, self.n_columns).cumsum(axis=1)
+
+    def _gains(self, settings: Settings) -> np.ndarray:
+        """By how much the penalised squared error falls if a node is split after a bin; 0 if a side gets too small."""
+        counts = np.rint(self.up_to_bin * (1 / self.unit))
+        sums, counts = (self.up_to_bin - counts * self.unit).astype(np.float32), counts.astype(np.float32)
+        all_counts, all_sums = counts[:, -1:, :1], sums[:, -1:, :1]
+
+        def merit(count: np.ndarray, total: np.ndarray) -> np.ndarray:
+            return np.square(np.maximum(np.abs(total) - settings.l1, 0)) / (count + (settings.l2 + _EMPTY_GUARD))
+
+        gain = merit(counts, sums) + merit(all_counts - counts, all_sums - sums) - merit(all_counts, all_sums)
+        return gain * (np.minimum(counts, all_counts - counts) >= max(settings.min_leaf_rows, 1))

@@ -12,35 +12,37 @@ def interpolate(series: Series, measures: Sequence[str]) -> Series:
     """Fill each measure linearly by row position; nulls at either end take the nearest known value.
 
     A run of nulls may have any length and span any number of blocks. ``n_filled`` counts a row's filled values.
-
-    The next known value is found by running through the series backward, since Spark would rescan a frame up to
-    the end for every row. That pass comes first, so that the rows are left in time order.
     """
-    backward, forward = series.over(SO_FAR, backward=True), series.over(SO_FAR)
-    later_blocks, earlier_blocks = series.over_blocks(backward=True), series.over_blocks()
-    edges, carried, following, preceding, filled = {}, {}, {}, {}, {}
-    for name in measures:
-        known_row = f"if({name} IS NULL, NULL, _row)"
-        for side, extreme, rows, blocks, nearest in (
-            (f"_{name}_right", "min", backward, later_blocks, following),
-            (f"_{name}_left", "max", forward, earlier_blocks, preceding),
-        ):
-            edges[f"{side}_edge"] = f"{extreme}_by({name}, {known_row})"
-            edges[f"{side}_edge_row"] = f"{extreme}({known_row})"
-            carried[f"{side}_beyond"] = f"last({side}_edge, true) {blocks}"
-            # Rows are counted from the end of their block, so a row of another block is moved by the ends' distance.
-            carried[f"{side}_beyond_row"] = f"last(_offset + _size + {side}_edge_row, true) {blocks} - _offset - _size"
-            nearest[side] = f"coalesce(last({name}, true) {rows}, {side}_beyond)"
-            nearest[f"{side}_row"] = f"coalesce(last({known_row}, true) {rows}, {side}_beyond_row)"
-        left, right = f"_{name}_left", f"_{name}_right"
+    columns = {name: name for name in series.rows.columns}
+    for measure in measures:
+        left, right = f"_{measure}_left", f"_{measure}_right"
         between = f"{left} + ({right} - {left}) * (_row - {left}_row) / ({right}_row - {left}_row)"
-        filled[name] = f"coalesce({name}, {between}, {left}, {right})"
+        columns[measure] = f"coalesce({measure}, {between}, {left}, {right})"
+    is_filled = [f"{m} IS NULL AND coalesce(_{m}_left, _{m}_right) IS NOT NULL" for m in measures]
+    columns["n_filled"] = " + ".join(f"int({condition})" for condition in is_filled)
+    return replace(series, rows=_with_nearest_known(series, measures).rows.selectExpr(*named(columns)))
+
 
-    n_filled = " + ".join(f"int({m} IS NULL AND coalesce(_{m}_left, _{m}_right) IS NOT NULL)" for m in measures)
-    columns = {name: name for name in series.rows.columns} | filled | {"n_filled": n_filled}
-    numbered = series.add({"_row": f"-row_number() {series.over(backward=True)}"})
-    flanked = numbered.carry(edges, carried).add(following).add(preceding)
-    return replace(series, rows=flanked.rows.selectExpr(*named(columns)))
+def _with_nearest_known(series: Series, measures: Sequence[str]) -> Series:
+    """Add ``_row``, and per measure the nearest known value on the left and on the right, each with its row.
+
+    Where the row's own block has none, it is the outermost known value, or *edge*, of the nearest block that has
+    one. Rows are counted from the start of the own block, so those of earlier blocks have negative numbers.
+    """
+    edges, beyond, nearest = {}, {}, {}
+    for side, outermost, in_block, other_blocks in (
+        ("left", "max", f"last({{}}) IGNORE NULLS {series.over(SO_FAR)}", series.over_blocks()),
+        ("right", "min", f"lead({{}}) IGNORE NULLS {series.over()}", series.over_blocks(backward=True)),
+    ):
+        for measure in measures:
+            name, known_row = f"_{measure}_{side}", f"if({measure} IS NULL, NULL, _row)"
+            edges[f"{name}_edge"] = f"{outermost}_by({measure}, {known_row})"
+            edges[f"{name}_edge_row"] = f"{outermost}({known_row})"
+            beyond[f"{name}_beyond"] = f"last({name}_edge) IGNORE NULLS {other_blocks}"
+            beyond[f"{name}_beyond_row"] = f"last(_offset + {name}_edge_row) IGNORE NULLS {other_blocks} - _offset"
+            nearest[name] = f"coalesce({in_block.format(measure)}, {name}_beyond)"
+            nearest[f"{name}_row"] = f"coalesce({in_block.format(known_row)}, {name}_beyond_row)"
+    return series.add({"_row": f"row_number() {series.over()} - 1"}).carry(edges, beyond).add(nearest)
 
 
 def fill_forward(series: Series, measures: Sequence[str]) -> Series:

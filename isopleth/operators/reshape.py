@@ -2,17 +2,15 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isopleth.schema import HORIZONS
 
-def aliased(columns: Mapping[str, Column]) -> list[Column]:
-    return [value.alias(name) for name, value in columns.items()]
 
-
-def record(**members: object) -> Column:
-    """A struct with named members, each a column or a constant."""
-    return F.struct(*[F.lit(value).alias(name) for name, value in members.items()])
+def each_horizon(rows: DataFrame) -> DataFrame:
+    """Every row once for each forecast ``horizon``."""
+    return rows.withColumn("horizon", F.explode(F.lit(list(HORIZONS))))
 
 
 def complete_rows(rows: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -1,11 +1,14 @@
 """Lags, differences and trailing statistics of a series. Offsets count rows, not time.
 
-Spark aggregates a sliding frame afresh for every row, which is most of the cost of a wide feature set. A trailing
-window is therefore put together from plain lags: the last seven rows are summarised once, and longer windows pool
-that summary with those of seven, fourteen and more rows ago.
+Spark aggregates a sliding frame afresh for every row, which makes a wide feature set about three times as costly as
+it need be. A trailing window is therefore put together from plain lags. Every row summarises the up to seven rows
+before it, and a longer window pools that summary with those of seven, fourteen and more rows ago.
+
+All sums are taken around a *pivot*, the latest value in the window. That keeps them precise, and gives equal values
+a deviation of exactly 0.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from isopleth.operators.series import Series
@@ -16,12 +19,43 @@ STRIDE = 7
 Term = tuple[str, int]
 
 
-class _Moments(NamedTuple):
-    """SQL for the number of values in a stretch of rows, their mean, and their summed squared deviations."""
+class _Stretch(NamedTuple):
+    """The ``rows`` rows that precede the row ``ago`` rows back, and the columns that summarise a measure in them."""
+
+    measure: str
+    rows: int
+    ago: int = 0
+
+    def column(self, role: str) -> str:
+        return f"_{self.measure}_{self.rows}_{self.ago}_{role}"
+
+    @property
+    def n(self) -> str:
+        return self.column("n")
+
+    @property
+    def mean(self) -> str:
+        return self.column("mean")
 
-    n: str
-    mean: str
-    squares: str
+    @property
+    def squares(self) -> str:
+        """The summed squared deviations from the mean."""
+        return self.column("squares")
+
+    def parts(self) -> list["_Stretch"]:
+        return [_Stretch(self.measure, min(STRIDE, self.rows - ago), ago) for ago in range(0, self.rows, STRIDE)]
+
+
+class _Sums(NamedTuple):
+    """SQL terms that add up to a stretch's number of values, their offsets from the pivot, and those squared.
+
+    The latest row or part has no offset: it is either the pivot or empty.
+    """
+
+    pivot: str
+    counts: Sequence[str]
+    offsets: Sequence[str]
+    squared_offsets: Sequence[str]
 
 
 def lag_names(measure: str, rows: int) -> tuple[str, str]:
@@ -43,61 +77,85 @@ def with_history(
     A window holds the non-null values of up to so many preceding rows; the current row is excluded. The result
     also has the columns from which these were made, so select those wanted.
     """
-    short = dict.fromkeys((measure, min(rows, STRIDE)) for measure, rows in windows)
-    long = dict.fromkeys(term for term in windows if term[1] > STRIDE)
-    loose = {(m, rows): range(1, rows + 1) for m, rows in short}
-    loose |= {(m, rows): range(rows - rows % STRIDE + 1, rows + 1) for m, rows in long}
-    strides = {(m, rows): range(0, rows - STRIDE + 1, STRIDE) for m, rows in long}
-    parts = {
-        (m, rows): [_stretch(m, STRIDE, ago) for ago in strides.get((m, rows), ())] + [_single(m, ago) for ago in agos]
-        for (m, rows), agos in loose.items()
-    }
-
-    needed = [*lags, *((m, ago) for (m, _), agos in loose.items() for ago in agos)]
-    series = series.add({f"{m}_lag_{ago}": f"lag({m}, {ago}) {series.over()}" for m, ago in needed})
-    series = _pool(series, {_stretch(*term): parts[term] for term in short})
-    series = series.add(
-        {
-            earlier: f"lag({latest}, {ago}) {series.over()}"
-            for (m, _), agos in strides.items()
-            for ago in agos[1:]
-            for earlier, latest in zip(_stretch(m, STRIDE, ago), _stretch(m, STRIDE))
-        }
-    )
-    series = _pool(series, {_stretch(*term): parts[term] for term in long})
+    wanted = list(dict.fromkeys(_Stretch(*window) for window in windows))
+    latest_parts = dict.fromkeys(part._replace(ago=0) for window in wanted for part in window.parts())
+    single_rows = [(part.measure, ago) for part in latest_parts for ago in range(1, part.rows + 1)]
+
+    series = series.add({f"{m}_lag_{ago}": f"lag({m}, {ago}) {series.over()}" for m, ago in [*lags, *single_rows]})
+    series = _summarize_rows(series, latest_parts)
+    series = _pool_parts(series, [window for window in wanted if window.rows > STRIDE])
 
     results = {f"{m}_d{ago}": f"{m} - {m}_lag_{ago}" for m, ago in lags}
-    for term in windows:
-        n, mean, squares = _stretch(*term)
-        results |= zip(names(*term), (mean, f"sqrt(try_divide({squares}, {n} - 1))"))
+    for window in wanted:
+        mean, deviation = names(window.measure, window.rows)
+        results[mean] = window.mean
+        results[deviation] = f"sqrt(try_divide({window.squares}, {window.n} - 1))"
     return series.add(results)
 
 
-def _stretch(measure: str, rows: int, ago: int = 0) -> _Moments:
-    """The columns for the ``rows`` rows that precede the row ``ago`` rows back."""
-    return _Moments(*(f"_{measure}_{rows}_{ago}_{moment}" for moment in _Moments._fields))
+def _summarize_rows(series: Series, stretches: Collection[_Stretch]) -> Series:
+    """Summarise stretches that end at the previous row, from the lags of their rows."""
+    longest = {stretch.measure: stretch for stretch in sorted(stretches)}
+    pivots, offsets, sums = {}, {}, {}
+    for measure, stretch in longest.items():
+        values, pivot = [f"{measure}_lag_{ago}" for ago in range(1, stretch.rows + 1)], f"_{measure}_pivot"
+        pivots[pivot] = _first_known(values)
+        offsets |= {f"_{value}_offset": _offset(value, pivot) for value in values[1:]}
+    for stretch in stretches:
+        values = [f"{stretch.measure}_lag_{ago}" for ago in range(1, stretch.rows + 1)]
+        sums[stretch] = _Sums(
+            pivot=f"_{stretch.measure}_pivot",
+            counts=[f"double({value} IS NOT NULL)" for value in values],
+            offsets=[f"_{value}_offset" for value in values[1:]],
+            squared_offsets=[f"_{value}_offset * _{value}_offset" for value in values[1:]],
+        )
+    return _add_summaries(series.add(pivots).add(offsets), sums)
+
+
+def _pool_parts(series: Series, windows: Collection[_Stretch]) -> Series:
+    """Summarise long windows from the summaries that earlier rows made of their parts."""
+    earlier, pivots, offsets, sums = {}, {}, {}, {}
+    for window in windows:
+        parts, pivot = window.parts(), window.column("pivot")
+        for part in parts[1:]:
+            latest = part._replace(ago=0)
+            earlier[part.n] = f"lag({latest.n}, {part.ago}, 0D) {series.over()}"
+            earlier[part.mean] = f"lag({latest.mean}, {part.ago}) {series.over()}"
+            earlier[part.squares] = f"lag(coalesce({latest.squares}, 0D), {part.ago}, 0D) {series.over()}"
+        offset_of = {part: window.column(f"offset_{part.ago}") for part in parts[1:]}
+        pivots[pivot] = _first_known([part.mean for part in parts])
+        offsets |= {offset: _offset(part.mean, pivot) for part, offset in offset_of.items()}
+        within_parts = [f"coalesce({part.squares}, 0D)" for part in parts]
+        between_parts = [f"{part.n} * {offset} * {offset}" for part, offset in offset_of.items()]
+        sums[window] = _Sums(
+            pivot=pivot,
+            counts=[part.n for part in parts],
+            offsets=[f"{part.n} * {offset}" for part, offset in offset_of.items()],
+            squared_offsets=within_parts + between_parts,
+        )
+    return _add_summaries(series.add(earlier).add(pivots).add(offsets), sums)
 
 
-def _single(measure: str, ago: int) -> _Moments:
-    return _Moments(f"if({measure}_lag_{ago} IS NULL, 0D, 1D)", f"{measure}_lag_{ago}", "0D")
+def _add_summaries(series: Series, sums: Mapping[_Stretch, _Sums]) -> Series:
+    totals, summaries = {}, {}
+    for stretch, terms in sums.items():
+        total = stretch.column("total")
+        totals[stretch.n] = _sum_of(terms.counts)
+        totals[total] = _sum_of(terms.offsets)
+        mean_offset = f"try_divide({total}, {stretch.n})"
+        summaries[stretch.mean] = f"{terms.pivot} + {mean_offset}"
+        summaries[stretch.squares] = f"{_sum_of(terms.squared_offsets)} - {total} * {mean_offset}"
+    return series.add(totals).add(summaries)
 
 
-def _pool(series: Series, parts_of: Mapping[_Moments, Sequence[_Moments]]) -> Series:
-    """Add the moments of each stretch from those of its parts.
+def _first_known(values: Sequence[str]) -> str:
+    return f"coalesce({', '.join(values)}, 0D)"
 
-    Sums are taken around one of the parts' own means. That keeps them precise, and gives equal values a deviation
-    of exactly 0.
-    """
-    pivots, sums, moments = {}, {}, {}
-    for (n, mean, squares), parts in parts_of.items():
-        pivot, first, second = f"{mean}_pivot", f"{mean}_sum", f"{squares}_sum"
-        pivots[pivot] = f"coalesce({', '.join(part.mean for part in parts)})"
-        sums[n] = " + ".join(f"coalesce({part.n}, 0D)" for part in parts)
-        sums[first] = " + ".join(f"coalesce({part.n} * ({part.mean} - {pivot}), 0D)" for part in parts)
-        sums[second] = " + ".join(
-            f"coalesce({part.squares} + {part.n} * ({part.mean} - {pivot}) * ({part.mean} - {pivot}), 0D)"
-            for part in parts
-        )
-        moments[mean] = f"{pivot} + try_divide({first}, {n})"
-        moments[squares] = f"{second} - try_divide({first} * {first}, {n})"
-    return series.add(pivots).add(sums).add(moments)
+
+def _offset(value: str, pivot: str) -> str:
+    """How far a value lies from the pivot; 0 for null, so that it adds nothing to a sum."""
+    return f"coalesce({value}, {pivot}) - {pivot}"
+
+
+def _sum_of(terms: Sequence[str]) -> str:
+    return " + ".join(terms) or "0D"

@@ -1,11 +1,14 @@
 """Bringing landed CSV files and JSON answers into tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isopleth.functions.parsing import unquoted
+from isopleth.operators.dedup import first_row
 from isopleth.schema import TABLES
-from isopleth.session import in_parallel, materialize, work_folder
+from isopleth.session import concurrently, materialize, work_folder
 from isopleth.sources import api_json, csv_files
 from isopleth.sources.store import StoredTable
 from isopleth.sources.tables import open_for_changes, read_table, read_table_or_empty
@@ -24,7 +27,7 @@ def append_drops(drops: DataFrame, grain: str, archive: StoredTable, rejects: St
     can be run again after a stop at any point. An archive that doesn't exist yet is started.
     """
     landed = materialize(csv_files.distinct_files(drops, grain))
-    last_id = archive.read_or_empty(TABLES[ARCHIVE_OF_GRAIN[grain]]).agg(F.max("row_id")).first()[0] or 0
+    last_id = _last_row_id(archive)
     lines = csv_files.split_lines(_not_yet_in(rejects, landed), csv_files.RECORD_OF_GRAIN[grain])
     rejected = materialize(lines.where("is_rejected").select(*csv_files.LINE_KEY, "line"))
     rejects.append(rejected)
@@ -45,6 +48,10 @@ def append_drops(drops: DataFrame, grain: str, archive: StoredTable, rejects: St
     )
 
 
+def _last_row_id(archive: StoredTable) -> int:
+    return (archive.read().agg(F.max("row_id")).first()[0] or 0) if archive.exists() else 0
+
+
 def _not_yet_in(table: StoredTable, landed: DataFrame) -> DataFrame:
     stored = table.read() if table.exists() else None
     if stored is None or "drop_id" not in stored.columns:
@@ -76,24 +83,51 @@ def _archive_rows(landed: DataFrame, grain: str, last_id: int) -> DataFrame:
     )
 
 
-def append_all_drops(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """Append the landed files to the archives kept in ``folder``, which start from those in ``data_dir``."""
-    drops = read_table_or_empty(spark, data_dir, "csv_drops")
+def append_all_drops(spark: SparkSession, data_dir: str, folder: str, drops: DataFrame | None = None) -> DataFrame:
+    """Append landed files to the archives kept in ``folder``, which start from those in ``data_dir``.
+
+    The files are those of the table csv_drops unless others are given.
+    """
+    if drops is None:
+        drops = read_table_or_empty(spark, data_dir, "csv_drops")
 
     def load(grain: str) -> DataFrame:
         table = ARCHIVE_OF_GRAIN[grain]
         archive = open_for_changes(spark, data_dir, table, folder)
         return append_drops(drops, grain, archive, StoredTable(spark, f"{folder}/{table}_rejects"))
 
-    daily_report, hourly_report = in_parallel(spark, load, ARCHIVE_OF_GRAIN)
+    daily_report, hourly_report = concurrently(spark, lambda: load("days"), lambda: load("hours"))
     return daily_report.unionByName(hourly_report)
 
 
+def import_station(spark: SparkSession, data_dir: str, station_id: int, csv_paths: Mapping[str, str]) -> DataFrame:
+    """Add a station's archives, given as one CSV file per grain, to ``data_dir`` and enter it in the register.
+
+    A table that already has rows of the station is left alone, so an interrupted import can be run again. Returns
+    the station's entry, whose place is that of its last line.
+    """
+    is_own = F.col("station_id") == station_id
+    register = open_for_changes(spark, data_dir, "stations", data_dir)
+    for grain, path in csv_paths.items():
+        table = ARCHIVE_OF_GRAIN[grain]
+        rows = csv_files.read_station_archive(spark, path, csv_files.RECORD_OF_GRAIN[grain], station_id)
+        archive = open_for_changes(spark, data_dir, table, data_dir)
+        if archive.read_or_empty(TABLES[table]).where(is_own).isEmpty():
+            archive.append(rows.withColumn("row_id", F.col("row_id") + _last_row_id(archive) + 1))
+        if register.read_or_empty(TABLES["stations"]).where(is_own).isEmpty():
+            register.append(first_row(rows, ["station_id"], F.desc("row_id")).select(*TABLES["stations"].names))
+    return register.read_or_empty(TABLES["stations"]).where(is_own)
+
+
 def load_responses(responses: DataFrame, folder: str) -> DataFrame:
     """Store the days of all usable answers as ``days`` and list the other answers in ``problems``."""
     spark = responses.sparkSession
-    StoredTable(spark, f"{folder}/problems").replace(api_json.unusable_responses(responses))
-    return StoredTable(spark, f"{folder}/days").replace(api_json.fetched_days(responses)).read()
+    days, _ = concurrently(
+        spark,
+        lambda: StoredTable(spark, f"{folder}/days").replace(api_json.fetched_days(responses)),
+        lambda: StoredTable(spark, f"{folder}/problems").replace(api_json.unusable_responses(responses)),
+    )
+    return days.read()
 
 
 def read_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +148,8 @@ def fetch_append_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's JSON answers as a stored table of typed days."""
     return load_responses(read_table(spark, data_dir, "api_responses"), work_folder(spark, "responses"))
+
+
+def api_response_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls to the provider that brought no days and have to be repeated, each with what went wrong."""
+    return api_json.unusable_responses(read_table(spark, data_dir, "api_responses"))

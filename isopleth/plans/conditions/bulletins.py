@@ -5,9 +5,12 @@ results are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from isopleth.functions import conditions, text, wind
-from isopleth.operators.reshape import aliased
+from isopleth.functions import conditions, scales, text, wind
+from isopleth.functions.columns import aliased
+from isopleth.functions.numeric import band
+from isopleth.operators.dedup import first_row
 from isopleth.sources.tables import read_table
 
 
@@ -35,6 +38,23 @@ def read_ages(bulletins: DataFrame) -> DataFrame:
     return ages.withColumn("age_label", text.age_text("age_minutes"))
 
 
+def lay_out_latest(bulletins: DataFrame) -> DataFrame:
+    """What the card of each station's last received bulletin shows: where, when, and how the weather feels."""
+    observed_on = F.date_format(F.col("updated_at").cast("date"), "EEEE, MMMM d")
+    return first_row(bulletins, ["station_id"], F.desc("received_at"), F.desc("bulletin_id")).select(
+        "station_id",
+        "bulletin_id",
+        F.coalesce(text.place_text("place"), F.lit("Unknown location")).alias("place"),
+        F.coalesce(observed_on, F.lit("Today")).alias("date_label"),
+        text.moment_text("updated_at").alias("time_label"),
+        text.temperature_text("temperature").alias("temp_text"),
+        text.temperature_text(F.coalesce("feels_like", "temperature")).alias("feels_like_text"),
+        wind.compass_name(wind.compass_sector(wind.degrees_in_text("wind"))).alias("wind_from"),
+        band(wind.speed_in_text("wind"), *scales.WIND_SCALE).alias("wind_band"),
+        scales.comfort_label(scales.comfort_score("temperature", "humidity")).alias("comfort"),
+    )
+
+
 def parse_wind_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wind speed and direction that each bulletin's text gives."""
     return read_wind(read_table(spark, data_dir, "bulletins"))
@@ -48,3 +68,8 @@ def classify_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulletin_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stale each bulletin's observation was when it arrived."""
     return read_ages(read_table(spark, data_dir, "bulletins"))
+
+
+def bulletin_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's latest bulletin ready to be shown as a card, with place, time, wind and comfort in words."""
+    return lay_out_latest(read_table(spark, data_dir, "bulletins"))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isopleth.functions.columns import record
 from isopleth.functions.numeric import nearest_whole, rounded
 from isopleth.operators.dedup import latest_observations
-from isopleth.operators.reshape import record
 from isopleth.plans.forecasts.published import next_forecast_days
 from isopleth.sources.tables import read_table, read_tables
 
@@ -58,9 +58,16 @@ def summarize_today(conditions: DataFrame, forecasts: DataFrame) -> DataFrame:
         .join(first_days, "station_id", "left")
         .fillna(SUMMARY_DEFAULTS)
         .select(
-            *("station_id", "temp"),
+            "station_id",
+            "temp",
             F.coalesce("feels_like", "temp").alias("feelslike"),
-            *("humidity", "windspeed", "conditions", "tempmax", "tempmin", "precipprob", "description"),
+            "humidity",
+            "windspeed",
+            "conditions",
+            "tempmax",
+            "tempmin",
+            "precipprob",
+            "description",
             rounded(F.col("precipprob") * RAIN_PER_CHANCE).alias("precip"),
             F.least(nearest_whole(F.col("precipprob") * RISK_PER_CHANCE), F.lit(100)).cast("int").alias("severerisk"),
         )

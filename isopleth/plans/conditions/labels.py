@@ -54,7 +54,7 @@ def rate_comfort(hourly: DataFrame) -> DataFrame:
         .select(
             *ROW_KEY,
             score.alias("score"),
-            F.coalesce(band("measured", *scales.COMFORT_SCALE), F.lit("Pending")).alias("comfort"),
+            scales.comfort_label("measured").alias("comfort"),
             F.when(F.col("uvindex").isNull(), F.array(plan_tip)).otherwise(F.array(sun_tip, plan_tip)).alias("tips"),
         )
     )

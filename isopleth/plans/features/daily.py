@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isopleth.functions.calendar import CALENDAR_TERMS, calendar_terms, daylight_hours
+from isopleth.functions.columns import aliased
 from isopleth.operators.dedup import current_rows, dated
 from isopleth.operators.gaps import interpolate
-from isopleth.operators.reshape import aliased, complete_rows, spread
+from isopleth.operators.reshape import complete_rows, spread
 from isopleth.operators.series import EARLIER, Series
 from isopleth.operators.windows import Term, lag_names, rolling_names, with_history
 from isopleth.plans.features.preprocessing import feature_name

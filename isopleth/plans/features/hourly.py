@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from isopleth.functions.calendar import compact_calendar_terms
 from isopleth.operators.dedup import current_rows
 from isopleth.operators.gaps import interpolate
-from isopleth.operators.reshape import complete_rows
+from isopleth.operators.reshape import complete_rows, each_horizon
 from isopleth.operators.series import BLOCK_ROWS, Series, split_series
 from isopleth.operators.windows import lag_names, rolling_names, with_history
 from isopleth.plans.features.daily import MEASURE_LAGS, MEASURE_WINDOWS
 from isopleth.plans.history.rollups import DAILY_STATISTICS, daily_statistics
-from isopleth.schema import HORIZONS, OBSERVATION_KEY
+from isopleth.schema import OBSERVATION_KEY
 from isopleth.sources.tables import read_table, read_tables
 
 FILLED_MEASURES = ("temp", "humidity", "pressure", "windspeed", "cloudcover")
@@ -26,10 +26,18 @@ COMPACT_WINDOWS = (7, 30)
 _LAG_COLUMNS = {rows: f"temp_lag_{rows}d" for rows in sorted(set().union(*LAGS_OF_HORIZON.values()))}
 COMPACT_FEATURES = [
     *[f"{measure}_{statistic}" for measure, statistics in DAILY_STATISTICS.items() for statistic in statistics],
-    *("month", "day_of_year", "is_summer", "is_rainy", "annual_sin", "annual_cos"),
+    "month",
+    "day_of_year",
+    "is_summer",
+    "is_rainy",
+    "annual_sin",
+    "annual_cos",
     *_LAG_COLUMNS.values(),
     *[f"temp_{statistic}_{rows}d" for rows in COMPACT_WINDOWS for statistic in ("mean", "std")],
-    *("temp_range", "temp_range_lag1", "humidity_lag1", "apparent_temp"),
+    "temp_range",
+    "temp_range_lag1",
+    "humidity_lag1",
+    "apparent_temp",
 ]
 
 
@@ -63,10 +71,6 @@ def reading_features(hourly: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
     )
 
 
-def each_horizon(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("horizon", F.explode(F.lit(list(HORIZONS))))
-
-
 def compact_rows(statistics: DataFrame, pieces: Sequence[str] = ()) -> DataFrame:
     """The ``COMPACT_FEATURES`` per day of statistics and horizon, where all that the horizon uses are known.
 
@@ -80,7 +84,8 @@ def compact_rows(statistics: DataFrame, pieces: Sequence[str] = ()) -> DataFrame
     windows = [("temp_mean", rows) for rows in COMPACT_WINDOWS]
     series = with_history(series.add(lags), [], windows, lambda _, rows: (f"temp_mean_{rows}d", f"temp_std_{rows}d"))
     series = series.add({"apparent_temp": "temp_lag_1d + 0.5D * (humidity_lag1 / 100 - 0.1D) * (temp_lag_1d - 14)"})
-    shared = [name for name in COMPACT_FEATURES if name not in _LAG_COLUMNS.values()]
+    # The statistics of the last 30 days are known wherever those of the last 7 are.
+    shared = [name for name in COMPACT_FEATURES if name not in _LAG_COLUMNS.values() and not name.endswith("_30d")]
     features = each_horizon(complete_rows(series.rows, shared))
 
     for rows, name in _LAG_COLUMNS.items():
@@ -118,6 +123,12 @@ def horizon_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's mean readings beside the daily temperature observed one to five days later."""
     hourly, daily = read_tables(spark, data_dir, "obs_hourly", "obs_daily")
     return join_outcomes(each_horizon(daily_statistics(hourly)), daily).selectExpr(
-        *("station_id", "obs_date AS feature_date", "horizon", "target_date"),
-        *("temp_mean", "humidity_mean", "pressure_mean", "daily_temp"),
+        "station_id",
+        "obs_date AS feature_date",
+        "horizon",
+        "target_date",
+        "temp_mean",
+        "humidity_mean",
+        "pressure_mean",
+        "daily_temp",
     )

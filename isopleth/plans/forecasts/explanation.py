@@ -1,16 +1,19 @@
 """Why a forecast says what it says: contributions, the usual range, and similar days of the past."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isopleth.functions.columns import record
 from isopleth.functions.numeric import clamp, nearest_whole, quantile_of_sorted, rounded, settled
 from isopleth.functions.scales import change_label
 from isopleth.functions.text import forecast_day_text, signed_change_text, signed_percent_text
-from isopleth.operators.reshape import record
 from isopleth.plans.forecasts.context import attach, occasions, with_pools
+from isopleth.plans.forecasts.seasonal import seasonal_forecast
 from isopleth.plans.history.relations import LIKENESS_WEIGHTS
 from isopleth.session import materialize, work_folder
-from isopleth.sources.tables import read_tables
+from isopleth.sources.tables import read_table, read_tables
 
 # The features of an explanation in order: name, name in the waterfall, and degrees per unit above the average.
 EXPLAINED_FEATURES = (
@@ -135,9 +138,13 @@ def takeaways(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
         attach(forecasts.where(temp.isNotNull()), occasions(forecasts, daily))
         .withColumns({"base_value": base, "delta": rounded(temp - base)})
         .select(
-            *("forecast_id", "station_id", "base_value", "delta"),
+            "forecast_id",
+            "station_id",
+            "base_value",
+            "delta",
             change_label("delta").alias("takeaway"),
-            *("range_min", "range_max"),
+            "range_min",
+            "range_max",
             clamp(position, 0, 100).alias("range_position"),
         )
     )
@@ -153,14 +160,16 @@ def similar_past_days(forecasts: DataFrame, daily: DataFrame, k: int = N_ANALOGU
         .select(
             "forecast_id",
             (F.col("index") + 1).alias("rank_no"),
-            *("day.analogue_date", "day.actual_temp", "day.score"),
+            "day.analogue_date",
+            "day.actual_temp",
+            "day.score",
             _similarity(F.col("day.score")).alias("similarity"),
             verdict.otherwise("cooler").alias("verdict"),
         )
     )
 
 
-def deep_dives(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
+def deep_dives(forecasts: DataFrame, daily: DataFrame, key: Sequence[str] = ("forecast_id", "station_id")) -> DataFrame:
     """One nested record per forecast with history: its label, contributions, usual range and similar days."""
     usual_range = record(
         temp_min=rounded("range_min"),
@@ -184,7 +193,8 @@ def deep_dives(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
         return record(**shown, similarity=_similarity(day["score"]))
 
     return attach(forecasts, known).select(
-        *("forecast_id", "station_id", "target_date"),
+        *key,
+        "target_date",
         forecast_day_text("target_date", "temp_avg").alias("label"),
         rounded("base").alias("base_value"),
         rounded("temp_avg").alias("final_prediction"),
@@ -194,6 +204,12 @@ def deep_dives(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
+def explain_served(forecast: DataFrame, daily: DataFrame) -> DataFrame:
+    """The ``deep_dives`` of a forecast that was just made, and so has a station and a horizon but no id yet."""
+    issued = forecast.withColumn("issued_on", F.date_sub("target_date", F.col("horizon")))
+    return deep_dives(materialize(issued), daily, key=["station_id", "horizon", "source"])
+
+
 def publish_deep_dives(forecasts: DataFrame, daily: DataFrame, json_folder: str) -> DataFrame:
     """Write the nested records as JSON lines, with nulls spelled out, and return them."""
     records = materialize(deep_dives(forecasts, daily))
@@ -233,3 +249,8 @@ def analogue_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_deep_dive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The explanation job: one nested record per forecast day, also written as JSON."""
     return publish_deep_dives(*_forecasts_and_days(spark, data_dir), work_folder(spark, "deep-dives"))
+
+
+def seasonal_deep_dive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's seasonal forecast of every station with history, explained day by day before it is published."""
+    return explain_served(seasonal_forecast(spark, data_dir), read_table(spark, data_dir, "obs_daily"))

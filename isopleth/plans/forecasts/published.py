@@ -1,11 +1,14 @@
 """Showing and looking up the forecasts that were published."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from isopleth.functions.conditions import outlook_icon, outlook_theme
 from isopleth.functions.numeric import band, rounded
 from isopleth.functions.scales import TAGLINE_SCALE
-from isopleth.functions.text import day_name, forecast_day_text, temperature_text
+from isopleth.functions.text import day_name, day_to_day_text, forecast_day_text, temperature_text
 from isopleth.operators.asof import join_as_of
 from isopleth.operators.dedup import dated, first_row
 from isopleth.sources.tables import read_table, read_tables
@@ -23,8 +26,11 @@ def next_forecast_days(forecasts: DataFrame) -> DataFrame:
     return first_row(forecasts, ["station_id"], F.desc("issued_on"), F.asc("target_date"), F.desc("forecast_id"))
 
 
-def day_to_day_changes(forecasts: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Each forecast day against the one before it, and an issue's first day against the last reading by then."""
+def day_to_day_changes(forecasts: DataFrame, hourly: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each forecast day against the one before it, and an issue's first day against the last reading by then.
+
+    The forecasts' columns in ``keep`` are passed through.
+    """
     readings = dated(hourly).withColumn("obs_date", F.col("datetime").cast("date"))
     closing = first_row(readings, ["station_id", "obs_date"], F.desc("datetime"), F.desc("row_id"))
     closing = closing.withColumn("temp_now", F.coalesce("temp", "feelslike"))
@@ -35,7 +41,11 @@ def day_to_day_changes(forecasts: DataFrame, hourly: DataFrame) -> DataFrame:
     return (
         join_as_of(final_versions(forecasts), "issued_on", closing, "obs_date", ["temp_now"])
         .select(
-            *("forecast_id", *ISSUE, "target_date", "temp_avg"),
+            "forecast_id",
+            *ISSUE,
+            "target_date",
+            "temp_avg",
+            *keep,
             F.when(is_first, "now").otherwise("previous").alias("basis"),
             F.when(is_first, F.col("temp_now")).otherwise(F.lag("temp_avg").over(issue)).alias("compared_with"),
         )
@@ -43,6 +53,25 @@ def day_to_day_changes(forecasts: DataFrame, hourly: DataFrame) -> DataFrame:
     )
 
 
+def lay_out_cards(forecasts: DataFrame, hourly: DataFrame) -> DataFrame:
+    """What the card of each final forecast day shows: its date, icon and theme, and its change in signs and words."""
+    delta, is_first = F.col("delta"), F.col("basis") == "now"
+    against_now = F.when(F.col("compared_with").isNull(), "starting point").otherwise("vs right now")
+    caption = F.when(is_first, against_now).otherwise("vs previous day")
+    badge = F.when(delta > 0, "Warmer").when(delta < 0, "Cooler").when(delta == 0, "No change").otherwise(caption)
+    return day_to_day_changes(forecasts, hourly, keep=["outlook"]).select(
+        "forecast_id",
+        "station_id",
+        F.date_format("target_date", "MMMM d").alias("display_date"),
+        outlook_icon("outlook").alias("icon"),
+        outlook_theme("outlook").alias("theme"),
+        F.when(is_first & delta.isNull(), "Start").otherwise(day_to_day_text(delta)).alias("delta_text"),
+        caption.alias("caption"),
+        badge.alias("badge"),
+        F.when(delta > 0, "up").when(delta < 0, "down").otherwise("level").alias("arrow"),
+    )
+
+
 def look_up_days(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
     """One row per request for a forecast day: that day of the latest forecast, or else its first day."""
     day = F.struct("forecast_id", "target_date", "temp_avg", "outlook")
@@ -78,6 +107,11 @@ def forecast_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_to_day_changes(*read_tables(spark, data_dir, "issued_forecasts", "obs_hourly"))
 
 
+def forecast_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every final forecast day ready to be shown as a card, with icon, theme and its change in words."""
+    return lay_out_cards(*read_tables(spark, data_dir, "issued_forecasts", "obs_hourly"))
+
+
 def forecast_day_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all requests for one forecast day."""
     return look_up_days(*read_tables(spark, data_dir, "history_requests", "issued_forecasts"))

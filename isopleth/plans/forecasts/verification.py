@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isopleth.functions.columns import aliased
 from isopleth.functions.numeric import settled
 from isopleth.operators.dedup import current_rows
 from isopleth.operators.metrics import error_metrics, with_average_row
-from isopleth.operators.reshape import aliased
 from isopleth.plans.forecasts.published import final_versions
 from isopleth.schema import HORIZONS
 from isopleth.sources.tables import read_tables

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isopleth.functions.columns import record
 from isopleth.functions.numeric import rounded
 from isopleth.operators.dedup import current_rows, dated, last_days
-from isopleth.operators.reshape import record
 from isopleth.sources.tables import read_table, read_tables
 
 RECENT_SPANS = (7, 14, 60)

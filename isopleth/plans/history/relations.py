@@ -5,10 +5,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isopleth.functions.text import look_up
+from isopleth.functions.columns import look_up, record
 from isopleth.operators.dedup import current_rows
 from isopleth.operators.neighbours import nearest_elsewhere
-from isopleth.operators.reshape import record
 from isopleth.sources.tables import read_table
 
 # The range over which each measure is plotted.

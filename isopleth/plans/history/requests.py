@@ -3,6 +3,9 @@
 Joining requests to days by station alone would compare each request with the station's whole history, and would
 send all requests for a popular station to one task. A request is instead cut into the months it covers, and the
 join is on station and month.
+
+Sides that hold arrays are joined by merging. Spark counts an array as one element when it estimates a table's size,
+so it might otherwise broadcast far more than it allows itself to.
 """
 
 from collections.abc import Sequence
@@ -10,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isopleth.functions.columns import aliased, record
 from isopleth.functions.numeric import rounded
 from isopleth.operators.dedup import current_rows, dated
-from isopleth.operators.reshape import aliased, record
 from isopleth.operators.series import Series
 from isopleth.plans.history.climate import recent_weather
 from isopleth.plans.history.heat import MIN_RUN, hot_runs
@@ -108,6 +111,34 @@ def roll_up_periods(requests: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
+def _with_heatwaves(requests: DataFrame, daily: DataFrame) -> DataFrame:
+    """Add ``waves``: of each heatwave the days inside the request's range, if they are still enough for one."""
+    days = F.collect_list(F.struct("datetime", "tempmax")).alias("days")
+    waves = hot_runs(Series(current_rows(daily)), "tempmax", days)
+    by_station = waves.groupBy("station_id").agg(F.collect_list("days").alias("waves"))
+
+    def is_in_range(day: Column) -> Column:
+        date = day["datetime"]
+        return date.between(F.coalesce("start_date", date), F.coalesce("end_date", date))
+
+    clipped = F.transform("waves", lambda wave: F.filter(wave, is_in_range))
+    joined = requests.join(by_station.hint("merge"), "station_id", "left")
+    return joined.withColumn("waves", F.filter(clipped, lambda wave: F.size(wave) >= MIN_RUN))
+
+
+def list_heatwaves(requests: DataFrame, daily: DataFrame) -> DataFrame:
+    """One row per request for statistics and heatwave that its answer counts, cut off at the ends of its range."""
+    waves = _with_heatwaves(requests.where("endpoint = 'stats'"), daily)
+    return waves.withColumn("wave", F.explode("waves")).select(
+        "request_id",
+        "station_id",
+        F.array_min("wave.datetime").alias("start_date"),
+        F.array_max("wave.datetime").alias("end_date"),
+        F.size("wave").cast("long").alias("n_days"),
+        F.array_max("wave.tempmax").alias("peak_tempmax"),
+    )
+
+
 def summarize_ranges(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """One row per request for statistics. A heatwave counts if enough of its days lie inside the range."""
     wanted = requests.where("endpoint = 'stats'")
@@ -121,19 +152,9 @@ def summarize_ranges(requests: DataFrame, daily: DataFrame) -> DataFrame:
             rounded(F.min("tempmin")).alias("lowest_tempmin"),
         )
     )
-    waves = (
-        hot_runs(Series(current_rows(daily)), "tempmax", F.collect_list("datetime").alias("dates"))
-        .groupBy("station_id")
-        .agg(F.collect_list("dates").alias("waves"))
-    )
-
-    def in_range(day: Column) -> Column:
-        return day.between(F.coalesce("start_date", day), F.coalesce("end_date", day))
-
-    n_waves = F.array_size(F.filter("waves", lambda dates: F.size(F.filter(dates, in_range)) >= MIN_RUN))
     return (
-        wanted.join(waves.hint("merge"), "station_id", "left")
-        .select("request_id", "station_id", n_waves.cast("long").alias("heatwaves"))
+        _with_heatwaves(wanted, daily)
+        .select("request_id", "station_id", F.array_size("waves").cast("long").alias("heatwaves"))
         .join(totals, "request_id", "left")
         .select("request_id", "station_id", "count_days", "avg_temp", "peak_tempmax", "lowest_tempmin", "heatwaves")
         .fillna(0, ["count_days", "heatwaves"])
@@ -175,6 +196,11 @@ def history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_ranges(*read_tables(spark, data_dir, "history_requests", "obs_daily"))
 
 
+def history_heatwaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heatwaves inside each requested range, with their dates and peaks, for marking them on a chart."""
+    return list_heatwaves(*read_tables(spark, data_dir, "history_requests", "obs_daily"))
+
+
 def explain_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all requests for one day's basic explanation."""
     return explain_days(*read_tables(spark, data_dir, "history_requests", "obs_daily"))

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from isopleth.functions.columns import record
 from isopleth.functions.wind import compass_name, compass_point, compass_sector
 from isopleth.operators.dedup import dated
-from isopleth.operators.reshape import record
 from isopleth.sources.tables import read_table
 
 # The statistics kept of each measure per day, in columns named <measure>_<statistic>.

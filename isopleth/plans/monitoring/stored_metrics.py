@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isopleth.functions.columns import record
 from isopleth.functions.parsing import json_number, parse_json_object
 from isopleth.operators.dedup import first_row
-from isopleth.operators.reshape import record
 from isopleth.sources.tables import read_tables
 
 # The scores shown for a station that has no readable ones.

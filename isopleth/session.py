@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+# What a failed Spark job raises. PySpark has classes of its own for only some of the JVM's exceptions.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -15,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split the hot partitions of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets methods longer than this, so wide feature stages are better left unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams accept rows however late they are, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -57,12 +64,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def in_parallel(spark: SparkSession, step: Callable, items: Collection) -> list:
-    """Run a step for each of a few items at once, so that their Spark jobs share the cluster.
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run a few independent steps at once, so that their Spark jobs share the cluster, and return their results.
 
     The threads inherit the caller's job group and tags, so cancelling the caller's work cancels theirs too.
     """
     shared_folder(spark)
-    with ThreadPoolExecutor(len(items)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [run.result() for run in runs]

@@ -9,11 +9,9 @@ from isopleth.schema import FETCHED_DAY, measure_columns
 HTTP_OK = 200
 
 
-def _parse_bodies(responses: DataFrame) -> DataFrame:
-    # Measures stay variants at first, so that a number can be told from text that looks like one.
-    measures = measure_columns(FETCHED_DAY)
-    members = ", ".join(f"{name}: {'variant' if name in measures else 'string'}" for name in FETCHED_DAY.names)
-    days = F.try_variant_get(F.try_element_at("answer", F.lit("days")), "$", f"array<struct<{members}>>")
+def _parse_bodies(responses: DataFrame, day_type: str) -> DataFrame:
+    """Add ``answer``, null unless the body is a JSON object, and ``days``, null unless that has such an array."""
+    days = F.try_variant_get(F.try_element_at("answer", F.lit("days")), "$", f"array<{day_type}>")
     return responses.withColumn("answer", parse_json_object("body")).withColumn("days", days)
 
 
@@ -22,11 +20,14 @@ def fetched_days(responses: DataFrame) -> DataFrame:
 
     A member that is absent or of the wrong kind is null and leaves the rest of its day intact.
     """
+    # Measures stay variants at first, so that a number can be told from text that looks like one.
+    measures = measure_columns(FETCHED_DAY)
+    members = ", ".join(f"{name}: {'variant' if name in measures else 'string'}" for name in FETCHED_DAY.names)
     day = parse_iso_date("datetime")
-    typed = {name: json_number(F.col(name)) for name in measure_columns(FETCHED_DAY)}
+    typed = {name: json_number(F.col(name)) for name in measures}
     typed |= {"datetime": day, "sunrise": time_on_date(day, "sunrise"), "sunset": time_on_date(day, "sunset")}
     return (
-        _parse_bodies(responses.where(F.col("http_status") == HTTP_OK))
+        _parse_bodies(responses.where(F.col("http_status") == HTTP_OK), f"struct<{members}>")
         .select("response_id", "station_id", F.posexplode_outer("days").alias("index", "day"))
         .where("index IS NOT NULL")
         .selectExpr("response_id", "index + 1 AS day_no", "station_id", "day.*")
@@ -40,7 +41,11 @@ def unusable_responses(responses: DataFrame) -> DataFrame:
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(F.col("http_status") != HTTP_OK, "failed_call")
         .when(F.col("answer").isNull(), "unreadable_body")
-        .when(F.col("days").isNull() | (F.size("days") == 0), "no_days")
+        .when(F.coalesce(F.array_size("days"), F.lit(0)) == 0, "no_days")
+    )
+    # Spark pushes no filter through a generator. Pushed down, this one would parse each body several times more.
+    return (
+        _parse_bodies(responses, "variant")
+        .select("response_id", "station_id", "fetched_at", "http_status", F.explode(F.array(problem)).alias("problem"))
+        .where("problem IS NOT NULL")
     )
-    problems = _parse_bodies(responses).withColumn("problem", problem).where("problem IS NOT NULL")
-    return problems.select("response_id", "station_id", "fetched_at", "http_status", "problem")

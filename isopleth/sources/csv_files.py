@@ -4,7 +4,7 @@ Spark's CSV source takes one header for all files, so landed files are split wit
 each file's header is resolved once to field positions, and every line is read through them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,10 +42,15 @@ def known_names(record: StructType) -> list[str]:
     return [name for current in record.names for name in (current, *LEGACY_NAMES.get(current, ()))]
 
 
-def _position(name: str) -> str:
-    """SQL for where a column stands in ``header``, counted from 0, under its current name or else an older one."""
-    places = [f"nullif(array_position(header, '{known}'), 0)" for known in (name, *LEGACY_NAMES.get(name, ()))]
-    return f"coalesce({', '.join(places)}) - 1"
+def _positions(columns: Sequence[str]) -> Column:
+    """Where each column stands in ``header``, counted from 0, under its current name or else an older one."""
+    spellings = F.array(*[F.lit([name, *LEGACY_NAMES.get(name, ())]) for name in columns])
+
+    def position(names: Column) -> Column:
+        preferred = F.get(F.array_intersect(names, "header"), 0)
+        return F.array_position("header", preferred).cast("int") - 1
+
+    return F.transform(spellings, position)
 
 
 def _names_by_type(record: StructType) -> dict[str, list[str]]:
@@ -56,21 +61,18 @@ def _names_by_type(record: StructType) -> dict[str, list[str]]:
 
 
 def split_lines(landed: DataFrame, record: StructType) -> DataFrame:
-    """One row per non-empty line after a file's header, numbered from 1, with its ``fields``.
+    """One row per non-empty ``line`` after a file's header, numbered from 1, with its ``fields``.
 
     A line with more fields than its header can't be assigned to columns and is marked ``is_rejected``.
     """
-    positions = [
-        f"CAST(array({', '.join(map(_position, names))}) AS array<int>) AS {data_type}_positions"
-        for data_type, names in _names_by_type(record).items()
-    ]
+    positions = {f"{kind}_positions": _positions(names) for kind, names in _names_by_type(record).items()}
     lines = F.array_remove(F.split(F.regexp_replace("content", r"\A[^\n]*", ""), r"\r?\n"), "")
+    entries = F.transform(lines, lambda line: F.struct(line.alias("line"), csv_fields(line).alias("fields")))
     return (
         landed.withColumn("header", header_names("content"))
-        .selectExpr("*", *positions)
-        .select("*", F.posexplode(lines).alias("line_no", "line"))
-        .drop("content")
-        .withColumns({"line_no": F.col("line_no") + 1, "fields": csv_fields("line")})
+        .withColumns(positions)
+        .select("*", F.posexplode(entries).alias("index", "entry"))
+        .selectExpr("* EXCEPT (content, index, entry)", "index + 1 AS line_no", "entry.*")
         .withColumn("is_rejected", F.size("fields") > F.size("header"))
     )
 
@@ -79,10 +81,10 @@ def typed_records(lines: DataFrame, record: StructType, *also: str) -> DataFrame
     """The accepted lines in the types of ``record``. Absent fields and unreadable values are null."""
     groups = _names_by_type(record)
 
-    def texts(data_type: str) -> Column:
-        return F.transform(f"{data_type}_positions", lambda position: unquoted(F.get("fields", position)))
+    def texts(kind: str) -> Column:
+        return F.transform(f"{kind}_positions", lambda position: unquoted(F.get("fields", position)))
 
-    slots = {name: f"{data_type}_values[{i}]" for data_type, names in groups.items() for i, name in enumerate(names)}
+    slots = {name: f"{kind}_values[{i}]" for kind, names in groups.items() for i, name in enumerate(names)}
     return (
         lines.where("NOT is_rejected")
         .withColumns({f"{kind}_values": F.transform(texts(kind), _PARSERS[kind]) for kind in groups})

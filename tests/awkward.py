@@ -25,12 +25,14 @@ EDGES = {
 CONDITIONS = ["Clear", "CLEAR", "Clear ", "Rain, Overcast", "Partially-cloudy", "Partially cloudy", "Brume légère", ""]
 SKIES = ["Mostly Sunny", "partly cloudy", "Thunderstorm with HAIL", "fair", "drizzle, rain", "Sun and cloud", "fog", ""]
 WINDS = ["12,5 km/h NE", "SE, 9.5 km/h", "1.2.3 w", "NNE then s", "-4.km/h", ". 7 nw", "calm", "5,5,5 News", "é.5E", ""]
-TIMES = ["2024-02-29", "2023-02-29", "3/7/2024", "03/07/2024 9:05", "2024-03-07T23:59:59", "2024-03-07 24:00", "soon", ""]
+DATES = ["2024-02-29", "2023-02-29", "3/7/2024"]
+TIMES = [*DATES, "03/07/2024 9:05", "2024-03-07T23:59:59", "2024-03-07 24:00", "soon", ""]
+JSON_VALUES = [1, -2.5, 1e-7, "3.5", "n/a", True, [1]]
 NUMBERS = ["1.5", " -2.25 ", "+3", ".5", "7.", "1e2", "NaN", "Infinity", "1e999", "N/A", "--", "12f", ""]
 
 
 def seasonal_days(station_id: int, n_days: int, level: float, start: int = 0) -> list[dict]:
-    """Complete daily rows whose temperature follows the seasons and its own past, so that there is something to learn."""
+    """Complete daily rows whose temperature follows the seasons and its own past, which a model can learn."""
     rng, rows, anomaly = random.Random(station_id), [], 0.0
     for offset in range(start, start + n_days):
         anomaly = 0.85 * anomaly + rng.gauss(0, 0.6)
@@ -44,6 +46,45 @@ def seasonal_days(station_id: int, n_days: int, level: float, start: int = 0) ->
     return rows
 
 
+def learnable_network() -> dict[str, list[dict]]:
+    """Archives from which models can learn, and a fetch that continues some of them.
+
+    Stations 1 to 4 have over a year of days in different climates; 1 has corrections, gaps, nulls and undated rows.
+    Station 5 has a dead sensor, 6 has 60 days, 7 has 12, 8 lacks a recent temp, and 9 has nothing.
+    """
+    series = {number: seasonal_days(number, 460, level) for number, level in {1: 28, 2: 21, 3: 12, 4: -2}.items()}
+    archived = {number: rows[:420] for number, rows in series.items()}
+    holes = dict.fromkeys(range(90, 130), {"humidity": None}) | dict.fromkeys((150, 151, 360), {"temp": None})
+    patchy = [row | holes.get(offset, {}) for offset, row in enumerate(archived[1]) if not 200 <= offset < 210]
+    superseded = [patchy[40] | {"temp": 99.0}, patchy[41], {"station_id": 1, "temp": 99.0}]
+    daily = [*superseded, *patchy, *archived[2], *archived[3], *archived[4]]
+    daily += [row | {"dew": None} for row in seasonal_days(5, 400, 25)]
+    daily += seasonal_days(6, 60, 25) + seasonal_days(7, 12, 25)
+    daily += [row | {"temp": None} if row["datetime"] == day(22) else row for row in seasonal_days(8, 30, 25)]
+    return {
+        "stations": [{"station_id": number} for number in range(1, 10)],
+        "obs_daily": daily,
+        "obs_hourly": [{"temp": 99.0}, *_readings_of([*patchy, *archived[2], *archived[3], *archived[4]])],
+        "daily_updates": series[1][410:] + series[2][415:] + series[3][420:440] + seasonal_days(6, 100, 25)[60:],
+        "retrain_log": [
+            {"station_id": 1, "status": "success", "finished_at": datetime(2025, 6, 1)},
+            {"station_id": 2, "status": "success", "finished_at": datetime(2025, 4, 1)},
+            {"station_id": 3, "status": "failed", "finished_at": datetime(2025, 6, 1)},
+        ],
+    }
+
+
+def _readings_of(days: list[dict]) -> list[dict]:
+    """Four readings a day around each day's mean temperature."""
+    rng, readings = random.Random(0), []
+    for row in days:
+        for hour, swing in {0: -2, 6: -3, 12: 4, 18: 1}.items():
+            reading = {name: round(rng.uniform(40, 90), 1) for name in measure_columns(HOURLY_RECORD)}
+            reading |= {"station_id": row["station_id"], "datetime": datetime.combine(row["datetime"], time(hour))}
+            readings.append(reading | {"temp": None if row["temp"] is None else row["temp"] + swing})
+    return readings
+
+
 class _Inventor(random.Random):
     def maybe(self, value: object, share_null: float = 0.12) -> object:
         return None if self.random() < share_null else value
@@ -92,18 +133,20 @@ class _Inventor(random.Random):
 
     def answer(self) -> str | None:
         def element() -> dict:
-            members = {name: self.pick([1, -2.5, 1e-7, "3.5", "n/a", True, [1]]) for name in measure_columns(FETCHED_DAY)}
+            members = {name: self.pick(JSON_VALUES) for name in measure_columns(FETCHED_DAY)}
             members |= {"datetime": self.pick(TIMES + ["2024-05-05"] * 6), "conditions": self.pick(['a "b"\né', ""])}
             members |= {"sunrise": self.pick(["06:01:02", "6:01:02", "25:00:00"]), "Temp": 99, "unknown": {"a": 1}}
             return dict(self.sample(sorted(members.items()), 20))
 
         good = json.dumps({"days": [element() for _ in range(self.randrange(4))]}, indent=self.choice([None, 2]))
-        return self.pick([good] * 8 + [good[:-1], good + " x", f"[{good}]", "{}", '{"days": 3}', "Too many calls"], 0.05)
+        broken = [good[:-1], good + " x", f"[{good}]", "{}", '{"days": 3}', "Too many calls"]
+        return self.pick([good] * 8 + broken, 0.05)
 
     def forecasts(self) -> list[dict]:
         rows = []
         for _ in range(70):
-            issue = {"station_id": self.choice([1, 1, 1, 2, 2, 3, 4, 5, 6, 7]), "issued_on": day(self.randrange(-3, 99))}
+            station_id = self.choice([1, 1, 1, 2, 2, 3, 4, 5, 6, 7])
+            issue = {"station_id": station_id, "issued_on": day(self.randrange(-3, 99))}
             for model in self.choice([["daily"], ["hourly", "daily"], ["hourly", "daily", "daily"]]):
                 for horizon in self.sample(range(7), 5):
                     row = issue | {"model": model, "target_date": issue["issued_on"] + timedelta(horizon)}
@@ -122,6 +165,9 @@ class _Inventor(random.Random):
         received = self.moment(9)
         age = timedelta(seconds=self.choice([-90, -30, 0, 89.999999, 90, 3569, 3570, 5370, 84570, 127800, 900000]))
         row = {"bulletin_id": number, "received_at": received, "updated_at": self.maybe(received - age)}
+        row |= {"station_id": number % 60, "place": self.pick([" District 1, hcmc ", "Hill", ""])}
+        row |= {name: self.pick(EDGES["temp"]) for name in ("temperature", "feels_like")}
+        row |= {"humidity": self.pick(EDGES["humidity"])}
         return row | {"conditions": self.pick(SKIES + CONDITIONS), "wind": self.pick(WINDS)}
 
     def run(self) -> dict:

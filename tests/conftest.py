@@ -1,5 +1,8 @@
 import pytest
 
+from isopleth.models.training import train_for_serving
+from isopleth.operators.dedup import current_rows
+from isopleth.sources.tables import read_table
 from tests import awkward
 from tests.support import start_test_session, write_tables
 
@@ -14,6 +17,18 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.network(seed=7))
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("learnable"), **awkward.learnable_network())
+
+
+@pytest.fixture(scope="session")
+def bundle(spark, learnable_dir, tmp_path_factory):
+    """Five saved models that were fitted on the learnable network."""
+    days = current_rows(read_table(spark, learnable_dir, "obs_daily"))
+    return train_for_serving(days, str(tmp_path_factory.mktemp("models")))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

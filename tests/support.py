@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,8 @@ def start_test_session(checkpoint_dir: Path) -> SparkSession:
         # A zone with daylight saving, since no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    spark = build_session("local[*]", settings)
+    # Tasks get a second attempt, as they do on a cluster.
+    spark = build_session("local[*,2]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -78,6 +80,10 @@ def values_of(result: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in rows_of(result, *order)]
 
 
+def frame_of(result: DataFrame, *index: str) -> pd.DataFrame:
+    return result.toArrow().to_pandas().set_index(list(index), verify_integrity=True).sort_index()
+
+
 def is_close(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)

@@ -49,7 +49,8 @@ def test_a_rerun_after_a_stop_appends_no_file_twice(spark, archive, rejects, mon
         patch.setattr(archive, "append", stop)
         loading.append_drops(drops, "days", archive, rejects)
     reports = [loading.append_drops(drops, "days", archive, rejects).first() for _ in range(2)]
-    assert [(report.rows_before, report.rows_appended, report.rows_after) for report in reports] == [(2, 1, 3), (3, 0, 3)]
+    counts = [(report.rows_before, report.rows_appended, report.rows_after) for report in reports]
+    assert counts == [(2, 1, 3), (3, 0, 3)]
     assert rejects.read().count() == 1
 
 

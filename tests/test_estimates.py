@@ -24,7 +24,8 @@ def assert_quartiles_within_a_percent(estimates, values):
     values, n = np.sort(values), len(values)
     assert list(estimates) == sorted(estimates)
     for estimate, q in zip(estimates, (0.25, 0.5, 0.75)):
-        assert values[max(math.floor((q - 0.01) * n) - 1, 0)] <= estimate <= values[min(math.ceil((q + 0.01) * n), n - 1)]
+        lowest, highest = max(math.floor((q - 0.01) * n) - 1, 0), min(math.ceil((q + 0.01) * n), n - 1)
+        assert values[lowest] <= estimate <= values[highest]
 
 
 def test_monthly_ranges(spark, data_dir):

@@ -5,7 +5,6 @@ import statistics
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from isopleth.models.scoring import feature_vector
 from isopleth.operators.dedup import current_rows
@@ -68,7 +67,8 @@ def test_each_split_is_a_series_of_its_own(spark):
 def test_preprocessing_learns_nothing_from_test_days(spark, tmp_path):
     training = [{"humidity": float(n), "dew": 5.0, "icon": "ab"[n % 2]} for n in range(7)] + [{"dew": 5.0}]
     testing = [{"dew": 1.0, "icon": "new"}, {"humidity": 100.0, "icon": "A"}]
-    days = split_days(table(spark, "obs_daily", [row | {"datetime": day(n)} for n, row in enumerate(training + testing)]))
+    rows = [row | {"datetime": day(n)} for n, row in enumerate(training + testing)]
+    days = split_days(table(spark, "obs_daily", rows))
     fitted = Preprocessor.fit(days.where("split = 'train'"), str(tmp_path))
     assert (fitted.numeric, fitted.categories) == (["humidity"], ["icon"])
 

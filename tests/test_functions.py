@@ -16,6 +16,7 @@ CASES = {
     text.temperature_text: {27.0: "27.0°C", 27.25: "27.3°C", -0.04: "0.0°C", None: "—"},
     text.signed_percent_text: {2.45: "+2.5%", -0.3: "-0.3%", -0.01: "+0.0%", None: "—"},
     text.signed_change_text: {0.0: "0°C", 1.2: "+1.2°C", -9.9: "-9.9°C", -10.5: "-11°C", 12.4: "+12°C", None: None},
+    text.day_to_day_text: {0.0: "0.0°C", 0.04: "0.0°C", 12.35: "+12.4°C", -0.3: "-0.3°C", None: "—"},
     text.ordinal_date_text: {
         date(2024, 1, 1): "Monday, Jan 1st",
         date(2024, 1, 11): "Thursday, Jan 11th",
@@ -36,7 +37,14 @@ CASES = {
     wind.compass_sector: {11.24: 0, 11.25: 1, 348.75: 0, -11.25: 0, -11.26: 15, 720.0: 0, None: None},
     wind.speed_in_text: {"12,5 km/h": 12.5, "-3 m/s": 3.0, "SE, 9.5": None, "1.2.3 or 4": None, "calm": None},
     wind.degrees_in_text: {"9 km/h ne": 45, "NNE": None, "NNE then S": 180, "5SW": 225, "West": None, None: None},
-    conditions.icon_class: {"Rain, THUNDER": "thunderstorm", "sun and cloud": "cloudy", "Sunny": "clear-day", None: "cloudy"},
+    conditions.icon_class: {
+        "Rain, THUNDER": "thunderstorm",
+        "sun and cloud": "cloudy",
+        "Sunny": "clear-day",
+        None: "cloudy",
+    },
+    conditions.outlook_icon: {"Sunny, Rain": "rain", "rain": "cloud", "Partly Cloudy": "cloud-sun", None: "cloud"},
+    conditions.outlook_theme: {"Sun and cloud": "clear", "Scattered Showers": "rain", "fair": "cloud", None: "cloud"},
     conditions.cloud_estimate: {"Mostly sunny": 30, "mostly  sunny": 80, "Partly cloudy": 50, "": None},
     conditions.mentioned_precipitation: {"Hail storm, rain": ["rain", "thunderstorm", "hail"], "Fog": None, None: None},
     conditions.listed_precipitation: {" rain ,,Snow": ["rain", "Snow"], " , ": None, None: None},
@@ -57,7 +65,8 @@ def test_expression(spark, function):
 
 @pytest.mark.parametrize("decimals", [0, 1, 2])
 def test_rounding_equals_decimal_arithmetic(spark, decimals):
-    values = [base + n / 1000 + noise for base in (0, 1e6) for n in range(-3000, 3000, 5) for noise in (-1e-9, 0, -2e-6)]
+    noises = (-1e-9, 0, -2e-6)
+    values = [base + n / 1000 + noise for base in (0, 1e6) for n in range(-3000, 3000, 5) for noise in noises]
     steps = Decimal("1e-6"), Decimal(10) ** -decimals
     expected = [float(Decimal(v).quantize(steps[0], ROUND_HALF_UP).quantize(steps[1], ROUND_HALF_UP)) for v in values]
     found = apply(spark, lambda value: numeric.rounded(value, decimals), values)
@@ -65,6 +74,11 @@ def test_rounding_equals_decimal_arithmetic(spark, decimals):
     assert "-0.0" not in map(str, found)
 
 
+def test_a_clock_time_that_the_session_zone_skips_is_shown_as_it_is(spark):
+    skipped = spark.sql("SELECT TIMESTAMP_NTZ'2024-09-08 00:05:00' AS moment")
+    assert skipped.select(text.moment_text("moment")).first()[0] == "Sunday, Sep 8, 12:05 AM"
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark):
     field = '"' + 'a,""b' * 50_000 + '"'
     assert apply(spark, parsing.csv_fields, [f"1,{field},"]) == [["1", field, ""]]

@@ -14,9 +14,9 @@ REPORTS = [name for name, job in JOBS.items() if job.__module__.startswith("isop
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(result):
+    def explain(result, mode="formatted"):
         capsys.readouterr()
-        result.explain("formatted")
+        result.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -46,6 +46,19 @@ def test_work_on_days_shuffles_once_to_reduce_and_once_by_station(spark, plan_of
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(JOBS[name](spark, data_folder("sf0.001"))), re.M)) == 2
 
 
+@pytest.mark.parametrize("name", ["daily_feature_matrix", "compact_features"])
+def test_no_predicate_spans_all_features(spark, plan_of, name):
+    """Spark would need minutes to derive the constraints of a checkpoint or join from one."""
+    assert "atleastnnonnulls" not in plan_of(JOBS[name](spark, data_folder("sf0.001")))
+
+
+def test_the_fused_code_of_reading_features_is_small_enough_to_be_compiled(spark, plan_of):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    features = reading_features(read_table(plain, data_folder("sf0.001"), "obs_hourly"), block_rows=100)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(features, "codegen")))) <= 8000
+
+
 @pytest.mark.parametrize("job", [fill_readings, reading_features])
 def test_no_window_takes_a_long_series_whole(spark, plan_of, job):
     plan = plan_of(job(read_table(spark, data_folder("sf0.01"), "obs_hourly"), block_rows=500))

@@ -1,17 +1,25 @@
 """Thresholds and tie-breaks, on rows that sit exactly on them."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from isopleth.operators.dedup import current_rows
-from isopleth.plans.forecasts.explanation import contributions, similar_past_days
+from isopleth.plans.forecasts.explanation import (
+    contributions,
+    forecast_deep_dive,
+    seasonal_deep_dive,
+    similar_past_days,
+)
+from isopleth.plans.forecasts.seasonal import seasonal_forecast
 from isopleth.plans.history.heat import find_heatwaves
 from isopleth.plans.history.requests import summarize_ranges
 from isopleth.plans.monitoring.drift import check_drift
 from isopleth.plans.monitoring.gates import check_quality, check_triggers
 from isopleth.schema import MissingColumnsError
-from tests.support import day, rows_of, table, values_of
+from isopleth.specs import sql_spec
+from tests.awkward import network
+from tests.support import assert_same, day, rows_of, run_sql, table, values_of, write_tables
 
 FILLED = {"temp": 1.0, "tempmax": 2.0, "tempmin": 0.0, "humidity": 50.0}
 
@@ -25,7 +33,8 @@ def test_quality_gate(spark):
     year = [0, 1, 2, 3, 365]
     daily = days_of(1, [0, 364]) + days_of(2, year, 4) + days_of(3, [*year, 4], 5) + days_of(4, [*year, 0])
     verdicts = check_quality(table(spark, "stations", [{}] * 5), table(spark, "obs_daily", daily))
-    assert values_of(verdicts, "reason", "station_id") == ["short_range", "ok", "too_many_nulls", "duplicate_dates", "empty"]
+    reasons = values_of(verdicts, "reason", "station_id")
+    assert reasons == ["short_range", "ok", "too_many_nulls", "duplicate_dates", "empty"]
 
 
 def test_retrain_trigger(spark):
@@ -71,6 +80,17 @@ def test_heatwaves_and_ranges_that_cut_them(spark):
     assert values_of(stats, "heatwaves", "request_id") == [2, 1, 1, 0]
 
 
+def test_a_fresh_forecast_is_explained_like_a_published_one(spark, awkward_dir, tmp_path):
+    served = rows_of(seasonal_forecast(spark, awkward_dir))
+    for row in served:
+        row["forecast_id"] = 10 * row["station_id"] + row["horizon"]
+        row["issued_on"] = row["target_date"] - timedelta(days=row["horizon"])
+    published = write_tables(tmp_path, issued_forecasts=served, obs_daily=network(seed=7)["obs_daily"])
+    explained = seasonal_deep_dive(spark, awkward_dir).selectExpr("10 * station_id + horizon AS forecast_id", "*")
+    assert explained.count() == 5 * 5
+    assert_same(explained.drop("horizon", "source"), run_sql(sql_spec(forecast_deep_dive), published))
+
+
 def test_explanations_know_nothing_after_the_issue_date(spark):
     temps = {day(0): 29.0, day(1): 31.0, day(2): 29.0, day(3): 30.0, date(2024, 2, 1): 30.0}
     daily = table(spark, "obs_daily", [{"datetime": on, "temp": temp} for on, temp in temps.items()])

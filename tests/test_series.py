@@ -13,6 +13,7 @@ from isopleth.operators.gaps import fill_forward
 from isopleth.operators.quantiles import describe_exactly
 from isopleth.operators.series import Series, split_series
 from isopleth.operators.splits import assign_folds, split_in_time
+from isopleth.operators.windows import with_history
 from isopleth.plans.features.hourly import fill_readings, reading_features
 from isopleth.plans.features.preprocessing import split_readings
 from isopleth.plans.history.heat import find_hot_spells
@@ -78,6 +79,16 @@ def test_trailing_features_see_earlier_blocks(hourly, readings, block_rows):
     assert set(features["pressure_rolling_std_21"].dropna()) == {0.0}
 
 
+def test_trailing_windows_of_any_length(hourly, readings):
+    sizes = (1, 2, 7, 8, 14, 30)
+    history = with_history(Series(current_rows(hourly)), [], [("temp", size) for size in sizes])
+    features, temps = in_order(history.rows), readings.groupby("station_id")["temp"]
+    for size in sizes:
+        window = pd.concat([temps.shift(rows) for rows in range(1, size + 1)], axis=1)
+        np.testing.assert_allclose(features[f"temp_rolling_mean_{size}"], window.mean(axis=1))
+        np.testing.assert_allclose(features[f"temp_rolling_std_{size}"], window.std(axis=1), atol=1e-12)
+
+
 @pytest.mark.parametrize("block_rows", BLOCK_SIZES)
 def test_spells_join_up_across_blocks(hourly, readings, block_rows):
     is_hot = readings["temp"] > 35
@@ -116,7 +127,8 @@ def test_exact_quantiles(spark, block_rows):
     described = describe_exactly(spark.createDataFrame(rows, "k string, v double"), "k", "v", block_rows=block_rows)
     found = {row["k"]: row for row in rows_of(described)}
     for name, values in groups.items():
-        assert [found[name][q] for q in ("p25", "p50", "p75")] == pytest.approx(np.percentile(values, [25, 50, 75]), 1e-12)
+        quartiles = [found[name][quartile] for quartile in ("p25", "p50", "p75")]
+        assert quartiles == pytest.approx(np.percentile(values, [25, 50, 75]), 1e-12)
     assert found["spread"]["std_value"] == pytest.approx(groups["spread"].std(ddof=1))
     assert found["lone"]["std_value"] is None
     assert (found["void"]["n_values"], found["void"]["p50"], found["void"]["std_value"]) == (0, None, None)

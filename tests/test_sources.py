@@ -65,7 +65,8 @@ def test_a_csv_archive_keeps_the_order_of_its_lines(spark, tmp_path):
 
 def test_bad_answers_are_reported_and_good_ones_stored(spark, tmp_path):
     good = json.dumps({"days": [{"datetime": "2025-05-07", "temp": 28, "humidity": "70", "sunrise": "05:31:00"}, None]})
-    answers = [(200, good), (200, good[:-1]), (200, good + " trailing"), (503, good), (None, None), (200, '{"days":[]}')]
+    broken = [(200, good[:-1]), (200, good + " trailing"), (503, good), (None, None), (200, '{"days":[]}')]
+    answers = [(200, good), *broken]
     responses = table(spark, "api_responses", [{"http_status": status, "body": body} for status, body in answers])
     first, second = rows_of(load_responses(responses, str(tmp_path)), "day_no")
     assert (first["temp"], first["humidity"], first["sunrise"]) == (28.0, None, datetime(2025, 5, 7, 5, 31))

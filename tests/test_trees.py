@@ -1,0 +1,79 @@
+"""Trees on one block of examples, against exhaustive search and a plain descent."""
+
+import json
+from dataclasses import replace
+
+import numpy as np
+import pytest
+
+from isopleth.models.trees import NO_SPLIT, Model, Settings, SplitFinder, find_leaves, leaf_steps
+
+FEATURES = ["a", "b", "c", "stuck"]
+EXACT = Settings(max_depth=3, learning_rate=1.0, min_leaf_rows=5, feature_fraction=1.0, row_fraction=1.0, l1=0, l2=0)
+
+
+@pytest.fixture(scope="module")
+def block():
+    rng = np.random.default_rng(0)
+    x = np.vstack([rng.integers(0, 8, (3, 600)), np.ones(600)]).astype(np.float32)
+    return x, np.sin(x[0]) * x[1] + (x[2] > 5) + rng.normal(0, 0.3, 600)
+
+
+def boost(block, settings, n_trees=1):
+    x, y = block
+    trees = SplitFinder(x).boost(y, np.arange(len(x)), n_trees, settings, np.random.default_rng(1))
+    return Model.without_trees(FEATURES, None, 0.0, settings.max_depth).extended(*trees)
+
+
+def best_tree(x, y, depth):
+    """The predictions of a tree that tries every split of every node."""
+    sides = [feature <= value for feature in x for value in np.unique(feature)]
+    sides = [left for left in sides if min(left.sum(), (~left).sum()) >= EXACT.min_leaf_rows]
+    predicted = np.full(len(y), y.mean())
+    if depth and sides:
+        left = min(sides, key=lambda left: y[left].var() * left.sum() + y[~left].var() * (~left).sum())
+        for side in (left, ~left):
+            predicted[side] = best_tree(x[:, side], y[side], depth - 1)
+    return predicted
+
+
+def test_a_tree_finds_the_best_splits(block):
+    np.testing.assert_allclose(boost(block, EXACT).predict(block[0]), best_tree(*block, EXACT.max_depth))
+
+
+def test_examples_reach_the_leaves_that_a_descent_reaches(block):
+    model = boost(block, Settings(max_depth=8, max_leaves=90, min_leaf_rows=2, feature_fraction=1.0), n_trees=3)
+    for features, thresholds in zip(model.split_features, model.thresholds):
+        reached = []
+        for example in block[0].T:
+            node = 0
+            while node < len(features):
+                node = 2 * node + 1 + (example[features[node]] > thresholds[node])
+            reached.append(node - len(features))
+        assert find_leaves(block[0], features, thresholds).tolist() == reached
+
+
+def test_trees_keep_within_their_limits(block):
+    model = boost(block, replace(EXACT, max_depth=6, max_leaves=7, min_leaf_rows=40, learning_rate=0.1), n_trees=20)
+    for tree in zip(model.split_features, model.thresholds):
+        _, sizes = np.unique(find_leaves(block[0], *tree), return_counts=True)
+        assert len(sizes) <= 7 and sizes.min() >= 40
+
+
+@pytest.mark.parametrize("n_rows", [1, 9])
+def test_too_few_examples_give_a_single_leaf(block, n_rows):
+    x, y = block[0][:, :n_rows], block[1][:n_rows]
+    model = boost((x, y), replace(EXACT, row_fraction=0.3))
+    assert (model.thresholds == NO_SPLIT).all()
+    np.testing.assert_allclose(model.predict(x), y.mean())
+
+
+def test_penalties_shrink_leaves():
+    steps = leaf_steps(np.array([8, 8, 0]), np.array([-13.0, 2.0, 0.0]), Settings(learning_rate=0.5, l1=3, l2=2))
+    assert steps.tolist() == [-0.5, 0, 0]
+
+
+def test_a_model_survives_the_trip_through_json(block):
+    model = replace(boost(block, Settings(), n_trees=10), start_from="b")
+    restored = Model.from_document(json.loads(json.dumps(model.to_document())))
+    np.testing.assert_array_equal(restored.predict(block[0]), model.predict(block[0]))
