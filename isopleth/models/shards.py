@@ -1,9 +1,10 @@
-"""Training examples packed into matrices of bounded size, and sums computed over them."""
+"""Training examples dealt out at random into shards that fit in a task, and sums computed over the shards."""
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -11,97 +12,94 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.functions.columns import look_up
-from isopleth.models.scoring import as_matrix
 from isopleth.session import materialize
 
-SHARDS_PER_PARTITION = 8
+# Larger shards find better splits, and smaller ones let more cores work on a small dataset. Between these limits,
+# a dataset is cut into SHARDS_WANTED shards.
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 8192, 32768
+SHARDS_WANTED = 128
+SHARDS_PER_PARTITION = 16
 # How many partial sums one task adds up.
 FAN_IN = 64
 
 Key = tuple[int, ...]
+# Gets the rows of one shard, and yields arrays that are to be added up by key.
+Work = Callable[[pa.Table], Iterable[tuple[Key, np.ndarray]]]
 
 
-@dataclass(frozen=True, eq=False)
-class Shard:
-    """One of the ``n_shards`` random shares of a dataset. Its first ``n_fit`` examples fit, and the rest validate."""
-
-    dataset: int
-    number: int
-    n_shards: int
-    lane: int
-    n_fit: int
-    x: np.ndarray
-    labels: Mapping[str, np.ndarray]
+@dataclass(frozen=True)
+class Shards:
+    """Checkpointed ``rows`` of a few datasets, such as folds, in which those of one ``shard`` are adjacent."""
+
+    rows: DataFrame
+    of_dataset: Mapping[int, range]
+    n_partitions: int
+
+    @classmethod
+    def deal(
+        cls,
+        rows: DataFrame,
+        by: Sequence[str],
+        prepare: Callable[[DataFrame], DataFrame] = lambda dealt: dealt,
+        shard_rows: int | None = None,
+    ) -> "Shards":
+        """Deal out the rows of each ``dataset``, keeping together those that agree in ``by``: a bounded number.
+
+        ``prepare`` turns the dealt rows into those to be stored. It is the place to widen them: as long as it keeps
+        ``shard`` among the keys of its windows, the wide rows are written once and never shuffled.
+        """
+        of_dataset, n_shards = {}, 0
+        for dataset, n_rows in sorted(rows.groupBy("dataset").count().collect()) or [(0, 1)]:
+            size = shard_rows or min(max(n_rows / SHARDS_WANTED, MIN_SHARD_ROWS), MAX_SHARD_ROWS)
+            of_dataset[dataset] = range(n_shards, n_shards + math.ceil(n_rows / size))
+            n_shards = of_dataset[dataset].stop
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_partitions = max(min(n_shards, cores), math.ceil(n_shards / SHARDS_PER_PARTITION))
+
+        own = look_up("dataset", {dataset: [shards.start, len(shards)] for dataset, shards in of_dataset.items()})
+        shard = (own[0] + F.pmod(F.xxhash64(*by), own[1])).cast("int")
+        dealt = rows.withColumn("shard", shard).repartitionById(n_partitions, "shard")
+        return cls(materialize(prepare(dealt).sortWithinPartitions("shard")), of_dataset, n_partitions)
 
     @property
-    def fit_x(self) -> np.ndarray:
-        return self.x[:, : self.n_fit]
-
-
-def _pack(examples: pa.Table) -> pa.Table:
-    """A shard's examples as one row. They are sorted, so that a task that runs again gives the same bytes."""
-    examples = examples.sort_by([("is_validation", "ascending"), ("example_id", "ascending")])
-    place = examples.select(["dataset", "shard", "lane"]).slice(0, 1).to_pylist()[0]
-    sizes = {"n_rows": len(examples), "n_fit": len(examples) - int(np.count_nonzero(examples["is_validation"]))}
-    return pa.Table.from_pylist([place | sizes | {"cells": as_matrix(examples["cells"]).tobytes()}])
-
-
-def _unpack(row: Mapping, labels: Sequence[str], n_shards: Mapping[int, int]) -> Shard:
-    x, y = np.split(np.frombuffer(row["cells"], np.float32).reshape(-1, row["n_rows"]), [-len(labels)])
-    dataset = row["dataset"]
-    return Shard(dataset, row["shard"], n_shards[dataset], row["lane"], row["n_fit"], x, dict(zip(labels, y)))
+    def cores_per_partition(self) -> int:
+        """How many pieces of work can run side by side on every partition."""
+        return max(1, self.rows.sparkSession.sparkContext.defaultParallelism // self.n_partitions)
 
+    def is_among_first(self, n: int) -> Column:
+        """Whether a row lies in one of the first ``n`` shards of its dataset."""
+        ends = {dataset: shards.start + n for dataset, shards in self.of_dataset.items()}
+        return F.col("shard") < look_up("dataset", ends)
 
-class Shards:
-    """The checkpointed shards of several datasets, one per row.
-
-    A dataset with fewer shards than there are cores is stored several times over, in *lanes* among which its
-    models can be shared out.
-    """
-
-    def __init__(
-        self, examples: DataFrame, labels: Sequence[str], n_shards: Mapping[int, int], n_lanes: Mapping[int, int]
-    ):
-        self.labels, self.n_shards = list(labels), dict(n_shards)
-        *first_slots, n_slots = accumulate((n_shards[dataset] * n_lanes[dataset] for dataset in n_shards), initial=0)
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        self._n_partitions = max(min(n_slots, 4 * cores), math.ceil(n_slots / SHARDS_PER_PARTITION))
-
-        lanes = look_up("dataset", n_lanes)
-        slot = look_up("dataset", dict(zip(n_shards, first_slots))) + F.col("shard") * lanes + F.col("lane")
-        cells = F.concat("x", F.array(*labels).cast("array<float>"))
-        self._rows = materialize(
-            examples.where(F.col("dataset").isin(*n_shards))
-            .select("dataset", "is_validation", "example_id", cells.alias("cells"))
-            .withColumn("shard", F.pmod("example_id", look_up("dataset", n_shards)))
-            .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-            .withColumn("slot", slot.cast("int"))
-            .repartitionById(self._n_partitions, "slot")
-            .groupBy("slot")
-            .applyInArrow(_pack, "dataset long, shard long, lane long, n_rows long, n_fit long, cells binary")
-        )
-
-    def sum(
-        self, work: Callable[[Shard], Iterable[tuple[Key, np.ndarray]]], numbers: Iterable[int] | None = None
-    ) -> dict[Key, np.ndarray]:
-        """Run ``work`` on all shards, or on those with the given numbers, and add up the flat arrays of equal keys."""
-        labels, n_shards = self.labels, self.n_shards
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = {}
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                for key, values in work(_unpack(row, labels, n_shards)):
-                    totals[key] = totals.get(key, 0) + values.ravel()
-            if totals:
-                yield pa.record_batch({"key": list(map(list, totals)), "values": list(totals.values())})
+    def sum(self, pieces: Sequence[Work], only: Iterable[int] | None = None) -> dict[Key, np.ndarray]:
+        """Run each piece of work on all shards, or ``only`` on some, and add up the flattened arrays of equal keys."""
+        rows = self.rows if only is None else self.rows.where(f"shard IN ({', '.join(map(str, only))})")
+        partial = [rows.mapInArrow(_per_partition(work), "key array<long>, values array<double>") for work in pieces]
+        sums = reduce(DataFrame.union, [piece.withColumn("part", F.spark_partition_id()) for piece in partial])
 
         def add(total: Column, values: Column) -> Column:
             return F.coalesce(F.zip_with(total, values, lambda a, b: a + b), values)
 
-        rows = self._rows if numbers is None else self._rows.where(F.col("shard").isin(*numbers))
-        sums = rows.mapInArrow(run, "key array<long>, values array<double>").withColumn("part", F.spark_partition_id())
         summed = F.aggregate(F.collect_list("values"), F.lit(None).cast("array<double>"), add).alias("values")
-        for _ in range(math.ceil(math.log(self._n_partitions, FAN_IN))):
+        for _ in range(1, math.ceil(math.log(self.n_partitions, FAN_IN))):
             sums = sums.groupBy("key", F.floor(F.col("part") / FAN_IN).alias("part")).agg(summed)
-        result = sums.toArrow()
+        result = sums.groupBy("key").agg(summed).toArrow()
         return {tuple(key.as_py()): values.values.to_numpy() for key, values in zip(result["key"], result["values"])}
+
+
+def _per_partition(work: Work) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for _, slices in groupby(_cut_between_shards(batches), lambda rows: rows["shard"][0].as_py()):
+            for key, values in work(pa.Table.from_batches(slices)):
+                totals[key] = totals.get(key, 0.0) + values.astype(float).ravel()
+        if totals:
+            yield pa.record_batch({"key": list(map(list, totals)), "values": list(totals.values())})
+
+    return run
+
+
+def _cut_between_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, starts, sizes = np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, sizes)

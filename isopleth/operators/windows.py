@@ -4,14 +4,14 @@ Spark aggregates a sliding frame afresh for every row, which makes a wide featur
 it need be. A trailing window is therefore put together from plain lags. Every row summarises the up to seven rows
 before it, and a longer window pools that summary with those of seven, fourteen and more rows ago.
 
-All sums are taken around a *pivot*, the latest value in the window. That keeps them precise, and gives equal values
+All sums are taken around a *pivot*, the latest known value. That keeps them precise, and gives equal values
 a deviation of exactly 0.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from isopleth.operators.series import Series
+from isopleth.operators.series import EARLIER, Series
 
 STRIDE = 7
 
@@ -19,45 +19,34 @@ STRIDE = 7
 Term = tuple[str, int]
 
 
+class _Summary(NamedTuple):
+    """SQL for the number of values in some rows, their mean, and their summed squared deviations from it."""
+
+    n: str
+    mean: str
+    squares: str
+
+
 class _Stretch(NamedTuple):
-    """The ``rows`` rows that precede the row ``ago`` rows back, and the columns that summarise a measure in them."""
+    """A measure in the ``rows`` rows that precede the row ``ago`` rows back."""
 
     measure: str
     rows: int
     ago: int = 0
 
-    def column(self, role: str) -> str:
-        return f"_{self.measure}_{self.rows}_{self.ago}_{role}"
-
     @property
-    def n(self) -> str:
-        return self.column("n")
+    def columns(self) -> _Summary:
+        """The columns in which the stretch's summary is kept."""
+        return _Summary(*(f"_{self.measure}_{self.rows}_{self.ago}_{field}" for field in _Summary._fields))
 
     @property
-    def mean(self) -> str:
-        return self.column("mean")
-
-    @property
-    def squares(self) -> str:
-        """The summed squared deviations from the mean."""
-        return self.column("squares")
+    def pivot(self) -> str:
+        return f"_{self.measure}_pivot"
 
     def parts(self) -> list["_Stretch"]:
         return [_Stretch(self.measure, min(STRIDE, self.rows - ago), ago) for ago in range(0, self.rows, STRIDE)]
 
 
-class _Sums(NamedTuple):
-    """SQL terms that add up to a stretch's number of values, their offsets from the pivot, and those squared.
-
-    The latest row or part has no offset: it is either the pivot or empty.
-    """
-
-    pivot: str
-    counts: Sequence[str]
-    offsets: Sequence[str]
-    squared_offsets: Sequence[str]
-
-
 def lag_names(measure: str, rows: int) -> tuple[str, str]:
     return f"{measure}_lag_{rows}", f"{measure}_d{rows}"
 
@@ -81,81 +70,50 @@ def with_history(
     latest_parts = dict.fromkeys(part._replace(ago=0) for window in wanted for part in window.parts())
     single_rows = [(part.measure, ago) for part in latest_parts for ago in range(1, part.rows + 1)]
 
-    series = series.add({f"{m}_lag_{ago}": f"lag({m}, {ago}) {series.over()}" for m, ago in [*lags, *single_rows]})
-    series = _summarize_rows(series, latest_parts)
-    series = _pool_parts(series, [window for window in wanted if window.rows > STRIDE])
+    earlier_values = {f"{m}_lag_{ago}": f"lag({m}, {ago}) {series.over()}" for m, ago in [*lags, *single_rows]}
+    pivots = {window.pivot: f"last({window.measure}) IGNORE NULLS {series.over(EARLIER)}" for window in wanted}
+    series = series.add(earlier_values | pivots)
+    series = series.add({name: sql for part in latest_parts for name, sql in zip(part.columns, _of_rows(part))})
+    series = series.add(
+        {
+            name: f"lag({latest}, {part.ago}) {series.over()}"
+            for window in wanted
+            for part in window.parts()[1:]
+            for name, latest in zip(part.columns, part._replace(ago=0).columns)
+        }
+    )
 
     results = {f"{m}_d{ago}": f"{m} - {m}_lag_{ago}" for m, ago in lags}
     for window in wanted:
+        summary = _of_parts(window) if window.rows > STRIDE else window.columns
         mean, deviation = names(window.measure, window.rows)
-        results[mean] = window.mean
-        results[deviation] = f"sqrt(try_divide({window.squares}, {window.n} - 1))"
+        results[mean] = summary.mean
+        results[deviation] = f"sqrt(try_divide({summary.squares}, {summary.n} - 1))"
     return series.add(results)
 
 
-def _summarize_rows(series: Series, stretches: Collection[_Stretch]) -> Series:
-    """Summarise stretches that end at the previous row, from the lags of their rows."""
-    longest = {stretch.measure: stretch for stretch in sorted(stretches)}
-    pivots, offsets, sums = {}, {}, {}
-    for measure, stretch in longest.items():
-        values, pivot = [f"{measure}_lag_{ago}" for ago in range(1, stretch.rows + 1)], f"_{measure}_pivot"
-        pivots[pivot] = _first_known(values)
-        offsets |= {f"_{value}_offset": _offset(value, pivot) for value in values[1:]}
-    for stretch in stretches:
-        values = [f"{stretch.measure}_lag_{ago}" for ago in range(1, stretch.rows + 1)]
-        sums[stretch] = _Sums(
-            pivot=f"_{stretch.measure}_pivot",
-            counts=[f"double({value} IS NOT NULL)" for value in values],
-            offsets=[f"_{value}_offset" for value in values[1:]],
-            squared_offsets=[f"_{value}_offset * _{value}_offset" for value in values[1:]],
-        )
-    return _add_summaries(series.add(pivots).add(offsets), sums)
-
-
-def _pool_parts(series: Series, windows: Collection[_Stretch]) -> Series:
-    """Summarise long windows from the summaries that earlier rows made of their parts."""
-    earlier, pivots, offsets, sums = {}, {}, {}, {}
-    for window in windows:
-        parts, pivot = window.parts(), window.column("pivot")
-        for part in parts[1:]:
-            latest = part._replace(ago=0)
-            earlier[part.n] = f"lag({latest.n}, {part.ago}, 0D) {series.over()}"
-            earlier[part.mean] = f"lag({latest.mean}, {part.ago}) {series.over()}"
-            earlier[part.squares] = f"lag(coalesce({latest.squares}, 0D), {part.ago}, 0D) {series.over()}"
-        offset_of = {part: window.column(f"offset_{part.ago}") for part in parts[1:]}
-        pivots[pivot] = _first_known([part.mean for part in parts])
-        offsets |= {offset: _offset(part.mean, pivot) for part, offset in offset_of.items()}
-        within_parts = [f"coalesce({part.squares}, 0D)" for part in parts]
-        between_parts = [f"{part.n} * {offset} * {offset}" for part, offset in offset_of.items()]
-        sums[window] = _Sums(
-            pivot=pivot,
-            counts=[part.n for part in parts],
-            offsets=[f"{part.n} * {offset}" for part, offset in offset_of.items()],
-            squared_offsets=within_parts + between_parts,
-        )
-    return _add_summaries(series.add(earlier).add(pivots).add(offsets), sums)
-
-
-def _add_summaries(series: Series, sums: Mapping[_Stretch, _Sums]) -> Series:
-    totals, summaries = {}, {}
-    for stretch, terms in sums.items():
-        total = stretch.column("total")
-        totals[stretch.n] = _sum_of(terms.counts)
-        totals[total] = _sum_of(terms.offsets)
-        mean_offset = f"try_divide({total}, {stretch.n})"
-        summaries[stretch.mean] = f"{terms.pivot} + {mean_offset}"
-        summaries[stretch.squares] = f"{_sum_of(terms.squared_offsets)} - {total} * {mean_offset}"
-    return series.add(totals).add(summaries)
-
-
-def _first_known(values: Sequence[str]) -> str:
-    return f"coalesce({', '.join(values)}, 0D)"
-
-
-def _offset(value: str, pivot: str) -> str:
-    """How far a value lies from the pivot; 0 for null, so that it adds nothing to a sum."""
-    return f"coalesce({value}, {pivot}) - {pivot}"
-
-
-def _sum_of(terms: Sequence[str]) -> str:
-    return " + ".join(terms) or "0D"
+def _of_rows(stretch: _Stretch) -> _Summary:
+    """Summarise a stretch that ends at the previous row, from the lags of its rows."""
+    values = [f"{stretch.measure}_lag_{ago}" for ago in range(1, stretch.rows + 1)]
+    # The latest row has no offset, since it is either null or the pivot itself.
+    offsets = [f"coalesce({value} - {stretch.pivot}, 0D)" for value in values[1:]]
+    counts = [f"double({value} IS NOT NULL)" for value in values]
+    return _from_sums(stretch.pivot, counts, offsets, [f"{offset} * {offset}" for offset in offsets])
+
+
+def _of_parts(window: _Stretch) -> _Summary:
+    """Summarise a long window from the summaries of its parts."""
+    counts, offsets, squares = [], [], []
+    for part in window.parts():
+        n, offset = f"coalesce({part.columns.n}, 0D)", f"coalesce({part.columns.mean} - {window.pivot}, 0D)"
+        counts.append(n)
+        offsets.append(f"{n} * {offset}")
+        squares.append(f"{n} * {offset} * {offset} + coalesce({part.columns.squares}, 0D)")
+    return _from_sums(window.pivot, counts, offsets, squares)
+
+
+def _from_sums(pivot: str, counts: Sequence[str], offsets: Sequence[str], squares: Sequence[str]) -> _Summary:
+    """A summary from terms that add up to the number of values, their offsets from the pivot, and those squared."""
+    n, total, total_of_squares = (f"({' + '.join(terms) or '0D'})" for terms in (counts, offsets, squares))
+    mean_offset = f"try_divide({total}, {n})"
+    return _Summary(n, f"{pivot} + {mean_offset}", f"{total_of_squares} - {total} * {mean_offset}")

@@ -90,7 +90,7 @@ def model_inputs(
     ``pieces`` are columns such as split or fold. Each piece of a station is a series of its own, so that neither
     filled gaps nor lags nor targets leak from one into another. Columns in ``keep`` are passed through.
     """
-    keys = ["station_id", *pieces]
+    keys = [*pieces, "station_id"]
     indicators = {name: feature_name(*FEATURE_SOURCES[name]).eqNullSafe(name).cast("int") for name in INDICATORS}
     inputs = days.select(
         *keys, "datetime", *keep, "temp", *MODEL_INPUTS, daylight_hours().alias("daylighthour"), *aliased(indicators)
