@@ -205,8 +205,10 @@ def deep_dives(forecasts: DataFrame, daily: DataFrame, key: Sequence[str] = ("fo
 
 
 def explain_served(forecast: DataFrame, daily: DataFrame) -> DataFrame:
-    """The ``deep_dives`` of a forecast that was just made, and so has a station and a horizon but no id yet."""
-    issued = forecast.withColumn("issued_on", F.date_sub("target_date", F.col("horizon")))
+    """The ``deep_dives`` of a forecast that was just made, whose days are told apart by station and horizon."""
+    issued = forecast.withColumns(
+        {"forecast_id": F.xxhash64("station_id", "horizon"), "issued_on": F.date_sub("target_date", F.col("horizon"))}
+    )
     return deep_dives(materialize(issued), daily, key=["station_id", "horizon", "source"])
 
 

@@ -1,8 +1,7 @@
 """Answering clients' questions about date ranges in bulk.
 
-Joining requests to days by station alone would compare each request with the station's whole history, and would
-send all requests for a popular station to one task. A request is instead cut into the months it covers, and the
-join is on station and month.
+Joining requests to days by station alone would compare each request with the station's whole history. A request is
+instead cut into the months it covers, and the join is on station and month, salted for the popular stations.
 
 Sides that hold arrays are joined by merging. Spark counts an array as one element when it estimates a table's size,
 so it might otherwise broadcast far more than it allows itself to.
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from isopleth.functions.columns import aliased, record
 from isopleth.functions.numeric import rounded
 from isopleth.operators.dedup import current_rows, dated
+from isopleth.operators.joins import HotStations
 from isopleth.operators.series import Series
 from isopleth.plans.history.climate import recent_weather
 from isopleth.plans.history.heat import MIN_RUN, hot_runs
@@ -31,15 +31,20 @@ def _month_no(day: str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def _requested_months(requests: DataFrame, daily: DataFrame) -> DataFrame:
-    """One row per request and month, with open or distant bounds drawn in to the ends of the station's archive."""
+def _join_by_month(requests: DataFrame, daily: DataFrame, by_month: DataFrame) -> DataFrame:
+    """Join each request to the rows of ``by_month`` that have its station and the ``month_no`` of one of its months.
+
+    Open or distant bounds are first drawn in to the ends of the station's archive.
+    """
+    hot = HotStations.among(requests, "request_id")
     spans = dated(daily).groupBy("station_id").agg(F.min("datetime").alias("_first"), F.max("datetime").alias("_last"))
-    return (
-        requests.join(spans, "station_id")
+    months = (
+        hot.join(requests, spans, ["station_id"])
         .withColumns({"start_date": F.greatest("start_date", "_first"), "end_date": F.least("end_date", "_last")})
         .where("start_date <= end_date")
         .withColumn("month_no", F.explode(F.sequence(_month_no("start_date"), _month_no("end_date"))))
     )
+    return hot.join(months, by_month, ["station_id", "month_no"])
 
 
 def _covered_totals(requests: DataFrame, daily: DataFrame, averaged: Sequence[str]) -> DataFrame:
@@ -63,8 +68,7 @@ def _covered_totals(requests: DataFrame, daily: DataFrame, averaged: Sequence[st
     )
     is_whole = F.expr("start_date <= total.first_date AND last_date <= end_date")
     return (
-        _requested_months(requests, daily)
-        .join(months.hint("merge"), ["station_id", "month_no"])
+        _join_by_month(requests, daily, months.hint("merge"))
         .select(*requests.columns, F.inline(F.when(is_whole, F.array("total")).otherwise(F.col("days"))))
         .where("first_date BETWEEN start_date AND end_date")
     )
@@ -85,8 +89,7 @@ def list_days(requests: DataFrame, daily: DataFrame) -> DataFrame:
         *[rounded(measure).alias(measure) for measure in LISTED_MEASURES],
     )
     return (
-        _requested_months(wanted, daily)
-        .join(days, ["station_id", "month_no"])
+        _join_by_month(wanted, daily, days)
         .where("datetime BETWEEN start_date AND end_date")
         .select("request_id", "station_id", "datetime", "display_date", *LISTED_MEASURES)
     )
@@ -122,7 +125,7 @@ def _with_heatwaves(requests: DataFrame, daily: DataFrame) -> DataFrame:
         return date.between(F.coalesce("start_date", date), F.coalesce("end_date", date))
 
     clipped = F.transform("waves", lambda wave: F.filter(wave, is_in_range))
-    joined = requests.join(by_station.hint("merge"), "station_id", "left")
+    joined = HotStations.among(requests, "request_id").join(requests, by_station.hint("merge"), ["station_id"], "left")
     return joined.withColumn("waves", F.filter(clipped, lambda wave: F.size(wave) >= MIN_RUN))
 
 

@@ -5,6 +5,9 @@ import re
 import pytest
 
 from isopleth.catalog import JOBS
+from isopleth.models import shards
+from isopleth.models.daily import TrainingData
+from isopleth.operators.dedup import current_rows
 from isopleth.plans.features.hourly import fill_readings, reading_features
 from isopleth.sources.tables import read_table
 from tests.support import data_folder
@@ -59,6 +62,13 @@ def test_the_fused_code_of_reading_features_is_small_enough_to_be_compiled(spark
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(features, "codegen")))) <= 8000
 
 
+def test_feature_vectors_are_neither_shuffled_nor_sorted(spark, plan_of, learnable_dir, monkeypatch):
+    monkeypatch.setattr(shards, "materialize", lambda rows: rows)
+    examples = TrainingData.of_folds(current_rows(read_table(spark, learnable_dir, "obs_daily"))).examples
+    from_features_on, found, _ = plan_of(examples, "simple").rpartition("lead(temp")
+    assert found and not re.search("Exchange|Sort", from_features_on)
+
+
 @pytest.mark.parametrize("job", [fill_readings, reading_features])
 def test_no_window_takes_a_long_series_whole(spark, plan_of, job):
     plan = plan_of(job(read_table(spark, data_folder("sf0.01"), "obs_hourly"), block_rows=500))
