@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isopleth.models.bundle import read_feature_list, target_name
-from isopleth.models.daily import by_station
 from isopleth.models.onnx_format import to_onnx
 from isopleth.models.scoring import as_vectors
 from isopleth.models.serving import dated_predictions, scorable_days
@@ -67,5 +66,5 @@ def score_with_onnx(days: DataFrame, folder: str, feature_lists: Sequence[str] =
     """
     spark = days.sparkSession
     features = read_feature_list(spark, [f"{folder}/{FEATURE_LIST_FILE}", *feature_lists]) or FEATURES
-    rows = scorable_days(by_station(days).rows.withColumn("score_from", F.col("datetime")), features, fill_forward)
+    rows = scorable_days(days.withColumn("score_from", F.col("datetime")), features, fill_forward)
     return dated_predictions(rows, onnx_predictions(spark, folder))

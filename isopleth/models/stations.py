@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from isopleth.models.daily import by_station, vector_examples
+from isopleth.models.daily import vector_examples
 from isopleth.models.scoring import as_matrix
 from isopleth.models.trees import Model, Settings, SplitFinder
 from isopleth.operators.dedup import current_rows
-from isopleth.operators.series import WHOLE
+from isopleth.operators.series import WHOLE, Series
 from isopleth.operators.splits import split_in_time
 from isopleth.plans.features.daily import FEATURES, TARGETS
 from isopleth.plans.monitoring.gates import MIN_SPAN_DAYS
@@ -28,6 +28,9 @@ from isopleth.sources.tables import read_table
 # A few hundred examples support only a few small trees.
 STATION_SETTINGS = Settings(max_trees=40, max_depth=3, learning_rate=0.1, min_leaf_rows=20, l2=1.0)
 
+# Spark sizes tasks by their bytes, but fitting costs far more than the size of the days suggests.
+DAYS_PER_TASK = 30_000
+
 _REPORT_COLUMNS = (
     "station_id long, horizon int, n_train long, n_test long, train_rmse double, test_rmse double, test_mae double, "
     "baseline_train_rmse double, baseline_test_rmse double"
@@ -88,7 +91,8 @@ def train_per_station(days: DataFrame, table: StoredTable, settings: Settings =
         station = {"station_id": examples["station_id"][0].as_py()}
         return pa.Table.from_pylist([station | record for record in records], arrow_schema)
 
-    series = by_station(days)
+    n_tasks = max(days.sparkSession.sparkContext.defaultParallelism, days.count() // DAYS_PER_TASK)
+    series = Series(days.repartition(n_tasks, "station_id"))
     whole = series.over(WHOLE)
     established = series.where(f"datediff(max(datetime) {whole}, min(datetime) {whole}) >= {MIN_SPAN_DAYS}")
     fitted = vector_examples(split_in_time(established), ["split"]).groupBy("station_id").applyInArrow(fit, schema)

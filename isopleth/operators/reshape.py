@@ -36,13 +36,3 @@ def summarize_columns(
         records.append(f"named_struct('{label}', '{name}', {members})")
     summary = rows.groupBy(*keys).agg(F.expr(f"array({', '.join(records)})").alias("_columns"))
     return summary.select(*keys, F.inline_outer("_columns"))
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all cores, ahead of work that costs far more than the size of the rows suggests.
-
-    Adaptive execution sizes partitions by their bytes and would merge them; it leaves a stated number alone.
-    """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)

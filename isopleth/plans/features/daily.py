@@ -9,7 +9,7 @@ from isopleth.functions.calendar import CALENDAR_TERMS, calendar_terms, daylight
 from isopleth.functions.columns import aliased
 from isopleth.operators.dedup import current_rows, dated
 from isopleth.operators.gaps import interpolate
-from isopleth.operators.reshape import complete_rows, spread
+from isopleth.operators.reshape import complete_rows
 from isopleth.operators.series import EARLIER, Series
 from isopleth.operators.windows import Term, lag_names, rolling_names, with_history
 from isopleth.plans.features.preprocessing import feature_name
@@ -132,4 +132,4 @@ def temp_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples of the daily models: 270 features and five targets for every day that has them all."""
-    return examples(spread(current_rows(read_table(spark, data_dir, "obs_daily")), "station_id")).drop("temp")
+    return examples(current_rows(read_table(spark, data_dir, "obs_daily"))).drop("temp")
