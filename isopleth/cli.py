@@ -11,13 +11,13 @@ from isopleth.catalog import JOBS
 from isopleth.models import portable, readings, serving, training, tuning
 from isopleth.models.bundle import ModelBundle
 from isopleth.models.retraining import OPTION_VARIABLES, RetrainOptions, Retrainer
-from isopleth.operators.dedup import current_rows
+from isopleth.operators.dedup import days_by_station
 from isopleth.plans.archive import loading, upkeep
 from isopleth.plans.forecasts.explanation import explain_served
 from isopleth.schema import AS_OF, DAILY_RECORD
 from isopleth.session import build_session
 from isopleth.sources.csv_files import read_landed_files, read_station_archive
-from isopleth.sources.tables import open_for_changes, read_table, read_tables, stream_table
+from isopleth.sources.tables import open_for_changes, read_days, read_table, read_tables, stream_table
 from isopleth.streaming import days, intake, revisions, summaries
 
 # The streams that need only the table they follow, and those that follow daily_updates on top of the archive.
@@ -92,7 +92,7 @@ def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Forecast five days for every station from saved models."""
     stations, daily = read_tables(spark, args.data, "stations", "obs_daily")
-    served = serving.serve(stations, current_rows(daily), ModelBundle.current(spark, args.models), args.as_of)
+    served = serving.serve(stations, days_by_station(daily), ModelBundle.current(spark, args.models), args.as_of)
     return explain_served(served, daily) if args.explain else served
 
 
@@ -108,7 +108,7 @@ def export_onnx(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def score_onnx(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score the daily archive with ONNX files."""
-    return portable.score_with_onnx(current_rows(read_table(spark, args.data, "obs_daily")), args.onnx)
+    return portable.score_with_onnx(read_days(spark, args.data), args.onnx)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 from isopleth.models.daily import vector_examples
 from isopleth.models.scoring import as_matrix
 from isopleth.models.trees import Model, Settings, SplitFinder
-from isopleth.operators.dedup import current_rows
 from isopleth.operators.series import WHOLE, Series
 from isopleth.operators.splits import split_in_time
 from isopleth.plans.features.daily import FEATURES, TARGETS
@@ -23,7 +22,7 @@ from isopleth.plans.monitoring.gates import MIN_SPAN_DAYS
 from isopleth.schema import HORIZONS
 from isopleth.session import work_folder
 from isopleth.sources.store import StoredTable
-from isopleth.sources.tables import read_table
+from isopleth.sources.tables import read_days
 
 # A few hundred examples support only a few small trees.
 STATION_SETTINGS = Settings(max_trees=40, max_depth=3, learning_rate=0.1, min_leaf_rows=20, l2=1.0)
@@ -109,4 +108,4 @@ def load_station_models(table: StoredTable, station_id: int) -> dict[int, Model]
 def train_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five models of its own for every station with at least a year of history, and their errors."""
     table = StoredTable(spark, work_folder(spark, "station-models"))
-    return train_per_station(current_rows(read_table(spark, data_dir, "obs_daily")), table)
+    return train_per_station(read_days(spark, data_dir), table)

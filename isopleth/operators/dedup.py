@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from isopleth.schema import OBSERVATION_KEY
 
+# More rows than centuries have days. A station can only exceed this with a pile of copies or corrections.
+MAX_ROWS_PER_STATION = 100_000
+
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, rank: str) -> DataFrame:
     """The first ``n`` rows of each key, numbered from 1 in the column ``rank``.
@@ -36,6 +39,16 @@ def current_rows(observations: DataFrame) -> DataFrame:
     return first_row(dated(observations), OBSERVATION_KEY, F.desc("row_id"))
 
 
+def days_by_station(daily: DataFrame) -> DataFrame:
+    """The ``current_rows`` of the daily archive, partitioned by station for the windows and groupings that follow.
+
+    One shuffle serves both purposes. Only if a station has too many rows for a task are they thinned out first.
+    """
+    if daily.groupBy("station_id").count().where(F.col("count") > MAX_ROWS_PER_STATION).isEmpty():
+        return current_rows(daily.repartition("station_id"))
+    return current_rows(daily).repartition("station_id")
+
+
 def latest_observations(observations: DataFrame) -> DataFrame:
     """Each station's most recent dated row."""
     return first_row(dated(observations), ["station_id"], F.desc("datetime"), F.desc("row_id"))

@@ -13,10 +13,10 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from isopleth.operators.dedup import top_rows
+from isopleth.operators.dedup import current_rows, dated, first_row, top_rows
 
 BLOCK_ROWS = 40_000
 # Blocks grow beyond BLOCK_ROWS rather than exceed this number, which bounds all that is collected or broadcast here.
@@ -52,12 +52,13 @@ class Series:
     is_split: Column | None = None
 
     @property
-    def _partition(self) -> list[str]:
+    def partition(self) -> list[str]:
+        """The columns that identify a block."""
         return list(self.keys) if self.is_split is None else [*self.keys, "_block"]
 
     def over(self, frame: str = "", backward: bool = False) -> str:
         """The OVER clause for the rows of a block."""
-        return _over(self._partition, self.order, frame, backward)
+        return _over(self.partition, self.order, frame, backward)
 
     def over_blocks(self, frame: str = EARLIER, backward: bool = False) -> str:
         """The OVER clause for the blocks of a series, for use in ``carry``."""
@@ -80,12 +81,12 @@ class Series:
             return self.add(dict.fromkeys(carried, "NULL"))
         blocks = (
             self.rows.where(self.is_split)
-            .groupBy(*self._partition)
+            .groupBy(*self.partition)
             .agg(*map(F.expr, named({"_size": "count(*)", **summaries})))
             .selectExpr("*", f"coalesce(sum(_size) {self.over_blocks()}, 0) AS _offset")
-            .selectExpr(*self._partition, *named(carried))
+            .selectExpr(*self.partition, *named(carried))
         )
-        return replace(self, rows=self.rows.join(F.broadcast(blocks), self._partition, "left"))
+        return replace(self, rows=self.rows.join(F.broadcast(blocks), self.partition, "left"))
 
     def running_sum(self, amount: str, before: str, total: str) -> "Series":
         """Add the sum of ``amount`` over the earlier rows of the series, and over all of them."""
@@ -114,17 +115,18 @@ class Series:
 
     def _lead_ins(self, reach: int) -> DataFrame:
         """Copies of the ``reach`` rows before each block, labelled as part of that block."""
-        others = [name for name in self.rows.columns if name not in (*self._partition, *self.order)]
+        others = [name for name in self.rows.columns if name not in (*self.partition, *self.order)]
         newest_first = [F.desc(name) for name in self.order]
         tails = (
-            top_rows(self.rows.where(self.is_split), self._partition, newest_first, reach, "_rank")
-            .groupBy(*self._partition)
+            top_rows(self.rows.where(self.is_split), self.partition, newest_first, reach, "_rank")
+            .groupBy(*self.partition)
             .agg(F.collect_list(F.struct(*self.order, *others)).alias("_tail"))
         )
         # No block is empty, so the rows wanted lie within as many blocks.
         nearby = f"flatten(collect_list(_tail) {self.over_blocks(f'ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING')})"
-        lead_ins = tails.selectExpr(*self._partition, f"slice(sort_array({nearby}, false), 1, {reach}) AS _lead_in")
-        return lead_ins.select(*self._partition, F.inline("_lead_in"))
+        lead_ins = tails.selectExpr(*self.partition, f"slice(sort_array({nearby}, false), 1, {reach}) AS _lead_in")
+        # Partitioned like the blocks, the copies can be added to them without shuffling the blocks again.
+        return lead_ins.select(*self.partition, F.inline("_lead_in")).repartition(*self.partition)
 
 
 def split_series(
@@ -137,21 +139,42 @@ def split_series(
     """Cut every series longer than about ``block_rows`` into blocks. Without a key all rows form one series.
 
     The cuts are placed by probing ``like``, which defaults to ``rows``. Pass the table that ``rows`` was derived
-    from when that is cheaper to read, such as the readings before repeats were removed.
+    from when that is cheaper to read, such as a table before it was filtered.
     """
+    cuts = _find_cuts(rows if like is None else like, key, order, block_rows)
+    return _cut_at(cuts, rows, key, order)
+
+
+def split_current_rows(observations: DataFrame, block_rows: int = BLOCK_ROWS) -> Series:
+    """``split_series`` of the ``current_rows``.
+
+    All versions of an observation fall into one block, so the shuffle into blocks can also serve to drop the
+    outdated ones. It takes another before it only if copies are piled so high that several cuts fall on them.
+    """
+    key, order = "station_id", ["datetime"]
+    cuts = _find_cuts(observations, key, order, block_rows)
+    if len(set(cuts)) < len(cuts):
+        return _cut_at(cuts, current_rows(observations), key, order)
+    versions = _cut_at(cuts, dated(observations), key, order)
+    in_blocks = versions.rows.repartition(*versions.partition)
+    return replace(versions, rows=first_row(in_blocks, [*versions.partition, *order], F.desc("row_id")))
+
+
+def _cut_at(cuts: Sequence[Row], rows: DataFrame, key: str | None, order: Sequence[str]) -> Series:
     keys = [key] if key else []
-    points = (rows if like is None else like).select(*keys, *order)
-    cuts = _find_cuts(points, keys, order, block_rows)
     if not cuts:
         return Series(rows, keys, order)
-    listed = F.from_json(F.lit(f"[{','.join(cut.point for cut in cuts)}]"), f"array<{points.schema.simpleString()}>")
+    point_type = rows.select(*keys, *order).schema.simpleString()
+    listed = F.from_json(F.lit(f"[{','.join(cut.point for cut in cuts)}]"), f"array<{point_type}>")
     is_split = F.col(key).isin(sorted({cut[key] for cut in cuts})) if key else F.lit(True)
     block = _count_up_to(F.sort_array(listed), len(cuts), F.struct(*keys, *order))
     return Series(rows.withColumn("_block", F.when(is_split, block).otherwise(0)), keys, order, is_split)
 
 
-def _find_cuts(points: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> list:
+def _find_cuts(rows: DataFrame, key: str | None, order: Sequence[str], block_rows: int) -> list[Row]:
     """Evenly spaced points of the long series, as JSON. A short series has too few probes to get one."""
+    keys = [key] if key else []
+    points = rows.select(*keys, *order)
     n_rows = points.count()
     if n_rows <= block_rows:
         return []

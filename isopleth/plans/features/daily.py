@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from isopleth.functions.calendar import CALENDAR_TERMS, calendar_terms, daylight_hours
 from isopleth.functions.columns import aliased
-from isopleth.operators.dedup import current_rows, dated
+from isopleth.operators.dedup import dated
 from isopleth.operators.gaps import interpolate
 from isopleth.operators.reshape import complete_rows
 from isopleth.operators.series import EARLIER, Series
 from isopleth.operators.windows import Term, lag_names, rolling_names, with_history
 from isopleth.plans.features.preprocessing import feature_name
 from isopleth.schema import HORIZONS, OBSERVATION_KEY
-from isopleth.sources.tables import read_table
+from isopleth.sources.tables import read_days, read_table
 
 # The measures whose past the models see, beside temp and the hours of daylight. Gaps in them are filled.
 MODEL_INPUTS = (
@@ -121,15 +121,15 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily model inputs with their gaps filled by linear interpolation."""
-    filled = interpolate(Series(current_rows(read_table(spark, data_dir, "obs_daily"))), MODEL_INPUTS)
+    filled = interpolate(Series(read_days(spark, data_dir)), MODEL_INPUTS)
     return filled.rows.select(*OBSERVATION_KEY, *MODEL_INPUTS, "n_filled")
 
 
 def temp_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's temperature lags, differences, trailing statistics and five targets."""
-    return temp_history(current_rows(read_table(spark, data_dir, "obs_daily")))
+    return temp_history(read_days(spark, data_dir))
 
 
 def daily_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples of the daily models: 270 features and five targets for every day that has them all."""
-    return examples(current_rows(read_table(spark, data_dir, "obs_daily"))).drop("temp")
+    return examples(read_days(spark, data_dir)).drop("temp")

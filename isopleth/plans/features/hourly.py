@@ -9,7 +9,7 @@ from isopleth.functions.calendar import compact_calendar_terms
 from isopleth.operators.dedup import current_rows
 from isopleth.operators.gaps import interpolate
 from isopleth.operators.reshape import complete_rows, each_horizon
-from isopleth.operators.series import BLOCK_ROWS, Series, split_series
+from isopleth.operators.series import BLOCK_ROWS, Series, split_current_rows
 from isopleth.operators.windows import lag_names, rolling_names, with_history
 from isopleth.plans.features.daily import MEASURE_LAGS, MEASURE_WINDOWS
 from isopleth.plans.history.rollups import DAILY_STATISTICS, daily_statistics
@@ -48,7 +48,7 @@ def features_of_horizon(horizon: int) -> list[str]:
 
 
 def _reading_series(hourly: DataFrame, measures: Sequence[str], block_rows: int) -> Series:
-    return split_series(current_rows(hourly).select(*OBSERVATION_KEY, *measures), like=hourly, block_rows=block_rows)
+    return split_current_rows(hourly.select("row_id", *OBSERVATION_KEY, *measures), block_rows)
 
 
 def fill_readings(

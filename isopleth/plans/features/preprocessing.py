@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isopleth.functions.numeric import settled
-from isopleth.operators.dedup import current_rows, dated
+from isopleth.operators.dedup import dated, days_by_station
 from isopleth.operators.gaps import interpolate
 from isopleth.operators.reshape import summarize_columns
 from isopleth.operators.series import BLOCK_ROWS, Series, split_series
@@ -15,7 +15,7 @@ from isopleth.operators.splits import assign_folds, split_in_time
 from isopleth.schema import DAILY_RECORD, category_columns, measure_columns
 from isopleth.session import materialize, work_folder
 from isopleth.sources.store import StoredTable
-from isopleth.sources.tables import read_table
+from isopleth.sources.tables import read_days, read_table
 
 TARGET = "temp"
 NUMERIC_CANDIDATES = [name for name in measure_columns(DAILY_RECORD) if name != TARGET]
@@ -42,7 +42,7 @@ _PROFILES = dict.fromkeys(NUMERIC_CANDIDATES, _NUMERIC_PROFILE) | dict.fromkeys(
 
 def split_days(daily: DataFrame) -> DataFrame:
     """Each station's days, the earliest 80% marked 'train' in ``split`` and the rest 'test'."""
-    return split_in_time(Series(current_rows(daily))).drop("pos")
+    return split_in_time(Series(days_by_station(daily))).drop("pos")
 
 
 def split_readings(hourly: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -151,13 +151,13 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's days assigned to four expanding validation folds."""
-    folds = assign_folds(Series(current_rows(read_table(spark, data_dir, "obs_daily"))))
+    folds = assign_folds(Series(read_days(spark, data_dir)))
     return folds.select("station_id", "fold", "datetime", "pos", "fold_role")
 
 
 def screen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns are worth modelling at each station, and why the others aren't."""
-    return screen(current_rows(read_table(spark, data_dir, "obs_daily")), ["station_id"])
+    return screen(read_days(spark, data_dir), ["station_id"])
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:

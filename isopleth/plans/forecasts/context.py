@@ -9,7 +9,7 @@ joined to the forecasts afterwards, however often a forecast was reissued.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from isopleth.operators.dedup import current_rows
+from isopleth.operators.dedup import current_rows, days_by_station
 from isopleth.operators.joins import HotStations
 from isopleth.plans.history.climate import ALL_MONTHS, in_month_pools
 from isopleth.plans.history.relations import LIKENESS_WEIGHTS
@@ -70,7 +70,7 @@ def with_pools(known: DataFrame, daily: DataFrame) -> DataFrame:
     """Add to each occasion the days of its ``pool`` that have a temp: as a rule at most 31 per year of history."""
     day = F.struct("datetime", *LIKENESS_WEIGHTS)
     pools = (
-        in_month_pools(current_rows(daily))
+        in_month_pools(days_by_station(daily))
         .groupBy("station_id", "pool_month")
         .agg(F.collect_list(F.when(F.col("temp").isNotNull(), day)).alias("pool"))
     )

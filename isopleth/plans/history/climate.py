@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from isopleth.functions.columns import record
 from isopleth.functions.numeric import rounded
-from isopleth.operators.dedup import current_rows, dated, last_days
-from isopleth.sources.tables import read_table, read_tables
+from isopleth.operators.dedup import dated, last_days
+from isopleth.sources.tables import read_days, read_table, read_tables
 
 RECENT_SPANS = (7, 14, 60)
 _RECENT_STATISTICS = {
@@ -61,7 +61,7 @@ def usual_ranges(days: DataFrame) -> DataFrame:
         temp_max=rounded(F.max("temp")),
     )
     pools = (
-        in_month_pools(days.repartition("station_id"))
+        in_month_pools(days)
         .groupBy("station_id", "pool_month")
         .agg(summary.alias("summary"))
         .groupBy("station_id")
@@ -110,12 +110,12 @@ def available_ranges(stations: DataFrame, daily: DataFrame) -> DataFrame:
 
 def recent_weather_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The means and spread of each station's last 7, 14 and 60 days."""
-    return recent_weather_by_span(current_rows(read_table(spark, data_dir, "obs_daily")))
+    return recent_weather_by_span(read_days(spark, data_dir))
 
 
 def monthly_temp_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's usual range of daily temperatures in every calendar month."""
-    return usual_ranges(current_rows(read_table(spark, data_dir, "obs_daily")))
+    return usual_ranges(read_days(spark, data_dir))
 
 
 def approx_monthly_range(spark: SparkSession, data_dir: str) -> DataFrame:

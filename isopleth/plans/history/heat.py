@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isopleth.operators.dedup import current_rows
 from isopleth.operators.runs import find_runs
-from isopleth.operators.series import BLOCK_ROWS, Series, split_series
-from isopleth.sources.tables import read_table
+from isopleth.operators.series import BLOCK_ROWS, Series, split_current_rows
+from isopleth.sources.tables import read_days, read_table
 
 # A heatwave or hot spell is at least MIN_RUN adjacent rows above HOT_ABOVE degrees. Gaps in time don't end it.
 HOT_ABOVE = 35.0
@@ -36,7 +35,7 @@ def find_heatwaves(days: DataFrame) -> DataFrame:
 def find_hot_spells(hourly: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row per hot spell of the current readings, however long the spell or the station's series."""
     spells = hot_runs(
-        split_series(current_rows(hourly), like=hourly, block_rows=block_rows),
+        split_current_rows(hourly, block_rows),
         "temp",
         F.min("datetime").alias("start_time"),
         F.max("datetime").alias("end_time"),
@@ -49,7 +48,7 @@ def find_hot_spells(hourly: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFram
 
 def heatwave_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every heatwave of every station, with its dates, length and peak."""
-    return find_heatwaves(current_rows(read_table(spark, data_dir, "obs_daily")))
+    return find_heatwaves(read_days(spark, data_dir))
 
 
 def hourly_hot_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from isopleth.functions.columns import look_up, record
 from isopleth.operators.dedup import current_rows
 from isopleth.operators.neighbours import nearest_elsewhere
-from isopleth.sources.tables import read_table
+from isopleth.sources.tables import read_days, read_table
 
 # The range over which each measure is plotted.
 AXIS_BOUNDS = {
@@ -84,9 +84,9 @@ def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A straight line between every pair of main measures at every station."""
-    return fit_lines(current_rows(read_table(spark, data_dir, "obs_daily")))
+    return fit_lines(read_days(spark, data_dir))
 
 
 def approx_network_analogues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two most similar days at other stations for every day, each within one point of the best possible."""
-    return similar_days_elsewhere(current_rows(read_table(spark, data_dir, "obs_daily")))
+    return similar_days_elsewhere(read_days(spark, data_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from isopleth.functions.columns import aliased, record
 from isopleth.functions.numeric import rounded
-from isopleth.operators.dedup import current_rows, dated
+from isopleth.operators.dedup import current_rows, dated, days_by_station
 from isopleth.operators.joins import HotStations
 from isopleth.operators.series import Series
 from isopleth.plans.history.climate import recent_weather
@@ -57,7 +57,7 @@ def _covered_totals(requests: DataFrame, daily: DataFrame, averaged: Sequence[st
         of_day |= {f"{name}_sum": F.col(name), f"{name}_count": F.col(name).isNotNull().cast("long")}
         of_month |= {f"{name}_sum": F.sum(name), f"{name}_count": F.count(name)}
     months = (
-        current_rows(daily)
+        days_by_station(daily)
         .withColumn("month_no", _month_no("datetime"))
         .groupBy("station_id", "month_no")
         .agg(
@@ -117,7 +117,7 @@ def roll_up_periods(requests: DataFrame, daily: DataFrame) -> DataFrame:
 def _with_heatwaves(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """Add ``waves``: of each heatwave the days inside the request's range, if they are still enough for one."""
     days = F.collect_list(F.struct("datetime", "tempmax")).alias("days")
-    waves = hot_runs(Series(current_rows(daily)), "tempmax", days)
+    waves = hot_runs(Series(days_by_station(daily)), "tempmax", days)
     by_station = waves.groupBy("station_id").agg(F.collect_list("days").alias("waves"))
 
     def is_in_range(day: Column) -> Column:

@@ -6,6 +6,7 @@ beside it, in the folder ``<table>``, batch jobs read that instead.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isopleth.operators.dedup import days_by_station
 from isopleth.schema import TABLES, with_current_names
 from isopleth.sources import files
 from isopleth.sources.frames import empty_table
@@ -32,6 +33,11 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def read_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily archive with one current row per station and date, partitioned by station."""
+    return days_by_station(read_table(spark, data_dir, "obs_daily"))
+
+
 def read_table_or_empty(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Like ``read_table``, for input that may not have landed yet."""
     if files.exists(spark, _delivered(data_dir, table)) or _stored(spark, data_dir, table).exists():

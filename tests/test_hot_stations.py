@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isopleth.catalog import JOBS
-from isopleth.operators import joins
+from isopleth.operators import dedup, joins
 from isopleth.operators.joins import HotStations, join_to_stations
 from isopleth.specs import sql_spec
 from tests.support import assert_same, run_sql, values_of
@@ -14,6 +14,7 @@ SALTED_JOBS = ["history_listing", "history_rollup", "history_stats", "forecast_d
 
 @pytest.fixture(autouse=True)
 def small_limits(monkeypatch):
+    monkeypatch.setattr(dedup, "MAX_ROWS_PER_STATION", 100)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(joins, "MAX_HOT_STATIONS", 2)
     monkeypatch.setattr(joins, "MAX_BROADCAST_STATIONS", 1)

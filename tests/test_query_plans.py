@@ -7,12 +7,21 @@ import pytest
 from isopleth.catalog import JOBS
 from isopleth.models import shards
 from isopleth.models.daily import TrainingData
+from isopleth.operators import dedup
 from isopleth.operators.dedup import current_rows
 from isopleth.plans.features.hourly import fill_readings, reading_features
 from isopleth.sources.tables import read_table
 from tests.support import data_folder
 
 REPORTS = [name for name, job in JOBS.items() if job.__module__.startswith("isopleth.plans.")]
+SHUFFLES = {
+    "daily_feature_matrix": 1,
+    "heatwave_events": 1,
+    "monthly_temp_range": 1,
+    "screen_columns": 1,
+    "hourly_window_features": 1,
+    "compact_features": 2,
+}
 
 
 @pytest.fixture
@@ -38,15 +47,17 @@ def test_an_extract_reads_only_its_dates_and_columns(spark, plan_of):
     assert "pressure" not in plan
 
 
-def test_repeats_are_dropped_before_the_shuffle_and_unused_columns_never_read(spark, plan_of):
+def test_piles_of_copies_are_dropped_before_the_shuffle_and_unused_columns_never_read(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(dedup, "MAX_ROWS_PER_STATION", 100)
     plan = plan_of(JOBS["heatwave_events"](spark, data_folder("sf0.001")))
-    assert re.search(r"row_number\(\), 1, Partial", plan)
+    assert re.search(r"row_number\(\), 1, Partial\s+\(\d+\) Exchange", plan)
     assert "ReadSchema: struct<row_id:bigint,station_id:bigint,datetime:date,tempmax:double>" in plan
 
 
-@pytest.mark.parametrize("name", ["daily_feature_matrix", "heatwave_events", "compact_features", "monthly_temp_range"])
-def test_work_on_days_shuffles_once_to_reduce_and_once_by_station(spark, plan_of, name):
-    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(JOBS[name](spark, data_folder("sf0.001"))), re.M)) == 2
+@pytest.mark.parametrize("name", SHUFFLES)
+def test_no_shuffle_is_wasted(spark, plan_of, name):
+    plan = plan_of(JOBS[name](spark, data_folder("sf0.001")))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == SHUFFLES[name]
 
 
 @pytest.mark.parametrize("name", ["daily_feature_matrix", "compact_features"])

@@ -21,8 +21,9 @@ from tests.support import day, rows_of, table, values_of
 
 KEY = ["station_id", "datetime"]
 START = datetime(2024, 1, 1)
-# Blocks of single rows, blocks shorter and longer than the 21 rows that features look back, and no cuts at all.
-BLOCK_SIZES = [1, 7, 90, 10_000]
+# Blocks of single rows, shorter and longer than the 21 rows that features look back, longer than the pile of
+# copies, and no cuts at all.
+BLOCK_SIZES = [1, 7, 90, 450, 10_000]
 
 
 @pytest.fixture(scope="module")
