@@ -1,6 +1,7 @@
 """The command line: ``python -m isopleth <command>``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
@@ -34,7 +35,9 @@ UPDATE_STREAMS = {"days": days.upsert_days, "drift": summaries.track_drift, "for
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a job of the catalogue with its default settings."""
-    return JOBS[args.job](spark, args.data)
+    job = JOBS[args.job]
+    depends_on_today = "as_of" in inspect.signature(job).parameters
+    return job(spark, args.data, as_of=args.as_of) if depends_on_today else job(spark, args.data)
 
 
 def append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -148,7 +151,8 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(option, **shared[option])
         return sub
 
-    command(run, "--data", "--out").add_argument("job", choices=JOBS, metavar="job", help="one of: %(choices)s")
+    sub = command(run, "--data", "--out", "--as-of")
+    sub.add_argument("job", choices=JOBS, metavar="job", help="one of: %(choices)s")
 
     sub = command(import_csv, "--data", "--out")
     sub.add_argument("--station-id", type=int, default=1)

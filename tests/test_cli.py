@@ -51,6 +51,11 @@ def test_keeping_an_archive_up_to_date(spark, run, tmp_path):
     assert read_table(spark, data, "obs_daily").count() == 40
 
 
+def test_a_job_is_run_as_of_the_given_day(run, learnable_dir):
+    ages = run("run", "retrain_due", "--data", learnable_dir, "--as-of", "2025-06-29").set_index("station_id")
+    assert (ages.days_since[2], ages.is_due[2]) == (89, False)
+
+
 def test_extracting_chosen_measures(run, learnable_dir, tmp_path):
     options = ("--as-of", day(9), "--days-back", 1, "--measures", "dew")
     extract = run("extract", "--data", learnable_dir, "--csv", tmp_path / "csv", *options)
