@@ -11,7 +11,7 @@ from isopleth.sources.csv_files import LINE_KEY, parse_drops
 from isopleth.sources.frames import empty_table
 from isopleth.sources.store import StoredTable
 from isopleth.sources.tables import stream_table
-from isopleth.streaming.days import from_earliest_of
+from isopleth.streaming.days import on_dates_of
 from isopleth.streaming.job import StreamJob
 
 
@@ -38,7 +38,7 @@ def pass_on_once(readings: DataFrame, folder: str) -> StreamJob:
     def append_unseen(batch: DataFrame) -> None:
         unseen = batch.distinct()
         if table.exists():
-            stored = from_earliest_of(batch, table.read()).alias("stored")
+            stored = on_dates_of(batch, table.read()).alias("stored")
             is_same = [F.expr(f"new.{c} {'=' if c in OBSERVATION_KEY else '<=>'} stored.{c}") for c in batch.columns]
             unseen = unseen.alias("new").join(stored, is_same, "left_anti")
         table.append(unseen)
