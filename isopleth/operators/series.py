@@ -22,6 +22,8 @@ BLOCK_ROWS = 40_000
 # Blocks grow beyond BLOCK_ROWS rather than exceed this number, which bounds all that is collected or broadcast here.
 MAX_BLOCKS = 100_000
 PROBES_PER_BLOCK = 32
+# Cuts travel as JSON, which would otherwise round their times down to milliseconds.
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -165,7 +167,7 @@ def _cut_at(cuts: Sequence[Row], rows: DataFrame, key: str | None, order: Sequen
     if not cuts:
         return Series(rows, keys, order)
     point_type = rows.select(*keys, *order).schema.simpleString()
-    listed = F.from_json(F.lit(f"[{','.join(cut.point for cut in cuts)}]"), f"array<{point_type}>")
+    listed = F.from_json(F.lit(f"[{','.join(cut.point for cut in cuts)}]"), f"array<{point_type}>", _EXACT_TIMES)
     is_split = F.col(key).isin(sorted({cut[key] for cut in cuts})) if key else F.lit(True)
     block = _count_up_to(F.sort_array(listed), len(cuts), F.struct(*keys, *order))
     return Series(rows.withColumn("_block", F.when(is_split, block).otherwise(0)), keys, order, is_split)
@@ -186,7 +188,7 @@ def _find_cuts(rows: DataFrame, key: str | None, order: Sequence[str], block_row
         .dropna()
         .withColumn("_is_cut", probe_no % spacing == 0)
         .where("_is_cut")
-        .select(*keys, F.to_json(F.struct(*keys, *order)).alias("point"))
+        .select(*keys, F.to_json(F.struct(*keys, *order), _EXACT_TIMES).alias("point"))
         .collect()
     )
 

@@ -37,7 +37,7 @@ def hourly(spark):
             row["humidity"] = None if step < 150 or 300 < step < 700 or step > 800 else rng.uniform(40, 90)
             row["pressure"] = None if station_id == 2 else 1013.2
             rows.append(row | {"cloudcover": rng.uniform(0, 100)})
-    rows += [rows[500] | {"temp": float(version)} for version in range(400)] + [{"temp": 1.0}] * 5
+    rows += [rows[501] | {"temp": float(version)} for version in range(400)] + [{"temp": 1.0}] * 5
     rng.shuffle(rows)
     return table(spark, "obs_hourly", rows).repartition(5)
 
