@@ -72,8 +72,9 @@ def _matches(searching: DataFrame, candidates: DataFrame, group: str, axes: Sequ
         *[F.floor(F.col(f"{axis}_cell") / width).alias(f"{axis}_box") for axis in axes],
     )
     score = sum(F.abs(F.col(axis) - F.col(f"analogue_{axis}")) for axis in axes)
+    # Spark has only a stale estimate of a checkpoint's size, on which it must not base a broadcast.
     return (
-        probes.join(boxed, [group, *(f"{axis}_box" for axis in axes)])
+        probes.join(boxed.hint("merge"), [group, *(f"{axis}_box" for axis in axes)])
         .where("station_id != analogue_station_id")
         .select(*OBSERVATION_KEY, "analogue_station_id", "analogue_date", score.alias("score"))
     )

@@ -71,7 +71,7 @@ def screen(days: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def feature_name(category: str) -> Column:
     """The feature that a category's value stands for, like 'icon_clear_day'; null for null."""
-    return F.translate(F.lower(F.concat(F.lit(f"{category}_"), F.col(category))), " ,.-", "____")
+    return F.concat(F.lit(f"{category}_"), F.regexp_replace(F.lower(category), "[ ,.-]", "_"))
 
 
 def _feature_names(categories: Sequence[str]) -> Column:
@@ -96,10 +96,10 @@ def encode(days: DataFrame, categories: Sequence[str], vocabulary: DataFrame) ->
         entries = vocabulary.select(F.col("feature").alias("_name"), F.struct("index", "feature").alias(f"_{category}"))
         rows = rows.withColumn("_name", feature_name(category)).join(entries, "_name", "left")
     active = F.sort_array(F.array_compact(F.array(*[f"_{category}" for category in categories])))
-    slots = F.array_repeat(F.lit(0), vocabulary.count())
-    indicators = F.transform(slots, lambda _, index: F.array_contains("_indexes", index).cast("int"))
-    return rows.withColumns({"_indexes": active["index"], "active_features": active["feature"]}).select(
-        *days.columns, indicators.alias("indicators"), "active_features"
+    zeros = F.array_repeat(F.lit(0), vocabulary.count() - F.size("_active"))
+    indicators = F.aggregate("_active.index", zeros, lambda others, index: F.array_insert(others, index + 1, 1))
+    return rows.withColumn("_active", active).select(
+        *days.columns, indicators.alias("indicators"), F.col("_active.feature").alias("active_features")
     )
 
 

@@ -3,8 +3,8 @@
 Joining requests to days by station alone would compare each request with the station's whole history. A request is
 instead cut into the months it covers, and the join is on station and month, salted for the popular stations.
 
-Sides that hold arrays are joined by merging. Spark counts an array as one element when it estimates a table's size,
-so it might otherwise broadcast far more than it allows itself to.
+The archive is joined by merging. Spark estimates its size from the compressed files and counts an array as one
+element, so it might otherwise broadcast many times more than it allows itself to.
 """
 
 from collections.abc import Sequence
@@ -44,7 +44,7 @@ def _join_by_month(requests: DataFrame, daily: DataFrame, by_month: DataFrame) -
         .where("start_date <= end_date")
         .withColumn("month_no", F.explode(F.sequence(_month_no("start_date"), _month_no("end_date"))))
     )
-    return hot.join(months, by_month, ["station_id", "month_no"])
+    return hot.join(months, by_month.hint("merge"), ["station_id", "month_no"])
 
 
 def _covered_totals(requests: DataFrame, daily: DataFrame, averaged: Sequence[str]) -> DataFrame:
@@ -68,7 +68,7 @@ def _covered_totals(requests: DataFrame, daily: DataFrame, averaged: Sequence[st
     )
     is_whole = F.expr("start_date <= total.first_date AND last_date <= end_date")
     return (
-        _join_by_month(requests, daily, months.hint("merge"))
+        _join_by_month(requests, daily, months)
         .select(*requests.columns, F.inline(F.when(is_whole, F.array("total")).otherwise(F.col("days"))))
         .where("first_date BETWEEN start_date AND end_date")
     )
