@@ -18,6 +18,7 @@ from isopleth.plans.forecasts.explanation import explain_served
 from isopleth.schema import AS_OF, DAILY_RECORD
 from isopleth.session import build_session
 from isopleth.sources.csv_files import read_landed_files, read_station_archive
+from isopleth.sources.store import StoredTable
 from isopleth.sources.tables import open_for_changes, read_days, read_table, read_tables, stream_table
 from isopleth.streaming import days, intake, revisions, summaries
 
@@ -93,20 +94,22 @@ def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Forecast five days for every station from saved models."""
+    """Forecast five days for every station, from the models of its last retraining or else the network's."""
     stations, daily = read_tables(spark, args.data, "stations", "obs_daily")
-    served = serving.serve(stations, days_by_station(daily), ModelBundle.current(spark, args.models), args.as_of)
+    run_log = StoredTable(spark, f"{args.store or args.data}/retrain_log")
+    retrained = serving.retrained_stations(run_log.read(), args.as_of) if run_log.exists() else None
+    served = serving.serve(stations, days_by_station(daily), ModelBundle(spark, args.models), args.as_of, retrained)
     return explain_served(served, daily) if args.explain else served
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Show which of the models being served can be loaded."""
-    return ModelBundle.current(spark, args.models).describe()
+    """Show which of the saved models can be loaded."""
+    return ModelBundle(spark, args.models).describe()
 
 
 def export_onnx(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write saved models as ONNX files."""
-    portable.export_onnx(spark, ModelBundle.current(spark, args.models).load(), args.onnx)
+    portable.export_onnx(spark, ModelBundle(spark, args.models).load(), args.onnx)
 
 
 def score_onnx(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -124,7 +127,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         if args.stream in UPDATE_STREAMS:
             job = UPDATE_STREAMS[args.stream](*inputs, args.folder)
         else:
-            bundle = ModelBundle.current(spark, args.models or f"{args.data}/models")
+            bundle = ModelBundle(spark, args.models or f"{args.data}/models")
             job = revisions.score_arrivals(*inputs, bundle, args.folder)
     if args.every is None:
         return job.catch_up()
@@ -134,6 +137,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="isopleth", description="Jobs for a network of weather stations.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; repeatable")
     commands = parser.add_subparsers(required=True, metavar="command")
     shared = {
         "--data": {"required": True, "help": "the folder of input tables"},
@@ -192,7 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     ):
         sub.add_argument(option, dest=name, type=int, help=f"the number of {meaning}; or set {OPTION_VARIABLES[name]}")
 
-    sub = command(forecast, "--data", "--out", "--models", "--as-of")
+    sub = command(forecast, "--data", "--out", "--store", "--models", "--as-of")
     sub.add_argument("--explain", action="store_true", help="return each day's contributions, range and analogues")
 
     command(status, "--out", "--models")
@@ -203,7 +207,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("stream", choices=[*PLAIN_STREAMS, *UPDATE_STREAMS, "predictions"])
     sub.add_argument("--folder", required=True, help="where the stream keeps its checkpoint and tables")
     sub.add_argument("--every", help="keep running and look for new files this often, such as '5 minutes'")
-    sub.add_argument("--models", help="for predictions: the folder of saved models (default: those of retraining)")
+    sub.add_argument("--models", help="for predictions: the folder of saved models (default: <data>/models)")
     return parser
 
 
@@ -211,7 +215,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("isopleth").setLevel(logging.INFO)
-    result = args.handler(SparkSession.getActiveSession() or build_session(), args)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    result = args.handler(SparkSession.getActiveSession() or build_session(settings=settings), args)
     if result is None:
         return
     if args.out:

@@ -65,7 +65,7 @@ def test_training_beats_the_mean_on_test_days(spark, model_dir, splits):
 
 
 def test_training_saves_models_features_and_a_summary(spark, model_dir):
-    saved = ModelBundle.current(spark, model_dir)
+    saved = ModelBundle(spark, model_dir)
     assert (list(saved.load()), saved.feature_list()) == (list(HORIZONS), FEATURES)
     assert report(spark, model_dir, "data_summary", "column_name").max_value["temp"] == 99
 

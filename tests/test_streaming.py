@@ -44,7 +44,9 @@ class Feed:
         self.landing.mkdir()
 
     def land(self, rows) -> None:
-        pq.write_table(rows, self.landing / f"part-{len(list(self.landing.iterdir()))}.parquet")
+        name, draft = f"part-{len(list(self.landing.iterdir()))}.parquet", self.landing / "_draft"
+        pq.write_table(rows, draft)
+        draft.rename(self.landing / name)
 
 
 def fail_after_each_batch(patch: pytest.MonkeyPatch) -> None:
@@ -95,6 +97,20 @@ def test_late_days_and_corrections_split_join_and_cancel_heatwaves(spark, empty_
     assert waves_after(400, {3: None, 7: 35.0}) == []
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, empty_dir, tmp_path):
+    feed = Feed(empty_dir, "obs_daily", tmp_path / "data")
+    job = summaries.track_quality(stream_table(spark, feed.data_dir, "obs_daily"), str(tmp_path))
+    running, reasons = job.start(every="100 milliseconds"), []
+    try:
+        for offset in (0, 365, 0):
+            feed.land(arrow_table("obs_daily", seasonal_days(1, 1, 25, start=offset)))
+            running.processAllAvailable()
+            reasons.append(job.read().first().reason)
+    finally:
+        running.stop()
+    assert reasons == ["short_range", "ok", "duplicate_dates"]
+
+
 def test_a_batch_without_dated_rows_changes_nothing(spark, learnable_dir, tmp_path):
     feed = Feed(learnable_dir, "daily_updates", tmp_path / "data")
     feed.land(arrow_table("daily_updates", [{"temp": 1.0}]))
