@@ -9,7 +9,7 @@ joined to the forecasts afterwards, however often a forecast was reissued.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from isopleth.operators.dedup import current_rows, days_by_station
+from isopleth.operators.dedup import days_by_station
 from isopleth.operators.joins import HotStations
 from isopleth.plans.history.climate import ALL_MONTHS, in_month_pools
 from isopleth.plans.history.relations import LIKENESS_WEIGHTS
@@ -32,11 +32,12 @@ def occasions(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     ``pool_month``. Occasions are sorted in among the days and read running totals off them, which takes one pass
     and pairs no rows.
     """
-    days = current_rows(daily).selectExpr(
+    days = days_by_station(daily).selectExpr(
         "station_id", "datetime AS issued_on", "month(datetime) AS month", "true AS is_day", *CONTEXT_MEASURES
     )
     asked = forecasts.selectExpr("station_id", "issued_on", "month(target_date) AS month").distinct()
-    timeline = days.unionByName(asked, allowMissingColumns=True).repartition("station_id")
+    # With both sides partitioned by station, Spark finds the union partitioned already and moves no day again.
+    timeline = days.unionByName(asked.repartition("station_id"), allowMissingColumns=True).repartition("station_id")
 
     history, same_month = _so_far(), _so_far("month")
     week = Window.partitionBy("station_id", "is_day").orderBy("issued_on").rowsBetween(1 - BASE_DAYS, 0)
