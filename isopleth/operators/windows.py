@@ -4,8 +4,8 @@ Spark aggregates a sliding frame afresh for every row, which makes a wide featur
 it need be. A trailing window is therefore put together from plain lags. Every row summarises the up to seven rows
 before it, and a longer window pools that summary with those of seven, fourteen and more rows ago.
 
-All sums are taken around a *pivot*, the latest known value. That keeps them precise, and gives equal values
-a deviation of exactly 0.
+All sums are taken around a *pivot*, the latest known value. That keeps them precise, and gives equal values a
+deviation of exactly 0.
 """
 
 from collections.abc import Callable, Sequence
@@ -43,7 +43,13 @@ class _Stretch(NamedTuple):
     def pivot(self) -> str:
         return f"_{self.measure}_pivot"
 
+    @property
+    def as_own(self) -> "_Stretch":
+        """The stretch as it is known to the row that directly follows it, and summarises it."""
+        return self._replace(ago=0)
+
     def parts(self) -> list["_Stretch"]:
+        """The stretch cut into pieces of at most ``STRIDE`` rows, the latest first."""
         return [_Stretch(self.measure, min(STRIDE, self.rows - ago), ago) for ago in range(0, self.rows, STRIDE)]
 
 
@@ -67,21 +73,19 @@ def with_history(
     also has the columns from which these were made, so select those wanted.
     """
     wanted = list(dict.fromkeys(_Stretch(*window) for window in windows))
-    latest_parts = dict.fromkeys(part._replace(ago=0) for window in wanted for part in window.parts())
-    single_rows = [(part.measure, ago) for part in latest_parts for ago in range(1, part.rows + 1)]
+    parts = [part for window in wanted for part in window.parts()]
+    own_parts = dict.fromkeys(part.as_own for part in parts)
+    single_rows = [(part.measure, ago) for part in own_parts for ago in range(1, part.rows + 1)]
 
     earlier_values = {f"{m}_lag_{ago}": f"lag({m}, {ago}) {series.over()}" for m, ago in [*lags, *single_rows]}
     pivots = {window.pivot: f"last({window.measure}) IGNORE NULLS {series.over(EARLIER)}" for window in wanted}
-    series = series.add(earlier_values | pivots)
-    series = series.add({name: sql for part in latest_parts for name, sql in zip(part.columns, _of_rows(part))})
-    series = series.add(
-        {
-            name: f"lag({latest}, {part.ago}) {series.over()}"
-            for window in wanted
-            for part in window.parts()[1:]
-            for name, latest in zip(part.columns, part._replace(ago=0).columns)
-        }
-    )
+    own_summaries = {name: sql for part in own_parts for name, sql in zip(part.columns, _of_rows(part))}
+    earlier_summaries = {
+        name: f"lag({own}, {part.ago}) {series.over()}"
+        for part in parts
+        if part.ago
+        for name, own in zip(part.columns, part.as_own.columns)
+    }
 
     results = {f"{m}_d{ago}": f"{m} - {m}_lag_{ago}" for m, ago in lags}
     for window in wanted:
@@ -89,7 +93,7 @@ def with_history(
         mean, deviation = names(window.measure, window.rows)
         results[mean] = summary.mean
         results[deviation] = f"sqrt(try_divide({summary.squares}, {summary.n} - 1))"
-    return series.add(results)
+    return series.add(earlier_values | pivots).add(own_summaries).add(earlier_summaries).add(results)
 
 
 def _of_rows(stretch: _Stretch) -> _Summary:

@@ -62,9 +62,9 @@ def _not_yet_in(table: StoredTable, landed: DataFrame) -> DataFrame:
 def _archive_rows(landed: DataFrame, grain: str, last_id: int) -> DataFrame:
     """The files' records, with row ids after ``last_id`` in order of arrival and with unknown columns as text."""
     record = csv_files.RECORD_OF_GRAIN[grain]
-    known = F.lit(csv_files.known_names(record))
+    unknown_names = F.array_except(csv_files.header_names("content"), F.lit(csv_files.known_names(record)))
     new_names = (
-        landed.select(F.explode(F.array_except(csv_files.header_names("content"), known)).alias("name"))
+        landed.select(F.explode(unknown_names).alias("name"))
         .where(F.col("name").rlike(r"\A[a-z][a-z0-9_]*\z") & ~F.col("name").isin(*_RESERVED_NAMES))
         .distinct()
     )
@@ -73,10 +73,11 @@ def _archive_rows(landed: DataFrame, grain: str, last_id: int) -> DataFrame:
     def field(name: Column | str) -> Column:
         return unquoted(F.get("fields", F.array_position("header", name).cast("int") - 1))
 
-    leftover = F.array_except("header", F.concat(known, F.lit(new_columns).cast("array<string>")))
-    other_fields = F.when(F.size(leftover) > 0, F.map_from_arrays(leftover, F.transform(leftover, field)))
+    leftover = F.array_except(unknown_names, F.lit(new_columns).cast("array<string>"))
+    in_order = landed.orderBy("fetched_at", "drop_id").withColumn("leftover", leftover)
+    other_fields = F.when(F.size("leftover") > 0, F.map_from_arrays("leftover", F.transform("leftover", field)))
     extras = F.struct(other_fields.alias("other_fields"), *[field(name).alias(name) for name in new_columns])
-    lines = csv_files.split_lines(landed.orderBy("fetched_at", "drop_id"), record).withColumn("extras", extras)
+    lines = csv_files.split_lines(in_order, record).withColumn("extras", extras)
     row_id = last_id + 1 + F.monotonically_increasing_id()
     return csv_files.typed_records(lines, record, "extras").select(
         row_id.alias("row_id"), "station_id", *record.names, "drop_id", "line_no", "extras.*"

@@ -61,8 +61,9 @@ def _occasions_with_effects(forecasts: DataFrame, daily: DataFrame) -> DataFrame
     return occasions(forecasts, daily).withColumn("effects", _contributions(comparisons))
 
 
-def _all_contributions() -> Column:
-    return F.concat("effects", _contributions({"forecast_delta": (F.col("temp_avg"), F.col("base"))}))
+def _own_contribution() -> Column:
+    """The one contribution that depends on the forecast itself, as an array to follow the ``effects``."""
+    return _contributions({"forecast_delta": (F.col("temp_avg"), F.col("base"))})
 
 
 def _analogues(k: int) -> Column:
@@ -86,7 +87,7 @@ def _similarity(score: Column) -> Column:
 def contributions(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     """One row per forecast and feature: how far the latest value stood from its average, and the degrees that adds."""
     explained = attach(forecasts, _occasions_with_effects(forecasts, daily))
-    return explained.select("forecast_id", F.inline(_all_contributions()))
+    return explained.select("forecast_id", F.inline(F.concat("effects", _own_contribution())))
 
 
 def strongest_effects(forecasts: DataFrame, daily: DataFrame, n: int = N_STRONGEST) -> DataFrame:
@@ -192,13 +193,13 @@ def deep_dives(forecasts: DataFrame, daily: DataFrame, key: Sequence[str] = ("fo
         shown = {name: day[name] for name in ("analogue_date", "actual_temp")}
         return record(**shown, similarity=_similarity(day["score"]))
 
-    return attach(forecasts, known).select(
+    return attach(forecasts, known.withColumn("effects", F.transform("effects", feature))).select(
         *key,
         "target_date",
         forecast_day_text("target_date", "temp_avg").alias("label"),
         rounded("base").alias("base_value"),
         rounded("temp_avg").alias("final_prediction"),
-        F.transform(_all_contributions(), feature).alias("features"),
+        F.concat("effects", F.transform(_own_contribution(), feature)).alias("features"),
         "historical_range",
         F.transform(_analogues(N_ANALOGUES), analogue).alias("analogues"),
     )
