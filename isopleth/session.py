@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from isopleth.sources import files
+
 # What a failed Spark job raises. PySpark has classes of its own for only some of the JVM's exceptions.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -29,6 +31,7 @@ SQL_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -44,7 +47,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session in local mode may go without the setting; it gets a temporary folder.
+    Only a session in local mode may go without the setting; it gets a temporary folder that goes when it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -52,6 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="isopleth-")
+        files.remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -68,6 +72,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a Parquet table in the shared folder and read them back. It goes when the application ends.
+
+    Unlike a checkpoint, the table has true size statistics and can be read column by column, which suits loops and
+    large intermediate results. The shuffle files behind it are released at once, since nothing will read them again.
+    """
+    spark = rows.sparkSession
+    path = work_folder(spark, "stage")
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+    files.remove_at_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run a few independent steps at once, so that their Spark jobs share the cluster, and return their results.
 
