@@ -1,12 +1,14 @@
 """Turning texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
 import itertools
+from array import array
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from isopleth.llm.words import Words, bytes_and_bounds
 
@@ -18,6 +20,9 @@ _MAX_CACHED_WORDS = 500_000
 _MAX_CACHED_WORD_BYTES = 64
 _WORDS_PER_CALL = 256
 _MARKER = "\x01"
+# Latin, Greek and Cyrillic letters, no two of which combine under Unicode normalisation.
+_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
+_CLOSING_MARKS = ".,;:!?"
 
 
 class TextEncoder:
@@ -40,6 +45,10 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _model(self) -> Model:
+        return self.tokenizer.model
+
     @cached_property
     def largest_id(self) -> int:
         return max(self.end_id, *self.tokenizer.get_vocab().values())
@@ -64,15 +73,43 @@ class TextEncoder:
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         encoded = list(map(self._cache.get, words))
         unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for places in itertools.batched(unknown, _WORDS_PER_CALL):
-            # Common words turn up early, so a full cache simply stops learning.
-            has_room = len(self._cache) < _MAX_CACHED_WORDS
+        for place in unknown:
+            encoded[place] = self._encode_plain(words[place].decode())
+        for places in itertools.batched([place for place in unknown if encoded[place] is None], _WORDS_PER_CALL):
             for place, ids in zip(places, self._encode_together([words[place] for place in places])):
                 encoded[place] = ids
-                if has_room and len(words[place]) <= _MAX_CACHED_WORD_BYTES:
-                    self._cache[words[place]] = ids
+        # Common words turn up early, so a full cache simply stops learning.
+        learned = unknown[: _MAX_CACHED_WORDS - len(self._cache)]
+        self._cache |= {words[at]: encoded[at] for at in learned if len(words[at]) <= _MAX_CACHED_WORD_BYTES}
         return encoded
 
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer hands to its model for a text."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+
+    @cached_property
+    def _plain_parts(self) -> tuple[frozenset[str], dict[int, str], dict[str, bytes]]:
+        """The letters that the tokenizer keeps in one piece, its spelling of them, and the ids of closing marks."""
+        added_tokens = self.tokenizer.get_added_tokens_decoder().values()
+        if any(set(token.content) <= {*_LETTERS, *_CLOSING_MARKS} for token in added_tokens):
+            return frozenset(), {}, {}
+        spellings = {letter: "".join(self._pieces(letter)) for letter in _LETTERS}
+        plain = {letter: text for letter, text in spellings.items() if self._pieces(f"a{letter}a") == [f"a{text}a"]}
+        marks = {mark: self._ids(mark).tobytes() for mark in _CLOSING_MARKS if self._pieces(f"a{mark}") == ["a", mark]}
+        return frozenset(plain), str.maketrans(plain), marks
+
+    def _encode_plain(self, word: str) -> bytes | None:
+        """The ids of a word of plain letters and at most one closing mark, straight from the tokenizer's model.
+
+        Normalising and splitting a word costs the tokenizer twice as much as merging it. None for any other word.
+        """
+        letters, spellings, marks = self._plain_parts
+        stem, ending = (word[:-1], marks[word[-1]]) if word[-1] in marks else (word, b"")
+        if not letters.issuperset(stem):
+            return None
+        return array("I", [token.id for token in self._model.tokenize(stem.translate(spellings))]).tobytes() + ending
+
     def _encode_together(self, words: list[bytes]) -> list[bytes]:
         """One call for many words, told apart by a marker word; or one call each if the marker is ambiguous."""
         marker = self._ids(_MARKER)

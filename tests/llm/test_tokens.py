@@ -46,6 +46,11 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
     assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == whole
 
 
+def test_every_letter_is_encoded_as_the_tokenizer_does(encoder):
+    text = " ".join(f"{letter} {letter}{letter}. É{letter}z, {letter}!?" for letter in map(chr, range(0x600)))
+    assert encoder.encode(pa.array([text]))[0].tolist() == [*encoder.tokenizer.encode(text).ids, 2]
+
+
 def test_files_read_back_exactly_and_in_order(spark, tmp_path, expected):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
