@@ -1,6 +1,6 @@
 """Every job that can be run on a folder of tables as ``job(spark, data_dir)``, by name."""
 
-from isopleth.models import readings, retraining, serving, stations, training, tuning
+from isopleth.models import attribution, readings, retraining, serving, stations, training, tuning
 from isopleth.plans.archive import loading, upkeep
 from isopleth.plans.conditions import bulletins, current, labels
 from isopleth.plans.features import daily, hourly, preprocessing
@@ -93,6 +93,7 @@ _JOBS = (
     stations.train_station_models,
     training.train_daily_models,
     training.score_history,
+    attribution.explain_model_predictions,
     training.export_model_bundle,
     tuning.tune_daily_models,
     tuning.cross_validate_daily,

@@ -107,11 +107,6 @@ def status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ModelBundle(spark, args.models).describe()
 
 
-def export_onnx(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write saved models as ONNX files."""
-    portable.export_onnx(spark, ModelBundle(spark, args.models).load(), args.onnx)
-
-
 def score_onnx(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score the daily archive with ONNX files."""
     return portable.score_with_onnx(read_days(spark, args.data), args.onnx)
@@ -200,7 +195,6 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--explain", action="store_true", help="return each day's contributions, range and analogues")
 
     command(status, "--out", "--models")
-    command(export_onnx, "--models", "--onnx")
     command(score_onnx, "--data", "--out", "--onnx")
 
     sub = command(stream, "--data", "--out")
@@ -217,8 +211,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("isopleth").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in args.conf)
     result = args.handler(SparkSession.getActiveSession() or build_session(settings=settings), args)
-    if result is None:
-        return
     if args.out:
         result.write.parquet(args.out)
     else:

@@ -4,6 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# This package holds the only Python that runs inside tasks. Sending its code along with them means that the
+# Station models and ONNX scoring run Python inside tasks. Sending this package's code along with them means that the
 # library needn't be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,7 +1,6 @@
-"""Exchanging models with other tools as ONNX files: one per horizon, beside a JSON list of their inputs."""
+"""Scoring with models that other tools saved as ONNX files: one per horizon, beside a JSON list of their inputs."""
 
-import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isopleth.models.bundle import read_feature_list, target_name
-from isopleth.models.onnx_format import to_onnx
-from isopleth.models.scoring import as_vectors
 from isopleth.models.serving import dated_predictions, scorable_days
-from isopleth.models.trees import Model
 from isopleth.operators.gaps import fill_forward
 from isopleth.plans.features.daily import FEATURES
 from isopleth.schema import HORIZONS
@@ -21,23 +17,13 @@ from isopleth.sources import files
 FEATURE_LIST_FILE = "features.json"
 
 
-def _model_path(folder: str, horizon: int) -> str:
+def model_path(folder: str, horizon: int) -> str:
     return f"{folder}/{target_name(horizon)}.onnx"
 
 
-def export_onnx(spark: SparkSession, models: Mapping[int, Model], folder: str) -> None:
-    """Write the models and their feature list. Files that exist are kept, so an interrupted export resumes."""
-    contents = {_model_path(folder, horizon): to_onnx(model) for horizon, model in models.items()}
-    for model in models.values():
-        contents[f"{folder}/{FEATURE_LIST_FILE}"] = json.dumps(list(model.features)).encode()
-    for path, content in contents.items():
-        if not files.exists(spark, path):
-            files.create_file(spark, path, content)
-
-
 def onnx_predictions(spark: SparkSession, folder: str) -> Column:
     """The five predictions of the folder's files for the vector ``x``; null for a horizon without a file."""
-    paths = {slot: _model_path(folder, horizon) for slot, horizon in enumerate(HORIZONS)}
+    paths = {slot: model_path(folder, horizon) for slot, horizon in enumerate(HORIZONS)}
     graphs = {slot: files.read_bytes(spark, path) for slot, path in paths.items() if files.exists(spark, path)}
 
     @F.arrow_udf("array<double>")
@@ -50,10 +36,11 @@ def onnx_predictions(spark: SparkSession, folder: str) -> Column:
         sessions = {slot: onnxruntime.InferenceSession(graph, options) for slot, graph in graphs.items()}
         for vectors in batches:
             x = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-            result = np.full((len(HORIZONS), len(x)), np.nan)
+            result = np.full((len(x), len(HORIZONS)), np.nan)
             for slot, session in sessions.items():
-                result[slot] = session.run(None, {session.get_inputs()[0].name: x})[0].ravel()
-            yield as_vectors(result)
+                result[:, slot] = session.run(None, {session.get_inputs()[0].name: x})[0].ravel()
+            offsets = np.arange(0, result.size + 1, len(HORIZONS), dtype=np.int32)
+            yield pa.ListArray.from_arrays(offsets, pa.array(result.ravel(), from_pandas=True))
 
     return predict.asNondeterministic()("x")
 
@@ -67,4 +54,4 @@ def score_with_onnx(days: DataFrame, folder: str, feature_lists: Sequence[str] =
     spark = days.sparkSession
     features = read_feature_list(spark, [f"{folder}/{FEATURE_LIST_FILE}", *feature_lists]) or FEATURES
     rows = scorable_days(days.withColumn("score_from", F.col("datetime")), features, fill_forward)
-    return dated_predictions(rows, onnx_predictions(spark, folder))
+    return dated_predictions(rows.withColumn("predictions", onnx_predictions(spark, folder)))

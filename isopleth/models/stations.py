@@ -1,10 +1,9 @@
 """A separate set of five models for every station.
 
 A station has at most one example per calendar day, so its examples fit in a task, and stations train side by side.
+Spark ML has no fit per group. A few hundred examples support only the smallest trees, so these have one split each.
 """
 
-import json
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from isopleth.models.daily import vector_examples
-from isopleth.models.scoring import as_matrix
-from isopleth.models.trees import Model, Settings, SplitFinder
+from isopleth.models.daily import spread_by_station, vector_examples
 from isopleth.operators.series import WHOLE, Series
 from isopleth.operators.splits import split_in_time
-from isopleth.plans.features.daily import FEATURES, TARGETS
+from isopleth.plans.features.daily import TARGETS
 from isopleth.plans.monitoring.gates import MIN_SPAN_DAYS
 from isopleth.schema import HORIZONS
 from isopleth.session import work_folder
 from isopleth.sources.store import StoredTable
 from isopleth.sources.tables import read_days
 
-# A few hundred examples support only a few small trees.
-STATION_SETTINGS = Settings(max_trees=40, max_depth=3, learning_rate=0.1, min_leaf_rows=20, l2=1.0)
-
-# Spark sizes tasks by their bytes, but fitting costs far more than the size of the days suggests.
-DAYS_PER_TASK = 30_000
+N_TREES = 60
+LEARNING_RATE = 0.1
+MIN_LEAF_ROWS = 20
 
+_MODEL_COLUMNS = "offset double, trees array<struct<feature: int, threshold: float, low: double, high: double>>"
 _REPORT_COLUMNS = (
     "station_id long, horizon int, n_train long, n_test long, train_rmse double, test_rmse double, test_mae double, "
     "baseline_train_rmse double, baseline_test_rmse double"
@@ -40,22 +36,39 @@ def _rmse(errors: np.ndarray) -> float:
     return float(np.sqrt(np.square(errors).mean()))
 
 
-def _fit_station(examples: pa.Table, settings: Settings) -> list[dict]:
+def boost_stumps(x: np.ndarray, residuals: np.ndarray) -> list[tuple[int, float, float, float]]:
+    """Trees as (feature, threshold, low, high). Each takes the split that best fits what those before it left."""
+    order = np.argsort(x.T, axis=1, kind="stable")
+    values = np.take_along_axis(x.T, order, axis=1)
+    n_low = np.arange(1, len(x))
+    can_split = (values[:, :-1] < values[:, 1:]) & (np.minimum(n_low, len(x) - n_low) >= MIN_LEAF_ROWS)
+    weights, stumps = can_split / (n_low * (len(x) - n_low)), []
+    for _ in range(N_TREES if can_split.any() else 0):
+        gains = weights * np.cumsum((residuals - residuals.mean())[order[:, :-1]], axis=1) ** 2
+        feature, place = np.unravel_index(gains.argmax(), gains.shape)
+        if not gains[feature, place]:
+            break
+        is_low = x[:, feature] <= values[feature, place]
+        low, high = (LEARNING_RATE * residuals[side].mean() for side in (is_low, ~is_low))
+        residuals = residuals - np.where(is_low, low, high)
+        stumps.append((int(feature), float(values[feature, place]), low, high))
+    return stumps
+
+
+def _fit_station(examples: pa.Table) -> list[dict]:
     """One record per horizon, or none unless the station has examples in both splits."""
     examples = examples.sort_by("datetime")
     is_train = np.asarray(examples["split"]) == "train"
     if is_train.all() or not is_train.any():
         return []
-    x = as_matrix(examples["x"])
-    finder = SplitFinder(x.compress(is_train, axis=1))
+    x = np.stack(examples["x"].to_numpy())
     records = []
     for horizon, target in zip(HORIZONS, TARGETS):
         labels = examples[target].to_numpy()
-        start = Model.without_trees(FEATURES, None, float(labels[is_train].mean()), settings.max_depth)
-        surprises = labels - start.offset
-        rng = np.random.default_rng(settings.seed)
-        model = start.extended(*finder.boost(surprises[is_train], np.arange(len(x)), settings.max_trees, settings, rng))
-        errors = labels - model.predict(x)
+        offset = float(labels[is_train].mean())
+        surprises = labels - offset
+        trees = boost_stumps(x[is_train], surprises[is_train])
+        errors = surprises - sum(np.where(x[:, feature] <= limit, low, high) for feature, limit, low, high in trees)
         records.append(
             {
                 "horizon": horizon,
@@ -66,43 +79,46 @@ def _fit_station(examples: pa.Table, settings: Settings) -> list[dict]:
                 "test_mae": float(np.abs(errors[~is_train]).mean()),
                 "baseline_train_rmse": _rmse(surprises[is_train]),
                 "baseline_test_rmse": _rmse(surprises[~is_train]),
-                "model_json": json.dumps(model.to_document()),
+                "offset": offset,
+                "trees": trees,
             }
         )
     return records
 
 
-def train_per_station(days: DataFrame, table: StoredTable, settings: Settings = STATION_SETTINGS) -> DataFrame:
+def train_per_station(days: DataFrame, table: StoredTable) -> DataFrame:
     """Fit the models of every station with a year of history, and return their errors.
 
-    ``table`` gets one row per station and horizon with the model as ``model_json``. A station whose fit fails gets
-    a row with the ``failure`` instead, and doesn't stop the others.
+    ``table`` gets one row per station and horizon with the model's ``offset`` and ``trees``. A station whose fit fails
+    gets a row with the ``failure`` instead, and doesn't stop the others.
     """
-    schema = StructType.fromDDL(f"{_REPORT_COLUMNS}, model_json string, failure string")
+    schema = StructType.fromDDL(f"{_REPORT_COLUMNS}, {_MODEL_COLUMNS}, failure string")
     arrow_schema = to_arrow_schema(schema)
 
     def fit(examples: pa.Table) -> pa.Table:
         try:
             with np.errstate(over="raise", invalid="raise"):
-                records = _fit_station(examples, settings)
+                records = _fit_station(examples)
         except (ArithmeticError, ValueError, IndexError) as error:
             records = [{"failure": repr(error)}]
         station = {"station_id": examples["station_id"][0].as_py()}
         return pa.Table.from_pylist([station | record for record in records], arrow_schema)
 
-    n_tasks = max(days.sparkSession.sparkContext.defaultParallelism, days.count() // DAYS_PER_TASK)
-    series = Series(days.repartition(n_tasks, "station_id"))
+    series = Series(spread_by_station(days))
     whole = series.over(WHOLE)
     established = series.where(f"datediff(max(datetime) {whole}, min(datetime) {whole}) >= {MIN_SPAN_DAYS}")
     fitted = vector_examples(split_in_time(established), ["split"]).groupBy("station_id").applyInArrow(fit, schema)
-    return table.replace(fitted).read().where("failure IS NULL").drop("model_json", "failure")
+    return table.replace(fitted).read().where("failure IS NULL").drop("offset", "trees", "failure")
 
 
-def load_station_models(table: StoredTable, station_id: int) -> dict[int, Model]:
-    """One station's saved models by horizon, ready to be exported as a bundle and served."""
-    saved = table.read().where((F.col("station_id") == station_id) & F.col("failure").isNull())
-    documents = saved.select("horizon", "model_json").collect()
-    return {horizon: Model.from_document(json.loads(document)) for horizon, document in documents}
+def score_per_station(days: DataFrame, table: StoredTable) -> DataFrame:
+    """What each station's own saved models predict for its examples, one row per example and horizon."""
+    add_tree = "(total, tree) -> total + if(x[tree.feature] <= tree.threshold, tree.low, tree.high)"
+    return (
+        vector_examples(days)
+        .join(table.read().where("failure IS NULL"), "station_id")
+        .selectExpr("station_id", "datetime", "horizon", f"aggregate(trees, `offset`, {add_tree}) AS predicted")
+    )
 
 
 def train_station_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,13 +21,13 @@ TARGET = "temp"
 NUMERIC_CANDIDATES = [name for name in measure_columns(DAILY_RECORD) if name != TARGET]
 CATEGORY_CANDIDATES = category_columns(DAILY_RECORD)
 ENCODED_CATEGORIES = ("conditions", "icon")
-MAX_NULL_PCT = 50
 
 _NULL_PCT = "try_divide(100D * (count(*) - count({0})), count(*))"
 _NUMERIC_PROFILE = {
     "kind": "'numeric'",
     "null_pct": _NULL_PCT,
     "is_constant": "min(coalesce({0}, 0)) = max(coalesce({0}, 0))",
+    "spread": "var_pop(coalesce({0}, 0))",
     "variance": "var_samp({0})",
 }
 # Comparing hashes of the texts keeps the aggregate's state fixed in size, so that Spark needn't sort its input.
@@ -35,6 +35,7 @@ _CATEGORY_PROFILE = {
     "kind": "'category'",
     "null_pct": _NULL_PCT,
     "is_constant": "min(nvl2({0}, xxhash64({0}), NULL)) = max(nvl2({0}, xxhash64({0}), NULL))",
+    "spread": "double(NULL)",
     "variance": "double(NULL)",
 }
 _PROFILES = dict.fromkeys(NUMERIC_CANDIDATES, _NUMERIC_PROFILE) | dict.fromkeys(CATEGORY_CANDIDATES, _CATEGORY_PROFILE)
@@ -52,13 +53,22 @@ def split_readings(hourly: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
     return split_in_time(series).select(*readings.columns, "pos", "split")
 
 
-def screen(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+@dataclass(frozen=True)
+class ScreeningLimits:
+    """A column is kept if at most ``max_null_pct`` of it is null and, with nulls as 0, it exceeds ``min_variance``."""
+
+    max_null_pct: float = 50
+    min_variance: float = 0
+
+
+def screen(days: DataFrame, keys: Sequence[str], limits: ScreeningLimits = ScreeningLimits()) -> DataFrame:
     """A ``verdict`` per key and candidate column: 'missing', 'constant', 'same_variance' or 'kept'.
 
     Two numeric columns with the same variance are taken for copies, and the one earlier in the table is kept.
     """
     profiles = {name: profile | {"place": str(place)} for place, (name, profile) in enumerate(_PROFILES.items())}
-    flaw = F.when(F.coalesce("null_pct", F.lit(100)) > MAX_NULL_PCT, "missing").when(F.col("is_constant"), "constant")
+    is_flat = F.col("is_constant") | (F.col("spread") <= limits.min_variance)
+    flaw = F.when(F.coalesce("null_pct", F.lit(100)) > limits.max_null_pct, "missing").when(is_flat, "constant")
     lookalikes = Window.partitionBy(*keys, "flaw", "variance").orderBy("place")
     is_copy = F.col("variance").isNotNull() & (F.row_number().over(lookalikes) > 1)
     return (

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Hashable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
@@ -31,6 +32,7 @@ SQL_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+MAX_CONCURRENT_STEPS = 10
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -96,6 +98,11 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     The threads inherit the caller's job group and tags, so cancelling the caller's work cancels theirs too.
     """
     shared_folder(spark)
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [run.result() for run in runs]
+
+
+def concurrently_for(spark: SparkSession, step: Callable, keys: Sequence[Hashable]) -> dict:
+    """``step(key)`` for each of the keys, run ``concurrently``."""
+    return dict(zip(keys, concurrently(spark, *(partial(step, key) for key in keys))))

@@ -44,6 +44,7 @@ def example_days(days: pd.DataFrame, piece: Piece = lambda rows: rows) -> pd.Dat
         needed = [rows["temp"].shift(ago) for ago in (-5, -4, -3, -2, -1, 0, 1, 2, 3, 5, 7)]
         needed += [(rows["sunset"] - rows["sunrise"]).shift(ago) for ago in (0, 1, 3, 5)]
         is_example = pd.concat(needed, axis=1).notna().all(axis=1) & rows[MODEL_INPUTS].notna().any().all()
+        rows = rows.assign(last_week=rows["temp"].shift().rolling(7, min_periods=1).mean())
         return rows.assign(**{f"target_{h}": rows["temp"].shift(-h) for h in HORIZONS})[is_example]
 
     return per_station(per_station(days, piece), complete)

@@ -2,19 +2,21 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from isopleth.models import stations, training, tuning
+from isopleth.models import attribution, stations, training, tuning
 from isopleth.models.bundle import ModelBundle, target_name
-from isopleth.models.daily import TrainingData
+from isopleth.models.daily import START_FROM, TrainingData, vector_examples
 from isopleth.operators.dedup import current_rows
 from isopleth.plans.features.daily import FEATURES, daily_feature_matrix
+from isopleth.plans.features.preprocessing import ScreeningLimits, screen
 from isopleth.schema import HORIZONS
 from isopleth.sources.store import StoredTable
 from isopleth.sources.tables import read_table
 from tests import by_hand
 from tests.awkward import seasonal_days
-from tests.support import data_folder, day, frame_of, table
+from tests.support import assert_same, data_folder, day, frame_of, table
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +55,7 @@ def test_the_sample_network_has_the_examples_found_by_hand(spark):
     assert matrix.notna().all(axis=None)
 
 
-def test_training_beats_the_mean_on_test_days(spark, model_dir, splits):
+def test_training_beats_the_mean_and_the_last_week_on_test_days(spark, model_dir, splits):
     metrics = report(spark, model_dir, "metrics", "target", "split")
     for horizon in HORIZONS:
         labels = {split: rows[f"target_{horizon}"] for split, rows in splits.items()}
@@ -61,6 +63,8 @@ def test_training_beats_the_mean_on_test_days(spark, model_dir, splits):
             assert (row.n_examples, row.label_variance) == pytest.approx((len(labels[split]), np.var(labels[split])))
             assert (row.rmse**2, row.r2) == pytest.approx((row.mse, 1 - row.mse / row.label_variance))
         assert metrics.rmse[target_name(horizon), "test"] < 0.2 * by_hand.rmse(labels["test"] - labels["train"].mean())
+    without_trees = by_hand.rmse(splits["test"].target_1 - splits["test"].last_week)
+    assert metrics.rmse[target_name(1), "test"] < 0.95 * without_trees
     np.testing.assert_allclose(metrics.loc["average"], metrics.drop(index="average").groupby("split").mean())
 
 
@@ -97,14 +101,16 @@ def test_settings_are_drawn_within_their_ranges():
 def test_test_days_never_influence_a_fit_and_saved_models_are_kept(spark, daily, tmp_path):
     saved = ModelBundle(spark, str(tmp_path))
 
-    def leaves_after_training(rows, overwrite):
+    probes = [Vectors.dense(row.x) for row in vector_examples(current_rows(daily)).take(20)]
+
+    def answers_after_training(rows, overwrite):
         training.train(rows, saved.path, overwrite, n_trials=0)
-        return [model.leaf_values for model in saved.load().values()]
+        return [model.trees.predict(x) for model in saved.load().values() for x in probes]
 
-    first = leaves_after_training(daily, overwrite=False)
-    np.testing.assert_array_equal(leaves_after_training(daily.where("station_id = 2"), overwrite=False), first)
+    first = answers_after_training(daily, overwrite=False)
+    np.testing.assert_array_equal(answers_after_training(daily.where("station_id = 2"), overwrite=False), first)
     altered = daily.withColumn("temp", F.when(F.col("datetime") > day(340), 50.0).otherwise(F.col("temp")))
-    np.testing.assert_allclose(leaves_after_training(altered, overwrite=True), first, atol=1e-9)
+    np.testing.assert_allclose(answers_after_training(altered, overwrite=True), first, atol=1e-9)
     assert len(list(tmp_path.glob("temp_t+1/v*.json"))) == 2
 
 
@@ -135,6 +141,35 @@ def test_the_archive_is_scored_whole(spark, learnable_dir, days):
         assert rows.actual.tolist() == examples[f"target_{horizon}"].tolist()
         assert (rows.split == "train").tolist() == is_training.tolist()
         assert by_hand.rmse((rows.predicted - rows.actual).to_numpy()[~is_training]) < 1.5
+    misses, without_trees = scored.predicted[1] - scored.actual[1], examples.target_1 - examples.last_week
+    assert by_hand.rmse(misses[~is_training]) < 0.95 * by_hand.rmse(without_trees[~is_training])
+
+
+def test_impacts_are_the_changes_as_each_driver_takes_its_own_values(daily, bundle):
+    examples = vector_examples(current_rows(daily)).checkpoint()
+    means = attribution.feature_means(examples)
+    explained = frame_of(attribution.explain_predictions(examples, bundle, means), "horizon", "station_id", "datetime")
+    impacts = explained.filter(like="_impact")
+    np.testing.assert_allclose(explained.base_value + impacts.sum(axis=1), explained.predicted, atol=1e-9)
+    assert impacts.abs().mean().idxmax() == "temperature_impact"
+
+    example, model, own, levels = examples.first(), bundle.load()[2], (), []
+    for starts in [(), ("temp", "feels"), ("humid", "dew"), ("solar", "uv"), ("cloud",), ("wind",), ("",)]:
+        own += starts
+        x = np.float32(np.where([name.startswith(own) for name in FEATURES], example.x, means))
+        levels.append(float(x[FEATURES.index(START_FROM)]) + model.trees.predict(Vectors.dense(x)))
+    key = 2, example.station_id, example.datetime
+    assert [explained.base_value[key], *impacts.loc[key]] == pytest.approx([levels[0], *np.diff(levels)], abs=1e-9)
+
+
+def test_screening_takes_its_limits_as_parameters(spark):
+    rows = table(spark, "obs_daily", [{"dew": 1.0, "precip": 5.0}, {"dew": 3.0}])
+
+    def verdicts(limits):
+        return frame_of(screen(rows, [], limits), "column_name").verdict[["dew", "precip"]].tolist()
+
+    assert verdicts(ScreeningLimits()) == ["kept", "kept"]
+    assert verdicts(ScreeningLimits(max_null_pct=49, min_variance=1)) == ["constant", "missing"]
 
 
 def test_an_interrupted_export_resumes(spark, learnable_dir, days):
@@ -146,7 +181,7 @@ def test_an_interrupted_export_resumes(spark, learnable_dir, days):
 
 def test_stations_train_on_their_own_and_one_failure_stops_no_other(spark, daily, splits, tmp_path):
     saved = StoredTable(spark, str(tmp_path / "all"))
-    overflowing = daily.withColumn("temp", F.expr("if(station_id = 4, temp * 1e30, temp)"))
+    overflowing = daily.withColumn("temp", F.expr("if(station_id = 4, temp * 1e153, temp)"))
     errors = frame_of(stations.train_per_station(current_rows(overflowing), saved), "station_id", "horizon")
     assert errors.index.tolist() == [(station_id, horizon) for station_id in (1, 2, 3) for horizon in HORIZONS]
     assert [row.station_id for row in saved.read().where("failure IS NOT NULL").collect()] == [4]
@@ -159,5 +194,9 @@ def test_stations_train_on_their_own_and_one_failure_stops_no_other(spark, daily
 
     alone = StoredTable(spark, str(tmp_path / "alone"))
     stations.train_per_station(current_rows(daily.where("station_id = 2")), alone)
-    among_others, by_itself = (stations.load_station_models(models, 2)[5] for models in (saved, alone))
-    assert among_others.to_document() == by_itself.to_document()
+    own_days = current_rows(daily.where("station_id = 2"))
+    among_others, by_itself = (stations.score_per_station(own_days, models) for models in (saved, alone))
+    assert_same(among_others, by_itself)
+    labels = splits["train"].query("station_id == 2").set_index("datetime").target_5
+    misses = frame_of(by_itself.where("horizon = 5"), "datetime").predicted[labels.index] - labels
+    assert by_hand.rmse(misses) == pytest.approx(errors.train_rmse[2, 5])

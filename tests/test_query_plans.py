@@ -5,7 +5,7 @@ import re
 import pytest
 
 from isopleth.catalog import JOBS
-from isopleth.models import shards
+from isopleth.models import daily
 from isopleth.models.daily import TrainingData
 from isopleth.operators import dedup
 from isopleth.operators.dedup import current_rows
@@ -74,7 +74,7 @@ def test_the_fused_code_of_reading_features_is_small_enough_to_be_compiled(spark
 
 
 def test_feature_vectors_are_neither_shuffled_nor_sorted(spark, plan_of, learnable_dir, monkeypatch):
-    monkeypatch.setattr(shards, "materialize", lambda rows: rows)
+    monkeypatch.setattr(daily, "materialize", lambda rows: rows)
     examples = TrainingData.of_folds(current_rows(read_table(spark, learnable_dir, "obs_daily"))).examples
     from_features_on, found, _ = plan_of(examples, "simple").rpartition("lead(temp")
     assert found and not re.search("Exchange|Sort", from_features_on)

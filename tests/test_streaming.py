@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from isopleth.models.daily import forecasts_of
+from isopleth.models.daily import with_forecasts
 from isopleth.models.serving import dated_predictions, scorable_days
 from isopleth.operators.dedup import merge_updates
 from isopleth.operators.gaps import fill_forward
@@ -131,7 +131,7 @@ def test_predictions_are_revised_and_withdrawn(spark, learnable_dir, bundle, tmp
 
     merged = merge_updates(*read_tables(spark, feed.data_dir, "obs_daily", "daily_updates"))
     scorable = scorable_days(merged.selectExpr("*", "datetime AS score_from"), FEATURES, fill_forward, ["origin"])
-    assert_same(predictions, dated_predictions(scorable.where("origin = 'update'"), forecasts_of(bundle.load())))
+    assert_same(predictions, dated_predictions(with_forecasts(scorable.where("origin = 'update'"), bundle.load())))
 
     tomorrow = frame_of(predictions.where("horizon = 1"), "datetime").predicted
     assert tomorrow.index.tolist() == [*map(day, [*range(410, 430), *range(438, 460)])]
