@@ -15,32 +15,35 @@ from pyspark.sql import functions as F
 from isopleth.functions.columns import look_up
 
 ROWS_PER_SALT = 20_000
-# Every station but the busiest so many holds less than one in so many rows, and is joined unsalted.
-MAX_HOT_STATIONS = 256
+# Every key but the busiest so many holds less than one in so many rows, and is joined unsalted.
+MAX_HOT_KEYS = 256
 MAX_SALTS = 8192
 # With a few fixed-width columns each, so many stations take some tens of megabytes.
 MAX_BROADCAST_STATIONS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
+_ROW_OVERHEAD_BYTES = 64
 
 
 @dataclass(frozen=True)
-class HotStations:
-    """The stations that have too many rows for one task, and into how many parts each is split in a join."""
+class HotKeys:
+    """The stations or other keys with too many rows for one task, and into how many parts a join splits each."""
 
-    n_salts: Mapping[int, int]
+    n_salts: Mapping[int | str, int]
     row_id: str
+    key: str
 
     @classmethod
-    def among(cls, rows: DataFrame, row_id: str) -> "HotStations":
+    def among(cls, rows: DataFrame, row_id: str, key: str = "station_id") -> "HotKeys":
         """``row_id`` names a column that tells rows apart. It decides a row's part, the same on every attempt."""
-        sizes = rows.groupBy("station_id").count().where(F.col("count") > ROWS_PER_SALT)
-        busiest = sizes.orderBy(F.desc("count")).take(MAX_HOT_STATIONS)
-        return cls({station: min(math.ceil(size / ROWS_PER_SALT), MAX_SALTS) for station, size in busiest}, row_id)
+        sizes = rows.dropna(subset=key).groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
+        busiest = sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        return cls({value: min(math.ceil(size / ROWS_PER_SALT), MAX_SALTS) for value, size in busiest}, row_id, key)
 
     def join(self, rows: DataFrame, known: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """An inner or left join on ``keys``, among them station_id. Each part gets a copy of what is ``known``."""
+        """An inner or left join on ``keys``, among them ``key``. Each part gets a copy of what is ``known``."""
         if not self.n_salts:
             return rows.join(known, list(keys), how)
-        n_salts = F.coalesce(look_up("station_id", self.n_salts), F.lit(1))
+        n_salts = F.coalesce(look_up(self.key, self.n_salts), F.lit(1))
         parts = rows.withColumn("_salt", F.pmod(F.hash(self.row_id), n_salts))
         copies = known.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return parts.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -50,4 +53,12 @@ def join_to_stations(observations: DataFrame, stations: DataFrame, how: str = "i
     """Join observations to a stored table with one narrow row per station, if possible without shuffling them."""
     if stations.count() <= MAX_BROADCAST_STATIONS:
         return observations.join(F.broadcast(stations), "station_id", how)
-    return HotStations.among(observations, "row_id").join(observations, stations, ["station_id"], how)
+    return HotKeys.among(observations, "row_id").join(observations, stations, ["station_id"], how)
+
+
+def join_to_names(days: DataFrame, names: DataFrame, key: str, how: str) -> DataFrame:
+    """Join days to a stored table with one row per text ``key``. A few of those usually have most of the days."""
+    size = names.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return days.join(F.broadcast(names), key, how)
+    return HotKeys.among(days, "station_id", key).join(days, names, [key], how)

@@ -7,6 +7,7 @@ from isopleth.functions import scales
 from isopleth.functions.conditions import listed_precipitation
 from isopleth.functions.numeric import band, clamp, nearest_whole
 from isopleth.operators.dedup import dated
+from isopleth.operators.joins import HotKeys
 from isopleth.sources.tables import read_table
 
 ROW_KEY = ["row_id", "station_id", "datetime"]
@@ -49,8 +50,9 @@ def rate_comfort(hourly: DataFrame) -> DataFrame:
     sun_tip = band("uvindex", *scales.SUN_ADVICE_SCALE)
     plan_tip = F.when(score >= PLEASANT_FROM, "evening_walk").when(F.col("is_hot"), "avoid_heat").otherwise("hydrate")
     return (
-        readings.withColumn("measured", scales.comfort_score("temp", "humidity"))
-        .join(hot_days.withColumn("is_hot", F.lit(True)), ["station_id", "obs_date"], "left")
+        HotKeys.among(hourly, "row_id")
+        .join(readings, hot_days.withColumn("is_hot", F.lit(True)), ["station_id", "obs_date"], "left")
+        .withColumn("measured", scales.comfort_score("temp", "humidity"))
         .select(
             *ROW_KEY,
             score.alias("score"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from isopleth.functions.numeric import settled
 from isopleth.operators.dedup import dated, days_by_station
 from isopleth.operators.gaps import interpolate
+from isopleth.operators.joins import join_to_names
 from isopleth.operators.reshape import summarize_columns
 from isopleth.operators.series import BLOCK_ROWS, Series, split_series
 from isopleth.operators.splits import assign_folds, split_in_time
@@ -104,7 +105,8 @@ def encode(days: DataFrame, categories: Sequence[str], vocabulary: DataFrame) ->
     rows = days
     for category in categories:
         entries = vocabulary.select(F.col("feature").alias("_name"), F.struct("index", "feature").alias(f"_{category}"))
-        rows = rows.withColumn("_name", feature_name(category)).join(entries, "_name", "left")
+        named = rows.withColumn("_name", F.coalesce(feature_name(category), F.lit("")))
+        rows = join_to_names(named, entries, "_name", "left")
     active = F.sort_array(F.array_compact(F.array(*[f"_{category}" for category in categories])))
     zeros = F.array_repeat(F.lit(0), vocabulary.count() - F.size("_active"))
     indicators = F.aggregate("_active.index", zeros, lambda others, index: F.array_insert(others, index + 1, 1))
@@ -138,11 +140,9 @@ class Preprocessor:
     def transform(self, days: DataFrame) -> DataFrame:
         """One row per day and feature. Gaps are filled within a station's split, so no value crosses the cut."""
         key = ["station_id", "datetime", "split"]
-        features = (
-            days.select(*key, F.explode(_feature_names(self.categories)).alias("feature"))
-            .join(self.vocabulary, "feature", "left_semi")
-            .select(*key, "feature", F.lit(1.0).alias("feature_value"))
-        )
+        named = days.select(*key, F.explode(_feature_names(self.categories)).alias("feature"))
+        known = join_to_names(named, self.vocabulary, "feature", "left_semi")
+        features = known.select(*key, "feature", F.lit(1.0).alias("feature_value"))
         if not self.numeric:
             return features
         filled = interpolate(Series(days, ["station_id", "split"]), self.numeric).rows

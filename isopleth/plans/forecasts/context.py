@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isopleth.operators.dedup import days_by_station
-from isopleth.operators.joins import HotStations
+from isopleth.operators.joins import HotKeys
 from isopleth.plans.history.climate import ALL_MONTHS, in_month_pools
 from isopleth.plans.history.relations import LIKENESS_WEIGHTS
 
@@ -83,4 +83,4 @@ def with_pools(known: DataFrame, daily: DataFrame) -> DataFrame:
 def attach(forecasts: DataFrame, known: DataFrame) -> DataFrame:
     """The forecasts that have history, each with the columns of its occasion."""
     keyed = forecasts.withColumn("month", F.month("target_date"))
-    return HotStations.among(forecasts, "forecast_id").join(keyed, known.hint("merge"), OCCASION)
+    return HotKeys.among(forecasts, "forecast_id").join(keyed, known.hint("merge"), OCCASION)

@@ -11,6 +11,7 @@ from isopleth.functions.scales import TAGLINE_SCALE
 from isopleth.functions.text import day_name, day_to_day_text, forecast_day_text, temperature_text
 from isopleth.operators.asof import join_as_of
 from isopleth.operators.dedup import dated, first_row
+from isopleth.operators.joins import HotKeys
 from isopleth.sources.tables import read_table, read_tables
 
 ISSUE = ["station_id", "model", "issued_on"]
@@ -82,10 +83,11 @@ def look_up_days(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
         .where("issue_age = 1")
         .select("station_id", F.col("target_date").alias("on_date"), day.alias("asked"))
     )
+    first_days = next_forecast_days(forecasts).select("station_id", day.alias("first"))
+    asked = requests.where("endpoint = 'forecast'")
+    hot = HotKeys.among(asked, "request_id")
     return (
-        requests.where("endpoint = 'forecast'")
-        .join(latest_days, ["station_id", "on_date"], "left")
-        .join(next_forecast_days(forecasts).select("station_id", day.alias("first")), "station_id", "left")
+        hot.join(hot.join(asked, latest_days, ["station_id", "on_date"], "left"), first_days, ["station_id"], "left")
         .withColumns({"matched": F.col("asked").isNotNull(), "pick": F.coalesce("asked", "first")})
         .select("request_id", "station_id", "matched", "pick.*")
     )

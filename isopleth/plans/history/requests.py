@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from isopleth.functions.columns import aliased, record
 from isopleth.functions.numeric import rounded
 from isopleth.operators.dedup import current_rows, dated, days_by_station
-from isopleth.operators.joins import HotStations
+from isopleth.operators.joins import HotKeys
 from isopleth.operators.series import Series
 from isopleth.plans.history.climate import recent_weather
 from isopleth.plans.history.heat import MIN_RUN, hot_runs
@@ -36,7 +36,7 @@ def _join_by_month(requests: DataFrame, daily: DataFrame, by_month: DataFrame) -
 
     Open or distant bounds are first drawn in to the ends of the station's archive.
     """
-    hot = HotStations.among(requests, "request_id")
+    hot = HotKeys.among(requests, "request_id")
     spans = dated(daily).groupBy("station_id").agg(F.min("datetime").alias("_first"), F.max("datetime").alias("_last"))
     months = (
         hot.join(requests, spans, ["station_id"])
@@ -125,7 +125,7 @@ def _with_heatwaves(requests: DataFrame, daily: DataFrame) -> DataFrame:
         return date.between(F.coalesce("start_date", date), F.coalesce("end_date", date))
 
     clipped = F.transform("waves", lambda wave: F.filter(wave, is_in_range))
-    joined = HotStations.among(requests, "request_id").join(requests, by_station.hint("merge"), ["station_id"], "left")
+    joined = HotKeys.among(requests, "request_id").join(requests, by_station.hint("merge"), ["station_id"], "left")
     return joined.withColumn("waves", F.filter(clipped, lambda wave: F.size(wave) >= MIN_RUN))
 
 
@@ -170,17 +170,15 @@ def explain_days(requests: DataFrame, daily: DataFrame) -> DataFrame:
     recent = recent_weather(current_rows(daily)).select("station_id", "last_date", "temp_mean_7")
     basis = F.when(F.col("is_known"), "day").when(F.col("last_date").isNotNull(), "recent").otherwise("no_data")
     temp = F.when(F.col("is_known"), F.col("temp")).otherwise(F.col("temp_mean_7"))
-    return (
-        requests.where("endpoint = 'explain'")
-        .join(days, ["station_id", "on_date"], "left")
-        .join(recent, "station_id", "left")
-        .select(
-            "request_id",
-            "station_id",
-            basis.alias("basis"),
-            rounded(temp - BASE_OFFSET).alias("base_value"),
-            rounded(temp).alias("final_prediction"),
-        )
+    asked = requests.where("endpoint = 'explain'")
+    hot = HotKeys.among(asked, "request_id")
+    known = hot.join(hot.join(asked, days, ["station_id", "on_date"], "left"), recent, ["station_id"], "left")
+    return known.select(
+        "request_id",
+        "station_id",
+        basis.alias("basis"),
+        rounded(temp - BASE_OFFSET).alias("base_value"),
+        rounded(temp).alias("final_prediction"),
     )
 
 

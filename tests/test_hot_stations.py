@@ -1,23 +1,43 @@
 """A station with most of the rows is spread over tasks, and the answers stay the same."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from isopleth.catalog import JOBS
 from isopleth.operators import dedup, joins
-from isopleth.operators.joins import HotStations, join_to_stations
+from isopleth.operators.joins import HotKeys, join_to_stations
 from isopleth.specs import sql_spec
 from tests.support import assert_same, run_sql, values_of
 
 SALTED_JOBS = ["history_listing", "history_rollup", "history_stats", "forecast_deep_dive", "refresh_daily_archive"]
+SALTED_LOOKUPS = ["comfort_scores", "explain_day", "forecast_day_lookup", "encode_categories", "preprocess_train_test"]
 
 
 @pytest.fixture(autouse=True)
 def small_limits(monkeypatch):
     monkeypatch.setattr(dedup, "MAX_ROWS_PER_STATION", 100)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
-    monkeypatch.setattr(joins, "MAX_HOT_STATIONS", 2)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
     monkeypatch.setattr(joins, "MAX_BROADCAST_STATIONS", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1)
+
+
+@pytest.fixture
+def unaided(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.mark.parametrize("name", SALTED_LOOKUPS)
+def test_lookups_split_their_hot_keys_by_themselves(unaided, awkward_dir, capsys, name):
+    result = JOBS[name](unaided, awkward_dir)
+    result.explain()
+    assert re.search(r"Exchange hashpartitioning\(.*_salt", capsys.readouterr().out)
+    assert_same(result, run_sql(sql_spec(JOBS[name]), awkward_dir))
 
 
 @pytest.mark.parametrize("name", SALTED_JOBS)
@@ -26,12 +46,9 @@ def test_salting_changes_no_answer(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_no_task_gets_all_rows_of_a_hot_station(spark, how):
-    unaided = spark.newSession()
-    unaided.conf.set("spark.sql.adaptive.enabled", "false")
-    unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_no_task_gets_all_rows_of_a_hot_station(unaided, how):
     rows = unaided.range(3000).selectExpr("id AS row_id", "5000000000 + if(id < 2000, 0, id) AS station_id")
-    assert list(HotStations.among(rows, "row_id").n_salts) == [5_000_000_000]
+    assert list(HotKeys.among(rows, "row_id").n_salts) == [5_000_000_000]
 
     joined = join_to_stations(rows, rows.select("station_id").distinct(), how)
     sizes = values_of(joined.groupBy(F.spark_partition_id()).count(), "count")
