@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from isopleth.functions.parsing import unquoted
 from isopleth.operators.dedup import first_row
@@ -15,9 +16,8 @@ from isopleth.sources.tables import open_for_changes, read_table, read_table_or_
 
 ARCHIVE_OF_GRAIN = {"days": "obs_daily", "hours": "obs_hourly"}
 
-# Unknown columns beyond this many per load are kept in the map ``other_fields`` and don't widen the table.
-MAX_NEW_COLUMNS = 32
-_RESERVED_NAMES = ("row_id", "origin", "other_fields", *csv_files.LINE_KEY)
+# The archive's own bookkeeping. A file's column of such a name, or of none, is stored as "<name> (file)".
+_RESERVED_NAMES = ("", "row_id", "origin", *csv_files.LINE_KEY)
 
 
 def append_drops(drops: DataFrame, grain: str, archive: StoredTable, rejects: StoredTable) -> DataFrame:
@@ -31,7 +31,8 @@ def append_drops(drops: DataFrame, grain: str, archive: StoredTable, rejects: St
     lines = csv_files.split_lines(_not_yet_in(rejects, landed), csv_files.RECORD_OF_GRAIN[grain])
     rejected = materialize(lines.where("is_rejected").select(*csv_files.LINE_KEY, "line"))
     rejects.append(rejected)
-    archive.append(_archive_rows(_not_yet_in(archive, landed), grain, last_id))
+    layout = archive.read_or_empty(TABLES[ARCHIVE_OF_GRAIN[grain]]).schema
+    archive.append(_archive_rows(_not_yet_in(archive, landed), grain, last_id, layout))
 
     return (
         archive.read()
@@ -59,29 +60,24 @@ def _not_yet_in(table: StoredTable, landed: DataFrame) -> DataFrame:
     return landed.join(stored.select("drop_id").dropna().distinct(), "drop_id", "left_anti")
 
 
-def _archive_rows(landed: DataFrame, grain: str, last_id: int) -> DataFrame:
-    """The files' records, with row ids after ``last_id`` in order of arrival and with unknown columns as text."""
-    record = csv_files.RECORD_OF_GRAIN[grain]
+def _archive_rows(landed: DataFrame, grain: str, last_id: int, layout: StructType) -> DataFrame:
+    """The files' records, with row ids after ``last_id`` in order of arrival.
+
+    Every extra column is kept: in its type if the archive's ``layout`` has it already, and else as text.
+    """
+    record, types = csv_files.RECORD_OF_GRAIN[grain], {field.name.lower(): field.dataType for field in layout}
     unknown_names = F.array_except(csv_files.header_names("content"), F.lit(csv_files.known_names(record)))
-    new_names = (
-        landed.select(F.explode(unknown_names).alias("name"))
-        .where(F.col("name").rlike(r"\A[a-z][a-z0-9_]*\z") & ~F.col("name").isin(*_RESERVED_NAMES))
-        .distinct()
-    )
-    new_columns = [row.name for row in new_names.orderBy("name").take(MAX_NEW_COLUMNS)]
-
-    def field(name: Column | str) -> Column:
-        return unquoted(F.get("fields", F.array_position("header", name).cast("int") - 1))
-
-    leftover = F.array_except(unknown_names, F.lit(new_columns).cast("array<string>"))
-    in_order = landed.orderBy("fetched_at", "drop_id").withColumn("leftover", leftover)
-    other_fields = F.when(F.size("leftover") > 0, F.map_from_arrays("leftover", F.transform("leftover", field)))
-    extras = F.struct(other_fields.alias("other_fields"), *[field(name).alias(name) for name in new_columns])
-    lines = csv_files.split_lines(in_order, record).withColumn("extras", extras)
-    row_id = last_id + 1 + F.monotonically_increasing_id()
-    return csv_files.typed_records(lines, record, "extras").select(
-        row_id.alias("row_id"), "station_id", *record.names, "drop_id", "line_no", "extras.*"
-    )
+    extra_names = sorted(name for (name,) in landed.select(F.explode(unknown_names)).distinct().collect())
+
+    def extra(name: str) -> Column:
+        text = unquoted(F.get("fields", F.array_position("header", name).cast("int") - 1))
+        column = f"{name} (file)" if name in _RESERVED_NAMES else name
+        return csv_files.parse_as(text, types.get(column, StringType())).alias(column)
+
+    extras = F.struct("drop_id", "line_no", *map(extra, extra_names))
+    lines = csv_files.split_lines(landed.orderBy("fetched_at", "drop_id"), record).withColumn("extras", extras)
+    row_id = (last_id + 1 + F.monotonically_increasing_id()).alias("row_id")
+    return csv_files.typed_records(lines, record, "extras").select(row_id, "station_id", *record.names, "extras.*")
 
 
 def append_all_drops(spark: SparkSession, data_dir: str, folder: str, drops: DataFrame | None = None) -> DataFrame:

@@ -120,6 +120,8 @@ LEGACY_NAMES = {
     "solarradiation": ("solar_radiation",),
     "cloudcover": ("cloud",),
 }
+# Imports and the daily intake also accept the hourly name of the pressure in daily files.
+INTAKE_NAMES = LEGACY_NAMES | {"sealevelpressure": ("pressure",)}
 
 
 class MissingColumnsError(ValueError):
@@ -142,11 +144,11 @@ def category_columns(schema: T.StructType) -> list[str]:
     return [field.name for field in schema if field.dataType == _TEXT and field.name not in DESCRIPTIVE_COLUMNS]
 
 
-def with_current_names(rows: DataFrame) -> DataFrame:
+def with_current_names(rows: DataFrame, other_names: dict[str, tuple[str, ...]] = LEGACY_NAMES) -> DataFrame:
     """Supply each absent column from its legacy name, if the table has that."""
     sources = {
         name: next((old for old in old_names if old in rows.columns), None)
-        for name, old_names in LEGACY_NAMES.items()
+        for name, old_names in other_names.items()
         if name not in rows.columns
     }
     return rows.withColumns({name: F.col(old) for name, old in sources.items() if old})

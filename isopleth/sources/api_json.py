@@ -15,7 +15,7 @@ def _parse_bodies(responses: DataFrame, day_type: str) -> DataFrame:
     return responses.withColumn("answer", parse_json_object("body")).withColumn("days", days)
 
 
-def fetched_days(responses: DataFrame) -> DataFrame:
+def fetched_days(responses: DataFrame, *also: str) -> DataFrame:
     """One typed row per element of the ``days`` array of each successful, well-formed answer.
 
     A member that is absent or of the wrong kind is null and leaves the rest of its day intact.
@@ -28,9 +28,9 @@ def fetched_days(responses: DataFrame) -> DataFrame:
     typed |= {"datetime": day, "sunrise": time_on_date(day, "sunrise"), "sunset": time_on_date(day, "sunset")}
     return (
         _parse_bodies(responses.where(F.col("http_status") == HTTP_OK), f"struct<{members}>")
-        .select("response_id", "station_id", F.posexplode_outer("days").alias("index", "day"))
+        .select("response_id", "station_id", *also, F.posexplode_outer("days").alias("index", "day"))
         .where("index IS NOT NULL")
-        .selectExpr("response_id", "index + 1 AS day_no", "station_id", "day.*")
+        .selectExpr("response_id", "index + 1 AS day_no", "station_id", "day.*", *also)
         .withColumns(typed)
     )
 

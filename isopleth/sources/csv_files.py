@@ -4,14 +4,14 @@ Spark's CSV source takes one header for all files, so landed files are split wit
 each file's header is resolved once to field positions, and every line is read through them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from isopleth.functions.parsing import csv_fields, parse_number, parse_time, trimmed, unquoted
-from isopleth.schema import DAILY_RECORD, HOURLY_RECORD, LEGACY_NAMES, TABLES, with_current_names
+from isopleth.schema import DAILY_RECORD, HOURLY_RECORD, INTAKE_NAMES, LEGACY_NAMES, TABLES, with_current_names
 from isopleth.sources import files
 from isopleth.sources.frames import empty_table
 
@@ -26,6 +26,12 @@ _PARSERS: dict[str, Callable[[Column], Column]] = {
 }
 
 
+def parse_as(text: Column, data_type: DataType) -> Column:
+    """A field's value in the given type, or null if it is empty or unreadable."""
+    parser = _PARSERS.get(data_type.simpleString())
+    return parser(text) if parser else text.try_cast(data_type)
+
+
 def distinct_files(drops: DataFrame, grain: str) -> DataFrame:
     """The landed files of one grain, each once however often it was delivered. Works on streams too."""
     return drops.where(F.col("grain") == grain).dropDuplicates(["drop_id"])
@@ -42,9 +48,9 @@ def known_names(record: StructType) -> list[str]:
     return [name for current in record.names for name in (current, *LEGACY_NAMES.get(current, ()))]
 
 
-def _positions(columns: Sequence[str]) -> Column:
+def _positions(columns: Sequence[str], other_names: Mapping[str, Sequence[str]]) -> Column:
     """Where each column stands in ``header``, counted from 0, under its current name or else an older one."""
-    spellings = F.array(*[F.lit([name, *LEGACY_NAMES.get(name, ())]) for name in columns])
+    spellings = F.array(*[F.lit([name, *other_names.get(name, ())]) for name in columns])
 
     def position(names: Column) -> Column:
         preferred = F.get(F.array_intersect(names, "header"), 0)
@@ -60,12 +66,14 @@ def _names_by_type(record: StructType) -> dict[str, list[str]]:
     return groups
 
 
-def split_lines(landed: DataFrame, record: StructType) -> DataFrame:
+def split_lines(
+    landed: DataFrame, record: StructType, other_names: Mapping[str, Sequence[str]] = LEGACY_NAMES
+) -> DataFrame:
     """One row per non-empty ``line`` after a file's header, numbered from 1, with its ``fields``.
 
     A line with more fields than its header can't be assigned to columns and is marked ``is_rejected``.
     """
-    positions = {f"{kind}_positions": _positions(names) for kind, names in _names_by_type(record).items()}
+    positions = {f"{kind}_positions": _positions(names, other_names) for kind, names in _names_by_type(record).items()}
     lines = F.array_remove(F.split(F.regexp_replace("content", r"\A[^\n]*", ""), r"\r?\n"), "")
     entries = F.transform(lines, lambda line: F.struct(line.alias("line"), csv_fields(line).alias("fields")))
     return (
@@ -119,7 +127,7 @@ def read_station_archive(spark: SparkSession, path: str, record: StructType, sta
     if not files.exists(spark, path):
         return empty_table(spark, record).selectExpr("0L AS row_id", "0L AS station_id", "*")
     raw = spark.read.csv(path, header=True, escape='"')
-    raw = with_current_names(raw.toDF(*[name.strip().lower() for name in raw.columns]))
+    raw = with_current_names(raw.toDF(*[name.strip().lower() for name in raw.columns]), INTAKE_NAMES)
 
     def text(name: str) -> Column:
         return F.col(name) if name in raw.columns else F.lit(None).cast("string")
@@ -127,5 +135,5 @@ def read_station_archive(spark: SparkSession, path: str, record: StructType, sta
     return raw.select(
         F.monotonically_increasing_id().alias("row_id"),
         F.lit(station_id).cast("long").alias("station_id"),
-        *[_PARSERS[field.dataType.simpleString()](text(field.name)).alias(field.name) for field in record],
+        *[parse_as(text(field.name), field.dataType).alias(field.name) for field in record],
     )

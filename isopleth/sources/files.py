@@ -36,8 +36,22 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The name of the last file, in name order, that matches a glob pattern."""
     file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+    found = file_system.globStatus(location)
+    return found[len(found) - 1].getPath().getName() if found else None
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a folder that has just been written its final, unused path."""
+    (file_system, source), (_, target) = _locate(spark, draft), _locate(spark, path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise FileExistsError(path)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

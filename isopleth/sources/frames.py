@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, in a form that the optimiser can drop from joins and unions."""
-    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.range(1).selectExpr(*columns).where("false")
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema]
+    return spark.range(1).selectExpr(*columns).toDF(*schema.names).where("false")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Parquet tables that jobs can change while others read them."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,29 +15,47 @@ MAX_CHANGE_SETS = 8
 # The bulk itself is only rewritten once the changes have grown to this share of its size.
 REWRITE_SHARE = 0.25
 
+# The ways to partition a table. Both give few enough partitions to list them.
+BY_MONTH = "coalesce(100 * year(datetime) + month(datetime), 0)"
+BY_STATION = "pmod(xxhash64(station_id), 32)"
+# Appended rows get numbered folders in this one, where a stream can follow them.
+APPENDED = "appended"
+_PARTITION = "_part"
+
 
 class StoredTable:
     """A table made of immutable Parquet folders and a versioned list of the folders that count.
 
     Every change writes a new folder and then saves a new list. Readers therefore see a change entirely or not at
     all, and a job may read a table while it writes the next version. One job at a time may write to a table.
+
+    With ``partition_by`` the bulk has a folder per partition, so that jobs can read and revise just some of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
+        self.partition_by = partition_by
         self._manifest = files.VersionedDocument(spark, f"{path}/versions")
 
     def exists(self) -> bool:
-        return self._manifest.version() > 0
+        return self._current() is not None
+
+    def was_rewritten(self) -> bool:
+        """Whether the table is anything but the data that it started from and the rows appended since."""
+        manifest = self._current() or {"bulk": [], "changes": []}
+        return any(folder.startswith(f"{self.path}/data/") for folder in manifest["bulk"] + manifest["changes"])
 
-    def read(self) -> DataFrame:
-        """The current rows. The result keeps showing this version when the table changes later."""
-        manifest = self._manifest.load()
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows. The result keeps showing this version when the table changes later.
+
+        Given some rows to be ``near``, partitions into which none of them would fall are skipped.
+        """
+        manifest = self._current()
         if manifest is None:
             raise FileNotFoundError(f"No table is stored at {self.path}")
         schema = StructType.fromJson(manifest["schema"])
-        bulk = self._scan(schema, manifest["bulk"])
+        bulk = self._scan(schema, manifest["bulk"] if near is None else self._folders_near(manifest["bulk"], near))
         if not manifest["changes"]:
             return bulk
         changes = self._newest_changes(manifest)
@@ -57,19 +75,34 @@ class StoredTable:
         return self
 
     def replace(self, rows: DataFrame) -> "StoredTable":
-        self._save(rows.schema, [self._write(rows)])
+        self._save(rows.schema, self._write_bulk(rows))
         return self
 
+    def revise(self, near: DataFrame, change: Callable[[DataFrame], DataFrame]) -> "StoredTable":
+        """Replace the partitions of the rows ``near`` by what ``change`` makes of them, and leave all other files.
+
+        Adopted and appended rows join their partitions on the way, so those are revised too.
+        """
+        schema, bulk = self._bulk_only()
+        loose = self._scan(schema, [folder for folder in bulk if _partition_of(folder) is None])
+        opened = self._folders_near(bulk, near, loose)
+        rows = change(self._scan(schema, opened))
+        self._save(rows.schema, [*sorted(set(bulk) - set(opened)), *self._write_bulk(rows)])
+        return self
+
+    def compact(self) -> None:
+        """Sort appended rows into their partitions once they lie in many folders."""
+        schema, bulk = self._bulk_only()
+        if sum(_partition_of(folder) is None for folder in bulk) >= MAX_CHANGE_SETS:
+            self.revise(empty_table(self.spark, schema), lambda rows: rows)
+
     def append(self, rows: DataFrame) -> "StoredTable":
         """Add rows. Columns are matched by name, and those that are new to the table go last."""
-        manifest = self._manifest.load()
-        if manifest is None:
-            return self.replace(rows)
-        if manifest["changes"]:
-            raise ValueError(f"{self.path} is maintained by upserts; appending would repeat keys")
-        layout = empty_table(self.spark, StructType.fromJson(manifest["schema"]))
-        aligned = layout.unionByName(rows, allowMissingColumns=True)
-        self._save(aligned.schema, [*manifest["bulk"], self._write(aligned)])
+        self._list_appended()
+        if self.exists():
+            rows = empty_table(self.spark, self._bulk_only()[0]).unionByName(rows, allowMissingColumns=True)
+        files.publish(self.spark, self._write(rows), self._next_appended())
+        self._list_appended()
         return self
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None) -> "StoredTable":
@@ -77,7 +110,7 @@ class StoredTable:
 
         Only the changed rows are written. Repeating an upsert leaves the content as it is.
         """
-        manifest = self._manifest.load()
+        manifest = self._current()
         if manifest is None:
             return self.replace(rows)
         change = rows.withColumn("_present", F.lit(True))
@@ -90,6 +123,33 @@ class StoredTable:
             self._combine_changes(manifest)
         return self
 
+    def _next_appended(self) -> str:
+        return f"{self.path}/{APPENDED}/{self._manifest.version()}"
+
+    def _current(self) -> dict | None:
+        """The list in force. An appended folder counts as soon as streams can see it, even if a job then stopped."""
+        manifest, folder = self._manifest.load(), self._next_appended()
+        if not files.exists(self.spark, folder):
+            return manifest
+        bulk = [*(manifest["bulk"] if manifest else ()), folder]
+        return {"schema": self.spark.read.parquet(folder).schema.jsonValue(), "bulk": bulk, "changes": []}
+
+    def _list_appended(self) -> None:
+        if files.exists(self.spark, self._next_appended()):
+            self._manifest.save(self._current())
+
+    def _bulk_only(self) -> tuple[StructType, list[str]]:
+        manifest = self._current()
+        if manifest["changes"]:
+            raise ValueError(f"{self.path} is maintained by upserts")
+        return StructType.fromJson(manifest["schema"]), manifest["bulk"]
+
+    def _folders_near(self, folders: list[str], *tables: DataFrame) -> list[str]:
+        if self.partition_by is None or not any(map(_partition_of, folders)):
+            return folders
+        wanted = {str(row[0]) for rows in tables for row in rows.selectExpr(self.partition_by).distinct().collect()}
+        return [folder for folder in folders if _partition_of(folder) in wanted | {None}]
+
     def _combine_changes(self, manifest: dict) -> None:
         if self._size(manifest["changes"]) > REWRITE_SHARE * self._size(manifest["bulk"]):
             self.replace(self.read())
@@ -105,15 +165,27 @@ class StoredTable:
         return changes.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
     def _size(self, folders: Sequence[str]) -> int:
         return sum(files.size_in_bytes(self.spark, folder) for folder in folders)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write_bulk(self, rows: DataFrame) -> list[str]:
+        if self.partition_by is None:
+            return [self._write(rows)]
+        dealt = rows.withColumn(_PARTITION, F.expr(self.partition_by)).hint("rebalance", _PARTITION)
+        folder = self._write(dealt, _PARTITION)
+        return [f"{folder}/{name}" for name in files.matches(self.spark, f"{folder}/{_PARTITION}=*")]
+
+    def _write(self, rows: DataFrame, partition_column: str | None = None) -> str:
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=partition_column)
         return folder
 
     def _save(self, schema: StructType, bulk: list[str]) -> None:
         self._manifest.save({"schema": schema.jsonValue(), "bulk": bulk, "changes": []})
+
+
+def _partition_of(folder: str) -> str | None:
+    _, found, value = folder.rpartition(f"/{_PARTITION}=")
+    return value if found else None

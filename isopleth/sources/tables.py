@@ -1,7 +1,7 @@
 """The tables of a data folder.
 
 A table is delivered as a Parquet file or folder named ``<table>.parquet``. Once a job has stored a newer version
-beside it, in the folder ``<table>``, batch jobs read that instead.
+beside it, in the folder ``<table>``, batch jobs read that instead, and streams follow what was appended to it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from isopleth.operators.dedup import days_by_station
 from isopleth.schema import TABLES, with_current_names
 from isopleth.sources import files
 from isopleth.sources.frames import empty_table
-from isopleth.sources.store import StoredTable
+from isopleth.sources.store import APPENDED, BY_MONTH, StoredTable
 
 
 def _delivered(data_dir: str, table: str) -> str:
@@ -18,7 +18,7 @@ def _delivered(data_dir: str, table: str) -> str:
 
 
 def _stored(spark: SparkSession, folder: str, table: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/{table}")
+    return StoredTable(spark, f"{folder}/{table}", BY_MONTH if "datetime" in TABLES[table].names else None)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -57,8 +57,8 @@ def open_for_changes(spark: SparkSession, data_dir: str, table: str, folder: str
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """Read a delivered table as a stream of its files, old and newly landed."""
+    """Read a table as a stream of its files: old ones, newly landed ones and those that jobs append."""
+    if _stored(spark, data_dir, table).was_rewritten():
+        raise ValueError(f"Rows of {table} in {data_dir} have been replaced, which a stream can't follow")
     reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
-    path = _delivered(data_dir, table)
-    # The file source takes folders and patterns only, so a single file is given as a pattern that matches just it.
-    return reader.parquet(_delivered(data_dir, f"{{{table}}}") if files.is_file(spark, path) else path)
+    return reader.parquet(f"{data_dir}/{{{table}.parquet,{table}/{APPENDED}/*}}")

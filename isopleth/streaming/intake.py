@@ -9,7 +9,7 @@ from isopleth.session import work_folder
 from isopleth.sources import files
 from isopleth.sources.csv_files import LINE_KEY, parse_drops
 from isopleth.sources.frames import empty_table
-from isopleth.sources.store import StoredTable
+from isopleth.sources.store import BY_MONTH, StoredTable
 from isopleth.sources.tables import stream_table
 from isopleth.streaming.days import on_dates_of
 from isopleth.streaming.job import StreamJob
@@ -33,15 +33,15 @@ def pass_on_once(readings: DataFrame, folder: str) -> StreamJob:
     The stored table serves as the memory. ``dropDuplicates`` would keep a second copy of every reading in the state
     store, and would shuffle all copies of a reading to one task before dropping any.
     """
-    table, content = StoredTable(readings.sparkSession, f"{folder}/readings"), dated(readings).drop("row_id")
+    table, content = StoredTable(readings.sparkSession, f"{folder}/readings", BY_MONTH), dated(readings).drop("row_id")
 
     def append_unseen(batch: DataFrame) -> None:
         unseen = batch.distinct()
         if table.exists():
-            stored = on_dates_of(batch, table.read()).alias("stored")
+            stored = on_dates_of(batch, table.read(near=batch)).alias("stored")
             is_same = [F.expr(f"new.{c} {'=' if c in OBSERVATION_KEY else '<=>'} stored.{c}") for c in batch.columns]
             unseen = unseen.alias("new").join(stored, is_same, "left_anti")
-        table.append(unseen)
+        table.append(unseen).compact()
 
     return StreamJob.per_batch(content, folder, append_unseen, table, content.schema)
 

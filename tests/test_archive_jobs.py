@@ -7,7 +7,7 @@ import pytest
 from isopleth.plans.archive import loading, upkeep
 from isopleth.schema import TABLES
 from isopleth.sources.store import StoredTable
-from isopleth.sources.tables import open_for_changes, read_table
+from isopleth.sources.tables import open_for_changes, read_table, read_tables
 from tests.support import assert_same, day, rows_of, table, values_of, write_tables
 
 # Made-up files. The one with the higher id was fetched first, and the other has a line that is too long.
@@ -30,15 +30,37 @@ def rejects(spark, tmp_path):
 def test_appending_starts_an_archive_in_order_of_arrival_with_extra_columns_last(spark, archive, rejects):
     loading.append_drops(table(spark, "csv_drops", DROPS), "days", archive, rejects)
     stored = archive.read()
-    assert stored.columns == [*TABLES["obs_daily"].names, "drop_id", "line_no", "other_fields", "probe"]
-    assert [(row["temp"], row["probe"], row["other_fields"]) for row in rows_of(stored, "row_id")] == [
+    assert stored.columns == [*TABLES["obs_daily"].names, "drop_id", "line_no", "a b", "probe"]
+    assert [(row["temp"], row["probe"], row["a b"]) for row in rows_of(stored, "row_id")] == [
         (1.0, None, None),
         (1.5, None, None),
-        (2.0, "p", [("a b", "q")]),
+        (2.0, "p", "q"),
     ]
     assert rows_of(rejects.read()) == [{"drop_id": 1, "line_no": 2, "station_id": 1, "line": ",,,,"}]
 
 
+def test_every_extra_column_keeps_its_values_in_a_column_of_its_own(spark, archive, rejects):
+    archive.replace(table(spark, "obs_daily", [{}]).selectExpr("*", "1D AS snow"))
+    fields = {f"extra{number}": str(number) for number in range(40)} | {"wind chill": "a", "p.m`2": "b"}
+    content = f"snow,row_id,{','.join(fields)}\n8,c,{','.join(fields.values())}"
+    loading.append_drops(table(spark, "csv_drops", [{"grain": "days", "content": content}]), "days", archive, rejects)
+    assert rows_of(archive.read(), "row_id")[1].items() >= (fields | {"snow": 8.0, "row_id (file)": "c"}).items()
+
+
+def test_a_second_refresh_leaves_the_files_of_other_months_alone(spark, tmp_path):
+    rows = [{"datetime": day(offset)} for offset in range(70)]
+    data_dir = write_tables(tmp_path, stations=[{}], obs_daily=rows[:62], daily_updates=rows)
+    archive = open_for_changes(spark, data_dir, "obs_daily", data_dir)
+
+    def files_after_refresh(as_of):
+        upkeep.refresh(archive, *read_tables(spark, data_dir, "stations", "daily_updates"), as_of)
+        return set(archive.read().inputFiles())
+
+    before, after = files_after_refresh(day(65)), files_after_refresh(day(69))
+    assert len(before & after) == 2 and archive.read().count() == 70
+    assert set(archive.read(near=table(spark, "obs_daily", rows[-1:])).inputFiles()) == after - before
+
+
 def test_a_rerun_after_a_stop_appends_no_file_twice(spark, archive, rejects, monkeypatch):
     def stop(rows):
         raise KeyboardInterrupt

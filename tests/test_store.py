@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from isopleth.session import materialize, shared_folder, work_folder
 from isopleth.sources import files
-from isopleth.sources.store import MAX_CHANGE_SETS, StoredTable
+from isopleth.sources.store import BY_STATION, MAX_CHANGE_SETS, StoredTable
 from tests.support import values_of
 
 
@@ -39,6 +39,21 @@ def test_appending_matches_columns_by_name_and_puts_new_ones_last(spark, stored)
     assert [tuple(row) for row in stored.read().orderBy("id").collect()] == [(1, "a", None), (2, None, 0.5)]
 
 
+def test_rows_that_a_stream_may_have_seen_count_even_if_their_job_stopped(spark, stored, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(stored, "_list_appended", lambda: None)
+        stored.append(spark.range(2))
+    assert stored.read().count() == 2
+    assert values_of(stored.append(spark.range(2, 3)).read(), "id", "id") == [0, 1, 2]
+
+
+def test_many_appended_folders_are_compacted(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), BY_STATION)
+    for _ in range(MAX_CHANGE_SETS):
+        stored.append(spark.range(1).toDF("station_id")).compact()
+    assert (stored.read().count(), len(stored.read().inputFiles())) == (MAX_CHANGE_SETS, 1)
+
+
 def test_adopted_data_is_left_as_it_is(spark, stored, tmp_path):
     original = tmp_path / "delivered"
     spark.range(2).write.parquet(str(original))

@@ -13,13 +13,13 @@ from isopleth.models.serving import dated_predictions, scorable_days
 from isopleth.operators.dedup import merge_updates
 from isopleth.operators.gaps import fill_forward
 from isopleth.plans.features.daily import FEATURES
-from isopleth.sources.tables import read_table, read_tables, stream_table
+from isopleth.sources.tables import open_for_changes, read_table, read_tables, stream_table
 from isopleth.specs import sql_spec
 from isopleth.streaming import days, intake, revisions, summaries
 from isopleth.streaming.job import StreamJob
 from tests import by_hand
 from tests.awkward import seasonal_days
-from tests.support import arrow_table, assert_same, day, frame_of, run_sql
+from tests.support import arrow_table, assert_same, day, frame_of, run_sql, write_tables
 
 # Each job with its module and the table that it follows.
 STREAMS = {
@@ -111,6 +111,21 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, empty_dir, tmp_path
     assert reasons == ["short_range", "ok", "duplicate_dates"]
 
 
+def test_streams_follow_appended_rows_and_refuse_replaced_ones(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", obs_daily=seasonal_days(1, 3, 25))
+    archive = open_for_changes(spark, data_dir, "obs_daily", data_dir)
+
+    def rows_seen():
+        return summaries.track_quality(stream_table(spark, data_dir, "obs_daily"), str(tmp_path)).catch_up().first()
+
+    assert rows_seen().n_rows == 3
+    archive.append(archive.read().limit(2))
+    assert rows_seen().n_rows == read_table(spark, data_dir, "obs_daily").count() == 5
+    archive.replace(archive.read())
+    with pytest.raises(ValueError, match="replaced"):
+        rows_seen()
+
+
 def test_a_batch_without_dated_rows_changes_nothing(spark, learnable_dir, tmp_path):
     feed = Feed(learnable_dir, "daily_updates", tmp_path / "data")
     feed.land(arrow_table("daily_updates", [{"temp": 1.0}]))
