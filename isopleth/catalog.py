@@ -1,7 +1,7 @@
 """Every job that can be run on a folder of tables as ``job(spark, data_dir)``, by name."""
 
 from isopleth.models import attribution, readings, retraining, serving, stations, training, tuning
-from isopleth.plans.archive import loading, upkeep
+from isopleth.plans.archive import deliveries, loading, upkeep
 from isopleth.plans.conditions import bulletins, current, labels
 from isopleth.plans.features import daily, hourly, preprocessing
 from isopleth.plans.forecasts import explanation, published, seasonal, verification
@@ -14,6 +14,7 @@ _JOBS = (
     loading.read_hourly_csv,
     loading.fetch_append_archives,
     loading.ingest_api_responses,
+    deliveries.load_landed_days,
     loading.api_response_problems,
     upkeep.clean_daily_archive,
     upkeep.merge_daily_updates,
@@ -64,6 +65,7 @@ _JOBS = (
     explanation.forecast_takeaway,
     explanation.analogue_days,
     explanation.forecast_deep_dive,
+    explanation.deep_dive_captions,
     explanation.seasonal_deep_dive,
     published.forecast_outlook,
     published.forecast_cards,
@@ -84,6 +86,7 @@ _JOBS = (
     profiles.describe_daily,
     profiles.approx_hourly_profile,
     stored_metrics.latest_model_metrics,
+    stored_metrics.stored_horizon_metrics,
     readings.train_hourly_models,
     readings.tune_hourly_models,
     readings.boost_with_early_stopping,

@@ -8,23 +8,24 @@ from pyspark.sql import functions as F
 from isopleth.functions.columns import record
 from isopleth.functions.numeric import clamp, nearest_whole, quantile_of_sorted, rounded, settled
 from isopleth.functions.scales import change_label
-from isopleth.functions.text import forecast_day_text, signed_change_text, signed_percent_text
+from isopleth.functions.text import forecast_day_text, signed_change_text, signed_percent_text, temperature_text
 from isopleth.plans.forecasts.context import attach, occasions, with_pools
 from isopleth.plans.forecasts.seasonal import seasonal_forecast
 from isopleth.plans.history.relations import LIKENESS_WEIGHTS
 from isopleth.session import materialize, work_folder
 from isopleth.sources.tables import read_table, read_tables
 
-# The features of an explanation in order: name, name in the waterfall, and degrees per unit above the average.
+# The features of an explanation in order: name, name in the waterfall, degrees per unit above the average,
+# description, and unit.
 EXPLAINED_FEATURES = (
-    ("temp_lag1", "Yesterday", 0.6),
-    ("humidity", "Humidity", -0.03),
-    ("solarradiation", "Sunshine", 0.01),
-    ("cloudcover", "Cloud cover", -0.02),
-    ("windspeed", "Wind", -0.02),
-    ("forecast_delta", "Forecast", 0.4),
+    ("temp_lag1", "Yesterday", 0.6, "Yesterday's Temp", "°C"),
+    ("humidity", "Humidity", -0.03, "Humidity", "%"),
+    ("solarradiation", "Sunshine", 0.01, "Solar Radiation", "W/m²"),
+    ("cloudcover", "Cloud cover", -0.02, "Cloud Cover", "%"),
+    ("windspeed", "Wind", -0.02, "Wind Speed", "km/h"),
+    ("forecast_delta", "Forecast", 0.4, "Model Adjustment", "°C"),
 )
-_NAMES, _STEP_NAMES, _SCALES = map(list, zip(*EXPLAINED_FEATURES))
+_NAMES, _STEP_NAMES, _SCALES, _DESCRIPTIONS, _UNITS = map(list, zip(*EXPLAINED_FEATURES))
 
 N_ANALOGUES = 2
 N_STRONGEST = 3
@@ -205,6 +206,38 @@ def deep_dives(forecasts: DataFrame, daily: DataFrame, key: Sequence[str] = ("fo
     )
 
 
+def captions(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
+    """The texts that go with each of the ``deep_dives``: its features' values, and how its similar days compare."""
+
+    def feature(part: Column) -> Column:
+        unit, percent = F.element_at(F.lit(_UNITS), part["pos"]), part["vs_average_pct"]
+        bracket = F.when(percent.isNotNull(), F.format_string("(%s)", signed_percent_text(percent)))
+        typical = F.format_string("Typical: %.1f %s", part["average"], unit)
+        return record(
+            feature=part["feature"],
+            description=F.element_at(F.lit(_DESCRIPTIONS), part["pos"]),
+            unit=unit,
+            current_text=F.concat_ws(" ", F.format_string("Current: %.1f %s", part["actual"], unit), bracket),
+            typical_text=F.when(part["average"].isNotNull(), typical),
+        )
+
+    def analogue(day: Column) -> Column:
+        date, difference = day["analogue_date"], settled(day["actual_temp"] - F.col("temp_avg"))
+        direction = F.when(difference > 0, " warmer than forecast").otherwise(" cooler than forecast")
+        alike = F.when(F.abs(difference) < NEARLY_IDENTICAL_BELOW, "Nearly identical to current forecast")
+        comparison = alike.otherwise(F.concat(temperature_text(F.abs(difference)), direction))
+        return record(analogue_date=date, date_label=F.date_format(date, "MMMM dd, yyyy"), comparison=comparison)
+
+    known = with_pools(_occasions_with_effects(forecasts, daily), daily)
+    return attach(forecasts, known.withColumn("effects", F.transform("effects", feature))).select(
+        "forecast_id",
+        "station_id",
+        "target_date",
+        F.concat("effects", F.transform(_own_contribution(), feature)).alias("features"),
+        F.transform(_analogues(N_ANALOGUES), analogue).alias("analogues"),
+    )
+
+
 def explain_served(forecast: DataFrame, daily: DataFrame) -> DataFrame:
     """The ``deep_dives`` of a forecast that was just made, whose days are told apart by station and horizon."""
     issued = forecast.withColumns(
@@ -254,6 +287,11 @@ def forecast_deep_dive(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_deep_dives(*_forecasts_and_days(spark, data_dir), work_folder(spark, "deep-dives"))
 
 
+def deep_dive_captions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forecast's explanation in words: descriptions, units and values, and labels for its similar days."""
+    return captions(*_forecasts_and_days(spark, data_dir))
+
+
 def seasonal_deep_dive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's seasonal forecast of every station with history, explained day by day before it is published."""
     return explain_served(seasonal_forecast(spark, data_dir), read_table(spark, data_dir, "obs_daily"))

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from isopleth.functions.columns import record
 from isopleth.functions.parsing import json_number, parse_json_object
 from isopleth.operators.dedup import first_row
-from isopleth.sources.tables import read_tables
+from isopleth.operators.metrics import SPLITS
+from isopleth.schema import HORIZONS
+from isopleth.sources.tables import read_table, read_tables
 
 # The scores shown for a station that has no readable ones.
 DEFAULT_METRICS = {
@@ -15,11 +17,14 @@ DEFAULT_METRICS = {
 }
 
 
+def _latest_runs(runs: DataFrame) -> DataFrame:
+    successes = runs.where("status = 'success' AND finished_at IS NOT NULL")
+    return first_row(successes, ["station_id"], F.desc("finished_at"), F.desc("run_id"))
+
+
 def latest_metrics(stations: DataFrame, runs: DataFrame) -> DataFrame:
     """A train and a test row per station, from its last successful run. Older runs never stand in for it."""
-    successes = runs.where("status = 'success' AND finished_at IS NOT NULL")
-    latest = first_row(successes, ["station_id"], F.desc("finished_at"), F.desc("run_id"))
-    summaries = latest.select("station_id", "run_id", parse_json_object("metrics_json").alias("summary"))
+    summaries = _latest_runs(runs).select("station_id", "run_id", parse_json_object("metrics_json").alias("summary"))
     is_stored = F.col("summary").isNotNull()
 
     def scores(split: str) -> Column:
@@ -35,6 +40,31 @@ def latest_metrics(stations: DataFrame, runs: DataFrame) -> DataFrame:
     return per_station.select("station_id", F.inline(F.array(*map(scores, DEFAULT_METRICS))))
 
 
+def horizon_metrics(runs: DataFrame) -> DataFrame:
+    """One row per successful run, horizon and split that has stored scores. A score that is no number is null."""
+
+    def cell(horizon: int, split: str) -> Column:
+        scores = F.try_variant_get("per_target", f"$['temp_t+{horizon}'].{split}", "map<string, variant>")
+        return record(horizon=horizon, split=split, scores=scores)
+
+    run = ["run_id", "station_id", "finished_at"]
+    per_target = F.try_element_at(parse_json_object("metrics_json"), F.lit("per_target"))
+    values = (json_number(F.try_element_at("scores", F.lit(name))).alias(name) for name in ("rmse", "mae", "r2", "mse"))
+    return (
+        runs.where("status = 'success'")
+        .join(_latest_runs(runs).selectExpr(*run, "true AS is_latest"), run, "left")
+        .withColumns({"is_latest": F.col("is_latest").isNotNull(), "per_target": per_target})
+        .select(*run, "is_latest", F.inline(F.array(*(cell(h, split) for h in HORIZONS for split in SPLITS))))
+        .where("scores IS NOT NULL")
+        .select(*run, "is_latest", "horizon", "split", *values)
+    )
+
+
+def stored_horizon_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train and test scores that every successful run stored per horizon, each station's current run marked."""
+    return horizon_metrics(read_table(spark, data_dir, "retrain_log"))
+
+
 def latest_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's latest stored model scores, or defaults where they are absent or unreadable."""
     return latest_metrics(*read_tables(spark, data_dir, "stations", "retrain_log"))
