@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isopleth.llm.automata import Automaton, infer_automaton
@@ -98,11 +98,11 @@ def learn_formats(
     Without credentials no format is learned, and only the patterns find secrets.
     """
     tokens = stage(tokens.select("kind", "token").where("token IS NOT NULL").distinct())
-    turn = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("token")))
     credentials = tokens.where(F.col("kind").isNotNull() & (F.length("token") <= max_example_length))
-    sample = credentials.withColumn("turn", turn).where(F.col("turn") <= max_examples)
-    examples = sample.groupBy("kind").agg(F.collect_list("token")).collect()
-    automata = {kind: infer_automaton(values) for kind, values in examples}
+    automata = {}
+    for (kind,) in credentials.select("kind").distinct().collect():
+        sample = credentials.where(F.col("kind") == kind).orderBy(F.xxhash64("token")).take(max_examples)
+        automata[kind] = infer_automaton(row.token for row in sample)
     return SecretFormats(automata, _ordinary_model(tokens.where("kind IS NULL")), min_bits)
 
 
