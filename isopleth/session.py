@@ -100,7 +100,10 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     shared_folder(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [run.result() for run in runs]
+        try:
+            return [run.result() for run in runs]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 def concurrently_for(spark: SparkSession, step: Callable, keys: Sequence[Hashable]) -> dict:
