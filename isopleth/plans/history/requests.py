@@ -18,7 +18,7 @@ from isopleth.operators.dedup import current_rows, dated, days_by_station
 from isopleth.operators.joins import HotKeys
 from isopleth.operators.series import Series
 from isopleth.plans.history.climate import recent_weather
-from isopleth.plans.history.heat import MIN_RUN, hot_runs
+from isopleth.plans.history.heat import HOT_ABOVE, MIN_RUN, hot_runs
 from isopleth.plans.history.rollups import AVERAGED_MEASURES
 from isopleth.sources.tables import read_tables
 
@@ -47,8 +47,26 @@ def _join_by_month(requests: DataFrame, daily: DataFrame, by_month: DataFrame) -
     return hot.join(months, by_month.hint("merge"), ["station_id", "month_no"])
 
 
-def _covered_totals(requests: DataFrame, daily: DataFrame, averaged: Sequence[str]) -> DataFrame:
+def _with_hot_streaks(days: DataFrame) -> DataFrame:
+    """Add ``hot_since`` and ``hot_before``: the first of the last MIN_RUN days, and of one more, if all were hot.
+
+    Inside any range, a heatwave has exactly one day whose hot_since lies in the range and whose hot_before doesn't.
+    Heatwaves can therefore be counted by adding up days.
+    """
+    series = Series(days)
+
+    def start_of_streak(n_days: int) -> str:
+        n_hot = f"count_if(tempmax > {HOT_ABOVE}) {series.over(f'ROWS {n_days - 1} PRECEDING')}"
+        return f"if({n_hot} = {n_days}, lag(datetime, {n_days - 1}) {series.over()}, NULL)"
+
+    return series.add({"hot_since": start_of_streak(MIN_RUN), "hot_before": start_of_streak(MIN_RUN + 1)}).rows
+
+
+def _covered_totals(
+    requests: DataFrame, daily: DataFrame, averaged: Sequence[str], count_waves: bool = False
+) -> DataFrame:
     """Partial totals that add up to each request's range: one per whole month, and one per day at its two ends."""
+    days, depends_on = days_by_station(daily), F.col("datetime")
     of_day = {"first_date": F.col("datetime"), "n_days": F.lit(1).cast("long")}
     of_day |= {"tempmin": F.col("tempmin"), "tempmax": F.col("tempmax")}
     of_month = {"first_date": F.min("datetime"), "n_days": F.count("*")}
@@ -56,17 +74,19 @@ def _covered_totals(requests: DataFrame, daily: DataFrame, averaged: Sequence[st
     for name in averaged:
         of_day |= {f"{name}_sum": F.col(name), f"{name}_count": F.col(name).isNotNull().cast("long")}
         of_month |= {f"{name}_sum": F.sum(name), f"{name}_count": F.count(name)}
-    months = (
-        days_by_station(daily)
-        .withColumn("month_no", _month_no("datetime"))
-        .groupBy("station_id", "month_no")
-        .agg(
-            record(**of_month).alias("total"),
-            F.max("datetime").alias("last_date"),
-            F.collect_list(record(**of_day)).alias("days"),
-        )
+    if count_waves:
+        # A month's count only holds for ranges that also cover the streaks which lead into it.
+        days, depends_on = _with_hot_streaks(days), F.least("datetime", "hot_since", "hot_before")
+        of_day |= {"n_waves": of_day["n_days"], "hot_since": F.col("hot_since"), "hot_before": F.col("hot_before")}
+        n_waves = F.count_if(F.expr("hot_since IS NOT NULL AND hot_before IS NULL"))
+        of_month |= {"n_waves": n_waves, "hot_since": F.min("hot_since"), "hot_before": F.lit(None).cast("date")}
+    months = days.groupBy("station_id", _month_no("datetime").alias("month_no")).agg(
+        record(**of_month).alias("total"),
+        F.min(depends_on).alias("reaches_back_to"),
+        F.max("datetime").alias("last_date"),
+        F.collect_list(record(**of_day)).alias("days"),
     )
-    is_whole = F.expr("start_date <= total.first_date AND last_date <= end_date")
+    is_whole = F.expr("start_date <= reaches_back_to AND last_date <= end_date")
     return (
         _join_by_month(requests, daily, months)
         .select(*requests.columns, F.inline(F.when(is_whole, F.array("total")).otherwise(F.col("days"))))
@@ -145,23 +165,20 @@ def list_heatwaves(requests: DataFrame, daily: DataFrame) -> DataFrame:
 def summarize_ranges(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """One row per request for statistics. A heatwave counts if enough of its days lie inside the range."""
     wanted = requests.where("endpoint = 'stats'")
+    opens_wave = F.expr("hot_since >= start_date AND (hot_before >= start_date) IS NOT TRUE")
     totals = (
-        _covered_totals(wanted, daily, ["temp"])
+        _covered_totals(wanted, daily, ["temp"], count_waves=True)
         .groupBy("request_id")
         .agg(
             F.sum("n_days").alias("count_days"),
             _mean("temp").alias("avg_temp"),
             rounded(F.max("tempmax")).alias("peak_tempmax"),
             rounded(F.min("tempmin")).alias("lowest_tempmin"),
+            F.sum(F.when(opens_wave, F.col("n_waves"))).alias("heatwaves"),
         )
     )
-    return (
-        _with_heatwaves(wanted, daily)
-        .select("request_id", "station_id", F.array_size("waves").cast("long").alias("heatwaves"))
-        .join(totals, "request_id", "left")
-        .select("request_id", "station_id", "count_days", "avg_temp", "peak_tempmax", "lowest_tempmin", "heatwaves")
-        .fillna(0, ["count_days", "heatwaves"])
-    )
+    answers = wanted.select("request_id", "station_id").join(totals, "request_id", "left")
+    return answers.fillna(0, ["count_days", "heatwaves"])
 
 
 def explain_days(requests: DataFrame, daily: DataFrame) -> DataFrame:
