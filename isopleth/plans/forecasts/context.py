@@ -9,12 +9,12 @@ joined to the forecasts afterwards, however often a forecast was reissued.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from isopleth.operators.dedup import days_by_station
 from isopleth.operators.joins import HotKeys
 from isopleth.plans.history.climate import ALL_MONTHS, in_month_pools
 from isopleth.plans.history.relations import LIKENESS_WEIGHTS
 
 OCCASION = ["station_id", "issued_on", "month"]
+POOL = ["station_id", "pool_month"]
 CONTEXT_MEASURES = ("temp", "humidity", "solarradiation", "cloudcover", "windspeed")
 BASE_DAYS = 7
 
@@ -24,20 +24,20 @@ def _so_far(*keys: str) -> WindowSpec:
     return in_order.rowsBetween(Window.unboundedPreceding, 0)
 
 
-def occasions(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
-    """One row per occasion that has history.
+def occasions(forecasts: DataFrame, days: DataFrame) -> DataFrame:
+    """One row per occasion that has history among the ``days_by_station``.
 
     It holds ``base``, the mean temp of the last seven days; ``latest_<measure>``, the last day's values;
     ``usual_<measure>``, the pool's means; ``range_min`` and ``range_max``, the pool's extremes of temp; and
     ``pool_month``. Occasions are sorted in among the days and read running totals off them, which takes one pass
     and pairs no rows.
     """
-    days = days_by_station(daily).selectExpr(
+    observed = days.selectExpr(
         "station_id", "datetime AS issued_on", "month(datetime) AS month", "true AS is_day", *CONTEXT_MEASURES
     )
     asked = forecasts.selectExpr("station_id", "issued_on", "month(target_date) AS month").distinct()
     # With both sides partitioned by station, Spark finds the union partitioned already and moves no day again.
-    timeline = days.unionByName(asked.repartition("station_id"), allowMissingColumns=True).repartition("station_id")
+    timeline = observed.unionByName(asked.repartition("station_id"), allowMissingColumns=True).repartition("station_id")
 
     history, same_month = _so_far(), _so_far("month")
     week = Window.partitionBy("station_id", "is_day").orderBy("issued_on").rowsBetween(1 - BASE_DAYS, 0)
@@ -67,20 +67,21 @@ def occasions(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def with_pools(known: DataFrame, daily: DataFrame) -> DataFrame:
-    """Add to each occasion the days of its ``pool`` that have a temp: as a rule at most 31 per year of history."""
-    day = F.struct("datetime", *LIKENESS_WEIGHTS)
-    pools = (
-        in_month_pools(days_by_station(daily))
-        .groupBy("station_id", "pool_month")
-        .agg(F.collect_list(F.when(F.col("temp").isNotNull(), day)).alias("pool"))
-    )
+def attach(forecasts: DataFrame, known: DataFrame, pooled_days: DataFrame | None = None) -> DataFrame:
+    """The forecasts that have history, each with the columns of its occasion.
+
+    Given ``pooled_days``, each also gets the days of its ``pool`` that have a temp: as a rule at most 31 per year of
+    history. Pools are joined last, so that each is shuffled once and not with every occasion that uses it.
+    """
+    hot = HotKeys.among(forecasts, "forecast_id")
     # Spark takes every array for one element when it estimates a table's size, so it must not choose to broadcast.
-    joined = known.join(pools.hint("merge"), ["station_id", "pool_month"])
-    return joined.withColumn("pool", F.filter("pool", lambda past: past["datetime"] <= F.col("issued_on")))
+    explained = hot.join(forecasts.withColumn("month", F.month("target_date")), known.hint("merge"), OCCASION)
+    if pooled_days is None:
+        return explained
+    pooled = hot.join(explained, _pools(pooled_days).hint("merge"), POOL)
+    return pooled.withColumn("pool", F.filter("pool", lambda past: past["datetime"] <= F.col("issued_on")))
 
 
-def attach(forecasts: DataFrame, known: DataFrame) -> DataFrame:
-    """The forecasts that have history, each with the columns of its occasion."""
-    keyed = forecasts.withColumn("month", F.month("target_date"))
-    return HotKeys.among(forecasts, "forecast_id").join(keyed, known.hint("merge"), OCCASION)
+def _pools(days: DataFrame) -> DataFrame:
+    day = F.when(F.col("temp").isNotNull(), F.struct("datetime", *LIKENESS_WEIGHTS))
+    return in_month_pools(days).groupBy(*POOL).agg(F.collect_list(day).alias("pool"))

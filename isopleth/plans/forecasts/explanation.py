@@ -1,6 +1,6 @@
 """Why a forecast says what it says: contributions, the usual range, and similar days of the past."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from isopleth.functions.columns import record
 from isopleth.functions.numeric import clamp, nearest_whole, quantile_of_sorted, rounded, settled
 from isopleth.functions.scales import change_label
 from isopleth.functions.text import forecast_day_text, signed_change_text, signed_percent_text, temperature_text
-from isopleth.plans.forecasts.context import attach, occasions, with_pools
+from isopleth.operators.dedup import days_by_station
+from isopleth.plans.forecasts.context import attach, occasions
 from isopleth.plans.forecasts.seasonal import seasonal_forecast
 from isopleth.plans.history.relations import LIKENESS_WEIGHTS
 from isopleth.session import materialize, work_folder
@@ -53,13 +54,20 @@ def _contributions(comparisons: dict[str, tuple[Column, Column]]) -> Column:
     return F.transform(F.filter(F.array(*terms), lambda term: term["actual"].isNotNull()), contribution)
 
 
-def _occasions_with_effects(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
+def _occasions_with_effects(forecasts: DataFrame, days: DataFrame) -> DataFrame:
     """The occasions with ``effects``, the contributions of the weather, which all their forecasts share."""
     temp_average = F.coalesce("base", "usual_temp")
     comparisons = {"temp_lag1": (F.coalesce("latest_temp", temp_average), temp_average)}
     for measure in _NAMES[1:-1]:
         comparisons[measure] = F.coalesce(f"latest_{measure}", f"usual_{measure}"), F.col(f"usual_{measure}")
-    return occasions(forecasts, daily).withColumn("effects", _contributions(comparisons))
+    return occasions(forecasts, days).withColumn("effects", _contributions(comparisons))
+
+
+def _with_effects_and_pools(forecasts: DataFrame, daily: DataFrame, present: Callable[[Column], Column]) -> DataFrame:
+    """The forecasts with their ``pool`` and ``effects``. ``present`` gives each effect its form, once per occasion."""
+    days = days_by_station(daily)
+    known = _occasions_with_effects(forecasts, days).withColumn("effects", F.transform("effects", present))
+    return attach(forecasts, known, pooled_days=days)
 
 
 def _own_contribution() -> Column:
@@ -87,14 +95,14 @@ def _similarity(score: Column) -> Column:
 
 def contributions(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     """One row per forecast and feature: how far the latest value stood from its average, and the degrees that adds."""
-    explained = attach(forecasts, _occasions_with_effects(forecasts, daily))
+    explained = attach(forecasts, _occasions_with_effects(forecasts, days_by_station(daily)))
     return explained.select("forecast_id", F.inline(F.concat("effects", _own_contribution())))
 
 
 def strongest_effects(forecasts: DataFrame, daily: DataFrame, n: int = N_STRONGEST) -> DataFrame:
     """The ``n`` weather features with the greatest impact on each forecast, and humidity wherever it ranks."""
     by_size = F.sort_array(F.transform("effects", lambda effect: record(size=-F.abs(effect["impact"]), effect=effect)))
-    ranked = _occasions_with_effects(forecasts, daily).withColumn("effects", by_size)
+    ranked = _occasions_with_effects(forecasts, days_by_station(daily)).withColumn("effects", by_size)
     return (
         attach(forecasts, ranked)
         .select("forecast_id", F.posexplode("effects.effect").alias("index", "effect"))
@@ -110,7 +118,7 @@ def waterfall_steps(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     final_pos = len(EXPLAINED_FEATURES)
     largest = F.greatest(F.array_max("steps.amount"), -F.array_min("steps.amount"), F.lit(1.0))
     kind = F.when(F.col("pos") == final_pos, "final").when(F.col("amount") >= 0, "warming").otherwise("cooling")
-    summed = _occasions_with_effects(forecasts, daily).withColumn(
+    summed = _occasions_with_effects(forecasts, days_by_station(daily)).withColumn(
         "contribution_sum", rounded(F.aggregate("effects.impact", F.lit(0.0), lambda total, impact: total + impact))
     )
     return (
@@ -137,7 +145,7 @@ def takeaways(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     span = F.col("range_max") - F.col("range_min")
     position = 100 * (temp - F.col("range_min")) / F.when(span == 0, 1).otherwise(span)
     return (
-        attach(forecasts.where(temp.isNotNull()), occasions(forecasts, daily))
+        attach(forecasts.where(temp.isNotNull()), occasions(forecasts, days_by_station(daily)))
         .withColumns({"base_value": base, "delta": rounded(temp - base)})
         .select(
             "forecast_id",
@@ -156,8 +164,9 @@ def similar_past_days(forecasts: DataFrame, daily: DataFrame, k: int = N_ANALOGU
     """The ``k`` days of each forecast's pool that are most like it; the earlier day wins a tie."""
     difference = settled(F.col("day.actual_temp") - F.col("temp_avg"))
     verdict = F.when(F.abs(difference) < NEARLY_IDENTICAL_BELOW, "nearly identical").when(difference > 0, "warmer")
+    days = days_by_station(daily)
     return (
-        attach(forecasts, with_pools(occasions(forecasts, daily), daily))
+        attach(forecasts, occasions(forecasts, days), pooled_days=days)
         .select("forecast_id", "temp_avg", F.posexplode(_analogues(k)).alias("index", "day"))
         .select(
             "forecast_id",
@@ -180,11 +189,6 @@ def deep_dives(forecasts: DataFrame, daily: DataFrame, key: Sequence[str] = ("fo
         temp_p75=rounded(quantile_of_sorted("temps", 0.75)),
         temp_max=rounded("range_max"),
     )
-    known = (
-        with_pools(_occasions_with_effects(forecasts, daily), daily)
-        .withColumn("temps", F.sort_array("pool.temp"))
-        .withColumn("historical_range", F.when(F.size("temps") > 0, usual_range))
-    )
 
     def feature(part: Column) -> Column:
         shown = {name: part[name] for name in ("feature", "actual", "average")}
@@ -194,14 +198,15 @@ def deep_dives(forecasts: DataFrame, daily: DataFrame, key: Sequence[str] = ("fo
         shown = {name: day[name] for name in ("analogue_date", "actual_temp")}
         return record(**shown, similarity=_similarity(day["score"]))
 
-    return attach(forecasts, known.withColumn("effects", F.transform("effects", feature))).select(
+    explained = _with_effects_and_pools(forecasts, daily, feature).withColumn("temps", F.sort_array("pool.temp"))
+    return explained.select(
         *key,
         "target_date",
         forecast_day_text("target_date", "temp_avg").alias("label"),
         rounded("base").alias("base_value"),
         rounded("temp_avg").alias("final_prediction"),
         F.concat("effects", F.transform(_own_contribution(), feature)).alias("features"),
-        "historical_range",
+        F.when(F.size("temps") > 0, usual_range).alias("historical_range"),
         F.transform(_analogues(N_ANALOGUES), analogue).alias("analogues"),
     )
 
@@ -228,8 +233,7 @@ def captions(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
         comparison = alike.otherwise(F.concat(temperature_text(F.abs(difference)), direction))
         return record(analogue_date=date, date_label=F.date_format(date, "MMMM dd, yyyy"), comparison=comparison)
 
-    known = with_pools(_occasions_with_effects(forecasts, daily), daily)
-    return attach(forecasts, known.withColumn("effects", F.transform("effects", feature))).select(
+    return _with_effects_and_pools(forecasts, daily, feature).select(
         "forecast_id",
         "station_id",
         "target_date",

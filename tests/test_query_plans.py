@@ -60,6 +60,26 @@ def test_no_shuffle_is_wasted(spark, plan_of, name):
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == SHUFFLES[name]
 
 
+@pytest.mark.parametrize("name", ["history_stats", "analogue_days", "deep_dive_captions"])
+def test_stations_are_sized_up_once_and_days_read_at_most_twice(spark, plan_of, name):
+    """Each of the two tables is probed for large stations once, which takes Spark two jobs."""
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        result = JOBS[name](spark, data_folder("sf0.001"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(re.findall(r"Location: .*obs_daily", plan_of(result))) == 2
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(name)) <= 4
+
+
+@pytest.mark.parametrize("name", ["analogue_days", "deep_dive_captions"])
+def test_pools_of_days_are_never_shuffled_with_forecasts(spark, plan_of, name):
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan_of(JOBS[name](spark, data_folder("sf0.001"))), re.M)
+    (with_pools,) = [columns for columns in shuffled if " pool#" in columns]
+    assert "issued_on" not in with_pools
+
+
 @pytest.mark.parametrize("name", ["daily_feature_matrix", "compact_features"])
 def test_no_predicate_spans_all_features(spark, plan_of, name):
     """Spark would need minutes to derive the constraints of a checkpoint or join from one."""
