@@ -3,13 +3,21 @@
 import json
 from datetime import datetime
 
+import pytest
+
 from isopleth.plans.archive.deliveries import load_deliveries
+from isopleth.plans.conditions.current import today_summary
+from isopleth.plans.conditions.labels import rate_comfort
 from isopleth.plans.forecasts import explanation
-from isopleth.plans.forecasts.published import look_up_days
+from isopleth.plans.forecasts.published import day_to_day_changes, look_up_days
+from isopleth.plans.forecasts.seasonal import seasonal_backtest
+from isopleth.plans.forecasts.verification import compare_models
+from isopleth.plans.history.relations import fit_lines
 from isopleth.plans.history.requests import explain_days
+from isopleth.plans.monitoring.drift import drift_by_month
 from isopleth.plans.monitoring.stored_metrics import horizon_metrics
 from isopleth.sources.store import StoredTable
-from tests.support import assert_same, day, rows_of, table
+from tests.support import assert_same, day, frame_of, rows_of, table, write_tables
 
 
 def tuples(result, *columns):
@@ -101,3 +109,88 @@ def test_deliveries_are_merged_by_rank_and_a_second_run_changes_nothing(spark, t
     assert (strict, lenient) == ("HIGH", "NONE")
     for name in ("rejected_lines", "undated_rows", "unusable_responses", "fitness"):
         assert StoredTable(spark, f"{tmp_path}/{name}").read().count() == 1
+
+
+def test_an_outlook_starts_from_the_last_reading_and_then_follows_its_own_days(spark):
+    readings = [
+        {"datetime": datetime(2024, 1, 1, 9), "temp": 5.0},
+        {"datetime": datetime(2024, 1, 1, 23), "feelslike": 20.0},
+        {"datetime": datetime(2024, 1, 2), "temp": 9.0},
+    ]
+    temps = [(1, 30.0), (1, 21.25), (2, 20.0), (3, None), (4, 20.0)]
+    issued = [{"model": "daily", "issued_on": day(0), "target_date": day(n), "temp_avg": temp} for n, temp in temps]
+    outlook = day_to_day_changes(table(spark, "issued_forecasts", issued), table(spark, "obs_hourly", readings))
+    assert tuples(outlook, "forecast_id", "basis", "compared_with", "delta", "tone") == [
+        (2, "now", 20.0, 1.3, "warm"),
+        (3, "previous", 21.25, -1.3, "cool"),
+        (4, "previous", 20.0, None, "neutral"),
+        (5, "previous", None, None, "neutral"),
+    ]
+
+
+def test_a_summary_fills_in_defaults_field_by_field(spark, tmp_path):
+    reading = {"datetime": datetime(2024, 1, 1), "temp": 30.0, "conditions": ""}
+    chances = [(0, 1, 10), (1, 2, 89), (1, 3, 20)]
+    issued = [{"issued_on": day(on), "target_date": day(to), "precip_chance": chance} for on, to, chance in chances]
+    folder = write_tables(tmp_path, stations=[{}, {}], obs_hourly=[reading], issued_forecasts=issued)
+    summary = today_summary(spark, folder)
+    assert tuples(summary, *summary.columns) == [
+        (1, 30.0, 30.0, 70.0, 3.0, "", 29.0, 26.0, 89, "Cloudy", 4.5, 100),
+        (2, 24.0, 24.0, 70.0, 3.0, "Overcast", 29.0, 26.0, 40, "Cloudy", 2.0, 48),
+    ]
+
+
+def test_comfort_advice_depends_on_the_hottest_reading_of_the_day(spark):
+    values = [(1, 27.0, 55.0, 8.0), (1, 34.0, 80.0, None), (1, 19.0, 45.0, 3.0), (2, None, 55.0, 2.0)]
+    readings = [{"datetime": datetime(2024, 1, n), "temp": t, "humidity": h, "uvindex": uv} for n, t, h, uv in values]
+    assert tuples(rate_comfort(table(spark, "obs_hourly", readings)), "row_id", "score", "comfort", "tips") == [
+        (1, 90, "Comfortable", ["sunglasses", "evening_walk"]),
+        (2, 46, "Humid and muggy", ["avoid_heat"]),
+        (3, 58, "Manageable", ["light_protection", "avoid_heat"]),
+        (4, 55, "Pending", ["minimal_protection", "hydrate"]),
+    ]
+
+
+def test_models_are_compared_only_on_days_that_both_forecast(spark):
+    """The hourly model misses by 1 twice, the daily one by 0 and 2. The actual temps have a variance of 1."""
+    days = table(spark, "obs_daily", [{"datetime": day(1), "temp": 20.0}, {"datetime": day(2), "temp": 22.0}])
+    temps = {"hourly": [(0, 1, 21.0), (1, 2, 21.0), (0, 2, 50.0)], "daily": [(0, 1, 20.0), (1, 2, 24.0)]}
+    issued = [
+        {"model": model, "issued_on": day(on), "target_date": day(to), "temp_avg": temp}
+        for model, forecasts in temps.items()
+        for on, to, temp in forecasts
+    ]
+    compared = compare_models(table(spark, "issued_forecasts", issued), days)
+    scores = 2, 1.0, 1.0, 1.0, pytest.approx(2**0.5), 0.0, -1.0, "hourly"
+    assert tuples(compared, *compared.columns) == [(0, *scores), (1, *scores)]
+
+
+def test_a_month_drifts_against_all_earlier_ones(spark):
+    temps = [(1, 1.0), (1, 2.0), (1, 3.0), (2, 4.5), (4, 2.625)]
+    readings = table(spark, "obs_hourly", [{"datetime": datetime(2024, month, 9), "temp": t} for month, t in temps])
+    drift = drift_by_month(readings)
+    assert drift.count() == 6
+    assert tuples(drift.where("drift != 'SKIPPED'"), "month_start", "measure", "original_mean", "z_score", "drift") == [
+        (day(31), "temp", pytest.approx(2.0), pytest.approx(2.5), "MODERATE"),
+        (day(91), "temp", pytest.approx(2.625), pytest.approx(0.0), "NONE"),
+    ]
+
+
+def test_a_line_needs_two_different_x_values(spark):
+    days = [{"datetime": day(n), "temp": 20.0 + 2 * n, "humidity": 60.0 + 10 * n, "windspeed": 5.0} for n in (0, 1)]
+    fitted = fit_lines(table(spark, "obs_daily", days))
+    lines = {(x, y): line for _, x, y, *line in tuples(fitted, *fitted.columns)}
+    assert len(lines) == 20
+    assert lines["temp", "humidity"] == pytest.approx([2, 5, -40, 60, 150])
+    assert lines["temp", "windspeed"] == pytest.approx([2, 0, 5, 5, 5])
+    assert lines["windspeed", "temp"] == [2, None, None, None, None]
+    assert lines["temp", "cloudcover"] == [0, None, None, None, None]
+
+
+def test_in_steady_weather_the_seasonal_rule_misses_by_its_trend_and_season(spark, tmp_path):
+    """Only January 1 has a day four days later: 4 * 0.2 for the trend, and 0.0258 for the season."""
+    folder = write_tables(tmp_path, obs_daily=[{"datetime": day(n), "temp": 20.0} for n in range(5)])
+    errors = frame_of(seasonal_backtest(spark, folder), "horizon")
+    assert errors["n_train"].to_dict() == {"AVG_5_DAYS": 10, "d1": 4, "d2": 3, "d3": 2, "d4": 1, "d5": 0}
+    assert errors.loc["d4", ["mae_train", "rmse_train"]].tolist() == pytest.approx([0.8258, 0.8258], abs=1e-4)
+    assert not errors["n_test"].any() and errors["rmse_gap"].isna().all()
