@@ -29,6 +29,7 @@ _MIN_TEXTS_PER_FEATURE = 3
 # The margins -1 and 1, at which the hinge loss ends, become scores of about 0.05 and 0.95.
 _SCORE_SLOPE = 3.0
 _MAX_EPOCHS = 30
+_EPOCHS_PER_FULL_PASS = 5
 _TOLERANCE = 0.02
 # Capitals become A, digits 0 and all other letters a. Punctuation stands for itself.
 _BYTE_CLASSES = np.frombuffer(
@@ -141,12 +142,14 @@ def dual_coordinate_descent(
     """The weights and the bias that minimise half their squared length plus ``cost`` times the summed hinge loss.
 
     An example's vector holds the ratios of its features, scaled to length 1 so that long texts don't dominate.
+    Most examples lie beyond the margin and stay there, so between passes over all, only support vectors are visited.
     """
     weights, bias, duals = np.zeros(len(ratios)), 0.0, np.zeros(len(examples))
     generator = np.random.default_rng(0)
-    for _ in range(_MAX_EPOCHS):
+    is_full_pass = True
+    for epoch in range(1, _MAX_EPOCHS + 1):
         largest_step = 0.0
-        for number in generator.permutation(len(examples)):
+        for number in generator.permutation(len(examples) if is_full_pass else np.flatnonzero(duals)):
             features, sign = examples[number]
             vector = ratios[features]
             vector /= np.linalg.norm(vector) or 1
@@ -157,8 +160,9 @@ def dual_coordinate_descent(
                 weights[features] += step * sign * vector
                 bias += step * sign
                 largest_step = max(largest_step, abs(step))
-        if largest_step < _TOLERANCE:
+        if largest_step < _TOLERANCE and is_full_pass:
             break
+        is_full_pass = largest_step < _TOLERANCE or epoch % _EPOCHS_PER_FULL_PASS == 0
     return weights, bias
 
 
