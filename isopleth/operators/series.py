@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from isopleth.operators.dedup import current_rows, dated, first_row, top_rows
+from isopleth.operators.dedup import current_rows, dated, first_row
 
 BLOCK_ROWS = 40_000
 # Blocks grow beyond BLOCK_ROWS rather than exceed this number, which bounds all that is collected or broadcast here.
@@ -110,25 +110,36 @@ class Series:
 
     def look_back(self, reach: int, compute: Callable[["Series"], "Series"]) -> DataFrame:
         """Add ``pos``, and whatever ``compute`` adds with windows that read at most ``reach`` earlier rows."""
-        own = self.carry({}, {"_skipped": "_offset"}).rows.withColumn("_own", F.lit(True))
-        rows = own if self.is_split is None else own.unionByName(self._lead_ins(reach), allowMissingColumns=True)
-        numbered = replace(self, rows=rows).add({"pos": f"coalesce(_skipped, 0) + count(_own) {self.over(EARLIER)}"})
+        own = self.add({"_own": "true", "_skipped": "0L"}).rows
+        rows = own if self.is_split is None else own.unionByName(self._lead_ins(reach or 1), allowMissingColumns=True)
+        position = f"max(_skipped) {self.over(SO_FAR)} + count(_own) {self.over(SO_FAR)} - 1"
+        numbered = replace(self, rows=rows).add({"pos": position})
         return compute(numbered).rows.where("_own").drop("_own", "_skipped", "_block")
 
     def _lead_ins(self, reach: int) -> DataFrame:
-        """Copies of the ``reach`` rows before each block, labelled as part of that block."""
+        """Copies of the ``reach`` rows before each block, labelled as part of that block.
+
+        They bring along ``_skipped``, the number of rows before the block, so one pass finds both.
+        """
         others = [name for name in self.rows.columns if name not in (*self.partition, *self.order)]
-        newest_first = [F.desc(name) for name in self.order]
+        long_series = replace(self, rows=self.rows.where(self.is_split))
+        ranked = long_series.add(
+            {"_rank": f"row_number() {self.over()}", "_is_last": f"lead(_block, {reach}) {self.over()} IS NULL"}
+        )
         tails = (
-            top_rows(self.rows.where(self.is_split), self.partition, newest_first, reach, "_rank")
+            ranked.rows.where("_is_last")
             .groupBy(*self.partition)
-            .agg(F.collect_list(F.struct(*self.order, *others)).alias("_tail"))
+            .agg(F.max("_rank").alias("_size"), F.collect_list(F.struct(*self.order, *others)).alias("_tail"))
         )
         # No block is empty, so the rows wanted lie within as many blocks.
         nearby = f"flatten(collect_list(_tail) {self.over_blocks(f'ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING')})"
-        lead_ins = tails.selectExpr(*self.partition, f"slice(sort_array({nearby}, false), 1, {reach}) AS _lead_in")
+        lead_ins = tails.selectExpr(
+            *self.partition,
+            f"sum(_size) {self.over_blocks()} AS _skipped",
+            f"slice(sort_array({nearby}, false), 1, {reach}) AS _lead_in",
+        )
         # Partitioned like the blocks, the copies can be added to them without shuffling the blocks again.
-        return lead_ins.select(*self.partition, F.inline("_lead_in")).repartition(*self.partition)
+        return lead_ins.select(*self.partition, "_skipped", F.inline("_lead_in")).repartition(*self.partition)
 
 
 def split_series(

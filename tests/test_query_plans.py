@@ -34,6 +34,17 @@ def plan_of(capsys):
     return explain
 
 
+def built_with_jobs(spark, group, build):
+    """What ``build`` returns, and how many Spark jobs it ran."""
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = build()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return result, len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_stay_in_the_jvm_and_join_on_keys(spark, plan_of, name):
     plan = plan_of(JOBS[name](spark, data_folder("sf0.001")))
@@ -63,14 +74,9 @@ def test_no_shuffle_is_wasted(spark, plan_of, name):
 @pytest.mark.parametrize("name", ["history_stats", "analogue_days", "deep_dive_captions"])
 def test_stations_are_sized_up_once_and_days_read_at_most_twice(spark, plan_of, name):
     """Each of the two tables is probed for large stations once, which takes Spark two jobs."""
-    context = spark.sparkContext
-    context.setLocalProperty("spark.jobGroup.id", name)
-    try:
-        result = JOBS[name](spark, data_folder("sf0.001"))
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
+    result, n_jobs = built_with_jobs(spark, name, lambda: JOBS[name](spark, data_folder("sf0.001")))
     assert len(re.findall(r"Location: .*obs_daily", plan_of(result))) == 2
-    assert 0 < len(context.statusTracker().getJobIdsForGroup(name)) <= 4
+    assert 0 < n_jobs <= 4
 
 
 @pytest.mark.parametrize("name", ["analogue_days", "deep_dive_captions"])
@@ -105,3 +111,15 @@ def test_no_window_takes_a_long_series_whole(spark, plan_of, job):
     plan = plan_of(job(read_table(spark, data_folder("sf0.01"), "obs_hourly"), block_rows=500))
     assert re.search(r"windowspecdefinition\(station_id#\w+, _block#\w+, datetime", plan)
     assert not re.search(r"windowspecdefinition\(station_id#\w+, datetime#\w+ ASC", plan)
+
+
+def test_a_cut_series_gets_its_lead_ins_and_positions_from_one_further_scan(spark, plan_of):
+    """That scan is of the long series alone. Before it, a count and a sample place the cuts, with two jobs each."""
+    hourly = read_table(spark, data_folder("sf0.01"), "obs_hourly")
+    result, n_jobs = built_with_jobs(spark, "cut series", lambda: reading_features(hourly, block_rows=500))
+    plan = plan_of(result)
+    assert len(re.findall(r"Location: .*obs_hourly", plan)) == 2
+    assert len(re.findall(r"PushedFilters:.*(In|EqualTo)\(station_id", plan)) == 1
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 4
+    assert "Join" not in plan
+    assert 0 < n_jobs <= 4
