@@ -62,7 +62,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the texts of those ``docs`` to which ``labels`` gives a quality of 0 or 1, by doc_id.
 
-    The ratios count all of them. The linear model sees a sample, chosen by hash, of at most ``max_examples`` ids
+    The ratios count all of them. The linear model sees one text each of at most ``max_examples`` ids, chosen by hash,
     with at most ``max_indicators`` n-grams in all. ``cost`` weighs the hinge loss against the size of the weights.
 
     Null labels and null ids are ignored. Of several labels for an id the majority counts, and a tie is ignored.
@@ -121,17 +121,21 @@ def log_count_ratios(counts: np.ndarray) -> np.ndarray:
 
 
 def _examples(sample: DataFrame, max_indicators: int) -> Iterator[tuple[np.ndarray, int]]:
-    """The features and the sign of sampled documents, in the order of their hashes, until the budget is spent."""
+    """The features and the sign of sampled documents, in the order of their hashes, until the budget is spent.
+
+    An id gives one example however many rows it has, so that a pile of repeated rows can't use up the budget.
+    """
 
     def feature_lists(texts: pa.Array) -> pa.Array:
         return lists_by_owner(*ngram_indicators(texts), len(texts))
 
     features = map_texts(feature_lists, "array<int>").alias("features")
     stored = stage(sample.select(F.xxhash64("doc_id").alias("turn"), "is_good", features))
-    sizes = sorted(stored.groupBy("turn").agg(F.sum(F.size("features") + 1)).collect())
+    sizes = sorted(stored.groupBy("turn").agg(F.max(F.size("features") + 1)).collect())
     n_affordable = np.searchsorted(np.cumsum([size for _, size in sizes]), max_indicators, "right")
     if n_affordable:
-        table = stored.where(F.col("turn") <= sizes[n_affordable - 1].turn).toArrow()
+        affordable = stored.where(F.col("turn") <= sizes[n_affordable - 1].turn)
+        table = affordable.groupBy("turn", "is_good").agg(F.min("features").alias("features")).toArrow()
         for row in np.argsort(table["turn"].to_numpy()):
             yield table["features"][row].values.to_numpy(), 1 if table["is_good"][row].as_py() else -1
 

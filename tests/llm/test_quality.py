@@ -34,6 +34,14 @@ def test_odd_rows_are_scored_and_unlabelled_junk_is_dropped(spark, nothing_is_sm
     assert kept.keys() == {(number, "theirs") for number in range(120) if number % 3}
 
 
+def test_piles_of_repeated_rows_leave_the_linear_model_its_examples(spark):
+    """The budget would hold all twelve texts once, but not the copies of any one of them."""
+    docs = frame(spark, "documents", DOCUMENTS[:12] * 400)
+    model = quality.fit_quality_model(docs, frame(spark, "labels", LABELS), max_indicators=1500)
+    scores = model.scores(pa.array([text for _, text in DOCUMENTS[:12]]))
+    assert (scores >= quality.MIN_SCORE).tolist() == [label for _, label in LABELS[:12]]
+
+
 def test_held_out_labels_have_no_effect(spark, tmp_path_factory):
     folder = write_corpus(tmp_path_factory.mktemp("a"), documents=DOCUMENTS, labels=LABELS)
     first = quality_scores(spark, folder).collect()
