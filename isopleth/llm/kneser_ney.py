@@ -2,6 +2,9 @@
 
 A symbol is a non-zero 16-bit number, so an n-gram of up to four is one 64-bit integer: shifting gives its context,
 masking its suffix, and n-grams of different orders never coincide.
+
+Read backwards, a context is its *position*, which sorts it right after the shorter ones that it backs off to. A model
+can so be cut into ranges of positions, each of which needs at most three contexts from outside to score exactly.
 """
 
 import sys
@@ -10,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isopleth.llm.arrays import bounds_of, scramble
@@ -18,7 +21,11 @@ from isopleth.llm.arrays import bounds_of, scramble
 ORDER = 4
 DISCOUNT = 0.75
 _SYMBOL_BITS = 16
+_SYMBOL_MASK = (1 << _SYMBOL_BITS) - 1
 _SPACE = ord(" ")
+ALL_POSITIONS = range(1 << _SYMBOL_BITS * (ORDER - 1))
+# For each symbol of a context, its lowest bit in the n-gram and in the position.
+_REVERSAL = [(_SYMBOL_BITS * back, _SYMBOL_BITS * (ORDER - 1 - back)) for back in range(1, ORDER)]
 
 
 class Alphabet:
@@ -87,24 +94,43 @@ class CharacterModel:
         return probabilities
 
 
-def cross_entropies(models: list[CharacterModel], grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Bits per symbol of each text (rows) under each model (columns). Every text must have a symbol."""
+def context_position() -> Column:
+    """The position of the context of the column ``gram``."""
+    return sum(F.shiftleft(F.shiftrightunsigned("gram", old).bitwiseAND(_SYMBOL_MASK), new) for old, new in _REVERSAL)
+
+
+def is_needed_for(positions: range) -> Column:
+    """Whether the weight of ``gram`` enters the probability of any symbol whose context is among ``positions``."""
+    shorter = [positions.start >> _SYMBOL_BITS * n << _SYMBOL_BITS * n for n in range(1, ORDER)]
+    return context_position().between(positions.start, positions.stop - 1) | context_position().isin(shorter)
+
+
+def text_bits(models: list[CharacterModel], positions: range, grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bits that each text (rows) takes under each model (columns) for its symbols with a context in ``positions``.
+
+    Every text must have a symbol.
+    """
     coded = pa.array(grams).dictionary_encode()
     unique, places = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-    bits = [np.add.reduceat((-np.log2(model.probabilities(unique))).take(places), bounds[:-1]) for model in models]
-    return np.column_stack(bits) / np.diff(bounds)[:, None]
+    position = sum((unique >> old & _SYMBOL_MASK) << new for old, new in _REVERSAL)
+    inside = (position >= positions.start) & (position < positions.stop)
+    bits, columns = np.zeros(len(unique)), []
+    for model in models:
+        bits[inside] = -np.log2(model.probabilities(unique[inside]))
+        columns.append(np.add.reduceat(bits.take(places), bounds[:-1]))
+    return np.column_stack(columns)
 
 
 def discounted_weights(counts: DataFrame, by: list[str]) -> DataFrame:
-    """From ``(gram, n)`` of the highest order to ``(gram, weight, occurrences)`` of all orders, per group ``by``.
+    """From ``(gram, n)`` of the highest order to ``(gram, weight)`` of all orders, per group ``by``.
 
     Below the highest order, an n-gram counts once for each different symbol that was seen before it.
     """
-    level = levels = counts.select(*by, "gram", "n", F.col("n").alias("occurrences"))
+    level = levels = counts.select(*by, "gram", "n")
     for order in range(ORDER - 1, 0, -1):
         suffix = F.col("gram").bitwiseAND((1 << _SYMBOL_BITS * order) - 1).alias("gram")
-        level = level.groupBy(*by, suffix).agg(F.count("*").alias("n"), F.sum("occurrences").alias("occurrences"))
+        level = level.groupBy(*by, suffix).agg(F.count("*").alias("n"))
         levels = levels.unionByName(level)
     same_context = Window.partitionBy(*by, F.shiftrightunsigned("gram", _SYMBOL_BITS))
     weight = (F.col("n") - DISCOUNT) / F.sum("n").over(same_context)
-    return levels.select(*by, "gram", weight.alias("weight"), "occurrences")
+    return levels.select(*by, "gram", weight.alias("weight"))

@@ -2,18 +2,33 @@
 
 A text is rejected, as in no known language, if even that cross-entropy is unusually high for the language. What is
 usual is measured out of sample: the training texts are halved, and each half is scored by models of the other.
+
+The models keep every n-gram. If they outgrow one broadcast they are dealt into shards, by language and then by
+context. The texts are scanned once for each shard, and a text's bits in all pieces of a language add up to its whole.
 """
 
+import functools
+import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.llm.frames import with_fields
-from isopleth.llm.kneser_ney import Alphabet, CharacterModel, cross_entropies, discounted_weights
+from isopleth.llm.frames import attach, with_fields
+from isopleth.llm.kneser_ney import (
+    ALL_POSITIONS,
+    Alphabet,
+    CharacterModel,
+    context_position,
+    discounted_weights,
+    is_needed_for,
+    text_bits,
+)
 from isopleth.llm.tasks import map_texts, record, share, text_slices, whole_text
 from isopleth.session import stage
 
@@ -23,35 +38,88 @@ _STEPS_PER_BIT = 100
 _VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"
 
 
+class Shard(NamedTuple):
+    """What is broadcast at a time: several whole languages, or a range of the contexts of a large one."""
+
+    languages: list[str]
+    positions: range = ALL_POSITIONS
+
+
 @dataclass(frozen=True)
-class LanguageModels:
-    """A character model per language, and the cross-entropy beyond which a text is rejected as not of it."""
+class _Scorer:
+    """The models of one shard, in memory."""
 
     alphabet: Alphabet
-    models: dict[str, CharacterModel]
-    thresholds: dict[str, float] = field(default_factory=dict)
+    models: list[CharacterModel]
+    positions: range
 
-    def identify(self, texts: pa.Array) -> pa.StructArray:
-        names = np.full(len(texts), UNDETERMINED, object)
-        scores, entropies, rejected = np.zeros(len(texts)), np.full(len(texts), np.nan), np.ones(len(texts), bool)
+    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of symbols, and its bits under each model. Both are 0 for a text without letters."""
+        lengths, bits = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(self.models)))
         readable = {number: text for number, text in enumerate(texts.to_pylist()) if any(map(str.isalpha, text))}
         if readable and self.models:
             rows = list(readable)
             grams, bounds = self.alphabet.ngrams(list(readable.values()))
-            by_language = cross_entropies(list(self.models.values()), grams, bounds)
+            lengths[rows], bits[rows] = np.diff(bounds), text_bits(self.models, self.positions, grams, bounds)
+        return lengths, bits
+
+
+@dataclass(frozen=True)
+class _Judge:
+    """Gives verdicts from the measures of all shards. ``columns`` has the language of each column of bits, sorted."""
+
+    columns: list[str]
+    thresholds: dict[str, float]
+
+    def verdicts(self, lengths: np.ndarray, bits: np.ndarray) -> pa.StructArray:
+        n_texts, rows = len(lengths), np.flatnonzero(lengths)
+        names = np.full(n_texts, UNDETERMINED, object)
+        scores, entropies, rejected = np.zeros(n_texts), np.full(n_texts, np.nan), np.ones(n_texts, bool)
+        if len(rows):
+            languages, starts = np.unique(np.array(self.columns, object), return_index=True)
+            by_language = np.add.reduceat(bits[rows], starts, axis=1)
             best, lowest = by_language.argmin(axis=1), by_language.min(axis=1)
-            names[rows], entropies[rows] = np.array(list(self.models), object)[best], lowest
-            scores[rows] = 1 / np.exp2((lowest[:, None] - by_language) * np.diff(bounds)[:, None]).sum(axis=1)
-            rejected[rows] = lowest > np.array([self.thresholds.get(name, np.inf) for name in self.models])[best]
+            names[rows], entropies[rows] = languages[best], lowest / lengths[rows]
+            scores[rows] = 1 / np.exp2(lowest[:, None] - by_language).sum(axis=1)
+            rejected[rows] = entropies[rows] > np.array([self.thresholds.get(name, np.inf) for name in languages])[best]
         entropies = pa.array(entropies, from_pandas=True)
         return record(lang_pred=pa.array(names, pa.string()), score=scores, cross_entropy=entropies, rejected=rejected)
 
 
+@dataclass(frozen=True)
+class LanguageModels:
+    """A character model per language, and the cross-entropy beyond which a text is rejected as not of it.
+
+    The ``weights`` are a stored table of ``(lang, gram, weight)``, which lasts as long as the application.
+    """
+
+    alphabet: Alphabet
+    weights: DataFrame
+    shards: list[Shard]
+    thresholds: dict[str, float] = field(default_factory=dict)
+
+    def identify(self, texts: pa.Array) -> pa.StructArray:
+        """The verdicts on a few texts in memory. ``identify_languages`` gives those on a table."""
+        lengths, bits = zip(*(self.scorer(shard).measure(texts) for shard in self.shards))
+        return self.judge().verdicts(lengths[0], np.hstack(bits))
+
+    def scorer(self, shard: Shard) -> _Scorer:
+        needed = self.weights.where(F.col("lang").isin(shard.languages) & is_needed_for(shard.positions))
+        models = {
+            lang: CharacterModel.of(rows["gram"].to_numpy().view(np.uint64), rows["weight"].to_numpy())
+            for lang, rows in needed.toArrow().to_pandas().sort_values("gram").groupby("lang")
+        }
+        return _Scorer(self.alphabet, [models[lang] for lang in shard.languages], shard.positions)
+
+    def judge(self) -> _Judge:
+        return _Judge([lang for shard in self.shards for lang in shard.languages], self.thresholds)
+
+
 def fit_language_models(docs: DataFrame, rejection_rate: float = 0.01, max_ngrams: int = 2_000_000) -> LanguageModels:
     """Learn from the whole ``text`` of all ``docs`` whose ``lang`` isn't null. Repeated rows count again.
 
-    Each threshold rejects about ``rejection_rate`` of its language's own texts. All n-grams are counted. So that the
-    models can be broadcast, they list ``max_ngrams`` at most; the probability of rarer ones passes to shorter ones.
+    Each threshold rejects about ``rejection_rate`` of its language's own texts. All n-grams are kept. About
+    ``max_ngrams`` of them are in memory at a time, which sets the number of scans and not the results.
     """
     alphabet = Alphabet()
     # Halving by text keeps copies together, so that no text is scored by a model that has seen it.
@@ -60,10 +128,8 @@ def fit_language_models(docs: DataFrame, rejection_rate: float = 0.01, max_ngram
     counts = stage(_count_ngrams(examples, alphabet))
     pooled = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("half", F.lit(_BOTH_HALVES))
     weights = stage(discounted_weights(counts.unionByName(pooled), ["half", "lang"]))
-    *halves, whole = (
-        LanguageModels(alphabet, _load_models(weights.where(F.col("half") == number), max_ngrams))
-        for number in (0, 1, _BOTH_HALVES)
-    )
+    tables = (weights.where(F.col("half") == number).drop("half") for number in (0, 1, _BOTH_HALVES))
+    *halves, whole = (LanguageModels(alphabet, table, _deal_shards(table, max_ngrams)) for table in tables)
     return replace(whole, thresholds=_calibrate(examples, halves, rejection_rate))
 
 
@@ -77,8 +143,36 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     A text that is null or has no letter is ``und``, with score 0 and rejected. So is any text if nothing was learned.
     """
-    shared = share(docs.sparkSession, models)
-    return with_fields(docs, map_texts(lambda texts: shared.value.identify(texts), _VERDICT))
+    judge = models.judge()
+    if len(models.shards) == 1:
+        shared = share(docs.sparkSession, models.scorer(models.shards[0]))
+        return with_fields(docs, map_texts(lambda texts: judge.verdicts(*shared.value.measure(texts)), _VERDICT))
+
+    def decide(lengths: pa.Array, bits: pa.Array) -> pa.Array:
+        return judge.verdicts(lengths.to_numpy(), bits.flatten().to_numpy().reshape(-1, len(judge.columns)))
+
+    key = F.unhex(F.sha2(whole_text(), 256))
+    texts = docs.select(key.alias("key"), "text")
+    scans = functools.reduce(DataFrame.union, [_scan(texts, models, number) for number in range(len(models.shards))])
+    bits = F.flatten(F.array_sort(F.collect_list(F.struct("shard", "bits")))["bits"])
+    measures = scans.groupBy("key").agg(F.max("length").alias("length"), bits.alias("bits"))
+    verdicts = measures.select("key", F.arrow_udf(decide, _VERDICT)("length", "bits").alias("verdict"))
+    spread_by = F.col("doc_id") if "doc_id" in docs.columns else None
+    return attach(docs, key, stage(verdicts.select("key", "verdict.*")), spread_by, try_broadcast=True)
+
+
+def _scan(texts: DataFrame, models: LanguageModels, number: int) -> DataFrame:
+    """``(key, shard, length, bits)`` of every distinct text under one shard, which is released afterwards."""
+    shared = share(texts.sparkSession, models.scorer(models.shards[number]))
+
+    def measure(part: pa.Array) -> pa.Array:
+        lengths, bits = shared.value.measure(part)
+        return record(length=lengths, bits=pa.array(list(bits), pa.list_(pa.float64())))
+
+    measured = texts.select("key", map_texts(measure, "length long, bits array<double>").alias("measures"))
+    stored = stage(measured.select("key", F.lit(number).alias("shard"), "measures.*").dropDuplicates(["key"]))
+    shared.destroy()
+    return stored
 
 
 def _count_ngrams(examples: DataFrame, alphabet: Alphabet) -> DataFrame:
@@ -102,31 +196,36 @@ def _count_ngrams(examples: DataFrame, alphabet: Alphabet) -> DataFrame:
     return partial.groupBy("lang", "half", "gram").agg(F.sum("n").alias("n"))
 
 
-def _load_models(weights: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
-    frequency = F.floor(8 * F.log2("occurrences"))
-    classes = sorted(weights.groupBy(frequency).count().collect(), reverse=True)
-    n_fitting = np.searchsorted(np.cumsum([size for _, size in classes]), max_ngrams, "right")
-    listed = weights.where(frequency.isin([level for level, _ in classes[:n_fitting]]))
-    table = listed.select("lang", "gram", "weight").toArrow().to_pandas()
-    return {
-        lang: CharacterModel.of(rows["gram"].to_numpy().view(np.uint64), rows["weight"].to_numpy())
-        for lang, rows in table.sort_values("gram").groupby("lang")
-    }
+def _deal_shards(weights: DataFrame, max_ngrams: int) -> list[Shard]:
+    """At least one shard, in the order of the languages' names.
+
+    A context is never cut, so a piece of a language can exceed ``max_ngrams`` by a few times the size of its alphabet.
+    """
+    shards, room = [], 0
+    for lang, size in sorted(weights.groupBy("lang").count().collect()):
+        if size <= room:
+            shards[-1].languages.append(lang)
+            room -= size
+        else:
+            pieces = _even_ranges(weights.where(F.col("lang") == lang), math.ceil(size / max_ngrams))
+            shards += [Shard([lang], positions) for positions in pieces]
+            room = max_ngrams - size
+    return shards or [Shard([])]
+
+
+def _even_ranges(weights: DataFrame, n_ranges: int) -> list[range]:
+    """Ranges that cover all positions, each with about as many of the ``weights``."""
+    if n_ranges == 1:
+        return [ALL_POSITIONS]
+    shares = [number / n_ranges for number in range(1, n_ranges)]
+    cuts = weights.agg(F.percentile_approx(context_position(), shares, max(10_000, 100 * n_ranges))).first()[0]
+    return [range(*ends) for ends in itertools.pairwise(sorted({ALL_POSITIONS.start, *cuts, ALL_POSITIONS.stop}))]
 
 
 def _calibrate(examples: DataFrame, halves: list[LanguageModels], rejection_rate: float) -> dict[str, float]:
     """For each language, the cross-entropy that all but ``rejection_rate`` of its recognised texts stay within."""
-    shared = share(examples.sparkSession, halves)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for half, models in zip((1, 0), shared.value):
-                rows = batch.filter(batch["half"].to_numpy() == half)
-                for part in text_slices(rows["text"]):
-                    verdicts = pa.RecordBatch.from_struct_array(models.identify(rows["text"][part]))
-                    yield verdicts.append_column("lang", rows["lang"][part])
-
-    recognised = examples.mapInArrow(score, f"{_VERDICT}, lang string").where("lang = lang_pred AND cross_entropy >= 0")
+    scored = (identify_languages(examples.where(F.col("half") == half), models) for half, models in zip((1, 0), halves))
+    recognised = DataFrame.union(*scored).where("lang = lang_pred AND cross_entropy >= 0")
     step = F.ceil(F.col("cross_entropy") * _STEPS_PER_BIT).alias("step")
     histogram = recognised.groupBy("lang", step).count()
     limits = histogram.groupBy("lang").agg(F.percentile("step", 1 - rejection_rate, F.col("count")) / _STEPS_PER_BIT)

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from isopleth.llm import kneser_ney
 from isopleth.llm.jobs import document_languages, read_corpus_table
 from isopleth.llm.languages import fit_language_models, identify_languages
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose
@@ -67,13 +68,30 @@ def test_odd_rows_get_a_verdict(spark, models):
             assert (row.lang_pred, row.score, row.rejected) == ("und", 0, True)
 
 
-def test_a_pruned_model_still_sums_to_one(spark):
+def test_a_sharded_model_is_bounded_and_still_sums_to_one(spark):
     docs = frame(spark, "documents", [*TRAINING[:150], (1, None, "aa"), (2, "", "aa")])
-    pruned = fit_language_models(docs, max_ngrams=200)
-    model = pruned.models["aa"]
-    assert 0 < len(model.weights.hashes) <= 200
-    for gram in pruned.alphabet.ngrams(["tane q"])[0]:
-        assert model.probabilities(gram >> 16 << 16 | np.arange(1 << 16, dtype=np.uint64)).sum() == pytest.approx(1)
+    sharded = fit_language_models(docs, max_ngrams=200)
+    scorers = [sharded.scorer(shard) for shard in sharded.shards]
+    n_symbols = len(set(SYLLABLES["aa"]))
+    assert all(0 < len(scorer.models[0].weights.hashes) <= 200 + 4 * n_symbols for scorer in scorers)
+    for gram in sharded.alphabet.ngrams(["tane q"])[0]:
+        grams, bounds = gram >> 16 << 16 | np.arange(1 << 16, dtype=np.uint64), np.arange((1 << 16) + 1)
+        bits = sum(kneser_ney.text_bits(scorer.models, scorer.positions, grams, bounds) for scorer in scorers)
+        assert np.exp2(-bits).sum() == pytest.approx(1)
+
+
+def test_a_small_language_beside_a_dominant_one_gets_the_same_results_in_tiny_shards(spark, nothing_is_small):
+    training = frame(spark, "documents", TRAINING[:150] * 40 + TRAINING[150:156] + [(1, "xyz zyx", "cc")])
+    texts = [prose(seed, 30, parts) for parts in SYLLABLES.values() for seed in range(1000, 1010)]
+    docs = frame(spark, "documents", enumerate([*texts, "xyz", "ant ol ik", "12", "", None, *[texts[0]] * 8]))
+    whole, sharded = (
+        identify_languages(docs, fit_language_models(training, max_ngrams=limit)).orderBy("doc_id").collect()
+        for limit in (2_000_000, 500)
+    )
+    assert [row.lang_pred for row in sharded[:21]] == ["aa"] * 10 + ["bb"] * 10 + ["cc"]
+    for found, expected in zip(sharded, whole, strict=True):
+        close = {name: pytest.approx(expected[name], rel=1e-9) for name in ("score", "cross_entropy") if expected[name]}
+        assert found.asDict() == expected.asDict() | close
 
 
 def test_held_out_accuracy(spark):
