@@ -50,8 +50,9 @@ def label_languages(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, args: argparse.Namespace) -> DataFrame:
-    """Allow or block every page by the longest rule that fits its url."""
-    return urls.filter_urls(pages, pages.sparkSession.read.parquet(args.rules), args.default)
+    """Allow or block every page by the longest rule that fits its url, or else by a list of single URLs."""
+    listed_urls = pages.sparkSession.read.parquet(args.listed_urls) if args.listed_urls else None
+    return urls.filter_urls(pages, pages.sparkSession.read.parquet(args.rules), args.default, listed_urls)
 
 
 def search(embeddings: DataFrame, args: argparse.Namespace) -> DataFrame:
@@ -100,6 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command(judge_urls)
     sub.add_argument("--rules", required=True, help="a table of verdict, host and path")
+    sub.add_argument("--listed-urls", help="a table of verdict and url, for pages that no rule fits")
     sub.add_argument("--default", choices=[urls.ALLOW, urls.BLOCK], default=urls.ALLOW, help="where no rule fits")
 
     sub = command(search)

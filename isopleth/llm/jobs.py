@@ -120,11 +120,16 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every page's URL is allowed or blocked, and by which rule."""
+    """Whether every page's URL is allowed or blocked, and by which rule.
+
+    A folder with a table ``listed_urls`` of verdict and url has its pages judged by that where no rule fits.
+    """
     rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     listed = spark.range(1).select(F.inline(rules)).toDF("verdict", "host", "path")
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    return urls.filter_urls(pages, listed).select("page_id", "host", "path", "rule", "verdict")
+    has_list = files.exists(spark, f"{data_dir}/listed_urls.parquet")
+    listed_urls = read_corpus_table(spark, data_dir, "listed_urls") if has_list else None
+    return urls.filter_urls(pages, listed, listed_urls=listed_urls).select("page_id", "host", "path", "rule", "verdict")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,18 @@
 A URL is spelled out as the few keys under which a rule for it could be listed: each of its parent domains with each
 start of its path. A blocked Bloom filter of the listed keys (Putze et al., 2007) discards nearly all keys that aren't
 listed before anything is shuffled, and an exact hash join with the list removes the filter's false positives.
+A list of single URLs is searched in the same way, with the canonical form of a URL as its only key.
 """
 
 import functools
 import math
 import operator
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.llm.frames import attach, with_fields
+from isopleth.llm.frames import attach, fresh_name, with_fields
 from isopleth.session import stage
 
 ALLOW, BLOCK = "allow", "block"
@@ -22,9 +24,16 @@ MAX_BLOCKS = 1 << 19
 # A block is eight 64-bit words, and a key sets one bit in each.
 _WORDS = [f"word{number}" for number in range(8)]
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# The groups are scheme, host, port, path and query. User info and fragment are passed over.
+_URL_PARTS = r"^([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?(\[[^/?#\]]*\]|[^/?#:]*)(?::([^/?#]*))?([^?#]*)([^#]*)"
+_DEFAULT_PORTS = ("http:80", "https:443", "ws:80", "wss:443", "ftp:21")
+_UNRESERVED = r"A-Za-z0-9._~\-"
+_LITERAL = _UNRESERVED + r":/?@!$&'()*+,;=\[\]"
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, listed_urls: DataFrame | None = None
+) -> DataFrame:
     """Add host, path, rule and verdict to every row of ``pages`` by its ``url``, replacing columns of those names.
 
     The host follows the first ``://`` and has A-Z lower-cased; the path ends before any query or fragment. Both are
@@ -33,6 +42,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Dat
     A rule ``(verdict, host, path)`` fits its host and all subdomains if the URL's path starts with its own. The
     longest rule wins, then the longer host, then block. A null path counts as empty, and a rule without host or
     verdict is ignored. Where none fits, also under an empty list, rule is null and the verdict is ``default``.
+
+    Before that default, a page is looked up in ``listed_urls``, a table of ``(verdict, url)``, by the ``canonical_url``
+    of both, which then is its rule. Of contrary entries block wins, and one without URL or verdict is ignored.
     """
     listed = stage(_canonical_rules(rules))
     n_rules, n_labels, path_lengths = listed.agg(
@@ -50,13 +62,38 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Dat
     hits = might_be_listed(keys, listed, n_rules).distinct()
     verdicts = stage(_best_rules(stage(hits), listed))
     judged = attach(parsed, stem, verdicts, spread_by=F.col("url"), try_broadcast=True)
+    if listed_urls is not None:
+        judged = _judge_by_list(judged, parsed.select("url"), listed_urls)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
-def might_be_listed(keys: DataFrame, listed: DataFrame, n_rules: int) -> DataFrame:
-    """The ``keys`` whose host and path pass a Bloom filter of those ``listed``: all listed ones and a few more."""
+def canonical_url(url: Column) -> Column:
+    """One spelling for all equivalent URLs (RFC 3986, section 6), or null if there is no scheme or no host.
+
+    Scheme and host have A-Z lower-cased. Surrounding blanks, user info, the host's trailing dots, a default port and
+    the fragment go, dot segments are resolved, and an empty path is ``/``. The query stays, in its order. Unreserved
+    characters are unescaped, and those that a URL can't hold are escaped. Hosts aren't converted to Punycode.
+    """
+
+    def spell(parts: Column) -> Column:
+        scheme, host = _ascii_lower(parts[0]), F.regexp_replace(_ascii_lower(parts[1]), r"\.+$", "")
+        number = F.regexp_replace(parts[2], "^0+(?=[0-9])", "")
+        is_implied = (number == "") | F.concat_ws(":", scheme, number).isin(*_DEFAULT_PORTS)
+        authority = F.concat_ws(":", host, F.when(~is_implied, number))
+        return F.when(host != "", F.concat(scheme, F.lit("://"), authority, _resolved_path(parts[3]), parts[4]))
+
+    trimmed = F.btrim(url, F.lit(" \t\n\r"))
+    parts = F.transform(F.array(*(F.regexp_extract(trimmed, _URL_PARTS, n) for n in range(1, 6))), _canonical_escapes)
+    # As the argument of a lambda, the parts are computed once however often they are used.
+    return F.transform(F.array(parts), spell)[0]
+
+
+def might_be_listed(
+    keys: DataFrame, listed: DataFrame, n_rules: int, columns: Sequence[str] = ("host", "path")
+) -> DataFrame:
+    """The ``keys`` whose ``columns`` pass a Bloom filter of those ``listed``: all listed ones and a few more."""
     n_blocks = min(math.ceil(max(n_rules, 1) * BITS_PER_RULE / (64 * len(_WORDS))), MAX_BLOCKS)
-    hashed = {"block": F.pmod(F.hash("host", "path"), F.lit(n_blocks)), "hash": F.xxhash64("host", "path")}
+    hashed = {"block": F.pmod(F.hash(*columns), F.lit(n_blocks)), "hash": F.xxhash64(*columns)}
     bits = [F.expr(f"shiftleft(1L, int(shiftrightunsigned(hash, {6 * number}) & 63))") for number in range(len(_WORDS))]
     blocks = listed.withColumns(hashed).groupBy("block").agg(*(F.bit_or(b).alias(w) for w, b in zip(_WORDS, bits)))
     all_set = functools.reduce(operator.and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, bits)))
@@ -67,6 +104,39 @@ def _ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def _canonical_escapes(text: Column) -> Column:
+    def respell(piece: Column) -> Column:
+        decoded = F.char(F.conv(F.substring(piece, 2, 2), 16, 10).cast("int"))
+        unescaped = F.when(decoded.rlike(f"[{_UNRESERVED}]"), decoded).otherwise(F.translate(piece, "abcdef", "ABCDEF"))
+        escaped = F.regexp_replace(F.hex(piece), "(..)", "%$1")
+        return F.when(piece.rlike("^%.."), unescaped).when(piece.rlike(f"^[{_LITERAL}]"), piece).otherwise(escaped)
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s)%[0-9A-Fa-f]{{2}}|[{_LITERAL}]+|."), 0)
+    return F.when(text.rlike(f"[^{_LITERAL}]"), F.array_join(F.transform(pieces, respell), "")).otherwise(text)
+
+
+def _resolved_path(path: Column) -> Column:
+    def follow(so_far: Column, segment: Column) -> Column:
+        parent = F.regexp_replace(so_far, "/[^/]*$", "")
+        return F.when(segment == "/..", parent).when(segment == "/.", so_far).otherwise(F.concat(so_far, segment))
+
+    segments = F.regexp_extract_all(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), F.lit("/[^/]*"), 0)
+    resolved = F.aggregate(segments, F.lit(""), follow)
+    return F.when(path == "", "/").when(path.contains("/."), resolved).otherwise(path)
+
+
+def _judge_by_list(judged: DataFrame, pages: DataFrame, listed_urls: DataFrame) -> DataFrame:
+    """Fill in rule and verdict for the listed pages that have none."""
+    key, entry = canonical_url(F.col("url")), fresh_name()
+    entries = listed_urls.where(F.col("verdict").isin(ALLOW, BLOCK)).select(key.alias("key"), "verdict")
+    listed = stage(entries.groupBy("key").agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocks")))
+    hits = might_be_listed(pages.select(key.alias("key")), listed, listed.count(), ["key"]).distinct()
+    outcome = F.struct(F.col("key").alias("rule"), F.when(F.col("blocks"), BLOCK).otherwise(ALLOW).alias("verdict"))
+    verdicts = stage(hits.join(listed.hint("shuffle_hash"), "key").select("key", outcome.alias(entry)))
+    found = attach(judged, key, verdicts, spread_by=F.col("url"), try_broadcast=True)
+    return found.withColumns({name: F.coalesce(name, F.col(entry)[name]) for name in ("rule", "verdict")}).drop(entry)
+
+
 def _canonical_rules(rules: DataFrame) -> DataFrame:
     keys = _ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path")
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
