@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import cached_property
 
 END = ""
 # The share of a state's probability that is kept for characters it never saw equals this many observations.
@@ -28,12 +29,20 @@ class Automaton:
 
     def log_likelihood(self, text: str) -> float:
         """In bits, the end of the text included."""
-        state, total = 0, 0.0
+        steps, state, total = self._steps, 0, 0.0
         for symbol in (*text, END):
-            total += _log_probability(self.counts[state], symbol)
-            state = self.targets[state].get(symbol, state)
+            bits, state = steps[state].get(symbol) or steps[state][None]
+            total += bits
         return total
 
+    @cached_property
+    def _steps(self) -> list[dict[str | None, tuple[float, int]]]:
+        """Per state, the log probability and target of each symbol. None stands for all that it never saw."""
+        return [
+            {symbol: (_log_probability(counts, symbol), targets.get(symbol, state)) for symbol in (*counts, None)}
+            for state, (counts, targets) in enumerate(zip(self.counts, self.targets))
+        ]
+
 
 def infer_automaton(examples: Iterable[str], significance: float = 0.01) -> Automaton:
     """Build the prefix tree of the examples, and merge states unless their futures differ significantly.

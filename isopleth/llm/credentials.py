@@ -8,7 +8,9 @@ as an ordinary token of the corpus. That finds keys which stand without a tellin
 import re
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
+from operator import getitem
 from typing import NamedTuple
 
 import numpy as np
@@ -31,14 +33,21 @@ INFERRED = "inferred"
 KINDS = (*PATTERNS, INFERRED)
 MASK = "[SECRET]"
 
-# A candidate is a token of twelve or more of these characters that has both a letter and a digit.
-_TOKEN = re.compile(r"[A-Za-z0-9+/_-]{12,}")
-_LETTER, _DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
-# Whatever holds a match or a candidate also matches this, which Arrow tests far faster than Python can search.
-_WORTH_A_LOOK = (
-    r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA|[a-f]{7}[0-9a-f]{25}"""
-    r"|[0-9][A-Za-z0-9+/_-]{6}|[A-Za-z0-9+/_-]{6}[0-9]"
+# A candidate is a run of the characters that a labelled credential may have, and as long as the shortest may be.
+_TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
+# Dots and equals signs are also punctuation, so these parts of a run are candidates too: the run without outer dots,
+# each side of an equals sign with its padding, and whatever lies between any two of those characters.
+_PARTS = (
+    re.compile(r"[^.=].{6,}[^.]"),
+    re.compile(r"[^.=][^=]{4,}[^.=]=*"),
+    re.compile(r"[^.=]{8,}"),
 )
+# Whatever holds a match or a candidate also matches this, which Arrow tests far faster than Python can search.
+_WORTH_A_LOOK = _TOKEN.pattern
+# Every assignment holds one of these in some case, and looking for them is far faster than trying its pattern.
+_ASSIGNED_NAMES = (b"passw", b"secret", b"token", b"apikey", b"api_key")
+# Most candidates are words that recur, so the evidence of this many short ones is remembered at a time.
+_REMEMBERED_TOKENS, _REMEMBERED_LENGTH = 200_000, 32
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _TOKEN_RECORD = pa.struct({"kind": pa.string(), "token": pa.string()})
 # Before any counting, ordinary tokens are taken to stay within digits, capitals or small letters, this firmly.
@@ -60,17 +69,35 @@ class SecretFormats:
     automata: dict[str, Automaton]
     ordinary: np.ndarray
     min_bits: float
+    _remembered: dict[str, float] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    @cached_property
+    def _ordinary_rows(self) -> list[list[float]]:
+        return self.ordinary.tolist()
 
     def evidence(self, token: str) -> float:
         """By how many bits the likeliest format explains a token better than ordinary text does."""
-        codes = np.frombuffer(f" {token} ".encode(), np.uint8)
+        if token in self._remembered:
+            return self._remembered[token]
+        codes = f" {token} ".encode()
         best = max((automaton.log_likelihood(token) for automaton in self.automata.values()), default=-np.inf)
-        return best - self.ordinary[codes[:-1], codes[1:]].sum()
+        bits = best - sum(map(getitem, map(self._ordinary_rows.__getitem__, codes), codes[1:]))
+        if len(token) <= _REMEMBERED_LENGTH:
+            if len(self._remembered) >= _REMEMBERED_TOKENS:
+                self._remembered.clear()
+            self._remembered[token] = bits
+        return bits
 
     def spans(self, text: str) -> list[Span]:
+        """Of overlapping candidates with enough evidence, one without outer dots wins, then the one with the most."""
         matches, candidates = _scan(text)
         spans = [Span(kind, *match.span()) for kind, match in matches]
-        spans += [Span(INFERRED, *token.span()) for token in candidates if self.evidence(token[0]) >= self.min_bits]
+        likely = [token for token in candidates if self.evidence(token[0]) >= self.min_bits]
+        is_taken = np.zeros(len(text), bool)
+        for token in sorted(likely, key=lambda token: (token[0] != token[0].strip("."), -self.evidence(token[0]))):
+            if not is_taken[token.start() : token.end()].any():
+                is_taken[token.start() : token.end()] = True
+                spans.append(Span(INFERRED, *token.span()))
         return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
@@ -146,14 +173,22 @@ def _suspects(texts: pa.Array) -> list[str | None]:
 
 def _scan(text: str) -> tuple[list[tuple[str, re.Match]], list[re.Match]]:
     """The matches of the patterns with their kinds, and the candidates outside them."""
-    matches, is_matched = [], np.zeros(len(text), bool)
+    matches, is_matched, tokens = [], np.zeros(len(text), bool), list(_TOKEN.finditer(text))
+    words, lowered = [token[0] for token in tokens], text.encode().lower()
+    longest = max(map(len, words), default=0)
     for kind, (pattern, group, min_length) in PATTERNS.items():
+        if longest < min_length or (kind == "assign" and not any(name in lowered for name in _ASSIGNED_NAMES)):
+            continue
         for match in re.finditer(pattern, text):
             if len(match[group]) >= min_length:
                 matches.append((kind, match))
                 is_matched[match.start() : match.end()] = True
-    tokens = (token for token in _TOKEN.finditer(text) if _DIGIT.search(token[0]) and _LETTER.search(token[0]))
-    return matches, [token for token in tokens if not is_matched[token.start() : token.end()].any()]
+    for run in [token for token, word in zip(tokens, words) if "." in word or "=" in word]:
+        parts = {part.span(): part for pattern in _PARTS for part in pattern.finditer(text, *run.span())}
+        tokens += [part for span, part in parts.items() if span != run.span() and _TOKEN.match(part[0])]
+    if matches:
+        tokens = [token for token in tokens if not is_matched[token.start() : token.end()].any()]
+    return matches, tokens
 
 
 def _ordinary_model(tokens: DataFrame) -> np.ndarray:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from isopleth.llm import credentials
 from isopleth.llm.automata import infer_automaton
-from tests.llm.corpus import ODD_DOCUMENTS, bag, frame
+from tests.llm.corpus import ODD_DOCUMENTS, bag, frame, prose
 
 HEX, CAPITALS = "0123456789abcdef", string.ascii_uppercase + string.digits
 FRAGMENTS = ["Token", "api_key", "=", ":", " ", "'", "AKIA", "ZZZZZZ", "fade" * 4, "ab", "7", "-"]
@@ -38,7 +38,7 @@ def formats(spark):
         ("token=secret: abcdefghij", []),
         ("toKen=abcdefghij ſecret=abcdefghij", []),
         ("AKIA" + "Z" * 12 + " AKIA" + "Z" * 11, [("access", 0, 16)]),
-        ("f" * 32 + " " + "f" * 31, [("hex", 0, 32)]),
+        ("f" * 32 + " " + "f" * 31, [("hex", 0, 32), ("inferred", 33, 64)]),
         ("secret=" + "0a" * 16, [("assign", 0, 39), ("hex", 7, 39)]),
     ],
 )
@@ -53,6 +53,27 @@ def test_learned_formats_find_held_out_keys_that_no_pattern_matches(formats):
     assert not formats.spans("chapter-12-summary")
 
 
+@pytest.mark.parametrize(
+    "key_of",
+    [
+        lambda seed: f"zQ7_{made_up(seed, 4, HEX)}",
+        lambda seed: f"demo_{made_up(seed, 20, string.ascii_letters)}",
+        lambda seed: f"9900-{made_up(seed, 12, string.digits)}",
+        lambda seed: f"zQ.{made_up(seed, 7, HEX)}.{made_up(seed + 1000, 7, HEX)}==",
+    ],
+    ids=["short", "no digit", "no letter", "dotted"],
+)
+def test_bare_keys_of_any_learned_shape_are_found_whole(spark, key_of):
+    # The keys are made up for the test.
+    docs = frame(spark, "documents", [(i, f"token = '{key_of(i)}' {prose(i, 40)}.") for i in range(200)])
+    learned = credentials.learn_formats(credentials.labelled_tokens(docs))
+    for key in map(key_of, range(500, 520)):
+        assert credentials._suspects(pa.array([key])) == [key]
+        for text in (f"use {key}", f"use {key}.", f"ref={key}"):
+            assert learned.spans(text) == [("inferred", 4, 4 + len(key))]
+    assert not learned.spans(f"{prose(900, 2000)}.")
+
+
 def test_state_merging_keeps_a_fixed_prefix_and_loops_over_the_rest():
     automaton = infer_automaton(f"key-{made_up(seed, 24, HEX)}" for seed in range(300))
     assert len(automaton.counts) <= 8
