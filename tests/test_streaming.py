@@ -1,6 +1,7 @@
 """Streams end in the batch result, whatever the order of arrival, the batch boundaries and the restarts."""
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -97,6 +98,19 @@ def test_late_days_and_corrections_split_join_and_cancel_heatwaves(spark, empty_
     assert waves_after(400, {3: None, 7: 35.0}) == []
 
 
+def test_a_late_reading_leaves_the_current_conditions_and_a_correction_replaces_them(spark, empty_dir, tmp_path):
+    feed = Feed(empty_dir, "obs_hourly", tmp_path / "data")
+
+    def current_after(row_id, hour, temp):
+        feed.land(arrow_table("obs_hourly", [{"row_id": row_id, "datetime": datetime(2024, 1, 1, hour), "temp": temp}]))
+        job = summaries.track_conditions(stream_table(spark, feed.data_dir, "obs_hourly"), str(tmp_path))
+        return [(row.row_id, row.temperature) for row in job.catch_up().collect()]
+
+    assert current_after(1, 12, 20.0) == [(1, 20.0)]
+    assert current_after(2, 11, 18.0) == [(1, 20.0)]
+    assert current_after(3, 12, None) == [(3, None)]
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, empty_dir, tmp_path):
     feed = Feed(empty_dir, "obs_daily", tmp_path / "data")
     job = summaries.track_quality(stream_table(spark, feed.data_dir, "obs_daily"), str(tmp_path))
