@@ -1,15 +1,19 @@
 """What training and scoring keep on disk and in memory, and the work that they spare. The days are made up."""
 
 from contextlib import ExitStack
+from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from isopleth.models import scoring
+from isopleth.models.boosting import Settings
 from isopleth.models.daily import TrainingData, vector_examples
 from isopleth.plans.features.daily import FEATURES
 from isopleth.session import releasing_shuffles, shared_folder
 from tests.awkward import seasonal_days
-from tests.support import rows_of, table
+from tests.support import rows_of, table, values_of
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +46,17 @@ def test_overlapping_steps_leave_the_cleanup_of_shuffles_as_they_found_it(spark)
         first.close()
         assert spark.conf.get(setting) == "true"
     assert spark.conf.get(setting) == "false"
+
+
+def test_models_with_the_same_inputs_share_one_vector(data, monkeypatch):
+    model, made = data.learners()[1].fit(Settings(max_trees=1)), Mock(wraps=scoring.input_vector)
+    models = [model, model, None, model, replace(model, inputs=model.inputs[::-1])]
+
+    def predictions(of):
+        scored = scoring.with_predictions(data.examples, of, FEATURES)
+        return values_of(scored, "predictions", "station_id", "datetime")
+
+    expected = [[a, a, None, a, b] for (a,), (b,) in zip(predictions(models[:1]), predictions(models[-1:]))]
+    monkeypatch.setattr(scoring, "input_vector", made)
+    assert predictions(models) == expected
+    assert made.call_count == 2
