@@ -1,5 +1,6 @@
 """What training and scoring keep on disk and in memory, and the work that they spare. The days are made up."""
 
+import time
 from contextlib import ExitStack
 from dataclasses import replace
 from pathlib import Path
@@ -7,8 +8,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from isopleth.models import scoring
-from isopleth.models.boosting import Settings
+from isopleth.models import boosting, scoring
+from isopleth.models.boosting import Learner, Settings
 from isopleth.models.daily import TrainingData, vector_examples
 from isopleth.plans.features.daily import FEATURES
 from isopleth.session import releasing_shuffles, shared_folder
@@ -60,3 +61,26 @@ def test_models_with_the_same_inputs_share_one_vector(data, monkeypatch):
     monkeypatch.setattr(scoring, "input_vector", made)
     assert predictions(models) == expected
     assert made.call_count == 2
+
+
+@pytest.fixture
+def fits_at_once(monkeypatch):
+    """Replaces every fit by a pause, and lists how many were running as each began."""
+    running, counts = [], []
+
+    def pause(*_):
+        running.append(None)
+        counts.append(len(running))
+        time.sleep(0.1)
+        running.pop()
+
+    monkeypatch.setattr(Learner, "fit", pause)
+    return counts
+
+
+def test_horizons_take_turns_only_if_they_would_overflow_the_cache(data, fits_at_once, monkeypatch):
+    data.fit()
+    assert max(fits_at_once) > 1
+    monkeypatch.setattr(boosting, "CACHE_BYTES_PER_CORE", 1)
+    data.fit()
+    assert fits_at_once[5:] == [1] * 5
