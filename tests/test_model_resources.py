@@ -84,3 +84,14 @@ def test_horizons_take_turns_only_if_they_would_overflow_the_cache(data, fits_at
     monkeypatch.setattr(boosting, "CACHE_BYTES_PER_CORE", 1)
     data.fit()
     assert fits_at_once[5:] == [1] * 5
+
+
+def shuffle_files(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+
+def test_building_examples_leaves_no_shuffle_files(spark, days):
+    before = shuffle_files(spark)
+    TrainingData.of_split_examples(days)
+    assert shuffle_files(spark) <= before
