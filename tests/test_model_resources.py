@@ -10,9 +10,12 @@ import pytest
 
 from isopleth.models import boosting, scoring
 from isopleth.models.boosting import Learner, Settings
+from isopleth.models.bundle import ModelBundle
 from isopleth.models.daily import TrainingData, vector_examples
 from isopleth.plans.features.daily import FEATURES
 from isopleth.session import releasing_shuffles, shared_folder
+from isopleth.sources.tables import stream_table
+from isopleth.streaming.revisions import score_arrivals
 from tests.awkward import seasonal_days
 from tests.support import rows_of, table, values_of
 
@@ -95,3 +98,12 @@ def test_building_examples_leaves_no_shuffle_files(spark, days):
     before = shuffle_files(spark)
     TrainingData.of_split_examples(days)
     assert shuffle_files(spark) <= before
+
+
+def test_storing_the_archive_for_the_scoring_stream_leaves_no_shuffle_files(spark, days, data, empty_dir, tmp_path):
+    bundle = ModelBundle(spark, str(tmp_path / "models"))
+    bundle.export({1: data.learners()[1].fit(Settings(max_trees=1))})
+    loaded = Mock(wraps=bundle, load=Mock(return_value=bundle.load()))
+    before = shuffle_files(spark)
+    score_arrivals(days, stream_table(spark, empty_dir, "daily_updates"), loaded, str(tmp_path))
+    assert shuffle_files(spark) <= before
