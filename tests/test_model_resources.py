@@ -8,7 +8,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from isopleth.models import boosting, scoring
+from isopleth.models import boosting, scoring, tuning
 from isopleth.models.boosting import Learner, Settings
 from isopleth.models.bundle import ModelBundle
 from isopleth.models.daily import TrainingData, vector_examples
@@ -107,3 +107,9 @@ def test_storing_the_archive_for_the_scoring_stream_leaves_no_shuffle_files(spar
     before = shuffle_files(spark)
     score_arrivals(days, stream_table(spark, empty_dir, "daily_updates"), loaded, str(tmp_path))
     assert shuffle_files(spark) <= before
+
+
+def test_folds_share_the_limit_on_cached_examples(days, fits_at_once, monkeypatch):
+    monkeypatch.setattr(boosting, "CACHE_BYTES_PER_CORE", 1)
+    tuning.cross_validate(days)
+    assert fits_at_once == [1] * 20
