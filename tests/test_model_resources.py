@@ -113,3 +113,9 @@ def test_folds_share_the_limit_on_cached_examples(days, fits_at_once, monkeypatc
     monkeypatch.setattr(boosting, "CACHE_BYTES_PER_CORE", 1)
     tuning.cross_validate(days)
     assert fits_at_once == [1] * 20
+
+
+def test_the_daily_search_keeps_the_limit_on_cached_examples(days, fits_at_once, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "CACHE_BYTES_PER_CORE", 1)
+    tuning.search(days, str(tmp_path), n_trials=2)
+    assert fits_at_once == [1] * 40
