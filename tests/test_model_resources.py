@@ -8,7 +8,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from isopleth.models import boosting, scoring, tuning
+from isopleth.models import boosting, readings, scoring, tuning
 from isopleth.models.boosting import Learner, Settings
 from isopleth.models.bundle import ModelBundle
 from isopleth.models.daily import TrainingData, vector_examples
@@ -119,3 +119,10 @@ def test_the_daily_search_keeps_the_limit_on_cached_examples(days, fits_at_once,
     monkeypatch.setattr(boosting, "CACHE_BYTES_PER_CORE", 1)
     tuning.search(days, str(tmp_path), n_trials=2)
     assert fits_at_once == [1] * 40
+
+
+def test_the_winner_of_an_hourly_search_is_not_fitted_again():
+    learner, fit = Mock(), readings._patient_fitter()
+    learner.fit_patiently.side_effect = lambda settings, _: (settings.seed, [{"validation_mae": settings.seed}])
+    assert [fit(learner, Settings(seed=error)) for error in (2, 1, 3, 1)] == [2, 1, 3, 1]
+    assert learner.fit_patiently.call_count == 3
