@@ -126,3 +126,12 @@ def test_the_winner_of_an_hourly_search_is_not_fitted_again():
     learner.fit_patiently.side_effect = lambda settings, _: (settings.seed, [{"validation_mae": settings.seed}])
     assert [fit(learner, Settings(seed=error)) for error in (2, 1, 3, 1)] == [2, 1, 3, 1]
     assert learner.fit_patiently.call_count == 3
+
+
+def test_narrow_examples_share_fewer_tasks_than_wide_ones(spark):
+    def n_tasks(width):
+        columns = f"array_repeat(0F, {width}) AS x", "double(id) AS y", "false AS is_validation"
+        examples = spark.range(150_000, numPartitions=8).selectExpr(*columns)
+        return Learner(examples, "y", FEATURES[:width])._rows.rdd.getNumPartitions()
+
+    assert (n_tasks(30), n_tasks(270)) == (1, 4)
