@@ -24,6 +24,8 @@ from isopleth.sources.tables import read_days
 N_TREES = 60
 LEARNING_RATE = 0.1
 MIN_LEAF_ROWS = 20
+# So many of a round's best features set the gain to beat in the next, less a share that covers rounding errors.
+_N_LEADERS, _ROUNDING_MARGIN = 4, 1e-6
 
 _MODEL_COLUMNS = "offset double, trees array<struct<feature: int, threshold: float, low: double, high: double>>"
 _REPORT_COLUMNS = (
@@ -36,23 +38,51 @@ def _rmse(errors: np.ndarray) -> float:
     return float(np.sqrt(np.square(errors).mean()))
 
 
-def boost_stumps(x: np.ndarray, residuals: np.ndarray) -> list[tuple[int, float, float, float]]:
-    """Trees as (feature, threshold, low, high). Each takes the split that best fits what those before it left."""
-    order = np.argsort(x.T, axis=1, kind="stable")
-    values = np.take_along_axis(x.T, order, axis=1)
-    n_low = np.arange(1, len(x))
-    can_split = (values[:, :-1] < values[:, 1:]) & (np.minimum(n_low, len(x) - n_low) >= MIN_LEAF_ROWS)
-    weights, stumps = can_split / (n_low * (len(x) - n_low)), []
-    for _ in range(N_TREES if can_split.any() else 0):
-        gains = weights * np.cumsum((residuals - residuals.mean())[order[:, :-1]], axis=1) ** 2
-        feature, place = np.unravel_index(gains.argmax(), gains.shape)
-        if not gains[feature, place]:
-            break
-        is_low = x[:, feature] <= values[feature, place]
-        low, high = (LEARNING_RATE * residuals[side].mean() for side in (is_low, ~is_low))
-        residuals = residuals - np.where(is_low, low, high)
-        stumps.append((int(feature), float(values[feature, place]), low, high))
-    return stumps
+class StumpLearner:
+    """Boosts trees of one split on a station's examples ``x``, which are sorted once for all labels."""
+
+    def __init__(self, x: np.ndarray):
+        self._columns = np.ascontiguousarray(x.T)
+        order = np.argsort(self._columns, axis=1, kind="stable")
+        self._values = np.take_along_axis(self._columns, order, axis=1)
+        self._order = np.ascontiguousarray(order[:, :-1])
+        n_low = np.arange(1, len(x))
+        can_split = (self._values[:, :-1] < self._values[:, 1:]) & (np.minimum(n_low, len(x) - n_low) >= MIN_LEAF_ROWS)
+        self._weights = can_split / (n_low * (len(x) - n_low))
+
+    def boost(self, residuals: np.ndarray) -> list[tuple[int, float, float, float]]:
+        """Trees as (feature, threshold, low, high). Each takes the split that best fits what those before it left.
+
+        The root of a split's gain moves by no more than the standard deviation of the change in the residuals. So a
+        feature is searched again only once the trees since its last search could have made it the best.
+        """
+        n_features, stumps, leaders = len(self._columns), [], np.array([0])
+        roots, searched_in = np.full(n_features, np.inf), np.zeros(n_features, dtype=int)
+        history = np.empty((N_TREES, len(residuals)))
+        for round_no in range(N_TREES if self._weights.any() else 0):
+            history[round_no] = centred = residuals - residuals.mean()
+            changes = np.sqrt(np.square(history[: round_no + 1] - centred).mean(axis=1))
+            to_beat = np.sqrt(self._gains(centred, leaders).max()) * (1 - _ROUNDING_MARGIN)
+            rivals = np.flatnonzero(~(roots + changes[searched_in] < to_beat))
+            gains = self._gains(centred, rivals)
+            highest = gains.max(axis=1)
+            roots[rivals], searched_in[rivals] = np.sqrt(highest), round_no
+            winner, leaders = highest.argmax(), rivals[highest.argsort()[-_N_LEADERS:]]
+            if not highest[winner]:
+                break
+            feature = rivals[winner]
+            threshold = self._values[feature, gains[winner].argmax()]
+            is_low = self._columns[feature] <= threshold
+            low, high = (LEARNING_RATE * residuals[side].mean() for side in (is_low, ~is_low))
+            residuals = residuals - np.where(is_low, low, high)
+            stumps.append((int(feature), float(threshold), low, high))
+        return stumps
+
+    def _gains(self, centred: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """The variance that each split of each of the features would remove."""
+        gains = centred.take(self._order[features])
+        np.square(np.cumsum(gains, axis=1, out=gains), out=gains)
+        return np.multiply(gains, self._weights[features], out=gains)
 
 
 def _fit_station(examples: pa.Table) -> list[dict]:
@@ -62,12 +92,12 @@ def _fit_station(examples: pa.Table) -> list[dict]:
     if is_train.all() or not is_train.any():
         return []
     x = np.stack(examples["x"].to_numpy())
-    records = []
+    learner, records = StumpLearner(x[is_train]), []
     for horizon, target in zip(HORIZONS, TARGETS):
         labels = examples[target].to_numpy()
         offset = float(labels[is_train].mean())
         surprises = labels - offset
-        trees = boost_stumps(x[is_train], surprises[is_train])
+        trees = learner.boost(surprises[is_train])
         errors = surprises - sum(np.where(x[:, feature] <= limit, low, high) for feature, limit, low, high in trees)
         records.append(
             {

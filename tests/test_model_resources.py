@@ -6,9 +6,10 @@ from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
-from isopleth.models import boosting, readings, scoring, tuning
+from isopleth.models import boosting, readings, scoring, stations, tuning
 from isopleth.models.boosting import Learner, Settings
 from isopleth.models.bundle import ModelBundle
 from isopleth.models.daily import TrainingData, vector_examples
@@ -135,3 +136,19 @@ def test_narrow_examples_share_fewer_tasks_than_wide_ones(spark):
         return Learner(examples, "y", FEATURES[:width])._rows.rdd.getNumPartitions()
 
     assert (n_tasks(30), n_tasks(270)) == (1, 4)
+
+
+def test_stumps_are_those_of_a_full_search_for_a_fraction_of_its_work():
+    rng = np.random.default_rng(3)
+    x = np.tile(rng.normal(size=(300, 50)).round(1), 2)
+    labels = 3 * x[:, 7] + np.sin(2 * x[:, 20]) + rng.normal(size=300)
+    learner, searched = stations.StumpLearner(x), []
+    gains_of = learner._gains
+    learner._gains = lambda centred, features: searched.append(len(features)) or gains_of(centred, features)
+    stumps = learner.boost(labels)
+    assert len(stumps) == stations.N_TREES and sum(searched) < 0.4 * x.shape[1] * len(stumps)
+    for feature, threshold, low, high in stumps:
+        gains = gains_of(labels - labels.mean(), np.arange(x.shape[1]))
+        best, place = np.unravel_index(gains.argmax(), gains.shape)
+        assert (feature, threshold) == (best, np.sort(x[:, best])[place])
+        labels = labels - np.where(x[:, feature] <= threshold, low, high)
