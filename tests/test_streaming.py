@@ -111,6 +111,16 @@ def test_a_late_reading_leaves_the_current_conditions_and_a_correction_replaces_
     assert current_after(3, 12, None) == [(3, None)]
 
 
+def test_a_large_batch_of_readings_is_spread_over_more_tasks(spark, empty_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(intake, "READINGS_PER_TASK", 30)
+    plain, feed = spark.newSession(), Feed(empty_dir, "obs_hourly", tmp_path / "data")
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    feed.land(arrow_table("obs_hourly", 2 * [{"datetime": datetime(2024, 1, 1), "temp": n / 10} for n in range(300)]))
+    stored = intake.pass_on_once(stream_table(plain, feed.data_dir, "obs_hourly"), str(tmp_path)).catch_up()
+    assert (stored.count(), len(stored.inputFiles())) == (300, 20)
+    assert plain.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, empty_dir, tmp_path):
     feed = Feed(empty_dir, "obs_daily", tmp_path / "data")
     job = summaries.track_quality(stream_table(spark, feed.data_dir, "obs_daily"), str(tmp_path))
