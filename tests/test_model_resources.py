@@ -9,7 +9,8 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from isopleth.models import boosting, readings, scoring, stations, tuning
+from isopleth import session
+from isopleth.models import boosting, daily, readings, scoring, stations, training, tuning
 from isopleth.models.boosting import Learner, Settings
 from isopleth.models.bundle import ModelBundle
 from isopleth.models.daily import TrainingData, vector_examples
@@ -18,7 +19,7 @@ from isopleth.session import releasing_shuffles, shared_folder
 from isopleth.sources.tables import stream_table
 from isopleth.streaming.revisions import score_arrivals
 from tests.awkward import seasonal_days
-from tests.support import rows_of, table, values_of
+from tests.support import rows_of, table, values_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +111,39 @@ def test_storing_the_archive_for_the_scoring_stream_leaves_no_shuffle_files(spar
     assert shuffle_files(spark) <= before
 
 
+def test_scoring_a_batch_leaves_no_shuffle_files(spark, days, data, tmp_path):
+    model = data.learners()[1].fit(Settings(max_trees=1))
+    bundle = Mock(load=lambda: {1: model}, feature_list=lambda: FEATURES)
+    data_dir = write_tables(tmp_path / "data", daily_updates=seasonal_days(1, 5, 21, start=40))
+    job = score_arrivals(days, stream_table(spark, data_dir, "daily_updates"), bundle, str(tmp_path))
+    before = shuffle_files(spark)
+    predictions = job.catch_up()
+    assert shuffle_files(spark) <= before
+    assert predictions.count() == 5
+
+
+def test_the_shuffle_files_of_trees_go_while_fits_are_still_running(spark, data, monkeypatch):
+    monkeypatch.setattr(session, "SWEEP_SECONDS", 0.5)
+    monkeypatch.setattr(session, "MAX_SWEEP_SHARE", 0.5)
+    learner, before = data.learners()[1], shuffle_files(spark)
+
+    def files_left(_):
+        learner.fit(Settings(max_trees=2))
+        deadline = time.monotonic() + 60
+        while shuffle_files(spark) - before and time.monotonic() < deadline:
+            time.sleep(0.5)
+        return shuffle_files(spark) - before
+
+    assert boosting.side_by_side(spark, files_left, {1: learner}) == {1: set()}
+
+
+def test_training_for_serving_keeps_its_models_and_removes_only_its_examples(spark, days, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(daily, "DEFAULT_SETTINGS", Settings(max_trees=1))
+    before = set(Path(shared_folder(spark)).rglob("*.parquet"))
+    assert len(training.train_for_serving(days, str(tmp_path)).load()) == 5
+    assert set(Path(shared_folder(spark)).rglob("*.parquet")) == before
+
+
 def test_folds_share_the_limit_on_cached_examples(days, fits_at_once, monkeypatch):
     monkeypatch.setattr(boosting, "CACHE_BYTES_PER_CORE", 1)
     tuning.cross_validate(days)
