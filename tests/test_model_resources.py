@@ -8,6 +8,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from isopleth import session
 from isopleth.models import boosting, daily, readings, scoring, stations, training, tuning
@@ -68,6 +69,28 @@ def test_models_with_the_same_inputs_share_one_vector(data, monkeypatch):
     assert made.call_count == 2
 
 
+def test_horizons_make_their_vectors_once_for_the_same_models_and_then_let_them_go(spark, data):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<float>")
+    def counted(x):
+        n_read.add(1)
+        return x
+
+    examples = data.examples.withColumns({"x": counted("x"), "is_training": F.col("station_id") > 1})
+    learners = TrainingData(examples, {}).learners(validate=True)
+
+    def outcome(horizon):
+        return learners[horizon].outcome(learners[horizon].fit(Settings(max_trees=3)))
+
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    together = boosting.side_by_side(spark, outcome, learners)
+    assert n_read.value == examples.count()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert together[2] == pytest.approx(outcome(2), rel=1e-12)
+    assert len({each["fit_mse"] for each in together.values()}) == 5
+
+
 @pytest.fixture
 def fits_at_once(monkeypatch):
     """Replaces every fit by a pause, and lists how many were running as each began."""
