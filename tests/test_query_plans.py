@@ -106,6 +106,17 @@ def test_feature_vectors_are_neither_shuffled_nor_sorted(spark, plan_of, learnab
     assert found and not re.search("Exchange|Sort", from_features_on)
 
 
+def test_the_code_that_builds_examples_is_compiled_once_and_not_by_every_task(spark, learnable_dir):
+    """Spark's cache of generated classes evicts by segments, so a few may be compiled again though all would fit."""
+    compilations = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+    days = current_rows(read_table(spark, learnable_dir, "obs_daily")).checkpoint().coalesce(1)
+    build = daily.vector_examples(days).write.format("noop").mode("overwrite").save
+    build()
+    before = compilations.getCount()
+    build()
+    assert compilations.getCount() - before < 40
+
+
 @pytest.mark.parametrize("job", [fill_readings, reading_features])
 def test_no_window_takes_a_long_series_whole(spark, plan_of, job):
     plan = plan_of(job(read_table(spark, data_folder("sf0.01"), "obs_hourly"), block_rows=500))

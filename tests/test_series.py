@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isopleth.operators.dedup import current_rows
-from isopleth.operators.gaps import fill_forward
+from isopleth.operators.gaps import fill_forward, interpolate
 from isopleth.operators.quantiles import describe_exactly
 from isopleth.operators.series import Series, split_series
 from isopleth.operators.splits import assign_folds, split_in_time
@@ -61,6 +61,13 @@ def test_interpolation_bridges_blocks(hourly, readings, block_rows):
     assert filled["n_filled"].tolist() == (readings[measures].isna() & expected.notna()).sum(axis=1).tolist()
 
 
+@pytest.mark.parametrize("block_rows", [90, 10_000])
+def test_a_backward_pass_fills_gaps_with_exactly_the_same_values(hourly, block_rows):
+    series, measures = split_series(current_rows(hourly), block_rows=block_rows), ["temp", "humidity", "pressure"]
+    ahead, backward = (in_order(interpolate(series, measures, backward_pass).rows) for backward_pass in (False, True))
+    pd.testing.assert_frame_equal(backward, ahead, check_exact=True)
+
+
 @pytest.mark.parametrize("block_rows", BLOCK_SIZES)
 def test_forward_fill_bridges_blocks(hourly, readings, block_rows):
     filled = in_order(fill_forward(split_series(current_rows(hourly), block_rows=block_rows), ["humidity"]).rows)
