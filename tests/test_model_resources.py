@@ -1,13 +1,14 @@
 """What training and scoring keep on disk and in memory, and the work that they spare. The days are made up."""
 
 import time
-from contextlib import ExitStack
+from contextlib import ExitStack, nullcontext
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from isopleth import session
@@ -195,6 +196,29 @@ def test_narrow_examples_share_fewer_tasks_than_wide_ones(spark):
     assert (n_tasks(30), n_tasks(270)) == (1, 4)
 
 
+@pytest.mark.parametrize("in_memory", [False, True])
+def test_few_validation_examples_get_few_tasks_and_the_model_stays_the_same(spark, monkeypatch, in_memory):
+    monkeypatch.setattr(boosting, "BYTES_PER_TASK", 100_000)
+    columns = "array(float(id % 17), float(id % 23)) AS x", "id % 17 + 5 * sin(id) AS y", "id % 5 = 0 AS is_validation"
+    learner = Learner(spark.range(2000, numPartitions=8).selectExpr(*columns), "y", ["a", "b"])
+    settings, fit, calls = Settings(max_trees=30, max_depth=2, learning_rate=0.5), GBTRegressor.fit, []
+    undivided = learner._rows
+
+    def watched(regressor, rows):
+        n_tasks = [rows.where(part).rdd.getNumPartitions() for part in ("NOT is_validation", "is_validation")]
+        calls.append((regressor, n_tasks))
+        return fit(regressor, rows)
+
+    monkeypatch.setattr(GBTRegressor, "fit", watched)
+    with learner.vectors.kept() if in_memory else nullcontext():
+        model = learner.fit(replace(settings, feature_fraction=1.0))
+    ((regressor, n_tasks),) = calls
+    assert n_tasks == [4, 1]
+    assert 1 < model.n_trees < settings.max_trees
+    expected = replace(model, trees=fit(regressor, undivided))
+    assert learner.outcome(model) == pytest.approx(learner.outcome(expected), rel=1e-12)
+
+
 def test_stumps_are_those_of_a_full_search_for_a_fraction_of_its_work():
     rng = np.random.default_rng(3)
     x = np.tile(rng.normal(size=(300, 50)).round(1), 2)
